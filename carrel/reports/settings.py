@@ -9,7 +9,7 @@ from carrel.functions.text import code_label
 from carrel.operators.graphs import shortest_paths
 from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, Branch, Code, decode, list_entries
-from carrel.operators.shaping import pick, sorted_by, stack
+from carrel.operators.shaping import count_by, pick, sorted_by, stack
 from carrel.registry import report
 from carrel.sources.tables import Tables
 

@@ -18,7 +18,7 @@ _PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def collection_value(tables: Tables) -> DataFrame:
     """The total price of the copies, of any status, per branch name and collection name."""
     prices = pick(item_rows(tables), "branch_id", "collection_id", total_price="price")
-    named = decode(tables, sum_by(prices, "branch_id", "collection_id", name="total_price"), BRANCH_NAME, Code("collection"))
+    named = decode(tables, prices, BRANCH_NAME, Code("collection"))
     totals = sum_by(named, "branch_name", "collection", name="total_price")
     return sorted_by(totals.withColumn("total_text", currency_text("total_price")), "branch_name", "collection")
 

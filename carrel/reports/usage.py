@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carrel.codes import NETWORK_CHECKOUT_TYPES, Attribute, Event
+from carrel.codes import NETWORK_CHECKOUT_TYPES, Attribute, Event, ItemStatus
 from carrel.functions.dates import half_year_label, instant, month_label
 from carrel.functions.filters import among, equal_to, outside
 from carrel.operators.events import select_events, summarize, value_of, widen
@@ -110,6 +110,17 @@ def circulation_by_item(tables: Tables, *, period: Period, owning_branch: int |
     return sorted_by(counted, F.desc("checkouts"), "barcode")
 
 
+@report
+def nonlocal_checkouts(tables: Tables) -> DataFrame:
+    """How many of each branch's copies are now out through another branch, per record status."""
+    away = (F.col("item_status_id") == ItemStatus.OUT) & (F.col("branch_id") != F.col("loaning_org_id"))
+    counts = count_by(item_rows(tables).where(away), "branch_id", "item_status_id", "record_status_id", name="item_count")
+    rows = decode(tables, counts, BRANCH_NAME, Code("item_status")).select(
+        "branch_id", "branch_name", "item_status_id", "item_status", "record_status_id", "item_count"
+    )
+    return sorted_by(rows, "branch_name", "branch_id", "record_status_id")
+
+
 @report
 def collection_turnover(tables: Tables, *, period: Period) -> DataFrame:
     """Each branch's collections by size and use, with the number and value of idle copies, for weeding.
