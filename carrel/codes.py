@@ -90,9 +90,12 @@ BRANCH_ORGANIZATION_CODE = 3
 # The object_type_id of a record set that holds items.
 ITEM_RECORD_SET = 3
 
-# MARC 21 tags: the 006 and 007 control fields; imprint, extent and subject; and ISBN, author, both
-# forms of the imprint, and extent.
+# MARC 21 tags: the physical description (007) and the genre heading.
 PHYSICAL_DESCRIPTION_TAG = 7
+GENRE_TAG = 655
+
+# Groups of MARC 21 tags: the 006 and 007 control fields; imprint, extent and subject; and ISBN, author,
+# both forms of the imprint, and extent.
 CONTROL_FIELD_TAGS = (6, 7)
 DESCRIPTIVE_TAGS = (264, 300, 650)
 IDENTIFYING_TAGS = (20, 100, 260, 264, 300)

@@ -1,11 +1,42 @@
-"""Column expressions. All are built from Spark's own functions, so no row ever visits Python."""
+"""Expressions that the reports share, as Spark SQL text.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Text is what ``where``, ``selectExpr`` and ``F.expr`` take, and it reaches the JVM in one call where a tree
+of ``Column`` objects needs several per node. A value or a column name that comes from a caller enters an
+expression only through ``literal`` or ``identifier``.
+"""
 
-ColumnOrName = Column | str
+from datetime import date, datetime
+from numbers import Integral
 
+# A Spark SQL expression. The name of a column is one.
+Sql = str
 
-def as_column(column: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(column) if isinstance(column, str) else column
+Value = bool | int | float | str | date | datetime | None
+
+# A dollar sign is escaped because Spark would replace ${...} with one of its settings.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"$"})
+
+
+def literal(value: Value) -> Sql:
+    """A constant. A datetime stays a wall-clock time, where ``F.lit`` would attach the machine's zone."""
+    match value:
+        case None:
+            return "NULL"
+        case bool():
+            return "TRUE" if value else "FALSE"
+        case Integral():
+            return str(int(value))
+        case float():
+            return f"double('{value}')"
+        case str():
+            return f"'{value.translate(_ESCAPES)}'"
+        case datetime():
+            return f"TIMESTAMP_NTZ '{value.isoformat()}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+    raise TypeError(f"{value!r} cannot be written as a SQL constant")
+
+
+def identifier(name: str) -> Sql:
+    """A column name, quoted so that it is never read as an expression."""
+    return "`" + name.replace("`", "``") + "`"

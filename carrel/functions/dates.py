@@ -4,67 +4,50 @@ None of them depends on the session's time zone: a wall-clock time that falls in
 of that zone is shown and subtracted as it was stored.
 """
 
-from datetime import date
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from carrel.functions import ColumnOrName, as_column
+from carrel.functions import Sql, literal
 from carrel.periods import Moment, to_datetime
 
 
-def instant(moment: Moment) -> Column:
-    """A zone-less timestamp literal; ``F.lit`` would attach the machine's zone to a datetime."""
-    return F.lit(to_datetime(moment).isoformat()).cast("timestamp_ntz")
-
-
-def shift(moment: Moment, *, years: int = 0, months: int = 0, days: int = 0, seconds: int = 0) -> Column:
-    """A literal moved along the calendar. It keeps its time of day; a shorter month clamps the day."""
-    interval = F.make_interval(years=F.lit(years), months=F.lit(months), days=F.lit(days), secs=F.lit(seconds))
-    return instant(moment) + interval
-
+def instant(moment: Moment) -> Sql:
+    """A parameter, given as a datetime, a date or text, as a timestamp constant."""
+    return literal(to_datetime(moment))
 
-def day_of(moment: Moment) -> date:
-    """The calendar day of a parameter."""
-    return to_datetime(moment).date()
 
-
-def to_day(time: ColumnOrName) -> Column:
-    """The calendar day of a timestamp."""
-    return as_column(time).cast("date")
-
-
-def us_day_text(time: ColumnOrName) -> Column:
+def us_day_text(time: Sql) -> Sql:
     """The day as ``MM/dd/yyyy``."""
-    return F.date_format(to_day(time), "MM/dd/yyyy")
+    return f"date_format(date({time}), 'MM/dd/yyyy')"
 
 
-def iso_day_text(time: ColumnOrName) -> Column:
+def iso_day_text(time: Sql) -> Sql:
     """The day as ``yyyy-MM-dd``."""
-    return to_day(time).cast("string")
+    return f"string(date({time}))"
 
 
-def iso_second_text(time: ColumnOrName) -> Column:
+def iso_second_text(time: Sql) -> Sql:
     """The time as ``yyyy-MM-dd HH:mm:ss``, with any fraction cut off."""
-    return F.substring_index(as_column(time).cast("string"), ".", 1)
+    return f"substring_index(string({time}), '.', 1)"
 
 
-def month_label(time: ColumnOrName) -> Column:
+def month_label(time: Sql) -> Sql:
     """The month as ``yyyyMM``."""
-    return _year_month(F.year(time), F.month(time))
+    return _year_and_month(time, f"month({time})")
 
 
-def half_year_label(time: ColumnOrName) -> Column:
+def half_year_label(time: Sql) -> Sql:
     """The half-year as its first and last month, such as ``202407_202412``."""
-    first_month = F.when(F.month(time) <= 6, 1).otherwise(7)
-    year = F.year(time)
-    return F.concat(_year_month(year, first_month), F.lit("_"), _year_month(year, first_month + 5))
+    first_month = f"if(month({time}) <= 6, 1, 7)"
+    return f"concat({_year_and_month(time, first_month)}, '_', {_year_and_month(time, f'{first_month} + 5')})"
 
 
-def _year_month(year: Column, month: Column) -> Column:
-    return F.lpad((year * 100 + month).cast("string"), 6, "0")
+def hour_number(time: Sql) -> Sql:
+    """The number of the hour in which the time falls, counted from 1970."""
+    return f"(unix_date(date({time})) * 24L + hour({time}))"
 
 
-def whole_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+def whole_seconds(start: Sql, end: Sql) -> Sql:
     """The complete seconds from ``start`` to ``end``."""
-    return (as_column(end) - as_column(start)).cast("bigint")
+    return f"bigint({end} - {start})"
+
+
+def _year_and_month(time: Sql, month: Sql) -> Sql:
+    return f"lpad(string(year({time}) * 100 + {month}), 6, '0')"

@@ -5,52 +5,50 @@ matches nothing, and an empty exclude list excludes nothing. A null value fails
 applied, negative ones too.
 """
 
-import operator
-from collections.abc import Collection, Iterable
-from functools import reduce
+from collections.abc import Collection
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from carrel.codes import RecordStatus
-from carrel.functions import ColumnOrName, as_column
-from carrel.functions.dates import instant
+from carrel.functions import Sql, Value, literal
 from carrel.periods import Period
 
+ALWAYS, NEVER = "TRUE", "FALSE"
+
 
-def equal_to(column: ColumnOrName, value: int | str | bool | None) -> Column:
+def equal_to(column: Sql, value: Value) -> Sql:
     """The column has exactly this value."""
-    return F.lit(True) if value is None else as_column(column) == value
+    return ALWAYS if value is None else f"{column} = {literal(value)}"
 
 
-def among(column: ColumnOrName, codes: Collection[int] | Collection[str] | None) -> Column:
+def among(column: Sql, codes: Collection[int] | Collection[str] | None) -> Sql:
     """The column has one of these codes."""
-    return F.lit(True) if codes is None else as_column(column).isin(list(codes))
+    if codes is None:
+        return ALWAYS
+    if isinstance(codes, str):
+        raise TypeError(f"give the codes of {column} as a list, not as the text {codes!r}")
+    return f"{column} IN ({', '.join(map(literal, codes))})" if codes else NEVER
 
 
-def outside(column: ColumnOrName, codes: Collection[int] | None) -> Column:
+def outside(column: Sql, codes: Collection[int] | None) -> Sql:
     """The column has none of these codes."""
-    return ~as_column(column).isin(list(codes)) if codes else F.lit(True)
+    return f"NOT {among(column, codes)}" if codes else ALWAYS
 
 
-def during(column: ColumnOrName, period: Period | None) -> Column:
+def during(time: Sql, period: Period | None) -> Sql:
     """The time falls within the period."""
     if period is None:
-        return F.lit(True)
-    time = as_column(column)
-    return (time >= instant(period.start)) & (time < instant(period.end))
-
+        return ALWAYS
+    return f"({time} >= {literal(period.start)} AND {time} < {literal(period.end)})"
 
-def is_final() -> Column:
-    """The bib, item or patron record is final rather than provisional."""
-    return F.col("record_status_id") == RecordStatus.FINAL
 
-
-def all_of(conditions: Iterable[Column]) -> Column:
+def all_of(*conditions: Sql) -> Sql:
     """Every condition holds; true when there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _joined(conditions, "AND", neutral=ALWAYS)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
+def any_of(*conditions: Sql) -> Sql:
     """At least one condition holds; false when there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _joined(conditions, "OR", neutral=NEVER)
+
+
+def _joined(conditions: Collection[Sql], operator: str, neutral: Sql) -> Sql:
+    terms = f" {operator} ".join(f"({condition})" for condition in conditions if condition != neutral)
+    return f"({terms})" if terms else neutral

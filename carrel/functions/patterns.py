@@ -8,30 +8,27 @@ Everything else is literal; write ``[%]``, ``[_]`` or ``[[]`` for those signs th
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from carrel.functions import ColumnOrName
-from carrel.functions.filters import any_of
+from carrel.functions import Sql, literal
+from carrel.functions.filters import ALWAYS, any_of
 
 _TOKEN = re.compile(r"\[(?P<negated>\^?)(?P<members>[^\]]+)\]|.", re.DOTALL)
 _CLASS_MEMBER = re.compile(r"(.)(?:-(.))?", re.DOTALL)
 
 
-def matches(text: ColumnOrName, patterns: str | Sequence[str] | None) -> Column:
+def matches(text: Sql, patterns: str | Sequence[str] | None) -> Sql:
     """The text matches the pattern, or any of several. ``None`` does not filter."""
     if patterns is None:
-        return F.lit(True)
+        return ALWAYS
     if isinstance(patterns, str):
         patterns = [patterns]
-    return any_of(_matches_lowered(F.lower(text), pattern.lower()) for pattern in patterns)
+    return any_of(*(_matches_lowered(f"lower({text})", pattern.lower()) for pattern in patterns))
 
 
-def _matches_lowered(text: Column, pattern: str) -> Column:
+def _matches_lowered(text: Sql, pattern: str) -> Sql:
     # Spark turns exact, prefix, suffix and contains patterns into plain string comparisons.
     if re.fullmatch(r"%?[^%_\[\\]*%?", pattern):
-        return text.like(pattern)
-    return text.rlike(_to_regex(pattern))
+        return f"{text} LIKE {literal(pattern)}"
+    return f"{text} RLIKE {literal(_to_regex(pattern))}"
 
 
 def _to_regex(pattern: str) -> str:
@@ -42,7 +39,7 @@ def _to_regex(pattern: str) -> str:
         elif token["members"]:
             pieces[-1] += _character_class(token["members"], negated=bool(token["negated"]))
         else:
-            pieces[-1] += "." if token[0] == "_" else _literal(token[0])
+            pieces[-1] += "." if token[0] == "_" else _escaped(token[0])
     if len(pieces) == 1:
         return rf"(?s)\A{pieces[0]}\z"
     # The earliest match of a middle piece is as good as any other. Committing to it keeps the work
@@ -56,9 +53,9 @@ def _character_class(members: str, negated: bool) -> str:
     ranges = [(low, high or low) for low, high in _CLASS_MEMBER.findall(members)]
     if any(high < low for low, high in ranges):
         raise ValueError(f"the range in [{members}] runs backwards")
-    listed = "".join(f"{_literal(low)}-{_literal(high)}" for low, high in ranges)
+    listed = "".join(f"{_escaped(low)}-{_escaped(high)}" for low, high in ranges)
     return f"[^{listed}]" if negated else f"[{listed}]"
 
 
-def _literal(character: str) -> str:
+def _escaped(character: str) -> str:
     return character if character.isalnum() else rf"\x{{{ord(character):x}}}"

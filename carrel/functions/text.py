@@ -1,57 +1,55 @@
 """Text expressions that compare, measure and format values the way the library system does."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from carrel.functions import Sql, literal
+from carrel.functions.filters import ALWAYS
 
-from carrel.functions import ColumnOrName, as_column
 
-
-def fold(text: ColumnOrName) -> Column:
+def fold(text: Sql) -> Sql:
     """The form in which text is compared: lower case, without trailing spaces."""
-    return F.lower(F.rtrim(text))
+    return f"lower(rtrim({text}))"
 
 
-def text_equals(text: ColumnOrName, value: str | None) -> Column:
+def text_equals(text: Sql, value: str | None) -> Sql:
     """Equality that ignores case and trailing spaces. A ``value`` of ``None`` does not filter."""
-    return F.lit(True) if value is None else fold(text) == fold(F.lit(value))
+    return ALWAYS if value is None else f"{fold(text)} = {fold(literal(value))}"
 
 
-def text_length(text: ColumnOrName) -> Column:
+def text_length(text: Sql) -> Sql:
     """The number of characters, not counting trailing spaces."""
-    return F.length(F.rtrim(text))
+    return f"length(rtrim({text}))"
 
 
-def has_text(text: ColumnOrName) -> Column:
+def has_text(text: Sql) -> Sql:
     """The value holds something other than spaces."""
-    return F.rtrim(text) != ""
+    return f"rtrim({text}) != ''"
 
 
-def clip(text: ColumnOrName, width: int) -> Column:
+def clip(text: Sql, width: int) -> Sql:
     """The value cut to the width of a printed field."""
-    return F.substring(text, 1, width)
+    return f"substring({text}, 1, {literal(width)})"
 
 
-def code_label(code: ColumnOrName, name: ColumnOrName, separator: str = "--") -> Column:
+def code_label(code: Sql, name: Sql, separator: str = "--") -> Sql:
     """A code and its name, such as ``6--In transit``. Null parts are empty; the separator stays."""
-    return F.concat_ws("", as_column(code).cast("string"), F.lit(separator), name)
+    return f"concat_ws('', string({code}), {literal(separator)}, {name})"
 
 
-def agency_label(agency_code: ColumnOrName, home_library: ColumnOrName) -> Column:
+def agency_label(agency_code: Sql, home_library: Sql) -> Sql:
     """A network patron's agency and home library; null when the agency is unknown."""
-    return F.concat(agency_code, F.lit("-"), F.coalesce(home_library, F.lit("*Not Supplied*")))
+    return f"concat({agency_code}, '-', coalesce({home_library}, '*Not Supplied*'))"
 
 
-def currency_text(amount: ColumnOrName) -> Column:
+def currency_text(amount: Sql) -> Sql:
     """A decimal in US accounting style: ``$1,234.13``, or ``($1.00)`` when negative.
 
     Halves of a cent go away from zero; ``format_number`` alone would send them to the even cent.
     """
-    cents = F.round(amount, 2)
-    dollars = F.concat(F.lit("$"), F.format_number(F.abs(cents), 2))
-    return F.when(cents < 0, F.concat(F.lit("("), dollars, F.lit(")"))).otherwise(dollars)
+    cents = f"round({amount}, 2)"
+    dollars = f"concat('$', format_number(abs({cents}), 2))"
+    return f"if({cents} < 0, concat('(', {dollars}, ')'), {dollars})"
 
 
-def to_record_id(text: ColumnOrName) -> Column:
+def to_record_id(text: Sql) -> Sql:
     """A pasted record number as a bigint; null unless it is plain digits that fit 64 bits."""
-    digits = F.trim(text)
-    return F.when(digits.rlike(r"\A[0-9]+\z"), digits.try_cast("bigint"))
+    digits = literal(r"\A *[0-9]+ *\z")
+    return f"if({text} RLIKE {digits}, try_cast({text} AS bigint), NULL)"

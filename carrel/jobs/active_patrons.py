@@ -7,13 +7,12 @@ branch and month takes a few kilobytes, and sketches combine into any total.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carrel.codes import Attribute
 from carrel.functions.dates import month_label
+from carrel.operators.shaping import aggregate, with_subtotals
 from carrel.periods import Period
 from carrel.reports.circulation import checkouts
-from carrel.reports.usage import rollup_level
 from carrel.sources.stored import UpsertTable
 from carrel.sources.tables import Tables
 
@@ -30,22 +29,20 @@ class ActivePatrons:
             f"{folder}/patron_sketches",
             "branch_id bigint, event_month string, sketch binary",
             key=["branch_id", "event_month"],
-            combine={"sketch": F.hll_union_agg("sketch")},
+            combine={"sketch": "hll_union_agg(sketch)"},
         )
 
     def update(self, tables: Tables, period: Period | None = None) -> None:
         """Add the borrowers of a period. Periods may overlap: a patron who is seen again adds nothing."""
-        borrowed = checkouts(tables, period, {"patron_id": Attribute.PATRON})
-        sketches = (
-            borrowed.dropna(subset=["branch_id", "event_time", "patron_id"])
-            .groupBy("branch_id", month_label("event_time").alias("event_month"))
-            .agg(F.hll_sketch_agg("patron_id", _SKETCH_BITS).alias("sketch"))
+        placed = checkouts(tables, period).where("branch_id IS NOT NULL AND event_time IS NOT NULL")
+        sketches = aggregate(
+            placed.with_attribute("patron_id", Attribute.PATRON).where("patron_id IS NOT NULL"),
+            "branch_id",
+            f"{month_label('event_time')} AS event_month",
+            sketch=f"hll_sketch_agg(patron_id, {_SKETCH_BITS})",
         )
         self._table.add(uuid.uuid4().hex, sketches)
 
     def estimates(self) -> DataFrame:
         """The estimated borrowers per branch and month, per branch and overall, from the sketches alone."""
-        totals = self._table.read().rollup("branch_id", "event_month").agg(
-            rollup_level().alias("grouped_by"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("patrons")
-        )
-        return totals.select("grouped_by", "branch_id", "event_month", "patrons")
+        return with_subtotals(self._table.read(), patrons="hll_sketch_estimate(hll_union_agg(sketch))")

@@ -3,8 +3,8 @@
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from carrel.functions import literal
 from carrel.operators.keys import Keys
 from carrel.operators.shaping import stack
 from carrel.reports.lookups import patrons_by_email, patrons_by_phone
@@ -29,9 +29,9 @@ def merge_bounced_patrons(
         f"{folder}/record_set_{record_set}",
         _SCHEMA,
         key=["patron_id"],
-        combine={reason: F.bool_or(reason) for reason in _REASONS},
+        combine={reason: f"bool_or({reason})" for reason in _REASONS},
     )
-    members = tables["patrons"].where(F.array_contains("record_set_ids", record_set))
+    members = tables["patrons"].where(f"array_contains(record_set_ids, {literal(record_set)})")
     bounced = stack([
         _flagged(patrons_by_email(tables, emails=emails), "by_email"),
         _flagged(patrons_by_phone(tables, phones=phones), "by_phone"),
@@ -43,4 +43,4 @@ def merge_bounced_patrons(
 
 
 def _flagged(patrons: DataFrame, reason: str) -> DataFrame:
-    return patrons.select("patron_id", *(F.lit(flag == reason).alias(flag) for flag in _REASONS))
+    return patrons.selectExpr("patron_id", *(f"{literal(flag == reason)} AS {flag}" for flag in _REASONS))

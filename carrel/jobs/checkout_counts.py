@@ -1,11 +1,9 @@
 """Monthly checkout counts that stay right when offline desks upload into months already closed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carrel.codes import Event
 from carrel.functions.dates import month_label
-from carrel.operators.shaping import pick
 from carrel.sources.stored import UpsertTable
 
 
@@ -21,18 +19,16 @@ class CheckoutCounts:
             f"{folder}/checkout_counts",
             "event_month string, branch_id bigint, checkouts bigint, first_load_checkouts bigint",
             key=["event_month", "branch_id"],
-            combine={"checkouts": F.sum("checkouts"), "first_load_checkouts": F.sum("first_load_checkouts")},
+            combine={"checkouts": "sum(checkouts)", "first_load_checkouts": "sum(first_load_checkouts)"},
         )
 
     def merge(self, load: str, headers: DataFrame) -> None:
         """Count in headers that no other load has. Delivering a load again, by name, changes nothing."""
-        is_first_load = not self._table.current_folders()
-        checkouts = pick(
-            headers.where(F.col("transaction_type_id") == Event.CHECKOUT),
-            event_month=month_label("tran_client_date"),
-            branch_id="organization_id",
-            checkouts=F.lit(1),
-            first_load_checkouts=F.lit(int(is_first_load)),
+        checkouts = headers.where(f"transaction_type_id = {Event.CHECKOUT}").selectExpr(
+            f"{month_label('tran_client_date')} AS event_month",
+            "organization_id AS branch_id",
+            "1 AS checkouts",
+            f"{0 if self._table.loads else 1} AS first_load_checkouts",
         )
         self._table.add(load, checkouts)
 

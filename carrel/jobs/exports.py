@@ -8,10 +8,10 @@ from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carrel.operators.shaping import pick, stack
+from carrel.functions import literal
+from carrel.operators.shaping import aggregate, stack
 from carrel.periods import Moment, Period
 from carrel.reports.circulation import checkout_facts
 from carrel.reports.counts import bib_counts, item_counts, patron_counts, shelf_location_counts
@@ -42,7 +42,7 @@ class Export:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The written rows, with the report's name as a first column ``report``."""
-        return read_csv(spark, self.folder, self.name, self.schema).select(F.lit(self.name).alias("report"), "*")
+        return read_csv(spark, self.folder, self.name, self.schema).selectExpr(f"{literal(self.name)} AS report", "*")
 
 
 def export_monthly(
@@ -102,12 +102,11 @@ def export_reports(
 def read_monthly_counts(spark: SparkSession, exports: Sequence[Export]) -> DataFrame:
     """The four written counts as one table; ``label`` is whichever code a count is broken down by."""
     counts = stack(export.read(spark).withColumnsRenamed(_COUNT_LABELS) for export in exports)
-    return counts.select("report", "branch_id", "branch_name", "label", "total")
+    return counts.selectExpr("report", "branch_id", "branch_name", "label", "total")
 
 
 def control_totals(spark: SparkSession, exports: Sequence[Export]) -> DataFrame:
     """What the written half-yearly extracts hold per branch and patron code, for checking before sending."""
-    rows = stack(pick(export.read(spark), "report", "branch_name", "patron_code", "event_time") for export in exports)
-    return rows.groupBy("report", "branch_name", "patron_code").agg(
-        F.count("*").alias("row_count"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
-    )
+    keys = ["report", "branch_name", "patron_code"]
+    rows = stack(export.read(spark).selectExpr(*keys, "event_time") for export in exports)
+    return aggregate(rows, *keys, row_count="count(*)", first_time="min(event_time)", last_time="max(event_time)")

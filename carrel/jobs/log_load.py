@@ -3,26 +3,29 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carrel.functions.dates import month_label
 from carrel.operators.events import happened_during
 from carrel.operators.joins import look_up
-from carrel.operators.shaping import stack
+from carrel.operators.shaping import aggregate, stack
 from carrel.periods import Period
 from carrel.sources.schemas import EVENT_MONTH, SCHEMAS, column_names, conform
-from carrel.sources.tables import Tables
+from carrel.sources.tables import Tables, replace_table
 
 log = logging.getLogger(__name__)
 
-_LOADED, _QUARANTINE = "loaded", "quarantine"
-
 # is_detail is false on the single row of a header without attributes.
 _STORED_SCHEMA = f"""
     {SCHEMAS["transaction_headers"]}, transaction_subtype_id bigint, num_value bigint, date_value timestamp_ntz,
     is_detail boolean, reason string, destination string, {EVENT_MONTH} string
 """
 
+_REJECTION_REASON = """
+    CASE WHEN has_header IS NULL THEN 'no_header'
+         WHEN tran_client_date IS NULL THEN 'no_time'
+         WHEN transaction_type_id IS NULL THEN 'no_type' END
+"""
+
 
 class StoredLog:
     """The stored log within a folder: a table of loaded rows and a quarantine, both split by month."""
@@ -37,45 +40,45 @@ class StoredLog:
         A row is quarantined if it has no header, no time or no event type, for the first of these
         reasons. Both destinations are partitions of a single write, so they always belong together.
         """
-        headers = tables["transaction_headers"].select(*column_names("transaction_headers"))
-        headers = headers.withColumn("has_header", F.lit(True))
-        details = tables["transaction_details"]
+        headers = tables["transaction_headers"].selectExpr(
+            *column_names("transaction_headers"),
+            "TRUE AS has_header",
+            f"{month_label('tran_client_date')} AS {EVENT_MONTH}",
+        )
+        details = tables["transaction_details"].selectExpr(*column_names("transaction_details"), "TRUE AS is_detail")
+        # Spark cannot split a bulk change in a full outer join, so the two halves of one are made apart.
         attribute_rows = look_up(details, headers, "transaction_id", "left")
         bare_headers = headers.join(details.select("transaction_id").distinct(), "transaction_id", "left_anti")
-        reason = (
-            F.when(F.col("has_header").isNull(), "no_header")
-            .when(F.col("tran_client_date").isNull(), "no_time")
-            .when(F.col("transaction_type_id").isNull(), "no_type")
+        rows = (
+            stack([attribute_rows, bare_headers.selectExpr("*", "FALSE AS is_detail")])
+            .selectExpr("*", f"{_REJECTION_REASON} AS reason")
+            .selectExpr("*", "if(reason IS NULL, 'loaded', 'quarantine') AS destination")
         )
-        rows = stack([
-            attribute_rows.withColumn("is_detail", F.lit(True)),
-            bare_headers.withColumn("is_detail", F.lit(False)),
-        ]).withColumns({
-            "reason": reason,
-            "destination": F.when(reason.isNull(), _LOADED).otherwise(_QUARANTINE),
-            EVENT_MONTH: month_label("tran_client_date"),
-        })
-        # Rebalancing gives each month few files, yet splits a large month over many tasks.
-        partitions = ["destination", EVENT_MONTH]
-        writer = conform(rows, _STORED_SCHEMA).hint("rebalance", *partitions).write.partitionBy(*partitions)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._path)
+        replace_table(conform(rows, _STORED_SCHEMA), self._path, partition_by=["destination", EVENT_MONTH])
         log.info("stored the log in %s", self._path)
 
     def loaded(self, period: Period | None = None) -> DataFrame:
         """The accepted rows; only the months of ``period`` are read."""
-        return happened_during(self._read(_LOADED), period).drop("reason")
+        return happened_during(self._read().where("destination = 'loaded'"), period).drop("destination", "reason")
 
     def quarantined(self) -> DataFrame:
         """The rejected rows, each with its ``reason``."""
-        return self._read(_QUARANTINE)
+        return self._read().where("destination = 'quarantine'").drop("destination")
+
+    def serve(self, tables: Tables) -> Tables:
+        """The tables with their details taken from here, so that a report reads only its period's months."""
+        details = self._read().where("is_detail").selectExpr(*column_names("transaction_details"), EVENT_MONTH)
+        return tables.replacing("transaction_details", details)
 
     def summary(self) -> DataFrame:
         """Transactions and attribute rows per outcome and month. The latter add up to the source's size."""
-        rows = stack([self.loaded(), self.quarantined()])
-        return rows.groupBy(F.coalesce("reason", F.lit(_LOADED)).alias("outcome"), EVENT_MONTH).agg(
-            F.count_distinct("transaction_id").alias("transactions"), F.count_if("is_detail").alias("detail_rows")
+        return aggregate(
+            self._read(),
+            "coalesce(reason, 'loaded') AS outcome",
+            EVENT_MONTH,
+            transactions="count(DISTINCT transaction_id)",
+            detail_rows="count_if(is_detail)",
         )
 
-    def _read(self, destination: str) -> DataFrame:
-        stored = self._spark.read.schema(_STORED_SCHEMA).parquet(self._path)
-        return stored.where(F.col("destination") == destination).drop("destination")
+    def _read(self) -> DataFrame:
+        return self._spark.read.schema(_STORED_SCHEMA).parquet(self._path)

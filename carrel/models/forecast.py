@@ -2,15 +2,16 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from carrel.codes import BRANCH_ORGANIZATION_CODE, Event
-from carrel.functions.dates import to_day
-from carrel.operators.events import select_events
-from carrel.operators.shaping import count_by, pick
+from carrel.functions import Sql, literal
+from carrel.functions.filters import equal_to
+from carrel.operators.events import event_headers
+from carrel.operators.shaping import aggregate
 from carrel.periods import Period
 from carrel.registry import report
+from carrel.sources.folders import checkpoint
 from carrel.sources.tables import Tables
 
 # The current level is read from the last four weeks of training, in which every weekday weighs the same.
@@ -18,8 +19,8 @@ _RECENT_DAYS = 28
 
 # How many expected checkouts it takes for a branch's own pattern to weigh as much as the consortium's,
 # and for the consortium's to weigh as much as no pattern at all.
-_BRANCH_PRIOR = 300.0
-_CONSORTIUM_PRIOR = 20.0
+_BRANCH_PRIOR = 300
+_CONSORTIUM_PRIOR = 20
 
 
 @report
@@ -36,40 +37,36 @@ def checkout_forecast(tables: Tables, *, training: Period, days: int = 28) -> Da
         raise ValueError("a forecast needs at least one day to learn from and one to predict")
     recent_days = min(_RECENT_DAYS, training_days)
 
-    checkouts = select_events(tables, [Event.CHECKOUT], Period(first_day, horizon + timedelta(days)))
-    daily = count_by(checkouts, "branch_id", to_day("event_time").alias("day"), name="actual")
-    history = daily.where(F.col("day") < horizon).groupBy("branch_id").agg(
-        (F.sum("actual") / training_days).alias("mean"),
-        _checkouts_if(F.col("day") >= horizon - timedelta(recent_days)).alias("recent"),
-        F.array(*(_checkouts_if(F.weekday("day") == weekday) for weekday in range(7))).alias("by_weekday"),
-    )
-    calendar = pick(
-        tables["organizations"].where(F.col("organization_code_id") == BRANCH_ORGANIZATION_CODE),
-        branch_id="organization_id",
-        day=F.explode(F.sequence(F.lit(horizon), F.lit(horizon + timedelta(days - 1)))),
+    checkouts = event_headers(tables, [Event.CHECKOUT], Period(first_day, horizon + timedelta(days)))
+    daily = checkpoint(aggregate(checkouts, "branch_id", "date(event_time) AS day", actual="count(*)"))
+    per_weekday = ", ".join(f"sum(if(weekday(day) = {weekday}, actual, 0))" for weekday in range(7))
+    history = aggregate(
+        daily.where(f"day < {literal(horizon)}"),
+        "branch_id",
+        mean=f"sum(actual) / {training_days}",
+        recent=f"sum(if(day >= {literal(horizon - timedelta(recent_days))}, actual, 0))",
+        by_weekday=f"array({per_weekday})",
     )
+    coming_days = f"sequence({literal(horizon)}, {literal(horizon + timedelta(days - 1))})"
+    branches = tables["organizations"].where(equal_to("organization_code_id", BRANCH_ORGANIZATION_CODE))
+    calendar = branches.selectExpr("organization_id AS branch_id", f"explode({coming_days}) AS day")
     grid = calendar.join(history, "branch_id", "left").join(daily, ["branch_id", "day"], "left").fillna(0)
 
-    mean, weekday = F.col("mean"), F.weekday("day")
-    such_days = F.lit(_days_per_weekday(first_day, training_days))[weekday]
-    weekday_factor = _factor(F.coalesce(F.col("by_weekday")[weekday], F.lit(0)), mean * such_days)
-    level_factor = _factor(F.col("recent"), mean * recent_days)
-    return pick(grid, "branch_id", forecast_day="day", actual="actual", forecast=mean * weekday_factor * level_factor)
-
+    such_days = f"{_days_per_weekday(first_day, training_days)}[weekday(day)]"
+    weekday_factor = _factor("coalesce(by_weekday[weekday(day)], 0)", f"mean * {such_days}")
+    level_factor = _factor("recent", f"mean * {recent_days}")
+    forecast = f"mean * {weekday_factor} * {level_factor}"
+    return grid.selectExpr("branch_id", "day AS forecast_day", "actual", f"{forecast} AS forecast")
 
-def _checkouts_if(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("actual")).otherwise(0))
 
+def _days_per_weekday(first_day: date, days: int) -> Sql:
+    """An array of how many Mondays, Tuesdays and so on there are among ``days`` days."""
+    counts = (len(range((weekday - first_day.weekday()) % 7, days, 7)) for weekday in range(7))
+    return f"array({', '.join(map(literal, counts))})"
 
-def _days_per_weekday(first_day: date, days: int) -> list[int]:
-    """How many Mondays, Tuesdays and so on there are among ``days`` days."""
-    return [len(range((weekday - first_day.weekday()) % 7, days, 7)) for weekday in range(7)]
 
-
-def _factor(observed: Column, expected: Column) -> Column:
-    """A branch's ratio of observed to expected checkouts, drawn towards that of all branches."""
-    all_branches = Window.partitionBy("day")
-    common = (F.sum(observed).over(all_branches) + _CONSORTIUM_PRIOR) / (
-        F.sum(expected).over(all_branches) + _CONSORTIUM_PRIOR
-    )
-    return (observed + _BRANCH_PRIOR * common) / (expected + _BRANCH_PRIOR)
+def _factor(observed: Sql, expected: Sql) -> Sql:
+    """A branch's ratio of observed to expected checkouts, drawn towards that of all branches on that day."""
+    all_observed, all_expected = (f"sum({count}) OVER (PARTITION BY day)" for count in (observed, expected))
+    common = f"({all_observed} + {_CONSORTIUM_PRIOR}) / ({all_expected} + {_CONSORTIUM_PRIOR})"
+    return f"(({observed} + {_BRANCH_PRIOR} * {common}) / ({expected} + {_BRANCH_PRIOR}))"

@@ -1,82 +1,109 @@
-"""Predicting which ready holds will never be collected, so that staff can remind those patrons."""
+"""Predicting which ready holds will never be collected, so that staff can remind those patrons.
+
+The model is a logistic regression on how long the patron waited, their patron code and the way that
+notices reach them. Holds that agree in all three are counted first, so each step of the fit reads a small
+weighted table however long the history is.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.codes import Attribute, Event
-from carrel.functions.dates import instant, whole_seconds
+from carrel.functions import Sql, literal
 from carrel.functions.filters import during
-from carrel.operators.events import select_events, widen
 from carrel.operators.joins import look_up
-from carrel.operators.shaping import pick
+from carrel.operators.shaping import aggregate
 from carrel.periods import Period
 from carrel.registry import report
+from carrel.reports.holds import hold_history
 from carrel.sources.folders import checkpoint
 from carrel.sources.tables import Tables
 
-FEATURES = ("log_wait_days", "wait_unknown", "patron_code", "delivery_option")
+# A longer wait counts as this many days. It says no more, and often comes from a desk with a reset clock.
+_LONG_WAIT_DAYS = 30
 
-_SECONDS_PER_DAY = 24 * 60 * 60
-_FEATURE_SLOTS = 1024
+# Each kind of code is hashed into this many features, of which the last stands for "none".
+_CODE_SLOTS = 64
 
 # The ridge penalty in units of training holds: strong on a short history, negligible on a long one.
-_PRIOR_WEIGHT = 4.0
+_PRIOR_WEIGHT = 3.0
 
+# Where the features lie in the vector: the wait in weeks, "wait unknown", and the two kinds of code.
+_WAIT, _WAIT_UNKNOWN, _PATRON_CODES, _DELIVERY_OPTIONS = 0, 1, 2, 2 + _CODE_SLOTS
+_FEATURE_COUNT = _DELIVERY_OPTIONS + _CODE_SLOTS
 
-def describe_ready_holds(tables: Tables) -> DataFrame:
-    """Each hold that became ready, with its outcome and with features that were known at that moment."""
-    events = select_events(tables, [Event.HOLD_PLACED, Event.HOLD_READY, Event.HOLD_UNCLAIMED])
-    history = widen(
-        events.where(F.col("event_time").isNotNull()),
-        tables["transaction_details"],
-        {"hold_id": Attribute.HOLD},
-        {"patron_id": Attribute.PATRON},
-        distinct=True,
-    )
-    event_type = F.col("transaction_type_id")
-    first_ready = F.min(F.when(event_type == Event.HOLD_READY, F.struct("event_time", "patron_id")))
-    holds = history.groupBy("hold_id").agg(
-        first_ready["event_time"].alias("ready_at"),
-        first_ready["patron_id"].alias("patron_id"),
-        F.min(F.when(event_type == Event.HOLD_PLACED, F.col("event_time"))).alias("placed_at"),
-        F.bool_or(event_type == Event.HOLD_UNCLAIMED).alias("unclaimed"),
-    )
-    patrons = tables["patrons"].select("patron_id", "patron_code_id", "delivery_option_id")
-    wait = F.when(F.col("placed_at") <= F.col("ready_at"), whole_seconds("placed_at", "ready_at"))
-    return pick(
-        look_up(holds.dropna(subset=["hold_id", "ready_at"]), patrons, "patron_id", "left"),
-        "hold_id", "ready_at", "unclaimed",
-        log_wait_days=F.coalesce(F.log1p(wait / _SECONDS_PER_DAY), F.lit(0.0)),
-        wait_unknown=wait.isNull(),
-        patron_code=_category("patron_code_id"),
-        delivery_option=_category("delivery_option_id"),
-    )
+# The features of a hold that are not zero, as position and value.
+_TERMS = (
+    (f"if(wait_days IS NULL, {_WAIT_UNKNOWN}, {_WAIT})", "coalesce(wait_days / 7, 1)"),
+    (f"{_PATRON_CODES} + patron_code", "1"),
+    (f"{_DELIVERY_OPTIONS} + delivery_option", "1"),
+)
 
 
-def with_risk(holds: DataFrame, training: DataFrame) -> DataFrame:
-    """Add the ``risk`` of going unclaimed, by a logistic regression on the ``training`` holds.
+@dataclass(frozen=True)
+class RiskModel:
+    """The log-odds that a hold goes unclaimed: an intercept, and a weight for each feature."""
 
-    If those all ended alike there is nothing to tell apart, and every hold gets their smoothed share.
-    """
-    seen, unclaimed = training.agg(F.count("*"), F.count_if("unclaimed")).first()
-    if unclaimed in (0, seen):
-        return holds.withColumn("risk", F.lit((unclaimed + 1) / (seen + 2)))
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    regression = LogisticRegression(regParam=_PRIOR_WEIGHT / seen, standardization=False, tol=1e-4)
-    model = regression.fit(hasher.transform(training).withColumn("label", F.col("unclaimed").cast("double")))
-    return pick(model.transform(hasher.transform(holds)), *holds.columns, risk=vector_to_array("probability")[1])
+    intercept: float
+    weights: tuple[float, ...] = (0.0,) * _FEATURE_COUNT
+
+    @classmethod
+    def train(cls, holds: DataFrame) -> RiskModel:
+        """Fit the rows of ``ready_holds``. If they all ended alike, every hold gets their smoothed share."""
+        alike = ["wait_days", "patron_code", "delivery_option", "double(unclaimed) AS label"]
+        cases = checkpoint(aggregate(holds, *alike, holds="count(*)"))
+        seen, unclaimed = aggregate(cases, seen="sum(holds)", unclaimed="sum(holds * label)").fillna(0).first()
+        if unclaimed in (0, seen):
+            return cls(math.log((unclaimed + 1) / (seen - unclaimed + 1)))
+        value = " + ".join(f"if(slot = {position}, {value}, 0)" for position, value in _TERMS)
+        features = array_to_vector(F.expr(f"transform(sequence(0, {_FEATURE_COUNT - 1}), slot -> {value})"))
+        regression = LogisticRegression(weightCol="holds", regParam=_PRIOR_WEIGHT / seen, standardization=False, tol=1e-4)
+        fitted = regression.fit(cases.withColumn("features", features))
+        return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+
+    def risk(self) -> Sql:
+        """The predicted probability, as an expression on the rows of ``ready_holds``."""
+        weights = f"array({', '.join(map(literal, self.weights))})"
+        log_odds = " + ".join(f"{weights}[{position}] * {value}" for position, value in _TERMS)
+        return f"1 / (1 + exp(-({literal(self.intercept)} + {log_odds})))"
+
+
+def ready_holds(tables: Tables) -> DataFrame:
+    """Each hold that became ready, with its outcome and with features that were known at that moment."""
+    first_ready = f"min(if(transaction_type_id = {Event.HOLD_READY}, struct(event_time, patron_id), NULL))"
+    holds = aggregate(
+        hold_history(tables, patron_id=Attribute.PATRON),
+        "hold_id",
+        ready_at=f"{first_ready}.event_time",
+        patron_id=f"{first_ready}.patron_id",
+        placed_at=f"min(if(transaction_type_id = {Event.HOLD_PLACED}, event_time, NULL))",
+        unclaimed=f"bool_or(transaction_type_id = {Event.HOLD_UNCLAIMED})",
+    )
+    return look_up(holds.where("ready_at IS NOT NULL"), tables["patrons"], "patron_id", "left").selectExpr(
+        "hold_id",
+        "ready_at",
+        "unclaimed",
+        f"if(placed_at <= ready_at, least(datediff(ready_at, placed_at), {_LONG_WAIT_DAYS}), NULL) AS wait_days",
+        f"{_slot('patron_code_id')} AS patron_code",
+        f"{_slot('delivery_option_id')} AS delivery_option",
+    )
 
 
 @report
 def unclaimed_hold_risk(tables: Tables, *, period: Period) -> DataFrame:
     """Each hold that became ready in the period with its risk, learned from the holds ready before it."""
-    holds = checkpoint(describe_ready_holds(tables))
-    earlier = holds.where(F.col("ready_at") < instant(period.start))
-    return with_risk(holds.where(during("ready_at", period)), earlier).select("hold_id", "ready_at", "unclaimed", "risk")
+    holds = checkpoint(ready_holds(tables))
+    model = RiskModel.train(holds.where(f"ready_at < {literal(period.start)}"))
+    scored = holds.where(during("ready_at", period))
+    return scored.selectExpr("hold_id", "ready_at", "unclaimed", f"{model.risk()} AS risk")
 
 
-def _category(code: str) -> Column:
-    return F.coalesce(F.col(code).cast("string"), F.lit("none"))
+def _slot(code: Sql) -> Sql:
+    return f"int(coalesce(pmod({code}, {_CODE_SLOTS - 1}), {_CODE_SLOTS - 1}))"

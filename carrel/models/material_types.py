@@ -6,14 +6,14 @@ a broader one only if its commonest type is ahead by more than chance. Being mad
 model is the same on every run, and a cataloguer can read it as a table.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from carrel.codes import PHYSICAL_DESCRIPTION_TAG
+from carrel.functions import literal
 from carrel.functions.text import fold
 from carrel.operators.joins import look_up
-from carrel.operators.marc import MarcTest, matching_subfields
-from carrel.operators.shaping import count_by, pick, sum_by
+from carrel.operators.marc import MarcTest, matching_fields
+from carrel.operators.shaping import aggregate
 from carrel.registry import report
 from carrel.sources.folders import checkpoint
 from carrel.sources.tables import Tables
@@ -22,53 +22,52 @@ from carrel.sources.tables import Tables
 FEATURES = ("format_id", "collection_id", "call_number_class", "physical_form", "leader_type")
 
 # The lead over the runner-up that a narrow context needs, in standard deviations of a sign test.
-_MIN_LEAD = 2.0
+_MIN_LEAD = 2
+
+# A word that leads a call number, such as JNF or DVD, names a class of stock.
+_CALL_NUMBER_CLASS = r"^ *(\p{L}+) "
 
 
 def describe_items(tables: Tables) -> DataFrame:
-    """Each copy that has a material type and a bib, with the model's features."""
-    # The first two characters of a 007 field give the category and the kind of material.
-    forms = matching_subfields(tables["bib_tags"], MarcTest(PHYSICAL_DESCRIPTION_TAG)).groupBy("bib_id").agg(
-        F.min(F.lower(F.substring("data", 1, 2))).alias("physical_form")
-    )
-    bibs = pick(tables["bibs"], "bib_id", "format_id", leader_type=fold("marc_bib_type")).join(forms, "bib_id", "left")
-    items = pick(
-        tables["item_records"].where(F.col("material_type_id").isNotNull()),
+    """Each copy that has a material type and a bib, with the model's features as the struct ``profile``."""
+    descriptions = matching_fields(tables["bib_tags"], MarcTest(PHYSICAL_DESCRIPTION_TAG))
+    # MARC fixes the first two positions of a 007 field as the category and the kind of material.
+    forms = aggregate(descriptions, "bib_id", physical_form="min(lower(substring(data, 1, 2)))")
+    bibs = tables["bibs"].selectExpr("bib_id", "format_id", f"{fold('marc_bib_type')} AS leader_type")
+    items = tables["item_records"].where("material_type_id IS NOT NULL").selectExpr(
         "item_id", "bib_id", "material_type_id", "collection_id",
-        # A word that leads a call number, such as JNF or DVD, names a class of stock.
-        call_number_class=F.regexp_extract(F.lower("call_number"), r"^ *(\p{L}+) ", 1),
+        f"lower(regexp_extract(call_number, {literal(_CALL_NUMBER_CLASS)})) AS call_number_class",
     )
-    return look_up(items, bibs, "bib_id")
+    described = look_up(items, bibs.join(forms, "bib_id", "left"), "bib_id")
+    return described.selectExpr("item_id", "bib_id", "material_type_id", f"struct({', '.join(FEATURES)}) AS profile")
 
 
 def train(examples: DataFrame) -> DataFrame:
     """The decision list: one row (context, suggested_type_id, confidence) per context that decides."""
-    combinations = count_by(examples, *FEATURES, "material_type_id", name="copies")
-    counts = sum_by(_in_contexts(combinations), "depth", "context", "material_type_id", name="copies")
-    context = Window.partitionBy("context")
-    ranking = context.orderBy(F.desc("copies"), "material_type_id")
-    leaders = counts.withColumns({
-        "rank": F.row_number().over(ranking),
-        "runner_up": F.lead("copies", default=0).over(ranking),
-        "total": F.sum("copies").over(context),
-    }).where(F.col("rank") == 1)
-    copies, runner_up = F.col("copies"), F.col("runner_up")
-    decides = (F.col("depth") <= 1) | (copies - runner_up >= _MIN_LEAD * F.sqrt(copies + runner_up))
-    return pick(
-        leaders.where(decides), "context",
-        suggested_type_id="material_type_id", confidence=(copies + 1) / (F.col("total") + 2),
+    profiles = aggregate(examples, "profile", "material_type_id", copies="count(*)")
+    counts = aggregate(_in_contexts(profiles), "context", "material_type_id", copies="sum(copies)")
+    ranking = "OVER (PARTITION BY context ORDER BY copies DESC, material_type_id)"
+    ranked = counts.selectExpr(
+        "*",
+        f"row_number() {ranking} AS place",
+        f"lead(copies, 1, 0) {ranking} AS runner_up",
+        "sum(copies) OVER (PARTITION BY context) AS total",
+    )
+    clear_lead = f"copies - runner_up >= {_MIN_LEAD} * sqrt(copies + runner_up)"
+    return ranked.where(f"place = 1 AND (context.depth <= 1 OR {clear_lead})").selectExpr(
+        "context", "material_type_id AS suggested_type_id", "(copies + 1) / (total + 2) AS confidence"
     )
 
 
 def suggest(items: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the suggestion of each copy's narrowest deciding context; null if there are no rules at all."""
-    profile = _context(len(FEATURES))
-    applicable = look_up(_in_contexts(items.select(*FEATURES).distinct()), rules, "context")
-    verdicts = applicable.groupBy(profile.alias("profile")).agg(
-        F.max_by("suggested_type_id", "depth").alias("suggested_type_id"),
-        F.max_by("confidence", "depth").alias("confidence"),
+    verdicts = aggregate(
+        look_up(_in_contexts(items.select("profile").distinct()), rules, "context"),
+        "profile",
+        suggested_type_id="max_by(suggested_type_id, context.depth)",
+        confidence="max_by(confidence, context.depth)",
     )
-    return look_up(items.withColumn("profile", profile), verdicts, "profile", "left").drop("profile")
+    return look_up(items, verdicts, "profile", "left")
 
 
 @report
@@ -78,16 +77,13 @@ def material_type_suggestions(tables: Tables, *, hold_out_every: int = 5) -> Dat
     Copies of every ``hold_out_every``-th bib are scored without being learned from, so their rows show
     how well the model does on unseen titles.
     """
-    items = checkpoint(describe_items(tables).withColumn("held_out", F.col("bib_id") % hold_out_every == 0))
-    rules = train(items.where(~F.col("held_out")))
-    return suggest(items, rules).select("item_id", "held_out", "material_type_id", "suggested_type_id", "confidence")
-
-
-def _context(depth: int) -> Column:
-    """The first ``depth`` features as readable text, in which null is a value like any other."""
-    return F.to_json(F.struct(*FEATURES[:depth]), {"ignoreNullFields": "false"})
+    items = checkpoint(describe_items(tables).selectExpr("*", f"bib_id % {literal(hold_out_every)} = 0 AS held_out"))
+    scored = suggest(items, train(items.where("NOT held_out")))
+    return scored.selectExpr("item_id", "held_out", "material_type_id", "suggested_type_id", "confidence")
 
 
 def _in_contexts(rows: DataFrame) -> DataFrame:
-    contexts = F.array(*(_context(depth) for depth in range(len(FEATURES) + 1)))
-    return rows.select("*", F.posexplode(contexts).alias("depth", "context"))
+    """Each row once per ``context``: the first few features of its profile, with nulls for the others."""
+    features = (f"if(depth > {index}, profile.{name}, NULL) AS {name}" for index, name in enumerate(FEATURES))
+    depths = rows.selectExpr("*", f"explode(sequence(0, {len(FEATURES)})) AS depth")
+    return depths.selectExpr("*", f"struct(depth, {', '.join(features)}) AS context")

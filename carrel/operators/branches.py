@@ -4,9 +4,9 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carrel.codes import BRANCH_ORGANIZATION_CODE
+from carrel.functions.filters import among, equal_to
 from carrel.sources.tables import Tables
 
 BranchList = Sequence[int] | str | None
@@ -23,15 +23,12 @@ def parse_branches(branches: BranchList) -> list[int] | None:
     return None if ids == [0] else ids
 
 
-def in_branches(tables: Tables, rows: DataFrame, branches: BranchList, key: str = "branch_id") -> DataFrame:
-    """The rows at the chosen branches.
+def chosen_branches(tables: Tables, branches: BranchList = None) -> DataFrame:
+    """One row (branch_id, branch_name) per chosen branch.
 
     "All branches" leaves out the system and its districts. A list takes whichever of its ids exist.
     """
     ids = parse_branches(branches)
-    if ids is None:
-        chosen = F.col("organization_code_id") == BRANCH_ORGANIZATION_CODE
-    else:
-        chosen = F.col("organization_id").isin(ids)
+    chosen = equal_to("organization_code_id", BRANCH_ORGANIZATION_CODE) if ids is None else among("organization_id", ids)
     organizations = tables.for_lookup("organizations").where(chosen)
-    return rows.join(organizations.select(F.col("organization_id").alias(key)), key, "left_semi")
+    return organizations.selectExpr("organization_id AS branch_id", "name AS branch_name")

@@ -1,181 +1,199 @@
-"""Reading the transaction log: choosing events and turning their attribute rows into columns."""
+"""Reading the transaction log: choosing events and turning their attribute rows into columns.
+
+An event is one header row and any number of detail rows. A detail row's subtype says which attribute its
+number is: the patron, the item, the shelf. Attributes may be missing, null or repeated, and a bulk change
+logs a row for every record that it touches.
+"""
+
+from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.functions.filters import among, during
-from carrel.operators.joins import broadcast_if_few, look_up, span_of
+from carrel.functions import Sql, identifier, literal
+from carrel.functions.filters import among, any_of, during, equal_to
+from carrel.operators.joins import look_up, span_of
+from carrel.operators.shaping import aggregate, stack
 from carrel.periods import Period
 from carrel.sources.folders import checkpoint
 from carrel.sources.schemas import EVENT_MONTH
 from carrel.sources.tables import Tables
 
-# A transaction with more detail rows than this is a bulk one, and is never gathered in one place.
-MAX_GATHERED_DETAILS = 10_000
-
-# Bulk transactions are first looked for in blocks of 2 ** 8 neighbouring ids.
-_ID_BLOCK_BITS = 8
+# The most rows of one attribute that can be read back from its tally; see _tallied_values.
+TALLY_CAPACITY = 3
 
-
-class _Attribute(NamedTuple):
-    column: str
-    subtype: int
-    required: bool
+# The most transaction ids that are sent to every executor.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def happened_during(log: DataFrame, period: Period | None) -> DataFrame:
     """Log rows with a client time in the period, reading only its months if the log is split by month."""
     if period is not None and EVENT_MONTH in log.columns:
-        log = log.where(F.col(EVENT_MONTH).between(*period.months))
+        log = log.where(_in_months(period))
     return log.where(during("tran_client_date", period))
 
 
 def as_events(headers: DataFrame) -> DataFrame:
     """Header rows under the names that reports use: ``branch_id`` and ``event_time``."""
-    return headers.select(
-        "transaction_id",
-        "transaction_type_id",
-        F.col("organization_id").alias("branch_id"),
-        "user_id",
-        "workstation_id",
-        F.col("tran_client_date").alias("event_time"),
+    return headers.selectExpr(
+        "transaction_id", "transaction_type_id", "organization_id AS branch_id", "user_id", "workstation_id",
+        "tran_client_date AS event_time", "transaction_date",
     )
 
 
-def select_events(tables: Tables, types: Collection[int] | None, period: Period | None = None) -> DataFrame:
+def event_headers(tables: Tables, types: Collection[int] | None, period: Period | None = None) -> DataFrame:
     """One row per event of the given types that happened in the period."""
-    headers = tables["transaction_headers"].where(among("transaction_type_id", types))
-    return as_events(happened_during(headers, period))
-
+    return as_events(happened_during(tables["transaction_headers"], period).where(among("transaction_type_id", types)))
 
-def value_of(subtype: int) -> Column:
-    """A detail row's number if the row has this subtype, otherwise null."""
-    return F.when(F.col("transaction_subtype_id") == subtype, F.col("num_value"))
 
+def select_events(tables: Tables, types: Collection[int] | None, period: Period | None = None) -> Events:
+    """The events of the given types that happened in the period, with their details.
 
-def summarize(events: DataFrame, details: DataFrame, subtypes: Collection[int], **summaries: Column) -> DataFrame:
-    """Each event once, with aggregates over its detail rows of the given subtypes; null without any.
-
-    Details are aggregated before they are shuffled, so a bulk transaction weighs no more than any other.
-    """
-    aggregates = (summary.alias(name) for name, summary in summaries.items())
-    summarized = _details_for(events, details, subtypes).groupBy("transaction_id").agg(*aggregates)
-    return events.join(summarized, "transaction_id", "left")
-
-
-def widen(
-    events: DataFrame,
-    details: DataFrame,
-    required: Mapping[str, int],
-    optional: Mapping[str, int] | None = None,
-    *,
-    distinct: bool = False,
-) -> DataFrame:
-    """Add one column per attribute to ``events``, given as column name to subtype.
-
-    An event gives one row per combination of its detail rows, exactly as one join per attribute would.
-    A missing required attribute drops the event, a missing optional one is null, and a detail row with a
-    null value counts as present. Repeated detail rows multiply the event unless ``distinct`` is set.
-
-    Ordinary events need one shuffle of the details however many attributes are wanted. Bulk transactions
-    are found first, by counting, and take joins that can be split over many tasks.
+    Detail rows carry no time. They are narrowed to the period's months if they are stored by month, and
+    otherwise to the span of its transaction ids.
     """
-    attributes = [_Attribute(column, subtype, True) for column, subtype in required.items()]
-    attributes += [_Attribute(column, subtype, False) for column, subtype in (optional or {}).items()]
-    columns = [*events.columns, *(attribute.column for attribute in attributes)]
-    if len(set(columns)) < len(columns):
-        raise ValueError(f"attribute columns need names of their own, got {', '.join(columns)}")
-
-    details = _details_for(events, details, {attribute.subtype for attribute in attributes})
-    if len(attributes) <= 1:
-        return _widen_by_joining(events, details, attributes, distinct)
-    bulk_ids = _bulk_transactions(details)
-    if bulk_ids is None:
-        return _widen_by_gathering(events, details, attributes, distinct)
+    headers, details = event_headers(tables, types, period), tables["transaction_details"]
+    if period is None:
+        return Events(headers, details)
+    in_period = _in_months(period) if EVENT_MONTH in details.columns else span_of(headers, "transaction_id")
+    return Events(headers, details.where(in_period))
 
-    def split(rows: DataFrame) -> list[DataFrame]:
-        return [look_up(rows, bulk_ids, "transaction_id", how) for how in ("left_anti", "left_semi")]
 
-    (ordinary_events, bulk_events), (ordinary_details, bulk_details) = split(events), split(details)
-    widened = _widen_by_gathering(ordinary_events, ordinary_details, attributes, distinct)
-    if bulk_events.isEmpty():
-        return widened
-    return widened.unionByName(_widen_by_joining(bulk_events, bulk_details, attributes, distinct))
+def value_of(subtype: int) -> Sql:
+    """A detail row's number if the row has this subtype, otherwise null."""
+    return f"if({_has_subtype(subtype)}, num_value, NULL)"
 
 
 def resolve_string(tables: Tables, rows: DataFrame, string_id: str, name: str) -> DataFrame:
     """Add the logged text that a string id points to as ``name``; rows without one drop out."""
-    texts = tables["transaction_strings"].select(
-        F.col("transaction_string_id").alias(string_id), F.col("transaction_string").alias(name)
-    )
+    strings = tables["transaction_strings"]
+    texts = strings.selectExpr(f"transaction_string_id AS {string_id}", f"transaction_string AS {name}")
     return look_up(rows, texts, string_id)
 
 
-def _details_for(events: DataFrame, details: DataFrame, subtypes: Collection[int]) -> DataFrame:
-    wanted = among("transaction_subtype_id", sorted(subtypes)) & span_of(events, "transaction_id")
-    return details.where(wanted).select("transaction_id", "transaction_subtype_id", "num_value")
+@dataclass(frozen=True)
+class Events:
+    """Some events of the log: one header row for each, and detail rows that include all of theirs.
 
+    Attributes are given as a mapping from the wanted column name to the subtype.
+    """
 
-def _bulk_transactions(details: DataFrame) -> DataFrame | None:
-    """The ids of all bulk transactions, or ``None`` if there cannot be any.
-
-    Counting per block of ids shuffles next to nothing, and a block within the limit proves that all its
-    transactions are. Only the span of the other blocks is counted id by id.
+    headers: DataFrame
+    details: DataFrame
+
+    def where(self, condition: Sql) -> Events:
+        """The events whose header meets a condition."""
+        return Events(self.headers.where(condition), self.details)
+
+    def keeping(self, *columns: str) -> Events:
+        """The same events with only their id and these header columns."""
+        return Events(self.headers.selectExpr("transaction_id", *columns), self.details)
+
+    def with_values(self, subtype: int, values: Collection[int] | None) -> Events:
+        """The same events, as if an attribute had been logged only where it has one of these values."""
+        other_attribute = f"NOT {_has_subtype(subtype)}"
+        return Events(self.headers, self.details.where(any_of(other_attribute, among("num_value", values))))
+
+    def with_attribute(self, column: str, subtype: int, *, distinct: bool = False) -> DataFrame:
+        """Each event once per detail row of one attribute, or with ``distinct`` once per value."""
+        return look_up(self._rows_of(column, subtype, distinct), self.headers, "transaction_id")
+
+    def summarize(self, subtypes: Collection[int], summaries: Mapping[str, Sql]) -> DataFrame:
+        """Each event once, with aggregates over its detail rows of the given subtypes; null without any.
+
+        Details are aggregated before they are shuffled, so a bulk change weighs no more than a checkout.
+        """
+        wanted = self.details.where(among("transaction_subtype_id", sorted(subtypes)))
+        return self.headers.join(aggregate(wanted, "transaction_id", **summaries), "transaction_id", "left")
+
+    def widen(
+        self, required: Mapping[str, int], optional: Mapping[str, int] | None = None, *, distinct: bool = False
+    ) -> DataFrame:
+        """Add one column per attribute to the headers.
+
+        An event gives one row per combination of its detail rows, exactly as one join per attribute would.
+        A missing required attribute drops the event, a missing optional one is null, and a detail row with
+        a null value counts as present. Repeated detail rows multiply the event unless ``distinct`` is set.
+
+        The details are read once, however many attributes are wanted, and are reduced to a tally of fixed
+        size per event before the shuffle. The rare events that overflow their tally are joined instead.
+        To learn whether there are any, the rows are computed now and checkpointed, which also spares a
+        later sort from computing them twice. So narrow the events first, not afterwards.
+        """
+        optional = optional or {}
+        columns = [*self.headers.columns, *required, *optional]
+        if len({column.lower() for column in columns}) < len(columns):
+            raise ValueError(f"attribute columns need names of their own, got {', '.join(columns)}")
+        if not required and not optional:
+            return self.headers
+
+        tallied = checkpoint(self._widen_by_tallying(required, optional, distinct))
+        widened = tallied.where("_overflows IS NOT TRUE")
+        overflowing = tallied.where("_overflows")
+        if overflowing_rows := overflowing.count():
+            headers = overflowing.select(*self.headers.columns).distinct()
+            ids = headers.select("transaction_id")
+            if overflowing_rows <= MAX_BROADCAST_IDS:
+                ids = F.broadcast(ids)
+            wanted = self.details.where(among("transaction_subtype_id", [*required.values(), *optional.values()]))
+            details = checkpoint(look_up(wanted, ids, "transaction_id", "left_semi"))
+            widened = stack([widened, Events(headers, details)._widen_by_joining(required, optional, distinct)])
+        return widened.selectExpr(*map(identifier, columns))
+
+    def _widen_by_tallying(self, required: Mapping[str, int], optional: Mapping[str, int], distinct: bool) -> DataFrame:
+        attributes = {**required, **optional}
+        tallies = {column: _tallied_values(subtype, distinct) for column, subtype in attributes.items()}
+        overflows = any_of(*(f"{_row_count(subtype)} > {TALLY_CAPACITY}" for subtype in attributes.values()))
+        rows = self.summarize(set(attributes.values()), tallies | {"_overflows": overflows})
+        for column in attributes:
+            explode = "explode" if column in required else "explode_outer"
+            rows = rows.withColumn(column, F.expr(f"{explode}({identifier(column)})"))
+        return rows
+
+    def _widen_by_joining(self, required: Mapping[str, int], optional: Mapping[str, int], distinct: bool) -> DataFrame:
+        """One inner join per attribute, optional ones too, because Spark can split either side of those."""
+        rows = self.headers
+        for column, subtype in {**required, **optional}.items():
+            values = self._rows_of(column, subtype, distinct)
+            if column in optional:
+                logged = values.select("transaction_id").distinct()
+                absent = self.headers.select("transaction_id").join(logged, "transaction_id", "left_anti")
+                values = stack([values, absent])
+            rows = look_up(rows, values, "transaction_id")
+        return rows
+
+    def _rows_of(self, column: str, subtype: int, distinct: bool) -> DataFrame:
+        rows = self.details.where(_has_subtype(subtype))
+        values = rows.selectExpr("transaction_id", f"num_value AS {identifier(column)}")
+        return values.distinct() if distinct else values
+
+
+def _tallied_values(subtype: int, distinct: bool) -> Sql:
+    """The aggregate that gives an attribute's values as an array, if it has at most three rows.
+
+    Unlike ``collect_list`` it takes constant space and runs as generated code. The lowest and highest
+    values are the minimum and maximum, a third is what those two leave of the exclusive-or of all values,
+    and any remaining rows are null.
     """
-    transaction_id = F.col("transaction_id")
-    oversized = F.col("count") > MAX_GATHERED_DETAILS
-    blocks = details.groupBy(F.shiftright(transaction_id, _ID_BLOCK_BITS)).agg(
-        F.count("*").alias("count"), F.min(transaction_id).alias("low"), F.max(transaction_id).alias("high")
-    )
-    low, high = blocks.where(oversized).agg(F.min("low"), F.max("high")).first()
-    if low is None:
-        return None
-    sizes = details.where(transaction_id.between(low, high)).groupBy(transaction_id).count()
-    return broadcast_if_few(checkpoint(sizes.where(oversized).select(transaction_id)))
-
-
-def _widen_by_gathering(
-    events: DataFrame, details: DataFrame, attributes: list[_Attribute], distinct: bool
-) -> DataFrame:
-    """Join, then group in place. Each group holds at most ``MAX_GATHERED_DETAILS`` rows."""
-    how = "inner" if any(attribute.required for attribute in attributes) else "left"
-    gather = F.collect_set if distinct else F.collect_list
-    widened = (
-        events.join(details, "transaction_id", how)
-        .groupBy("transaction_id")
-        .agg(
-            *(F.first(column).alias(column) for column in events.columns if column != "transaction_id"),
-            gather(F.struct("transaction_subtype_id", "num_value")).alias("_details"),
-        )
-        .select(*events.columns, *(_values(attribute.subtype).alias(attribute.column) for attribute in attributes))
-    )
-    for attribute in attributes:
-        explode = F.explode if attribute.required else F.explode_outer
-        widened = widened.withColumn(attribute.column, explode(attribute.column))
-    return widened
-
-
-def _values(subtype: int) -> Column:
-    return F.filter("_details", lambda detail: detail["transaction_subtype_id"] == subtype)["num_value"]
-
-
-def _widen_by_joining(
-    events: DataFrame, details: DataFrame, attributes: list[_Attribute], distinct: bool
-) -> DataFrame:
-    """One inner join per attribute, because Spark can split either side of an inner join."""
-    widened = events
-    for attribute in attributes:
-        values = details.where(F.col("transaction_subtype_id") == attribute.subtype).select(
-            "transaction_id", F.col("num_value").alias(attribute.column)
-        )
-        if distinct:
-            values = values.distinct()
-        if not attribute.required:
-            logged = values.select("transaction_id").distinct()
-            absent = events.select("transaction_id").join(logged, "transaction_id", "left_anti")
-            values = values.unionByName(absent, allowMissingColumns=True)
-        widened = look_up(widened, values, "transaction_id")
-    return widened
+    value = value_of(subtype)
+    lowest, highest, not_null = f"min({value})", f"max({value})", f"count({value})"
+    second = f"if({not_null} > 1, {highest}, NULL)"
+    third = f"if({not_null} > 2, bit_xor({value}) ^ {lowest} ^ {highest}, NULL)"
+    values = f"slice(array({lowest}, {second}, {third}), 1, int(least({_row_count(subtype)}, {TALLY_CAPACITY})))"
+    return f"if({_row_count(subtype)} > 1, array_distinct({values}), {values})" if distinct else values
+
+
+def _row_count(subtype: int) -> Sql:
+    return f"count_if({_has_subtype(subtype)})"
+
+
+def _has_subtype(subtype: int) -> Sql:
+    return equal_to("transaction_subtype_id", subtype)
+
+
+def _in_months(period: Period) -> Sql:
+    first, last = period.months
+    return f"{EVENT_MONTH} BETWEEN {literal(first)} AND {literal(last)}"

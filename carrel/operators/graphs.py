@@ -5,10 +5,9 @@ logarithm of the longest chain, and both checkpoint after each pass.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carrel.operators.joins import look_up
-from carrel.operators.shaping import pick
+from carrel.operators.shaping import aggregate, stack
 from carrel.sources.folders import checkpoint
 
 
@@ -17,18 +16,25 @@ def shortest_paths(links: DataFrame) -> DataFrame:
 
     Each pass extends the longest known paths by all known paths, doubling the distance covered.
     """
-    between_two = F.col("source") != F.col("target")
-    paths = checkpoint(pick(links.where(between_two), "source", "target", distance=F.lit(1)).distinct())
+    paths = checkpoint(links.where("source != target").selectExpr("source", "target", "1 AS distance").distinct())
     covered = 1
-    while not (longest := paths.where(F.col("distance") == covered)).isEmpty():
-        onward = pick(paths, "target", via="source", distance=F.col("distance") + covered)
-        extended = look_up(pick(longest, "source", via="target"), onward, "via").drop("via").where(between_two)
-        candidates = paths.unionByName(extended)
-        paths = checkpoint(candidates.groupBy("source", "target").agg(F.min("distance").alias("distance")))
+    while not (longest := paths.where(f"distance = {covered}")).isEmpty():
+        onward = paths.selectExpr("source AS via", "target", f"distance + {covered} AS distance")
+        extended = look_up(longest.selectExpr("source", "target AS via"), onward, "via").where("source != target")
+        paths = checkpoint(aggregate(stack([paths, extended]), "source", "target", distance="min(distance)"))
         covered *= 2
     return paths
 
 
+def links_by_shared(rows: DataFrame, node: str, value: str) -> DataFrame:
+    """Link each node that shares a value with another (``source``) to the lowest node with it (``target``).
+
+    This connects the same nodes as linking every pair would, with a single link per row.
+    """
+    holders = aggregate(rows, value, target=f"min({node})", highest=f"max({node})").where("target != highest")
+    return look_up(rows, holders, value).selectExpr(f"{node} AS source", "target")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """One row (node, component) per node linked to another; the component is named by its lowest node.
 
@@ -36,36 +42,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     (2014). It rewires links towards lower nodes until every component is a star. Neighbourhoods are
     reduced to their minimum and never gathered, so a hub may have any number of links.
     """
-    between_two = links.where(F.col("source") != F.col("target"))
-    edges = checkpoint(
-        pick(between_two, high=F.greatest("source", "target"), low=F.least("source", "target")).distinct()
-    )
+    ordered = links.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    edges = checkpoint(ordered.where("high != low"))
     while True:
-        rewired = _small_star(_large_star(edges))
-        edges = checkpoint(rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
+        edges = checkpoint(aggregate(_small_star(_large_star(edges)), "high", "low", moved="bool_or(moved)"))
         if edges.where("moved").isEmpty():
             break
-    centres = pick(edges, node="low", component="low").distinct()
-    return pick(edges, node="high", component="low").unionByName(centres)
-
-
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+    centres = edges.selectExpr("low AS node", "low AS component").distinct()
+    return stack([edges.selectExpr("high AS node", "low AS component"), centres])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    joined = look_up(edges, _lowest_neighbours(edges, "low"), "low", "left")
-    return pick(joined, "high", low=F.coalesce("lowest", "low"), moved=F.col("lowest").isNotNull())
+    joined = look_up(edges, aggregate(edges, "high AS low", lowest="min(low)"), "low", "left")
+    return joined.selectExpr("high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's other lower neighbours over to its lowest neighbour."""
-    joined = look_up(edges, _lowest_neighbours(edges, "high"), "high")
-    moves = F.col("low") != F.col("lowest")
-    return pick(
-        joined,
-        high=F.when(moves, F.col("low")).otherwise(F.col("high")),
-        low="lowest",
-        moved=F.col("moved") | moves,
-    )
+    joined = look_up(edges, aggregate(edges, "high", lowest="min(low)"), "high")
+    return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved")

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-MAX_BROADCAST_KEYS = 1_000_000
+from carrel.functions import Sql, literal
+from carrel.functions.filters import any_of
+from carrel.operators.shaping import aggregate, named
 
 
 def look_up(rows: DataFrame, records: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -13,27 +14,37 @@ def look_up(rows: DataFrame, records: DataFrame, on: str | Sequence[str], how: s
 
     One magazine owns a large share of all copies, one account of all loans, one bulk change of the whole
     log. Adaptive execution splits such a key over many tasks, but only if the join has both shuffles to
-    itself: it gives up as soon as a neighbouring join or grouping shares their partitioning. Joining on
-    a digest of the key as well changes no result and keeps that partitioning private.
+    itself: it gives up as soon as a neighbouring join or grouping shares their partitioning. The join is
+    therefore made on a copy of the key, which no other step can be partitioned by.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only an inner join may have frequent
+    keys among the ``records`` too.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    digest = F.hash(*(F.col(key).try_cast(records.schema[key].dataType) for key in keys)).alias("_key_digest")
-    joined = rows.select("*", digest).join(records.select("*", digest), [*keys, "_key_digest"], how)
-    return joined.drop("_key_digest")
+    # Spark would see through a plain alias.
+    copies = {f"_join_{key}": f"greatest({key}, {key})" for key in keys}
+    left = rows.selectExpr("*", *named(copies))
+    right = records.selectExpr(f"* EXCEPT ({', '.join(keys)})", *named(copies))
+    return left.join(right, list(copies), how).drop(*copies)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count a stored list of ids and mark it for broadcast if it is short enough."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
-
-
-def span_of(rows: DataFrame, key: str) -> Column:
+def span_of(rows: DataFrame, key: str) -> Sql:
     """The condition that ``key`` lies between the lowest and the highest value that it has in ``rows``.
 
-    Filtering a join partner by it loses no match. Logs are written in id order, so the two bounds let
+    Filtering a join partner by it loses no match. Logs are written in order, so the two bounds let
     Parquet skip the files and row groups of all other periods. Finding the bounds runs one small job.
     """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(F.lit(low), F.lit(high))
+    return _within(aggregate(rows, low=f"min({key})", high=f"max({key})"), key)
+
+
+def spans_of(rows: DataFrame, key: str) -> Sql:
+    """Like ``span_of`` for an id, but with one span per bit length, so 64 at most.
+
+    One very old id among recent ones, such as that of a standing bulk change, then does not pull in all
+    that lies between them.
+    """
+    return _within(aggregate(rows, f"length(bin({key}))", low=f"min({key})", high=f"max({key})"), key)
+
+
+def _within(spans: DataFrame, key: str) -> Sql:
+    return any_of(*(f"{key} BETWEEN {literal(span.low)} AND {literal(span.high)}" for span in spans.collect()))

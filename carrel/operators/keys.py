@@ -3,32 +3,38 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from carrel.functions import literal
+from carrel.functions.filters import equal_to
 from carrel.functions.text import fold, has_text, to_record_id
 from carrel.operators.joins import look_up
-from carrel.operators.shaping import pick
 from carrel.sources.tables import Tables
 
-# A table of any size with a key_text column, or a short list.
+# A short list, or a table of any size with a key_text column.
 Keys = Sequence[str] | Sequence[int] | DataFrame
 
 
 def pasted_keys(tables: Tables, kind: str) -> DataFrame:
     """The keys of one kind in the ``key_lists`` table."""
-    return tables["key_lists"].where(F.col("key_kind") == kind)
+    return tables["key_lists"].where(equal_to("key_kind", kind))
+
+
+def read_keys(spark: SparkSession, path: str) -> DataFrame:
+    """The keys in a text file, or a folder of them, with one key on each line."""
+    return spark.read.text(path).toDF("key_text")
 
 
 def match_ids(records: DataFrame, column: str, keys: Keys) -> DataFrame:
     """The records whose id is listed. A key that is not a record number matches nothing."""
-    ids = pick(_key_table(records.sparkSession, keys), **{column: to_record_id("key_text")})
-    return look_up(records, ids.distinct(), column, "left_semi")
+    ids = _key_table(records.sparkSession, keys).selectExpr(f"{to_record_id('key_text')} AS {column}")
+    return records.join(ids.distinct(), column, "left_semi")
 
 
 def match_text(records: DataFrame, column: str, keys: Keys) -> DataFrame:
     """The records whose text is listed, ignoring case and trailing spaces. A blank key matches nothing."""
-    texts = pick(_key_table(records.sparkSession, keys).where(has_text("key_text")), _key=fold("key_text"))
-    return look_up(records.withColumn("_key", fold(column)), texts.distinct(), "_key", "left_semi").drop("_key")
+    listed = _key_table(records.sparkSession, keys).where(has_text("key_text"))
+    texts = listed.selectExpr(f"{fold('key_text')} AS _key").distinct()
+    return look_up(records.selectExpr("*", f"{fold(column)} AS _key"), texts, "_key", "left_semi").drop("_key")
 
 
 def _key_table(spark: SparkSession, keys: Keys) -> DataFrame:
@@ -36,5 +42,5 @@ def _key_table(spark: SparkSession, keys: Keys) -> DataFrame:
         return keys
     if isinstance(keys, str):
         raise TypeError("give keys as a list or a DataFrame, not as one text")
-    texts = F.lit([str(key) for key in keys if key is not None]).cast("array<string>")
-    return spark.range(1, numPartitions=1).select(F.explode(texts).alias("key_text"))
+    texts = ", ".join(literal(str(key)) for key in keys if key is not None)
+    return spark.range(1, numPartitions=1).selectExpr(f"explode(CAST(array({texts}) AS array<string>)) AS key_text")

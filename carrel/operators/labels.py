@@ -3,8 +3,9 @@
 from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from carrel.functions.filters import all_of, equal_to
+from carrel.operators.shaping import named
 from carrel.sources.tables import Tables
 
 
@@ -17,11 +18,14 @@ class Branch:
     _: KW_ONLY
     field: str = "name"
     required: bool = True
+    known: str | None = None
 
     def entries(self, tables: Tables) -> tuple[DataFrame, list[str]]:
-        labels = [F.col(self.field).alias(self.label)] if self.label else []
-        organizations = tables.for_lookup("organizations")
-        return organizations.select(F.col("organization_id").alias(self.key), *labels), [self.key]
+        """The table to join, and the columns to join it on."""
+        columns = {self.key: "organization_id"}
+        if self.label:
+            columns[self.label] = self.field
+        return tables.for_lookup("organizations").selectExpr(*named(columns)), [self.key]
 
 
 @dataclass(frozen=True)
@@ -30,8 +34,7 @@ class Code:
 
     ``Code("collection")`` reads ``collection_id`` and adds ``collection``. Shelf and statistical codes
     mean different things at different branches, so ``scope`` names the column with the branch. With
-    ``any_scope`` a row takes every branch's label instead, once each. ``known`` names a further column
-    that is true where the code was found and null elsewhere.
+    ``any_scope`` a row takes every branch's label instead, once each.
     """
 
     code_list: str
@@ -45,14 +48,12 @@ class Code:
     known: str | None = None
 
     def entries(self, tables: Tables) -> tuple[DataFrame, list[str]]:
-        keys = {self.key or f"{self.code_list}_id": F.col("code_id")}
+        """The table to join, and the columns to join it on."""
+        keys = {self.key or f"{self.code_list}_id": "code_id"}
         if self.scope and not self.any_scope:
-            keys[self.scope] = F.col("scope_id")
-        added = {self.label or self.code_list: F.col(self.field)}
-        if self.known:
-            added[self.known] = F.lit(True)
+            keys[self.scope] = "scope_id"
         codes = list_entries(tables.for_lookup("code_tables"), self.code_list, scoped=self.scope is not None)
-        return codes.select(*(value.alias(name) for name, value in (keys | added).items())), list(keys)
+        return codes.selectExpr(*named(keys | {self.label or self.code_list: self.field})), list(keys)
 
 
 BRANCH_NAME = Branch("branch_id", "branch_name")
@@ -60,14 +61,20 @@ STAFF_NAME = Code("staff_user", "user_id", "user_name")
 
 
 def decode(tables: Tables, rows: DataFrame, *lookups: Branch | Code) -> DataFrame:
-    """Apply lookups in turn. A row whose id is null or unknown drops out of a required lookup."""
+    """Apply lookups in turn.
+
+    A row whose id is null or unknown drops out, unless the lookup is not ``required``. A label may itself
+    be null, so ``known`` can name a further column that is true where the id was found and null elsewhere.
+    """
     for lookup in lookups:
         entries, keys = lookup.entries(tables)
+        if lookup.known:
+            entries = entries.selectExpr("*", f"TRUE AS {lookup.known}")
         rows = rows.join(entries, keys, "inner" if lookup.required else "left")
     return rows
 
 
 def list_entries(code_tables: DataFrame, code_list: str, *, scoped: bool = False) -> DataFrame:
     """The rows of one code list: its global entries, or with ``scoped`` those that belong to a scope."""
-    scope = F.col("scope_id")
-    return code_tables.where((F.col("code_table") == code_list) & (scope.isNotNull() if scoped else scope.isNull()))
+    scope = "scope_id IS NOT NULL" if scoped else "scope_id IS NULL"
+    return code_tables.where(all_of(equal_to("code_table", code_list), scope))

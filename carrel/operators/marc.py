@@ -3,12 +3,13 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from carrel.functions.filters import among, any_of, equal_to
+from carrel.functions import Sql
+from carrel.functions.filters import all_of, among, any_of, equal_to
 from carrel.functions.patterns import matches
 from carrel.functions.text import text_equals
+from carrel.operators.shaping import aggregate
 
 
 @dataclass(frozen=True)
@@ -23,35 +24,40 @@ class MarcTest:
     subfield: str | None = None
     pattern: str | None = None
 
-    def on_subfield(self, subfield: Column) -> Column:
-        """Whether one element of a tag's ``subfields`` has the code and the data."""
-        return text_equals(subfield["subfield"], self.subfield) & matches(subfield["data"], self.pattern)
-
-    def on_tag(self) -> Column:
-        """Whether a row of ``bib_tags`` meets the test."""
+    def condition(self) -> Sql:
+        """The test as a condition on the rows of ``flat_fields``."""
         has_number = equal_to("tag_number", self.tag)
         if self.tag is not None and self.subfield is None and self.pattern is None:
             return has_number
-        return has_number & F.exists("subfields", self.on_subfield)
+        return all_of(has_number, "is_subfield", text_equals("subfield", self.subfield), matches("data", self.pattern))
+
+
+def flat_fields(tags: DataFrame) -> DataFrame:
+    """One row per subfield with its tag's columns. A tag without any has one row where ``is_subfield`` is false."""
+    entries = tags.selectExpr("bib_id", "tag_id", "tag_number", "posexplode_outer(subfields) AS (position, entry)")
+    return entries.selectExpr(
+        "bib_id", "tag_id", "tag_number", "entry.subfield", "entry.data", "position IS NOT NULL AS is_subfield"
+    )
 
 
-def matching_subfields(tags: DataFrame, test: MarcTest) -> DataFrame:
-    """One row (bib_id, tag_number, subfield, data) per subfield that meets the test."""
-    numbered = tags.where(equal_to("tag_number", test.tag))
-    subfields = numbered.select("bib_id", "tag_number", F.explode("subfields").alias("entry"))
-    return subfields.where(test.on_subfield(F.col("entry"))).select("bib_id", "tag_number", "entry.*")
+def matching_fields(tags: DataFrame, test: MarcTest) -> DataFrame:
+    """The rows of ``flat_fields`` that meet the test."""
+    return flat_fields(tags).where(test.condition())
 
 
-def with_tag_flags(bibs: DataFrame, tags: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
-    """Add one boolean per named condition on ``bib_tags``: whether any tag of the bib meets it.
+def with_marc_flags(bibs: DataFrame, tags: DataFrame, tests: Mapping[str, MarcTest]) -> DataFrame:
+    """Add one boolean per named test: whether any field of the bib meets it."""
+    wanted = tags.where(any_of(*(equal_to("tag_number", test.tag) for test in tests.values())))
+    return with_flags(bibs, flat_fields(wanted), {name: test.condition() for name, test in tests.items()})
 
-    All flags come from one pass over the tags, reduced to a row per bib before the join.
+
+def with_flags(bibs: DataFrame, fields: DataFrame, flags: Mapping[str, Sql]) -> DataFrame:
+    """Add one boolean per named condition: whether any of the bib's rows in ``fields`` meets it.
+
+    All flags come from one pass over the fields, reduced to a row per bib before the join.
     """
-    found = (
-        tags.where(any_of(flags.values()))
-        .groupBy("bib_id")
-        .agg(*(F.bool_or(condition).alias(name) for name, condition in flags.items()))
-    )
+    relevant = fields.where(any_of(*flags.values()))
+    found = aggregate(relevant, "bib_id", **{name: f"bool_or({condition})" for name, condition in flags.items()})
     return bibs.join(found, "bib_id", "left").fillna(False, subset=list(flags))
 
 

@@ -3,11 +3,10 @@
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from carrel.functions.filters import any_of
-from carrel.operators.shaping import count_by
+from carrel.operators.shaping import aggregate
 
 # A bucket spans 2 ** 16 neighbouring values.
 _BUCKET_BITS = 16
@@ -20,33 +19,26 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, quantiles: Mapping[
     each wanted position, and only those buckets are ranked. A task therefore sorts either the buckets
     of one group or the distinct values of one bucket, whatever the number of rows.
     """
-    values = rows.where(F.col(value).isNotNull()).select(
+    counts = aggregate(
+        rows.where(f"{value} IS NOT NULL"),
         # Within a struct, a null group joins like any other.
-        F.struct(group).alias("group"),
-        F.shiftright(value, _BUCKET_BITS).alias("bucket"),
-        F.col(value).alias("value"),
+        f"struct({group}) AS owner",
+        f"shiftright({value}, {_BUCKET_BITS}) AS bucket",
+        f"{value} AS value",
+        copies="count(*)",
+    )
+    buckets = aggregate(counts, "owner", "bucket", in_bucket="sum(copies)").selectExpr(
+        "*",
+        "sum(in_bucket) OVER (PARTITION BY owner ORDER BY bucket) - in_bucket AS before",
+        "sum(in_bucket) OVER (PARTITION BY owner) AS total",
     )
-    counts = count_by(values, "group", "bucket", "value", name="rows")
-
-    whole_group = Window.partitionBy("group")
-    buckets = counts.groupBy("group", "bucket").agg(F.sum("rows").alias("in_bucket")).withColumns({
-        "before": F.sum("in_bucket").over(whole_group.orderBy("bucket")) - F.col("in_bucket"),
-        "total": F.sum("in_bucket").over(whole_group),
-    })
     positions = {
-        name: F.expr(f"greatest(1, (total * {share.numerator} + {share.denominator - 1}) div {share.denominator})")
+        name: f"greatest(1, (total * {share.numerator} + {share.denominator - 1}) div {share.denominator})"
         for name, share in quantiles.items()
     }
-    first, last = F.col("before") + 1, F.col("before") + F.col("in_bucket")
-    wanted = buckets.where(any_of(position.between(first, last) for position in positions.values()))
-
-    within_bucket = Window.partitionBy("group", "bucket").orderBy("value")
-    ranked = counts.join(wanted, ["group", "bucket"]).withColumn(
-        "reached", F.col("before") + F.sum("rows").over(within_bucket)
-    )
-    return ranked.groupBy(F.col("group")[group].alias(group)).agg(
-        *(
-            F.min(F.when(F.col("reached") >= position, F.col("value"))).alias(name)
-            for name, position in positions.items()
-        )
+    wanted = buckets.where(any_of(*(f"{at} BETWEEN before + 1 AND before + in_bucket" for at in positions.values())))
+    ranked = counts.join(wanted, ["owner", "bucket"]).selectExpr(
+        "*", "before + sum(copies) OVER (PARTITION BY owner, bucket ORDER BY value) AS reached"
     )
+    found = {name: f"min(if(reached >= {at}, value, NULL))" for name, at in positions.items()}
+    return aggregate(ranked, f"owner.{group} AS {group}", **found)

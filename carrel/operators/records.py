@@ -2,14 +2,25 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from carrel.codes import ItemStatus
-from carrel.functions.filters import equal_to, is_final, outside
-from carrel.operators.shaping import count_by, pick
+from carrel.codes import ItemStatus, RecordStatus
+from carrel.functions import Sql
+from carrel.functions.filters import all_of, equal_to, outside
+from carrel.operators.shaping import aggregate
 from carrel.sources.tables import Tables
 
+# The bib, item or patron record is final rather than provisional.
+IS_FINAL = equal_to("record_status_id", RecordStatus.FINAL)
+
+# The item has an open loan, whatever its status says.
+ON_LOAN = "loan_patron_id IS NOT NULL"
+
+
+def in_stock(exclude_statuses: Collection[int] = ItemStatus.GONE) -> Sql:
+    """The item is final, the consortium's own rather than borrowed in, and not lost or withdrawn."""
+    return all_of(IS_FINAL, "NOT ill_flag", outside("item_status_id", exclude_statuses))
+
 
 def item_rows(tables: Tables, branch: int | None = None) -> DataFrame:
     """The items of one branch or of all, with the assigned branch as ``branch_id``."""
@@ -17,11 +28,6 @@ def item_rows(tables: Tables, branch: int | None = None) -> DataFrame:
     return items.where(equal_to("branch_id", branch))
 
 
-def in_stock(exclude_statuses: Collection[int] = ItemStatus.GONE) -> Column:
-    """The item is final, the consortium's own rather than borrowed in, and not lost or withdrawn."""
-    return is_final() & ~F.col("ill_flag") & outside("item_status_id", exclude_statuses)
-
-
 def patron_rows(tables: Tables, branch: int | None = None) -> DataFrame:
     """The patrons of one branch or of all, with the home branch as ``branch_id``."""
     patrons = tables["patrons"].withColumnRenamed("organization_id", "branch_id")
@@ -29,21 +35,32 @@ def patron_rows(tables: Tables, branch: int | None = None) -> DataFrame:
 
 
 def bib_rows(tables: Tables) -> DataFrame:
-    """All bibs, with the browse values as ``title`` and ``author``."""
-    return tables["bibs"].withColumnsRenamed({"browse_title": "title", "browse_author": "author"})
+    """All bibs, with the browse values also as ``title`` and ``author``."""
+    return tables["bibs"].selectExpr("*", "browse_title AS title", "browse_author AS author")
 
 
 def bib_titles(tables: Tables) -> DataFrame:
     """One row (bib_id, title, author) per bib."""
-    return bib_rows(tables).select("bib_id", "title", "author")
+    return tables["bibs"].selectExpr("bib_id", "browse_title AS title", "browse_author AS author")
 
 
 def with_item_count(tables: Tables, bibs: DataFrame) -> DataFrame:
     """Add each bib's number of items, of any status and zero included, as ``item_count``."""
-    counts = count_by(tables["item_records"], "bib_id", name="item_count")
+    counts = aggregate(tables["item_records"], "bib_id", item_count="count(*)")
     return bibs.join(counts, "bib_id", "left").fillna(0, subset=["item_count"])
 
 
+def with_one_item(tables: Tables, bibs: DataFrame) -> DataFrame:
+    """The bibs that have exactly one item in the whole consortium, with that number as ``item_count``."""
+    return with_item_count(tables, bibs).where("item_count = 1")
+
+
 def isbn_entries(bibs: DataFrame) -> DataFrame:
     """One row (bib_id, isbn) per non-null entry of the ISBN index, repeats included."""
-    return pick(bibs, "bib_id", isbn=F.explode("isbns")).where(F.col("isbn").isNotNull())
+    return bibs.selectExpr("bib_id", "explode(isbns) AS isbn").where("isbn IS NOT NULL")
+
+
+def setting_entries(tables: Tables, setting: str, organization: int | None = None) -> DataFrame:
+    """One row per entry of an organization's list, with that organization as ``branch_id`` and ``branch_name``."""
+    organizations = tables["organizations"].where(equal_to("organization_id", organization))
+    return organizations.selectExpr("organization_id AS branch_id", "name AS branch_name", f"inline({setting})")

@@ -2,48 +2,49 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from carrel.functions import Sql
+from carrel.functions.filters import equal_to
 from carrel.operators.joins import look_up
+from carrel.operators.shaping import aggregate
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column, name: str
+    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], block: Sql, value: Sql, name: str
 ) -> DataFrame:
     """Add, as ``name``, the ``value`` of the next row with the same keys; null on a key's last row.
 
     ``order`` must have no ties, and ``block`` must cut it into consecutive, non-null stretches, such as
-    days. Rows find their neighbours within a block. The first and last rows of a key's blocks then meet
+    hours. Rows find their neighbours within a block. The first and last rows of a key's blocks then meet
     to close the gaps, so a task sorts either one block or two rows per block.
     """
-    within_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    is_first = F.lag("_block").over(within_block).isNull()
-    is_last = F.lead("_block").over(within_block).isNull()
-    neighboured = rows.withColumn("_block", block).select(
-        *rows.columns,
-        F.lead(value).over(within_block).alias(name),
-        is_last.alias("_is_last"),
-        F.when(~is_first & ~is_last, F.col("_block")).alias("_inner_block"),
+    same_key, in_order = ", ".join(keys), ", ".join(order)
+    within_block = f"OVER (PARTITION BY {same_key}, _block ORDER BY {in_order})"
+    neighboured = rows.selectExpr("*", f"{block} AS _block").selectExpr(
+        "*",
+        f"lead({value}) {within_block} AS _next",
+        f"lag(_block) {within_block} IS NULL AS _is_first",
+        f"lead(_block) {within_block} IS NULL AS _is_last",
     )
-    across_blocks = Window.partitionBy(*keys, "_inner_block").orderBy(*order)
-    following = F.when(F.col("_is_last"), F.lead(value).over(across_blocks)).otherwise(F.col(name))
-    return neighboured.select(*rows.columns, following.alias(name))
+    among_edges = f"OVER (PARTITION BY {same_key}, if(_is_first OR _is_last, NULL, _block) ORDER BY {in_order})"
+    return neighboured.selectExpr(*rows.columns, f"if(_is_last, lead({value}) {among_edges}, _next) AS {name}")
 
 
-def milestones(events: DataFrame, key: str, steps: Mapping[str, int]) -> DataFrame:
+def milestones(events: DataFrame, key: str, steps: Mapping[str, int], **summaries: Sql) -> DataFrame:
     """When each key reached each step of a process, given in order as column name to event type.
 
     A step is reached at the earliest ``event_time`` of its type that is not before the previous step.
     There is one row per key that reached the first step, with nulls from the first step that it missed.
+    ``summaries`` are further aggregates over all of the key's timed events.
     """
-    timed = events.where(F.col(key).isNotNull() & F.col("event_time").isNotNull())
-    timeline = previous = None
-    for name, event_type in steps.items():
-        candidates = timed.where(F.col("transaction_type_id") == event_type).select(key, "event_time")
-        if previous is not None:
-            candidates = look_up(candidates, previous, key).where(F.col("event_time") >= F.col("_reached"))
-        previous = candidates.groupBy(key).agg(F.min("event_time").alias("_reached"))
-        step = previous.withColumnRenamed("_reached", name)
-        timeline = step if timeline is None else timeline.join(step, key, "left")
+    timed = events.where(f"{key} IS NOT NULL AND event_time IS NOT NULL")
+    (previous, first_type), *later_steps = steps.items()
+    start = f"min(if({equal_to('transaction_type_id', first_type)}, event_time, NULL))"
+    timeline = reached = aggregate(timed, key, **{previous: start}, **summaries).where(f"{previous} IS NOT NULL")
+    for step, event_type in later_steps:
+        candidates = timed.where(equal_to("transaction_type_id", event_type)).select(key, "event_time")
+        in_turn = look_up(candidates, reached.select(key, previous), key).where(f"event_time >= {previous}")
+        reached, previous = aggregate(in_turn, key, **{step: "min(event_time)"}), step
+        timeline = timeline.join(reached, key, "left")
     return timeline

@@ -1,4 +1,4 @@
-"""Counting, labelling, stacking and ordering the rows of a report."""
+"""Aggregating, stacking, labelling and ordering the rows of a report."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -6,28 +6,37 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.functions import ColumnOrName, as_column
+from carrel.functions import Sql, identifier, literal
 from carrel.functions.filters import any_of
 
 
-def pick(rows: DataFrame, /, *columns: ColumnOrName, **named: ColumnOrName) -> DataFrame:
-    """Select ``columns`` as they are, followed by ``named`` ones under their new names."""
-    return rows.select(*columns, *(as_column(value).alias(name) for name, value in named.items()))
+def named(expressions: Mapping[str, Sql]) -> list[Sql]:
+    """``expression AS name`` for each entry."""
+    return [f"{expression} AS {identifier(name)}" for name, expression in expressions.items()]
 
 
-def count_by(rows: DataFrame, *keys: ColumnOrName, name: str) -> DataFrame:
-    """The number of rows per key, as column ``name``. A null key is a group of its own."""
-    return rows.groupBy(*keys).agg(F.count("*").alias(name))
+def aggregate(rows: DataFrame, /, *keys: Sql, **aggregates: Sql) -> DataFrame:
+    """One row per key with the named aggregates. A null key is a group of its own.
+
+    Spark combines the rows of a key within each task before it shuffles them, so a frequent key is no
+    heavier than a rare one.
+    """
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, named(aggregates)))
 
 
-def sum_by(rows: DataFrame, *keys: ColumnOrName, name: str) -> DataFrame:
-    """The total of column ``name`` per key; null where all its values are."""
-    return rows.groupBy(*keys).agg(F.sum(name).alias(name))
+def with_subtotals(rows: DataFrame, /, **aggregates: Sql) -> DataFrame:
+    """Aggregates per ``branch_id`` and ``event_month``, per branch, and overall.
+
+    ``grouped_by`` is ``month``, ``branch`` or ``all``, and tells a subtotal from a null branch or month.
+    """
+    level = "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'branch' ELSE 'all' END"
+    totals = rows.rollup("branch_id", "event_month").agg(*map(F.expr, named({"grouped_by": level} | aggregates)))
+    return totals.selectExpr("grouped_by", "branch_id", "event_month", *aggregates)
 
 
-def duplicates(rows: DataFrame, *keys: str, name: str, min_count: int = 2) -> DataFrame:
+def duplicates(rows: DataFrame, *keys: Sql, name: str, min_count: int = 2) -> DataFrame:
     """The keys that occur at least ``min_count`` times, with that number as column ``name``."""
-    return count_by(rows, *keys, name=name).where(F.col(name) >= min_count)
+    return aggregate(rows, *keys, **{name: "count(*)"}).where(f"{identifier(name)} >= {literal(min_count)}")
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -35,28 +44,29 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def label_selections(rows: DataFrame, selections: Mapping[str, Column]) -> DataFrame:
+def label_selections(rows: DataFrame, selections: Mapping[str, Sql]) -> DataFrame:
     """Each row once per named condition that it meets, with the name as column ``selection``.
 
     Any number of lists is drawn in a single pass over the table.
     """
     if not selections:
         raise ValueError("name at least one selection")
-    names = F.array(*(F.when(condition, F.lit(name)) for name, condition in selections.items()))
-    selected = rows.where(any_of(selections.values())).withColumn("selection", F.explode(names))
-    return selected.where(F.col("selection").isNotNull())
+    names = ", ".join(f"if({condition}, {literal(name)}, NULL)" for name, condition in selections.items())
+    selected = rows.where(any_of(*selections.values()))
+    return selected.selectExpr("*", f"explode(array({names})) AS selection").where("selection IS NOT NULL")
 
 
-def sorted_by(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+def sorted_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Sort a whole report.
 
     Spark sends rows with equal sort keys to one task, and reports sort by things like the branch name.
-    Breaking the remaining ties by input partition lets even a run of identical rows spread out.
+    Breaking the remaining ties by input partition lets even a run of identical rows spread out. A
+    partition that is computed again keeps its number and its rows, so a retry sends them the same way.
     """
     return rows.orderBy(*keys, F.spark_partition_id())
 
 
-def top(rows: DataFrame, n: int, *keys: ColumnOrName) -> DataFrame:
+def top(rows: DataFrame, n: int, *keys: Column | str) -> DataFrame:
     """The first ``n`` rows in key order. End the keys with an id to make ties repeatable."""
     if n < 0:
         raise ValueError(f"a list cannot have {n} entries")

@@ -5,6 +5,7 @@ The library system stores local times without a zone, so everything here is a na
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -43,6 +44,14 @@ def month_start(moment: Moment, offset: int = 0) -> datetime:
     return datetime(year, month + 1, 1)
 
 
+def shift(moment: Moment, *, years: int = 0, months: int = 0, days: int = 0, seconds: int = 0) -> datetime:
+    """A moment moved along the calendar. It keeps its time of day, and a shorter month clamps the day."""
+    moment = to_datetime(moment)
+    target = month_start(moment, 12 * years + months)
+    day = min(moment.day, monthrange(target.year, target.month)[1])
+    return moment.replace(year=target.year, month=target.month, day=day) + timedelta(days, seconds)
+
+
 @dataclass(frozen=True, init=False)
 class Period:
     """The times from ``start`` up to but excluding ``end``, so adjacent periods never overlap or gap."""
@@ -62,6 +71,11 @@ class Period:
         checked = cls(start, last)
         return cls(checked.start, checked.end + timedelta.resolution)
 
+    @classmethod
+    def trailing(cls, as_of: Moment, months: int) -> Period:
+        """The months up to ``as_of``, with both ends included."""
+        return cls.through(shift(as_of, months=-months), as_of)
+
     @classmethod
     def year(cls, year: int) -> Period:
         """A calendar year."""

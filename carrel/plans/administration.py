@@ -72,11 +72,6 @@ def loan_limit_policies(spark: SparkSession, folder: str) -> DataFrame:
     return settings.loan_limit_policies(snapshot(spark, folder))
 
 
-def loan_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
-    """The patrons who are over a loan limit."""
-    return settings.loan_limit_breaches(snapshot(spark, folder))
-
-
 def fund_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every organization's funds."""
     return settings.fund_list(snapshot(spark, folder))

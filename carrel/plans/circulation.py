@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel.codes import Attribute, Event
 from carrel.plans.site import HALF_YEAR, YEAR, snapshot
+from carrel.registry import run_report
 from carrel.reports import audit, circulation, usage
 
 
@@ -18,8 +19,8 @@ def checkout_facts_current_item(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patron_circulation(spark: SparkSession, folder: str) -> DataFrame:
-    """The year's checkouts by patron code, at all branches."""
-    return circulation.patron_circulation(snapshot(spark, folder), period=YEAR)
+    """The year's checkouts by patron code at all branches, asked for as a report form would."""
+    return run_report("patron_circulation", snapshot(spark, folder), period=YEAR, branches="0")
 
 
 def local_checkouts(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,3 +64,8 @@ def loans_due(spark: SparkSession, folder: str) -> DataFrame:
 def recently_due_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The open loans that fell due in the last two months."""
     return loans.recently_due_loans(snapshot(spark, folder), as_of=AS_OF)
+
+
+def loan_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """The patrons who are over a loan limit."""
+    return loans.loan_limit_breaches(snapshot(spark, folder))

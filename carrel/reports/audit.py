@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.codes import Attribute, Event
-from carrel.functions.dates import to_day, whole_seconds
-from carrel.functions.filters import among, during, equal_to
-from carrel.operators.events import happened_during, select_events, widen
-from carrel.operators.joins import look_up, span_of
+from carrel.functions.dates import hour_number, whole_seconds
+from carrel.functions.filters import all_of, among, during, equal_to
+from carrel.operators.events import event_headers, select_events
+from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, STAFF_NAME, Code, decode, list_entries
 from carrel.operators.sequences import with_next
-from carrel.operators.shaping import count_by, pick, sorted_by
+from carrel.operators.shaping import aggregate, sorted_by
 from carrel.periods import Period
 from carrel.registry import report
-from carrel.sources.schemas import column_names
 from carrel.sources.tables import Tables
 
 _EVENT_TYPE = Code("transaction_type", label="event_type")
+_SESSION_EVENTS = (Event.LOG_IN, Event.LOG_OFF)
 
 
 @report
@@ -30,11 +30,11 @@ def transaction_data(
     period: Period | None = None,
 ) -> DataFrame:
     """The flat view of the log: each attribute row with the columns of its header."""
-    headers = happened_during(tables["transaction_headers"], period).where(among("transaction_type_id", types))
-    headers = headers.select(*column_names("transaction_headers"))
-    details = tables["transaction_details"].where(among("transaction_subtype_id", subtypes))
-    return look_up(details.where(span_of(headers, "transaction_id")), headers, "transaction_id").select(
-        *headers.columns, "transaction_subtype_id", "num_value", "date_value"
+    events = select_events(tables, types, period)
+    details = events.details.where(among("transaction_subtype_id", subtypes))
+    return look_up(details, events.headers, "transaction_id").selectExpr(
+        "transaction_id", "transaction_type_id", "branch_id AS organization_id", "user_id", "workstation_id",
+        "event_time AS tran_client_date", "transaction_date", "transaction_subtype_id", "num_value", "date_value",
     )
 
 
@@ -52,15 +52,14 @@ def widen_events(
     An event gives one row per combination of its attribute rows. It drops out if a required attribute is
     missing; a missing optional one is null.
     """
-    events = select_events(tables, types, period).select("transaction_id", "event_time", "branch_id")
-    return widen(events, tables["transaction_details"], required, optional)
+    return select_events(tables, types, period).keeping("event_time", "branch_id").widen(required, optional)
 
 
 @report
 def staff_logins(tables: Tables, *, period: Period, users: Sequence[int] | None = None) -> DataFrame:
     """When staff logged in and off, by the server's clock, which unlike a desk's can be trusted."""
-    events = _logins_and_logoffs(tables).where(during("transaction_date", period) & among("user_id", users))
-    rows = decode(tables, events, STAFF_NAME, _EVENT_TYPE).select(
+    wanted = all_of(during("transaction_date", period), among("user_id", users))
+    rows = decode(tables, event_headers(tables, _SESSION_EVENTS).where(wanted), STAFF_NAME, _EVENT_TYPE).selectExpr(
         "transaction_id", "user_id", "user_name", "transaction_date", "transaction_type_id", "event_type"
     )
     return sorted_by(rows, "transaction_date", "transaction_id")
@@ -69,42 +68,36 @@ def staff_logins(tables: Tables, *, period: Period, users: Sequence[int] | None
 @report
 def staff_sessions(tables: Tables) -> DataFrame:
     """Each log-in with the log-off that came straight after it for that user and workstation, if one did."""
-    desk = ["user_id", "workstation_id"]
-    events = _logins_and_logoffs(tables).select(*desk, "transaction_date", "transaction_id", "transaction_type_id")
+    desk, order = ["user_id", "workstation_id"], ["transaction_date", "transaction_id"]
     followed = with_next(
-        events.dropna(),
+        event_headers(tables, _SESSION_EVENTS).selectExpr(*desk, *order, "transaction_type_id").dropna(),
         keys=desk,
-        order=["transaction_date", "transaction_id"],
-        block=F.struct(to_day("transaction_date"), F.hour("transaction_date")),
-        value=F.when(F.col("transaction_type_id") == Event.LOG_OFF, F.struct("transaction_id", "transaction_date")),
+        order=order,
+        block=hour_number("transaction_date"),
+        value=f"if(transaction_type_id = {Event.LOG_OFF}, struct(transaction_id, transaction_date), NULL)",
         name="logoff",
     )
-    return pick(
-        followed.where(F.col("transaction_type_id") == Event.LOG_IN),
-        F.col("transaction_id").alias("login_id"),
+    return followed.where(f"transaction_type_id = {Event.LOG_IN}").selectExpr(
+        "transaction_id AS login_id",
         *desk,
-        login_time="transaction_date",
-        logoff_id="logoff.transaction_id",
-        logoff_time="logoff.transaction_date",
-        session_seconds=whole_seconds("transaction_date", "logoff.transaction_date"),
+        "transaction_date AS login_time",
+        "logoff.transaction_id AS logoff_id",
+        "logoff.transaction_date AS logoff_time",
+        f"{whole_seconds('transaction_date', 'logoff.transaction_date')} AS session_seconds",
     )
 
 
-def _logins_and_logoffs(tables: Tables) -> DataFrame:
-    return tables["transaction_headers"].where(among("transaction_type_id", [Event.LOG_IN, Event.LOG_OFF]))
-
-
 @report
 def patron_modifications(tables: Tables, *, period: Period, patron: int | None = None) -> DataFrame:
     """Who changed which patron's registration, where and when."""
-    changes = widen(
-        select_events(tables, [Event.REGISTRATION_CHANGED], period),
-        tables["transaction_details"],
-        {"patron_id": Attribute.PATRON},
-        {"via_web_client": Attribute.VIA_WEB_CLIENT},
+    events = select_events(tables, [Event.REGISTRATION_CHANGED], period)
+    if patron is not None:
+        events = events.with_values(Attribute.PATRON, [patron])
+    changes = events.keeping("event_time", "branch_id", "user_id", "workstation_id").widen(
+        {"patron_id": Attribute.PATRON}, {"via_web_client": Attribute.VIA_WEB_CLIENT}
     )
-    patrons = pick(tables["patrons"].where(equal_to("patron_id", patron)), "patron_id", patron_name="patron_full_name")
-    return decode(tables, look_up(changes, patrons, "patron_id"), BRANCH_NAME, STAFF_NAME, Code("workstation")).select(
+    named = look_up(changes, tables["patrons"].selectExpr("patron_id", "patron_full_name AS patron_name"), "patron_id")
+    return decode(tables, named, BRANCH_NAME, STAFF_NAME, Code("workstation")).selectExpr(
         "transaction_id", "event_time", "branch_name", "user_name", "workstation", "patron_id", "patron_name",
         "via_web_client",
     )
@@ -119,33 +112,31 @@ def event_type_counts(
     branch: int | None = None,
 ) -> DataFrame:
     """Events per branch and type, most frequent first; by default the copies created and deleted."""
-    events = select_events(tables, types, period).where(equal_to("branch_id", branch))
-    counts = decode(tables, count_by(events, "branch_id", "transaction_type_id", name="events"), _EVENT_TYPE)
-    rows = counts.select("branch_id", "transaction_type_id", "event_type", "events")
+    events = event_headers(tables, types, period).where(equal_to("branch_id", branch))
+    counts = decode(tables, aggregate(events, "branch_id", "transaction_type_id", events="count(*)"), _EVENT_TYPE)
+    rows = counts.selectExpr("branch_id", "transaction_type_id", "event_type", "events")
     return sorted_by(rows, F.desc("events"), "branch_id", "transaction_type_id")
 
 
 def attribute_rules(tables: Tables) -> DataFrame:
     """One row (transaction_type_id, transaction_subtype_id) per attribute that a type is meant to log."""
     rules = list_entries(tables["code_tables"], "transaction_rule", scoped=True)
-    return pick(rules, transaction_type_id="scope_id", transaction_subtype_id="code_id")
+    return rules.selectExpr("scope_id AS transaction_type_id", "code_id AS transaction_subtype_id")
 
 
 @report
 def transaction_dictionary(tables: Tables, *, event_type: int | None = None) -> DataFrame:
     """The log's data dictionary: each event type's attributes, and their coded values where they have any."""
     codes = tables.for_lookup("code_tables")
-    types = pick(
-        list_entries(codes, "transaction_type"),
-        transaction_type_id="code_id", event_type="description", type_mnemonic="short_name",
+    types = list_entries(codes, "transaction_type").selectExpr(
+        "code_id AS transaction_type_id", "description AS event_type", "short_name AS type_mnemonic"
     )
-    subtypes = pick(
-        list_entries(codes, "transaction_subtype"),
-        transaction_subtype_id="code_id", subtype="description", subtype_mnemonic="short_name", data_type="note",
+    subtypes = list_entries(codes, "transaction_subtype").selectExpr(
+        "code_id AS transaction_subtype_id", "description AS subtype", "short_name AS subtype_mnemonic",
+        "note AS data_type",
     )
-    values = pick(
-        list_entries(codes, "subtype_code", scoped=True),
-        transaction_subtype_id="scope_id", value_code="code_id", value_description="description",
+    values = list_entries(codes, "subtype_code", scoped=True).selectExpr(
+        "scope_id AS transaction_subtype_id", "code_id AS value_code", "description AS value_description"
     )
     return (
         attribute_rules(tables)
@@ -153,5 +144,5 @@ def transaction_dictionary(tables: Tables, *, event_type: int | None = None) ->
         .join(types, "transaction_type_id")
         .join(subtypes, "transaction_subtype_id")
         .join(values, "transaction_subtype_id", "left")
-        .select(*types.columns, *subtypes.columns, "value_code", "value_description")
+        .selectExpr(*types.columns, *subtypes.columns, "value_code", "value_description")
     )

@@ -3,19 +3,19 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from carrel.codes import RecordStatus
-from carrel.functions.dates import day_of, instant, to_day
-from carrel.functions.filters import all_of, among, during, equal_to
+from carrel.codes import GENRE_TAG, RecordStatus
+from carrel.functions import Sql
+from carrel.functions.dates import instant
+from carrel.functions.filters import all_of, among, any_of, during, equal_to
 from carrel.functions.text import text_equals
-from carrel.operators.graphs import connected_components
+from carrel.operators.graphs import connected_components, links_by_shared
 from carrel.operators.joins import look_up
 from carrel.operators.labels import Code, decode
-from carrel.operators.marc import MarcTest, matching_subfields, with_tag_flags
-from carrel.operators.records import bib_rows, isbn_entries, item_rows, with_item_count
-from carrel.operators.shaping import duplicates, label_selections, pick
+from carrel.operators.marc import MarcTest, flat_fields, matching_fields, with_marc_flags
+from carrel.operators.records import bib_rows, isbn_entries, item_rows, with_item_count, with_one_item
+from carrel.operators.shaping import aggregate, duplicates, label_selections
 from carrel.periods import Moment, Period
 from carrel.registry import report
 from carrel.sources.tables import Tables
@@ -42,7 +42,7 @@ class BibFilter:
     marc: MarcTest | None = None
     held: bool = False
 
-    def on_record(self) -> Column:
+    def on_record(self) -> Sql:
         """The conditions that the bib's own columns decide."""
         conditions = [
             equal_to("record_status_id", self.record_status),
@@ -53,10 +53,10 @@ class BibFilter:
             text_equals("imported_file_name", self.import_file),
         ]
         if self.created_after is not None:
-            conditions.append(F.col("creation_date") > instant(self.created_after))
+            conditions.append(f"creation_date > {instant(self.created_after)}")
         if self.not_created_on is not None:
-            conditions.append(to_day("creation_date") != day_of(self.not_created_on))
-        return all_of(conditions)
+            conditions.append(f"date(creation_date) != date({instant(self.not_created_on)})")
+        return all_of(*conditions)
 
 
 @report
@@ -65,32 +65,34 @@ def bib_selections(tables: Tables, *, selections: Mapping[str, BibFilter]) -> Da
 
     All filters share one pass over the bibs, and one over the tags and the items if any needs them.
     """
-    conditions, tag_flags = {}, {}
+    conditions, marc_tests = {}, {}
     for name, selection in selections.items():
-        conditions[name] = selection.on_record()
+        terms = [selection.on_record()]
         if selection.marc is not None:
-            flag = f"_has_tag_{len(tag_flags)}"
-            tag_flags[flag] = selection.marc.on_tag()
-            conditions[name] &= F.col(flag)
+            flag = f"_meets_test_{len(marc_tests)}"
+            marc_tests[flag] = selection.marc
+            terms.append(flag)
         if selection.held:
-            conditions[name] &= F.col("item_count") > 0
-    bibs = with_tag_flags(tables["bibs"], tables["bib_tags"], tag_flags) if tag_flags else tables["bibs"]
+            terms.append("item_count > 0")
+        conditions[name] = all_of(*terms)
+    bibs = tables["bibs"].where(any_of(*(selection.on_record() for selection in selections.values())))
+    if marc_tests:
+        bibs = with_marc_flags(bibs, tables["bib_tags"], marc_tests)
     if any(selection.held for selection in selections.values()):
         bibs = with_item_count(tables, bibs)
-    return label_selections(bibs, conditions).select("selection", "bib_id")
+    return label_selections(bibs, conditions).selectExpr("selection", "bib_id")
 
 
 @report
 def marc_fields(tables: Tables) -> DataFrame:
     """The flat view of the catalogue: one row per subfield, and one for a tag without any."""
-    fields = pick(tables["bib_tags"], "bib_id", "tag_id", "tag_number", entry=F.explode_outer("subfields"))
-    return fields.select("bib_id", "tag_id", "tag_number", "entry.subfield", "entry.data")
+    return flat_fields(tables["bib_tags"]).drop("is_subfield")
 
 
 @report
-def repeated_headings(tables: Tables, *, pattern: str, tag: int = 655, subfield: str = "a") -> DataFrame:
+def repeated_headings(tables: Tables, *, pattern: str, tag: int = GENRE_TAG, subfield: str = "a") -> DataFrame:
     """Bibs that carry a matching heading more than once; by default a genre heading."""
-    headings = matching_subfields(tables["bib_tags"], MarcTest(tag, subfield, pattern))
+    headings = matching_fields(tables["bib_tags"], MarcTest(tag, subfield, pattern))
     return duplicates(headings, "bib_id", name="matches").join(tables["bibs"].select("bib_id"), "bib_id")
 
 
@@ -103,20 +105,10 @@ def duplicate_isbns(tables: Tables) -> DataFrame:
 @report
 def isbn_repeats_within_bib(tables: Tables) -> DataFrame:
     """Bibs that list the same ISBN more than once."""
-    suspects = tables["bibs"].where(F.size("isbns") > F.size(F.array_distinct("isbns")))
+    suspects = tables["bibs"].where("size(isbns) > size(array_distinct(isbns))")
     return duplicates(isbn_entries(suspects), "isbn", "bib_id", name="occurrences")
 
 
-def shared_isbn_links(entries: DataFrame) -> DataFrame:
-    """Link each bib that shares an ISBN (``source``) to the lowest bib with that ISBN (``target``).
-
-    This connects the same bibs as linking every pair would, with a single link per index entry.
-    """
-    holders = entries.groupBy("isbn").agg(F.min("bib_id").alias("target"), F.max("bib_id").alias("highest"))
-    shared = holders.where(F.col("target") != F.col("highest")).drop("highest")
-    return pick(look_up(entries, shared, "isbn"), "target", source="bib_id")
-
-
 @report
 def duplicate_bib_clusters(tables: Tables) -> DataFrame:
     """Groups of bibs joined by chains of shared ISBNs, each with the bib to keep when they are merged.
@@ -124,13 +116,16 @@ def duplicate_bib_clusters(tables: Tables) -> DataFrame:
     Fillers, which have no digit but zero, link nothing. The bib to keep is the one with the most copies,
     and among equals the lowest.
     """
-    real_isbns = isbn_entries(tables["bibs"]).where(F.col("isbn").rlike("[1-9]"))
-    members = pick(connected_components(shared_isbn_links(real_isbns)), bib_id="node", cluster_id="component")
-    clusters = with_item_count(tables, members).groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_size"),
-        F.min_by("bib_id", F.struct(-F.col("item_count"), "bib_id")).alias("keep_bib_id"),
+    real_isbns = isbn_entries(tables["bibs"]).where("isbn RLIKE '[1-9]'")
+    components = connected_components(links_by_shared(real_isbns, "bib_id", "isbn"))
+    members = components.selectExpr("node AS bib_id", "component AS cluster_id")
+    clusters = aggregate(
+        with_item_count(tables, members),
+        "cluster_id",
+        cluster_size="count(*)",
+        keep_bib_id="min_by(bib_id, struct(-item_count, bib_id))",
     )
-    return look_up(members, clusters, "cluster_id").select("bib_id", "cluster_id", "cluster_size", "keep_bib_id")
+    return look_up(members, clusters, "cluster_id")
 
 
 @report
@@ -142,39 +137,37 @@ def bib_item_counts(tables: Tables) -> DataFrame:
 @report
 def bibs_without_items(tables: Tables, *, record_status: int | None = None) -> DataFrame:
     """Bibs with no copy attached, other than interlibrary loans, with the provisional ones marked."""
-    bibs = tables["bibs"].where(~F.col("ill_flag") & equal_to("record_status_id", record_status))
+    bibs = tables["bibs"].where(all_of("NOT ill_flag", equal_to("record_status_id", record_status)))
     empty = bibs.join(tables["item_records"].select("bib_id").distinct(), "bib_id", "left_anti")
-    return pick(empty, "bib_id", provisional=F.col("record_status_id").eqNullSafe(RecordStatus.PROVISIONAL))
+    return empty.selectExpr("bib_id", f"record_status_id <=> {RecordStatus.PROVISIONAL} AS provisional")
 
 
 @report
 def single_item_bibs(tables: Tables, *, period: Period) -> DataFrame:
     """Bibs created in the period that have exactly one copy, other than interlibrary loans."""
-    created = bib_rows(tables).where(~F.col("ill_flag") & during("creation_date", period))
-    single = with_item_count(tables, created).where(F.col("item_count") == 1)
-    bib_format = Code("format", label="format_name", required=False, known="format_known")
-    return decode(tables, single, _CREATOR, bib_format).fillna(False, subset=["format_known"]).select(
-        "bib_id", "creation_date", "creator", "item_count", "format_name", "format_known", "author", "title"
+    created = bib_rows(tables).where(all_of("NOT ill_flag", during("creation_date", period)))
+    bib_format = Code("format", label="format_name", required=False, known="format_found")
+    return decode(tables, with_one_item(tables, created), _CREATOR, bib_format).selectExpr(
+        "bib_id", "creation_date", "creator", "item_count", "format_name", "format_found IS TRUE AS format_known",
+        "author", "title",
     )
 
 
 @report
 def bibs_exclusive_to_branch(tables: Tables, *, branch: int | None = None) -> DataFrame:
     """Titles whose copies all belong to one branch. Copies without a branch are ignored."""
-    holders = item_rows(tables).groupBy("bib_id").agg(
-        F.min("branch_id").alias("branch_id"),
-        F.max("branch_id").alias("last_branch_id"),
-        F.count("branch_id").alias("item_count"),
+    holders = aggregate(
+        item_rows(tables), "bib_id", lowest="min(branch_id)", highest="max(branch_id)", item_count="count(branch_id)"
     )
-    exclusive = holders.where((F.col("branch_id") == F.col("last_branch_id")) & equal_to("branch_id", branch))
-    return exclusive.join(tables["bibs"].select("bib_id"), "bib_id").select("bib_id", "branch_id", "item_count")
+    exclusive = holders.where(all_of("lowest = highest", equal_to("lowest", branch)))
+    return exclusive.join(tables["bibs"], "bib_id").selectExpr("bib_id", "lowest AS branch_id", "item_count")
 
 
 @report
 def bib_provenance(tables: Tables, *, bib: int | None = None) -> DataFrame:
     """Who created and last changed each bib, when, and from which import."""
     bibs = bib_rows(tables).where(equal_to("bib_id", bib))
-    return decode(tables, bibs, _CREATOR, Code("staff_user", "modifier_id", "modifier", required=False)).select(
+    return decode(tables, bibs, _CREATOR, Code("staff_user", "modifier_id", "modifier", required=False)).selectExpr(
         "bib_id", "modifier_id", "modifier", "creator_id", "creator", "title", "author", "modification_date",
         "creation_date", "modified_by_authority_job", "imported_date", "imported_file_name",
     )

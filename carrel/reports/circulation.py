@@ -1,14 +1,13 @@
 """Checkout extracts: one row per checkout, for the half-yearly and annual returns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carrel.codes import NETWORK_CHECKOUT_TYPES, Attribute, Event
-from carrel.functions.filters import among, outside
-from carrel.operators.branches import BranchList, in_branches
-from carrel.operators.events import select_events, widen
+from carrel.functions.filters import any_of, outside
+from carrel.operators.branches import BranchList, chosen_branches
+from carrel.operators.events import Events, select_events
 from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, STAFF_NAME, Branch, Code, decode
 from carrel.operators.shaping import sorted_by
@@ -22,23 +21,17 @@ _BRANCHES_AND_ITEM = {
     "item_id": Attribute.ITEM,
 }
 _THREE_BRANCHES = (BRANCH_NAME, Branch("patron_branch_id", "patron_branch"), Branch("item_branch_id", "item_branch"))
+_FACT_HEADER = ("branch_id", "event_time", "transaction_type_id")
+_DESK_HEADER = ("branch_id", "event_time", "user_id", "workstation_id")
 _FACT_COLUMNS = (
     "branch_id", "branch_name", "event_time", "transaction_type_id", "transaction_id", "patron_code_id",
     "patron_code", "patron_branch_id", "patron_branch", "item_branch_id", "item_branch", "item_id",
 )
 
 
-def checkouts(
-    tables: Tables,
-    period: Period | None,
-    required: Mapping[str, int],
-    optional: Mapping[str, int] | None = None,
-    *,
-    distinct: bool = False,
-) -> DataFrame:
-    """The period's checkouts with the given attributes as columns; see ``operators.events.widen``."""
-    events = select_events(tables, [Event.CHECKOUT], period)
-    return widen(events, tables["transaction_details"], required, optional, distinct=distinct)
+def checkouts(tables: Tables, period: Period | None) -> Events:
+    """The checkouts of a period, or of the whole log."""
+    return select_events(tables, [Event.CHECKOUT], period)
 
 
 @report
@@ -48,12 +41,10 @@ def checkout_facts(tables: Tables, *, period: Period) -> DataFrame:
     The patron code and all three branches must be known; the item need not exist any more. A checkout
     whose attribute was logged twice appears twice.
     """
-    attributes = _BRANCHES_AND_ITEM | {
-        "patron_code_id": Attribute.PATRON_CODE,
-        "statistical_code_id": Attribute.STATISTICAL_CODE,
-    }
-    facts = decode(tables, checkouts(tables, period, attributes), *_THREE_BRANCHES, Code("patron_code"))
-    return _by_branch_and_patron_code(facts.select(*_FACT_COLUMNS, "statistical_code_id"))
+    codes = {"patron_code_id": Attribute.PATRON_CODE, "statistical_code_id": Attribute.STATISTICAL_CODE}
+    logged = checkouts(tables, period).keeping(*_FACT_HEADER).widen(_BRANCHES_AND_ITEM | codes)
+    facts = decode(tables, logged, *_THREE_BRANCHES, Code("patron_code"))
+    return _by_branch_and_patron_code(facts.selectExpr(*_FACT_COLUMNS, "statistical_code_id"))
 
 
 @report
@@ -62,10 +53,11 @@ def checkout_facts_current_item(tables: Tables, *, period: Period) -> DataFrame:
 
     Recoding an item moves its past checkouts along with it, and deleting it removes them.
     """
-    logged = checkouts(tables, period, _BRANCHES_AND_ITEM | {"patron_code_id": Attribute.PATRON_CODE}, distinct=True)
-    items = tables["item_records"].select("item_id", "shelf_location_id", "statistical_code_id")
+    attributes = _BRANCHES_AND_ITEM | {"patron_code_id": Attribute.PATRON_CODE}
+    logged = checkouts(tables, period).keeping(*_FACT_HEADER).widen(attributes, distinct=True)
+    items = tables["item_records"].selectExpr("item_id", "shelf_location_id", "statistical_code_id")
     facts = decode(tables, look_up(logged, items, "item_id"), *_THREE_BRANCHES, Code("patron_code"))
-    return _by_branch_and_patron_code(facts.select(*_FACT_COLUMNS, "shelf_location_id", "statistical_code_id"))
+    return _by_branch_and_patron_code(facts.selectExpr(*_FACT_COLUMNS, "shelf_location_id", "statistical_code_id"))
 
 
 @report
@@ -74,9 +66,9 @@ def patron_circulation(tables: Tables, *, period: Period, branches: BranchList =
 
     ``branches`` is a list of organization ids; 0 alone, or none given, means all branches.
     """
-    events = in_branches(tables, select_events(tables, [Event.CHECKOUT], period), branches)
-    coded = widen(events, tables["transaction_details"], {"patron_code_id": Attribute.PATRON_CODE}, distinct=True)
-    rows = decode(tables, coded, BRANCH_NAME, Code("patron_code")).select(
+    chosen = chosen_branches(tables, branches)
+    coded = checkouts(tables, period).with_attribute("patron_code_id", Attribute.PATRON_CODE, distinct=True)
+    rows = decode(tables, coded.join(chosen, "branch_id"), Code("patron_code")).selectExpr(
         "branch_id", "branch_name", "event_time", "transaction_type_id", "transaction_id", "patron_code_id",
         "patron_code",
     )
@@ -91,10 +83,11 @@ def local_checkouts(
 
     A checkout without a checkout type is local.
     """
+    events = checkouts(tables, period).keeping(*_DESK_HEADER)
     attributes = _BRANCHES_AND_ITEM | {"patron_id": Attribute.PATRON, "patron_code_id": Attribute.PATRON_CODE}
-    logged = checkouts(tables, period, attributes, {"checkout_type": Attribute.CHECKOUT_TYPE}, distinct=True)
-    local = logged.where(F.col("checkout_type").isNull() | outside("checkout_type", network_types))
-    rows = decode(tables, local, *_THREE_BRANCHES, Code("patron_code"), STAFF_NAME, Code("workstation")).select(
+    logged = events.widen(attributes, {"checkout_type": Attribute.CHECKOUT_TYPE}, distinct=True)
+    local = logged.where(any_of("checkout_type IS NULL", outside("checkout_type", network_types)))
+    rows = decode(tables, local, *_THREE_BRANCHES, Code("patron_code"), STAFF_NAME, Code("workstation")).selectExpr(
         "event_time", "branch_id", "branch_name", "transaction_id", "checkout_type", "patron_branch_id",
         "patron_branch", "patron_id", "patron_code_id", "patron_code", "item_branch_id", "item_branch",
         "item_id", "user_id", "user_name", "workstation_id", "workstation",
@@ -107,9 +100,10 @@ def network_checkouts(
     tables: Tables, *, period: Period, network_types: Sequence[int] = NETWORK_CHECKOUT_TYPES
 ) -> DataFrame:
     """Checkouts made for the outside lending network, with patron, item, staff member and desk."""
-    attributes = _BRANCHES_AND_ITEM | {"patron_id": Attribute.PATRON, "checkout_type": Attribute.CHECKOUT_TYPE}
-    lent = checkouts(tables, period, attributes, distinct=True).where(among("checkout_type", network_types))
-    rows = decode(tables, lent, *_THREE_BRANCHES, STAFF_NAME, Code("workstation")).select(
+    events = checkouts(tables, period).keeping(*_DESK_HEADER).with_values(Attribute.CHECKOUT_TYPE, network_types)
+    attributes = {"checkout_type": Attribute.CHECKOUT_TYPE, "patron_id": Attribute.PATRON} | _BRANCHES_AND_ITEM
+    lent = events.widen(attributes, distinct=True)
+    rows = decode(tables, lent, *_THREE_BRANCHES, STAFF_NAME, Code("workstation")).selectExpr(
         "event_time", "branch_id", "branch_name", "transaction_id", "checkout_type", "patron_branch_id",
         "patron_branch", "patron_id", "item_branch_id", "item_branch", "item_id", "user_id", "user_name",
         "workstation_id", "workstation",

@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carrel.codes import ItemStatus
-from carrel.functions.dates import day_of, shift
-from carrel.functions.filters import is_final, outside
+from carrel.functions.dates import instant
+from carrel.functions.filters import all_of, outside
 from carrel.operators.labels import BRANCH_NAME, Code, decode
-from carrel.operators.records import in_stock, item_rows, patron_rows
-from carrel.operators.shaping import count_by, sorted_by
-from carrel.periods import Moment
+from carrel.operators.records import IS_FINAL, in_stock, item_rows, patron_rows
+from carrel.operators.shaping import aggregate, sorted_by
+from carrel.periods import Moment, shift
 from carrel.registry import report
 from carrel.sources.tables import Tables
 
@@ -19,10 +18,10 @@ from carrel.sources.tables import Tables
 @report
 def bib_counts(tables: Tables) -> DataFrame:
     """Final bibs per branch that has a copy, of any status. A shared title counts once at each branch."""
-    held = item_rows(tables).select("bib_id", "branch_id").distinct()
-    titles = held.join(tables["bibs"].where(is_final()), "bib_id", "left_semi")
-    named = decode(tables, count_by(titles, "branch_id", name="total"), BRANCH_NAME)
-    return sorted_by(named.select("branch_id", "branch_name", "total"), "branch_id")
+    held = item_rows(tables).selectExpr("bib_id", "branch_id").distinct()
+    titles = held.join(tables["bibs"].where(IS_FINAL), "bib_id")
+    counts = decode(tables, aggregate(titles, "branch_id", total="count(*)"), BRANCH_NAME)
+    return sorted_by(counts.selectExpr("branch_id", "branch_name", "total"), "branch_id")
 
 
 @report
@@ -34,25 +33,25 @@ def item_counts(tables: Tables, *, exclude_statuses: Sequence[int] = ItemStatus.
     """
     items = item_rows(tables).where(in_stock(exclude_statuses))
     code = Code("statistical_code", scope="branch_id", any_scope=not scoped)
-    named = decode(tables, items, BRANCH_NAME, code).select("item_id", "branch_name", "statistical_code")
-    return _count_by_name(named if scoped else named.distinct(), "statistical_code")
+    coded = decode(tables, items, BRANCH_NAME, code).selectExpr("item_id", "branch_name", "statistical_code")
+    return _count_by_name(coded if scoped else coded.distinct(), "statistical_code")
 
 
 @report
 def patron_counts(tables: Tables, *, as_of: Moment, years: int = 3) -> DataFrame:
     """Final patrons per branch name and patron code, unless their card expired over ``years`` ago."""
-    current = is_final() & (F.col("expiration_date") >= shift(day_of(as_of), years=-years))
-    named = decode(tables, patron_rows(tables).where(current), BRANCH_NAME, Code("patron_code"))
-    return _count_by_name(named, "patron_code")
+    first_day = shift(as_of, years=-years).date()
+    current = patron_rows(tables).where(all_of(IS_FINAL, f"expiration_date >= {instant(first_day)}"))
+    return _count_by_name(decode(tables, current, BRANCH_NAME, Code("patron_code")), "patron_code")
 
 
 @report
 def shelf_location_counts(tables: Tables, *, exclude_branches: Sequence[int] = ()) -> DataFrame:
     """The consortium's own final copies, of any status, per branch name and shelf; null if unknown."""
-    items = item_rows(tables).where(in_stock(exclude_statuses=()) & outside("branch_id", exclude_branches))
-    named = decode(tables, items, BRANCH_NAME, Code("shelf_location", scope="branch_id", required=False))
-    return _count_by_name(named, "shelf_location")
+    items = item_rows(tables).where(all_of(in_stock(exclude_statuses=()), outside("branch_id", exclude_branches)))
+    shelved = decode(tables, items, BRANCH_NAME, Code("shelf_location", scope="branch_id", required=False))
+    return _count_by_name(shelved, "shelf_location")
 
 
 def _count_by_name(rows: DataFrame, label: str) -> DataFrame:
-    return sorted_by(count_by(rows, "branch_name", label, name="total"), "branch_name", label)
+    return sorted_by(aggregate(rows, "branch_name", label, total="count(*)"), "branch_name", label)

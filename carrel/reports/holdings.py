@@ -7,22 +7,28 @@ known, the shelf at the copy's own branch. Other copies appear in none of these
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carrel.codes import CONTROL_FIELD_TAGS, DESCRIPTIVE_TAGS, IDENTIFYING_TAGS, PHYSICAL_DESCRIPTION_TAG
-from carrel.functions.dates import instant, shift
-from carrel.functions.filters import equal_to, outside
+from carrel.functions.filters import all_of, during, equal_to, outside
 from carrel.functions.patterns import matches
 from carrel.functions.text import text_equals
 from carrel.operators.joins import look_up
 from carrel.operators.labels import Code, decode
-from carrel.operators.marc import MarcTest, matching_subfields, without_tags
-from carrel.operators.records import bib_rows, item_rows, with_item_count
+from carrel.operators.marc import MarcTest, matching_fields, without_tags
+from carrel.operators.records import bib_rows, item_rows, with_one_item
 from carrel.operators.shaping import sorted_by
-from carrel.periods import Moment
+from carrel.periods import Moment, Period
 from carrel.registry import report
 from carrel.sources.tables import Tables
 
+_ITEM_CODES = ("item_id", "branch_id", "bib_id", "material_type_id", "collection_id", "shelf_location_id")
+_LABELS = (
+    Code("format", label="format_name"),
+    Code("material_type"),
+    Code("collection"),
+    Code("shelf_location", scope="branch_id"),
+)
+
 
 @report
 def marc007_mismatches(
@@ -36,8 +42,8 @@ def marc007_mismatches(
 
     ``exclude_material_types`` are the expected types. A holding appears once per matching field.
     """
-    fields = matching_subfields(tables["bib_tags"], MarcTest(PHYSICAL_DESCRIPTION_TAG, pattern=pattern))
-    bibs = look_up(fields.where(~matches("data", exclude_patterns)), bib_rows(tables), "bib_id")
+    fields = matching_fields(tables["bib_tags"], MarcTest(PHYSICAL_DESCRIPTION_TAG, pattern=pattern))
+    bibs = look_up(fields.where(f"NOT {matches('data', exclude_patterns)}"), bib_rows(tables), "bib_id")
     items = item_rows(tables).where(outside("material_type_id", exclude_material_types))
     return _holdings(tables, items, bibs, from_bib=["marc_bib_type", "tag_number", "data", "title"])
 
@@ -45,7 +51,7 @@ def marc007_mismatches(
 @report
 def single_item_bibs_by_type(tables: Tables, *, bib_type: str = "m", branch: int | None = None) -> DataFrame:
     """Holdings that are the only copy, consortium-wide, of a bib with this leader type."""
-    bibs = _with_one_item(tables, bib_rows(tables).where(text_equals("marc_bib_type", bib_type)))
+    bibs = with_one_item(tables, bib_rows(tables).where(text_equals("marc_bib_type", bib_type)))
     return _holdings(tables, item_rows(tables, branch), bibs, from_bib=["marc_bib_type", "title"])
 
 
@@ -67,10 +73,9 @@ def minimal_cataloguing(
     branch: int | None = None,
 ) -> DataFrame:
     """Holdings on brief records, which have no imprint, no extent and no subject at all."""
-    items = item_rows(tables, branch).where(
-        outside("material_type_id", exclude_material_types) & outside("collection_id", exclude_collections)
-    )
-    return _holdings(tables, items, without_tags(tables["bibs"], tables["bib_tags"], tags), from_item=["barcode"])
+    wanted = all_of(outside("material_type_id", exclude_material_types), outside("collection_id", exclude_collections))
+    brief = without_tags(tables["bibs"], tables["bib_tags"], tags)
+    return _holdings(tables, item_rows(tables, branch).where(wanted), brief, from_item=["barcode"])
 
 
 @report
@@ -78,41 +83,25 @@ def single_item_bibs_without_tags(
     tables: Tables, *, tags: Sequence[int] = IDENTIFYING_TAGS, branch: int | None = None
 ) -> DataFrame:
     """Holdings that are the only copy of a bib with no ISBN, author, imprint or extent at all."""
-    bibs = _with_one_item(tables, without_tags(bib_rows(tables), tables["bib_tags"], tags))
+    bibs = with_one_item(tables, without_tags(bib_rows(tables), tables["bib_tags"], tags))
     return _holdings(tables, item_rows(tables, branch), bibs, from_bib=["title"])
 
 
 @report
 def format_material_review(tables: Tables, *, as_of: Moment, bib_format: int, material_type: int) -> DataFrame:
     """Holdings that pair a format with a material type, on bibs created in the month up to ``as_of``."""
-    recent = F.col("creation_date").between(shift(as_of, months=-1), instant(as_of))
-    bibs = tables["bibs"].where(recent & equal_to("format_id", bib_format))
+    recent = during("creation_date", Period.trailing(as_of, months=1))
+    bibs = tables["bibs"].where(all_of(recent, equal_to("format_id", bib_format)))
     return _holdings(tables, item_rows(tables).where(equal_to("material_type_id", material_type)), bibs)
 
 
-def _with_one_item(tables: Tables, bibs: DataFrame) -> DataFrame:
-    return with_item_count(tables, bibs).where(F.col("item_count") == 1)
-
-
 def _holdings(
     tables: Tables, items: DataFrame, bibs: DataFrame, from_item: Sequence[str] = (), from_bib: Sequence[str] = ()
 ) -> DataFrame:
     """The holdings among ``items`` on ``bibs``, with any further columns of either."""
-    copies = look_up(
-        items.select(
-            "item_id", "branch_id", "bib_id", "material_type_id", "collection_id", "shelf_location_id", *from_item
-        ),
-        bibs.select("bib_id", "format_id", *from_bib),
-        "bib_id",
-    )
-    rows = decode(
-        tables,
-        copies,
-        Code("format", label="format_name"),
-        Code("material_type"),
-        Code("collection"),
-        Code("shelf_location", scope="branch_id"),
-    ).select(
+    records = bibs.selectExpr("bib_id", "format_id", *from_bib)
+    copies = look_up(items.selectExpr(*_ITEM_CODES, *from_item), records, "bib_id")
+    rows = decode(tables, copies, *_LABELS).selectExpr(
         "item_id", "branch_id", "bib_id", "format_id", "format_name", "material_type_id", "material_type",
         "collection_id", "collection", "shelf_location_id", "shelf_location", *from_item, *from_bib,
     )

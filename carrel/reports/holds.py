@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from carrel.codes import Attribute, Event
 from carrel.functions.dates import whole_seconds
 from carrel.functions.filters import equal_to
-from carrel.operators.events import select_events, widen
+from carrel.operators.events import select_events
 from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, STAFF_NAME, Branch, Code, decode
 from carrel.operators.quantiles import exact_quantiles
 from carrel.operators.records import bib_titles
 from carrel.operators.sequences import milestones
-from carrel.operators.shaping import pick, sorted_by
+from carrel.operators.shaping import aggregate, sorted_by
 from carrel.periods import Period
 from carrel.registry import report
 from carrel.sources.folders import checkpoint
@@ -34,30 +34,25 @@ def hold_actions(
 
     A hold often has no copy yet, so the item and the pickup branch may be null or unknown.
     """
-    attributes = {
+    events = select_events(tables, types, period).keeping("event_time", "transaction_type_id", "user_id")
+    if bib is not None:
+        events = events.with_values(Attribute.BIB, [bib])
+    actions = events.widen({
+        "hold_id": Attribute.HOLD,
         "patron_id": Attribute.PATRON,
         "bib_id": Attribute.BIB,
         "item_id": Attribute.ITEM,
         "pickup_branch_id": Attribute.PICKUP_BRANCH,
-        "hold_id": Attribute.HOLD,
-    }
-    patrons = pick(
-        tables["patrons"], "patron_id",
-        patron_name="patron_full_name", patron_barcode="barcode", patron_branch_id="organization_id",
+    })
+    items = tables["item_records"].selectExpr("item_id", "barcode AS item_barcode")
+    patrons = tables["patrons"].selectExpr(
+        "patron_id", "patron_full_name AS patron_name", "barcode AS patron_barcode", "organization_id AS home_branch_id"
     )
-    actions = widen(select_events(tables, types, period), tables["transaction_details"], attributes)
-    actions = actions.where(equal_to("bib_id", bib))
-    actions = look_up(actions, pick(tables["item_records"], "item_id", item_barcode="barcode"), "item_id", "left")
+    actions = look_up(actions, items, "item_id", "left")
     actions = look_up(actions, patrons, "patron_id")
     actions = look_up(actions, bib_titles(tables), "bib_id")
-    rows = decode(
-        tables,
-        actions,
-        _HOLD_ACTION,
-        STAFF_NAME,
-        Branch("patron_branch_id", "patron_branch"),
-        Branch("pickup_branch_id", "pickup_branch", required=False),
-    ).select(
+    branches = Branch("home_branch_id", "patron_branch"), Branch("pickup_branch_id", "pickup_branch", required=False)
+    rows = decode(tables, actions, _HOLD_ACTION, STAFF_NAME, *branches).selectExpr(
         "event_time", "hold_id", "hold_action", "user_id", "user_name", "bib_id", "title", "item_id",
         "item_barcode", "pickup_branch", "patron_id", "patron_name", "patron_branch", "patron_barcode",
     )
@@ -78,23 +73,28 @@ def hold_activity(
 
     Each combination is listed once however often it was logged. A deleted bib has no title.
     """
-    attributes = {"patron_id": Attribute.PATRON, "bib_id": Attribute.BIB, "item_branch_id": item_branch_attribute}
     events = select_events(tables, types, period).where(equal_to("branch_id", branch))
-    held = (
-        widen(events, tables["transaction_details"], attributes, distinct=True)
-        .where(equal_to("item_branch_id", item_branch))
-        .select("branch_id", "transaction_type_id", *attributes)
-        .distinct()
-    )
-    held = look_up(held, pick(tables["patrons"], "patron_id", patron_name="patron_full_name"), "patron_id")
+    if item_branch is not None:
+        events = events.with_values(item_branch_attribute, [item_branch])
+    attributes = {"patron_id": Attribute.PATRON, "bib_id": Attribute.BIB, "item_branch_id": item_branch_attribute}
+    logged = events.keeping("branch_id", "transaction_type_id").widen(attributes, distinct=True)
+    patrons = tables["patrons"].selectExpr("patron_id", "patron_full_name AS patron_name")
+    held = look_up(logged.drop("transaction_id").distinct(), patrons, "patron_id")
     held = look_up(held, bib_titles(tables), "bib_id", "left")
-    rows = decode(tables, held, _HOLD_ACTION, BRANCH_NAME, Branch("item_branch_id", "item_branch")).select(
+    rows = decode(tables, held, _HOLD_ACTION, BRANCH_NAME, Branch("item_branch_id", "item_branch")).selectExpr(
         "branch_id", "branch_name", "item_branch_id", "item_branch", "patron_id", "patron_name", "bib_id",
         "title", "hold_action",
     )
     return sorted_by(rows, "patron_name", "patron_id", "bib_id")
 
 
+def hold_history(tables: Tables, **attributes: int) -> DataFrame:
+    """When each hold was placed, made ready and left unclaimed, with further attributes where logged."""
+    events = select_events(tables, [Event.HOLD_PLACED, Event.HOLD_READY, Event.HOLD_UNCLAIMED])
+    timed = events.where("event_time IS NOT NULL").keeping("transaction_type_id", "event_time")
+    return timed.widen({"hold_id": Attribute.HOLD}, attributes, distinct=True).where("hold_id IS NOT NULL")
+
+
 @report
 def hold_fulfilment_times(tables: Tables) -> DataFrame:
     """Per pickup branch, how many holds were placed, filled and left unclaimed, and the exact waits.
@@ -102,31 +102,16 @@ def hold_fulfilment_times(tables: Tables) -> DataFrame:
     A hold waits from its first placing until it is first ready after that. Holds whose placing is not in
     the log are left out.
     """
-    events = select_events(tables, [Event.HOLD_PLACED, Event.HOLD_READY, Event.HOLD_UNCLAIMED])
-    widened = widen(
-        events.where(F.col("event_time").isNotNull()),
-        tables["transaction_details"],
-        {"hold_id": Attribute.HOLD},
-        {"pickup_branch_id": Attribute.PICKUP_BRANCH},
-        distinct=True,
-    )
-    history = checkpoint(widened.select("hold_id", "transaction_type_id", "event_time", "pickup_branch_id"))
-
-    event_type = F.col("transaction_type_id")
-    outcomes = history.groupBy("hold_id").agg(
-        F.min(F.when(event_type == Event.HOLD_PLACED, F.col("pickup_branch_id"))).alias("pickup_branch_id"),
-        F.bool_or(event_type == Event.HOLD_UNCLAIMED).alias("unclaimed"),
-    )
-    timeline = milestones(history, "hold_id", {"placed_at": Event.HOLD_PLACED, "filled_at": Event.HOLD_READY})
-    holds = checkpoint(
-        pick(
-            timeline.join(outcomes, "hold_id"), "pickup_branch_id", "unclaimed",
-            wait=whole_seconds("placed_at", "filled_at"),
-        )
+    timeline = milestones(
+        hold_history(tables, pickup=Attribute.PICKUP_BRANCH),
+        "hold_id",
+        {"placed_at": Event.HOLD_PLACED, "filled_at": Event.HOLD_READY},
+        pickup=f"min(if(transaction_type_id = {Event.HOLD_PLACED}, pickup, NULL))",
+        unclaimed=f"bool_or(transaction_type_id = {Event.HOLD_UNCLAIMED})",
     )
-
-    totals = holds.groupBy("pickup_branch_id").agg(
-        F.count("*").alias("placed"), F.count("wait").alias("filled"), F.count_if("unclaimed").alias("unclaimed")
+    holds = checkpoint(timeline.selectExpr("pickup", "unclaimed", f"{whole_seconds('placed_at', 'filled_at')} AS wait"))
+    totals = aggregate(
+        holds, "pickup AS pickup_branch_id", placed="count(*)", filled="count(wait)", unclaimed="count_if(unclaimed)"
     )
-    waits = exact_quantiles(pick(holds, "wait", waited_at="pickup_branch_id"), "waited_at", "wait", _WAIT_QUANTILES)
-    return totals.join(waits, F.col("pickup_branch_id").eqNullSafe(F.col("waited_at")), "left").drop("waited_at")
+    waits = exact_quantiles(holds, "pickup", "wait", _WAIT_QUANTILES)
+    return totals.join(waits, F.expr("pickup_branch_id <=> pickup"), "left").drop("pickup")

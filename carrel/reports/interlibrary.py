@@ -3,18 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carrel.codes import Attribute, Event
 from carrel.functions.filters import among
-from carrel.operators.events import resolve_string, select_events, widen
+from carrel.operators.events import resolve_string, select_events
 from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, STAFF_NAME, Branch, Code, decode
 from carrel.operators.sequences import milestones
-from carrel.operators.shaping import pick, sorted_by
+from carrel.operators.shaping import aggregate, sorted_by
 from carrel.periods import Moment, Period
 from carrel.registry import report
 from carrel.reports.audit import transaction_data
+from carrel.sources.folders import checkpoint
 from carrel.sources.tables import Tables
 
 _BRANCH_ATTRIBUTES = {
@@ -26,7 +26,7 @@ _BRANCH_ATTRIBUTES = {
 @report
 def ill_transactions(tables: Tables, *, period: Period | None = None) -> DataFrame:
     """The history of ILL events with staff member, title, patron and the branches as they were logged."""
-    rows = decode(tables, _ill_events(tables, period), STAFF_NAME).select(
+    rows = decode(tables, _ill_events(tables, period), STAFF_NAME).selectExpr(
         "event_time", "user_name", "request_id", "ill_action", "title", "patron_barcode", "patron_name",
         "patron_branch", "pickup_branch",
     )
@@ -36,11 +36,11 @@ def ill_transactions(tables: Tables, *, period: Period | None = None) -> DataFra
 @report
 def ill_holds_last_month(tables: Tables, *, as_of: Moment) -> DataFrame:
     """Last month's ILL events with the request's format and staff note and the patron's present branch."""
-    requests = _ill_requests(tables).select("request_id", "format_id", "staff_notes")
+    requests = _ill_requests(tables).selectExpr("request_id", "format_id", "staff_notes")
     events = look_up(_ill_events(tables, Period.previous_month(as_of)), requests, "request_id")
-    rows = decode(tables, events, Code("format", label="format_name")).select(
+    rows = decode(tables, events, Code("format", label="format_name")).selectExpr(
         "event_time", "request_id", "ill_action", "title", "format_name", "staff_notes",
-        F.col("home_branch_id").alias("patron_branch_id"), "patron_name",
+        "home_branch_id AS patron_branch_id", "patron_name",
     )
     return sorted_by(rows, "event_time", "request_id")
 
@@ -48,16 +48,16 @@ def ill_holds_last_month(tables: Tables, *, as_of: Moment) -> DataFrame:
 @report
 def ill_incoming_last_month(tables: Tables, *, as_of: Moment) -> DataFrame:
     """Last month's ILL events with the supplied copy, its branch and its collection, where it still exists."""
-    requests = pick(_ill_requests(tables), "request_id", supplied_id="item_id")
-    items = pick(
-        tables["item_records"], "item_id", "collection_id", supplied_id="item_id", item_branch_id="assigned_branch_id"
+    requests = _ill_requests(tables).selectExpr("request_id", "item_id AS supplied_id")
+    items = tables["item_records"].selectExpr(
+        "item_id AS supplied_id", "item_id", "collection_id", "assigned_branch_id AS item_branch_id"
     )
     events = look_up(_ill_events(tables, Period.previous_month(as_of)), requests, "request_id")
     events = look_up(events, items, "supplied_id", "left")
-    rows = decode(tables, events, STAFF_NAME, Code("collection", required=False)).select(
+    rows = decode(tables, events, STAFF_NAME, Code("collection", required=False)).selectExpr(
         "event_time", "request_id", "ill_action", "transaction_id", "user_id", "user_name", "title",
-        "item_branch_id", "collection_id", "collection", "item_id",
-        F.col("home_branch_id").alias("patron_branch_id"), "patron_code_id",
+        "item_branch_id", "collection_id", "collection", "item_id", "home_branch_id AS patron_branch_id",
+        "patron_code_id",
     )
     return sorted_by(rows, "event_time", "request_id")
 
@@ -66,16 +66,16 @@ def ill_incoming_last_month(tables: Tables, *, as_of: Moment) -> DataFrame:
 def ill_request_facts(tables: Tables, *, period: Period) -> DataFrame:
     """Each ILL request with its workstation, the patron's code and the three branches involved."""
     events = select_events(tables, [Event.ILL_REQUESTED], period)
-    attributes = _BRANCH_ATTRIBUTES | {"patron_code_id": Attribute.PATRON_CODE}
+    header = ["transaction_type_id", "event_time", "workstation_id", "branch_id"]
     return decode(
         tables,
-        widen(events, tables["transaction_details"], attributes),
+        events.keeping(*header).widen(_BRANCH_ATTRIBUTES | {"patron_code_id": Attribute.PATRON_CODE}),
         Code("workstation", label="computer_name", field="short_name"),
         Code("patron_code"),
         BRANCH_NAME,
         Branch("patron_branch_id", "patron_branch"),
         Branch("pickup_branch_id", "pickup_branch"),
-    ).select(
+    ).selectExpr(
         "transaction_type_id", "event_time", "workstation_id", "computer_name", "patron_code_id", "patron_code",
         "patron_branch_id", "patron_branch", "branch_name", "pickup_branch_id", "pickup_branch",
     )
@@ -85,10 +85,10 @@ def ill_request_facts(tables: Tables, *, period: Period) -> DataFrame:
 def ill_incoming_counts(tables: Tables, *, period: Period, branches: Sequence[int] | None = None) -> DataFrame:
     """How many interlibrary loans came in at each branch for patrons of a known organization."""
     events = select_events(tables, [Event.ILL_ARRIVED], period).where(among("branch_id", branches))
-    arrivals = widen(events, tables["transaction_details"], {"patron_branch_id": Attribute.ILL_PATRON_BRANCH})
+    arrivals = events.with_attribute("patron_branch_id", Attribute.ILL_PATRON_BRANCH)
     for_members = decode(tables, arrivals, Branch("patron_branch_id"))
-    totals = for_members.groupBy("branch_id").agg(F.count_distinct("transaction_id").alias("total"))
-    rows = decode(tables, totals, BRANCH_NAME).select("branch_id", "branch_name", "total")
+    totals = aggregate(for_members, "branch_id", total="count(DISTINCT transaction_id)")
+    rows = decode(tables, totals, BRANCH_NAME).selectExpr("branch_id", "branch_name", "total")
     return sorted_by(rows, "branch_name", "branch_id")
 
 
@@ -99,46 +99,42 @@ def ill_transaction_data(
     """The raw log rows of one event type and attribute, with their header and their organization."""
     rows = transaction_data(tables, types=[event_type], subtypes=[subtype], period=period)
     about = ["organization_code_id", "name", "display_name", "abbreviation"]
-    organizations = tables.for_lookup("organizations").select("organization_id", *about)
-    return rows.join(organizations, "organization_id").select(*rows.columns, *about)
+    organizations = tables.for_lookup("organizations").selectExpr("organization_id", *about)
+    return rows.join(organizations, "organization_id").selectExpr(*rows.columns, *about)
 
 
 @report
 def ill_turnaround(tables: Tables) -> DataFrame:
     """Each ILL request with when it was made, came in and went back, and the calendar days between."""
-    events = select_events(tables, Event.ALL_ILL)
+    events = select_events(tables, Event.ALL_ILL).with_attribute("request_id", Attribute.ILL_REQUEST)
     timeline = milestones(
-        widen(events, tables["transaction_details"], {"request_id": Attribute.ILL_REQUEST}),
+        checkpoint(events.selectExpr("request_id", "transaction_type_id", "event_time")),
         "request_id",
         {"requested_at": Event.ILL_REQUESTED, "arrived_at": Event.ILL_ARRIVED, "returned_at": Event.ILL_RETURNED},
     )
-    return pick(
-        _ill_requests(tables).join(timeline, "request_id", "left"),
+    followed = _ill_requests(tables).join(timeline, "request_id", "left")
+    return followed.selectExpr(
         "request_id", "status_id", "format_id", "requested_at", "arrived_at", "returned_at",
-        days_to_arrive=F.datediff("arrived_at", "requested_at"),
-        days_kept=F.datediff("returned_at", "arrived_at"),
+        "datediff(arrived_at, requested_at) AS days_to_arrive", "datediff(returned_at, arrived_at) AS days_kept",
     )
 
 
 def _ill_requests(tables: Tables) -> DataFrame:
-    return tables["requests"].where(F.col("request_kind") == "ill")
+    return tables["requests"].where("request_kind = 'ill'")
 
 
 def _ill_events(tables: Tables, period: Period | None) -> DataFrame:
     """The ILL events whose type, title, patron and two logged branches can all be spelled out."""
-    attributes = _BRANCH_ATTRIBUTES | {
-        "request_id": Attribute.ILL_REQUEST,
-        "patron_id": Attribute.PATRON,
-        "title_id": Attribute.TITLE_STRING,
-    }
-    patrons = pick(
-        tables["patrons"], "patron_id", "patron_code_id",
-        patron_barcode="barcode", patron_name="patron_full_name", home_branch_id="organization_id",
+    events = select_events(tables, Event.ALL_ILL, period).keeping("transaction_type_id", "event_time", "user_id")
+    request = {"request_id": Attribute.ILL_REQUEST, "patron_id": Attribute.PATRON, "title_id": Attribute.TITLE_STRING}
+    patrons = tables["patrons"].selectExpr(
+        "patron_id", "patron_code_id", "barcode AS patron_barcode", "patron_full_name AS patron_name",
+        "organization_id AS home_branch_id",
     )
-    events = widen(select_events(tables, Event.ALL_ILL, period), tables["transaction_details"], attributes)
+    with_patron = look_up(events.widen(request | _BRANCH_ATTRIBUTES), patrons, "patron_id")
     return decode(
         tables,
-        resolve_string(tables, look_up(events, patrons, "patron_id"), "title_id", "title"),
+        resolve_string(tables, with_patron, "title_id", "title"),
         Code("transaction_type", label="ill_action"),
         Branch("patron_branch_id", "patron_branch", field="display_name"),
         Branch("pickup_branch_id", "pickup_branch", field="display_name"),

@@ -3,17 +3,17 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from carrel.codes import ITEM_RECORD_SET
-from carrel.functions.filters import all_of, among, any_of, during, equal_to, is_final, outside
+from carrel.functions import Sql, identifier, literal
+from carrel.functions.filters import all_of, among, any_of, during, equal_to, outside
 from carrel.functions.patterns import matches
 from carrel.functions.text import has_text, text_equals, text_length
 from carrel.operators.joins import look_up
 from carrel.operators.labels import Branch, Code, decode
-from carrel.operators.records import bib_rows, bib_titles, item_rows
-from carrel.operators.shaping import label_selections, pick, sorted_by, stack
+from carrel.operators.records import IS_FINAL, bib_rows, bib_titles, item_rows
+from carrel.operators.shaping import label_selections, sorted_by, stack
 from carrel.periods import Period
 from carrel.registry import report
 from carrel.sources.tables import Tables
@@ -45,22 +45,22 @@ class ItemFilter:
     hold_restricted: bool = False
     import_file: str | None = None
 
-    def condition(self) -> Column:
+    def condition(self) -> Sql:
         """The filter as a condition on items that carry their bib's ``imported_file_name`` if need be."""
         conditions = [
             equal_to("branch_id", self.branch),
             equal_to("record_status_id", self.record_status),
-            *(among(column, codes) for column, codes in self.include.items()),
-            *(outside(column, codes) for column, codes in self.exclude.items()),
-            *(F.col(column).isNull() for column in self.missing),
-            *(equal_to(column, value) for column, value in self.flags.items()),
+            *(among(identifier(column), codes) for column, codes in self.include.items()),
+            *(outside(identifier(column), codes) for column, codes in self.exclude.items()),
+            *(f"{identifier(column)} IS NULL" for column in self.missing),
+            *(equal_to(identifier(column), value) for column, value in self.flags.items()),
             during("creation_date", self.created),
             matches("call_number", self.call_numbers),
             text_equals("imported_file_name", self.import_file),
         ]
         if self.hold_restricted:
-            conditions.append(F.col("holdable_by_pickup") | F.col("holdable_by_branch") | F.col("holdable_by_library"))
-        return all_of(conditions)
+            conditions.append("holdable_by_pickup OR holdable_by_branch OR holdable_by_library")
+        return all_of(*conditions)
 
 
 @report
@@ -77,18 +77,18 @@ def item_selections(
     """
     items = item_rows(tables, branch)
     if files := [each.import_file for each in selections.values() if each.import_file is not None]:
-        imported = tables["bibs"].where(any_of(text_equals("imported_file_name", name) for name in files))
-        items = look_up(items, imported.select("bib_id", "imported_file_name"), "bib_id", "left")
+        imported = tables["bibs"].where(any_of(*(text_equals("imported_file_name", name) for name in files)))
+        items = look_up(items, imported.selectExpr("bib_id", "imported_file_name"), "bib_id", "left")
     conditions = {name: selection.condition() for name, selection in selections.items()}
-    return label_selections(items, conditions).select("selection", "item_id", *columns)
+    return label_selections(items, conditions).selectExpr("selection", "item_id", *map(identifier, columns))
 
 
 @report
 def bad_length_barcodes(tables: Tables, *, length: int = 14, branch: int | None = None) -> DataFrame:
     """Final copies whose barcode is too short or too long. A copy without a barcode is not reported."""
-    items = item_rows(tables, branch).where(is_final())
-    measured = pick(items, "item_id", "branch_id", barcode_length=text_length("barcode"))
-    return measured.where(F.col("barcode_length") != length)
+    items = item_rows(tables, branch).where(IS_FINAL)
+    measured = items.selectExpr("item_id", "branch_id", f"{text_length('barcode')} AS barcode_length")
+    return measured.where(f"barcode_length != {literal(length)}")
 
 
 @report
@@ -108,18 +108,17 @@ def item_blocks(
     """
     items = item_rows(tables, branch)
     copy = ["item_id", "branch_id", "barcode"]
-    blocks = decode(
-        tables, pick(items, *copy, block_id=F.explode("system_block_ids")), Code("system_block", "block_id", "block_text")
-    )
-    lists = [blocks.select(F.lit("system").alias("selection"), *copy, "block_id", "block_text")]
+    block_ids = items.selectExpr(*copy, "explode(system_block_ids) AS block_id")
+    blocks = decode(tables, block_ids, Code("system_block", "block_id", "block_text"))
+    lists = [blocks.selectExpr("'system' AS selection", *copy, "block_id", "block_text")]
 
     warnings = {}
     if text is not None:
         warnings["text_equals"] = text_equals("free_text_block", text)
     if pattern is not None:
-        warnings["text_contains"] = matches("free_text_block", pattern) & equal_to("item_status_id", status)
+        warnings["text_contains"] = all_of(equal_to("item_status_id", status), matches("free_text_block", pattern))
     if warnings:
-        lists.append(pick(label_selections(items, warnings), "selection", *copy, block_text="free_text_block"))
+        lists.append(label_selections(items, warnings).selectExpr("selection", *copy, "free_text_block AS block_text"))
     return stack(lists)
 
 
@@ -132,24 +131,23 @@ def shelf_list(
     branch: int | None = None,
 ) -> DataFrame:
     """The copies on the chosen shelves with their codes and call numbers."""
-    shelved = among("shelf_location_id", shelves) & equal_to("record_status_id", record_status)
-    return item_rows(tables, branch).where(shelved).select(*_SHELF_COLUMNS)
+    shelved = all_of(among("shelf_location_id", shelves), equal_to("record_status_id", record_status))
+    return item_rows(tables, branch).where(shelved).selectExpr(*_SHELF_COLUMNS)
 
 
 @report
 def call_number_review(tables: Tables, *, branch: int | None = None) -> DataFrame:
     """Final copies that have a cutter, with each piece of the call number."""
-    return item_rows(tables, branch).where(is_final() & has_text("cutter_number")).select(
-        *_SHELF_COLUMNS, "call_number_prefix", "classification_number", "cutter_number", "call_number_suffix"
-    )
+    items = item_rows(tables, branch).where(all_of(IS_FINAL, has_text("cutter_number")))
+    pieces = ["call_number_prefix", "classification_number", "cutter_number", "call_number_suffix"]
+    return items.selectExpr(*_SHELF_COLUMNS, *pieces)
 
 
 @report
 def branch_inventory(tables: Tables, *, branch: int | None = None) -> DataFrame:
     """Every copy of a branch, of any status, with its title and call number."""
-    items = item_rows(tables, branch).select("branch_id", "bib_id", "item_id", "barcode", "call_number", "record_status_id")
-    titled = look_up(items, bib_titles(tables), "bib_id")
-    return decode(tables, titled, Branch("branch_id", "branch_display_name", field="display_name")).select(
+    titled = look_up(item_rows(tables, branch), bib_titles(tables), "bib_id")
+    return decode(tables, titled, Branch("branch_id", "branch_display_name", field="display_name")).selectExpr(
         "branch_id", "branch_display_name", "bib_id", "item_id", "barcode", "title", "call_number", "record_status_id"
     )
 
@@ -158,21 +156,13 @@ def branch_inventory(tables: Tables, *, branch: int | None = None) -> DataFrame:
 def record_set_items(tables: Tables, *, owners: Sequence[int] | None = None) -> DataFrame:
     """The members of the item record sets of the given organizations, with title, codes and last use."""
     organizations = tables.for_lookup("organizations").where(among("organization_id", owners))
-    entries = pick(organizations, owner_name="name", entry=F.explode("record_sets"))
-    record_sets = pick(
-        entries.where(F.col("entry.object_type_id") == ITEM_RECORD_SET),
-        "entry.record_set_id", "owner_name", record_set_name="entry.name",
-    )
-    memberships = pick(
-        tables["item_records"],
-        "item_id", "bib_id", "collection_id", "material_type_id", "item_status_id", "volume_number", "barcode",
-        "last_circ_transaction_date",
-        record_set_id=F.explode(F.array_distinct("record_set_ids")),
-    )
-    bibs = pick(bib_rows(tables), "bib_id", "title", "author", bib_call_number="browse_call_no")
-    members = look_up(memberships.join(record_sets, "record_set_id"), bibs, "bib_id")
-    rows = decode(tables, members, Code("collection"), Code("material_type"), Code("item_status")).select(
-        "record_set_id", "record_set_name", "title", "owner_name", "collection", "material_type", "author",
+    record_sets = organizations.selectExpr("name AS owner_name", "inline(record_sets)")
+    item_sets = record_sets.where(equal_to("object_type_id", ITEM_RECORD_SET))
+    memberships = tables["item_records"].selectExpr("*", "explode(array_distinct(record_set_ids)) AS record_set_id")
+    bibs = bib_rows(tables).selectExpr("bib_id", "title", "author", "browse_call_no AS bib_call_number")
+    members = look_up(memberships.join(item_sets, "record_set_id"), bibs, "bib_id")
+    rows = decode(tables, members, Code("collection"), Code("material_type"), Code("item_status")).selectExpr(
+        "record_set_id", "name AS record_set_name", "title", "owner_name", "collection", "material_type", "author",
         "bib_call_number", "volume_number", "item_status", "barcode", "last_circ_transaction_date", "item_id",
     )
     return sorted_by(rows, "record_set_name", "record_set_id", "item_id")

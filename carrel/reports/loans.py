@@ -3,17 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carrel.codes import OVERDUE_NOTICE_TYPES
-from carrel.functions.dates import instant, iso_day_text, shift
-from carrel.functions.filters import among, equal_to
+from carrel.functions.dates import instant, iso_day_text
+from carrel.functions.filters import all_of, among, during, equal_to
 from carrel.functions.text import clip
 from carrel.operators.joins import look_up
 from carrel.operators.labels import Branch, Code, decode
-from carrel.operators.records import item_rows
-from carrel.operators.shaping import pick, sorted_by
-from carrel.periods import Moment, month_start
+from carrel.operators.records import ON_LOAN, item_rows, setting_entries
+from carrel.operators.shaping import aggregate, sorted_by
+from carrel.periods import Moment, Period, month_start, shift
 from carrel.registry import report
 from carrel.sources.tables import Tables
 
@@ -37,14 +36,14 @@ def overdue_notices(
 
     The branch and the way to reach the patron are taken from the patron's record, not from the notice.
     """
-    recent = (
-        among("notification_type_id", types)
-        & (F.col("creation_date") > shift(as_of, days=-1))
-        & equal_to("reporting_org_id", reporting_branch)
+    recent = all_of(
+        among("notification_type_id", types),
+        f"creation_date > {instant(shift(as_of, days=-1))}",
+        equal_to("reporting_org_id", reporting_branch),
     )
-    notices = tables["notices"].where(recent).select("reporting_org_id", "patron_id", "item_id", "notification_type_id")
-    overdue = _with_borrower_and_title(tables, look_up(notices, _open_loans(tables), ["patron_id", "item_id"]))
-    rows = decode(tables, overdue, _HOME_BRANCH, Code("delivery_option", label="notice_method")).select(
+    notices = tables["notices"].where(recent).drop("delivery_option_id")
+    overdue = _with_borrower_and_title(tables, look_up(notices, _open_loans(tables), ["item_id", "patron_id"]))
+    rows = decode(tables, overdue, _HOME_BRANCH, Code("delivery_option", label="notice_method")).selectExpr(
         "reporting_org_id", "patron_id", "item_barcode", "title", "due_date", "item_id", "renewals", "bib_id",
         "renewal_limit", "notification_type_id", "notice_method", "branch_name", "patron_barcode", "patron_name",
         "phone1", "phone2",
@@ -56,7 +55,7 @@ def overdue_notices(
 def queued_notices(tables: Tables, *, delivery_option: int = 1) -> DataFrame:
     """The notices that wait to go out by one delivery method, by reporting branch."""
     notices = tables["notices"].where(equal_to("delivery_option_id", delivery_option))
-    rows = decode(tables, notices, Branch("reporting_org_id", "abbreviation", field="abbreviation")).select(
+    rows = decode(tables, notices, Branch("reporting_org_id", "abbreviation", field="abbreviation")).selectExpr(
         "reporting_org_id", "abbreviation", "delivery_option_id", "creation_date"
     )
     return sorted_by(rows, "reporting_org_id", "creation_date")
@@ -69,7 +68,7 @@ def loans_due(tables: Tables, *, as_of: Moment, patron_branch: int | None = None
     The shelf is named as at the copy's own branch; ``scoped=False`` repeats a loan for every branch that
     names its shelf id.
     """
-    due = _open_loans(tables).where(F.col("loan_due_date") >= shift(month_start(as_of), days=-2))
+    due = _open_loans(tables).where(f"loan_due_date >= {instant(shift(month_start(as_of), days=-2))}")
     loans = decode(
         tables,
         _with_borrower_and_title(tables, due).where(equal_to("patron_branch_id", patron_branch)),
@@ -78,43 +77,57 @@ def loans_due(tables: Tables, *, as_of: Moment, patron_branch: int | None = None
         Code("collection"),
         Code("shelf_location", scope="branch_id", any_scope=not scoped),
     )
-    return sorted_by(loans, "collection_id", "call_number", "item_id").select(
+    return sorted_by(loans, "collection_id", "call_number", "item_id").selectExpr(
         "patron_branch_id", "owning_library", "collection", "shelf_location",
-        clip("call_number", _TEXT_WIDTH).alias("call_number"), *_LOAN_AND_CONTACT,
+        f"{clip('call_number', _TEXT_WIDTH)} AS call_number", *_LOAN_AND_CONTACT,
     )
 
 
 @report
 def recently_due_loans(tables: Tables, *, as_of: Moment, months: int = 2) -> DataFrame:
     """Loans that fell due in the months up to ``as_of`` and are still open, for patrons who can be notified."""
-    due = _open_loans(tables).where(F.col("loan_due_date").between(shift(as_of, months=-months), instant(as_of)))
+    due = _open_loans(tables).where(during("loan_due_date", Period.trailing(as_of, months)))
     loans = decode(tables, _with_borrower_and_title(tables, due), _HOME_BRANCH, _ITEM_STATUS, Code("delivery_option"))
-    return sorted_by(loans.select("branch_name", *_LOAN_AND_CONTACT), "patron_name", "item_barcode")
+    return sorted_by(loans.selectExpr("branch_name", *_LOAN_AND_CONTACT), "patron_name", "item_barcode")
+
+
+@report
+def loan_limit_breaches(tables: Tables) -> DataFrame:
+    """Patrons with more copies of a material type on loan than the lending branch's strictest limit."""
+    policy = ["branch_id", "patron_code_id", "material_type_id"]
+    limits = aggregate(setting_entries(tables, "loan_limits"), *policy, max_items="min(max_items)")
+    borrowed = aggregate(
+        tables["item_records"].where(ON_LOAN),
+        "loan_patron_id AS patron_id",
+        "loaning_org_id AS branch_id",
+        "material_type_id",
+        open_loans="count(*)",
+    )
+    coded = look_up(borrowed, tables["patrons"].selectExpr("patron_id", "patron_code_id"), "patron_id")
+    breaches = look_up(coded, limits, policy).where("open_loans > max_items")
+    return breaches.selectExpr("patron_id", "branch_id", "material_type_id", "patron_code_id", "open_loans", "max_items")
 
 
 def _open_loans(tables: Tables) -> DataFrame:
-    return pick(
-        item_rows(tables).where(F.col("loan_patron_id").isNotNull()),
+    return item_rows(tables).where(ON_LOAN).selectExpr(
         "item_id", "bib_id", "branch_id", "collection_id", "shelf_location_id", "item_status_id", "call_number",
-        "renewal_limit", "loan_due_date",
-        patron_id="loan_patron_id",
-        renewals="loan_renewals",
-        item_barcode=clip("barcode", _BARCODE_WIDTH),
-        due_date=iso_day_text("loan_due_date"),
+        "renewal_limit", "loan_due_date", "loan_patron_id AS patron_id", "loan_renewals AS renewals",
+        f"{clip('barcode', _BARCODE_WIDTH)} AS item_barcode", f"{iso_day_text('loan_due_date')} AS due_date",
     )
 
 
 def _with_borrower_and_title(tables: Tables, loans: DataFrame) -> DataFrame:
-    borrowers = pick(
-        tables["patrons"], "patron_id", "delivery_option_id",
-        patron_branch_id="organization_id",
-        patron_name="patron_first_last_name",
-        patron_barcode=clip("barcode", _BARCODE_WIDTH),
-        phone1="phone_voice1",
-        phone2="phone_voice2",
-        email="email_address",
+    borrowers = tables["patrons"].selectExpr(
+        "patron_id",
+        "delivery_option_id",
+        "organization_id AS patron_branch_id",
+        "patron_first_last_name AS patron_name",
+        f"{clip('barcode', _BARCODE_WIDTH)} AS patron_barcode",
+        "phone_voice1 AS phone1",
+        "phone_voice2 AS phone2",
+        "email_address AS email",
     )
-    titles = pick(
-        tables["bibs"], "bib_id", title=clip("browse_title", _TEXT_WIDTH), author=clip("browse_author", _TEXT_WIDTH)
+    titles = tables["bibs"].selectExpr(
+        "bib_id", f"{clip('browse_title', _TEXT_WIDTH)} AS title", f"{clip('browse_author', _TEXT_WIDTH)} AS author"
     )
     return look_up(look_up(loans, borrowers, "patron_id"), titles, "bib_id")

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from carrel.functions import identifier, literal
 from carrel.operators.joins import look_up
 from carrel.operators.keys import Keys, match_ids, match_text, pasted_keys
-from carrel.operators.shaping import pick, stack
+from carrel.operators.shaping import stack
 from carrel.registry import report
 from carrel.sources.tables import Tables
 
@@ -32,7 +32,7 @@ def records_by_key(tables: Tables, *, kind: str, keys: Keys | None = None) -> Da
         raise ValueError(f"the kind of key is one of {', '.join(_RECORD_KEYS)}, not {kind!r}")
     table, record_id, column, match = _RECORD_KEYS[kind]
     matched = match(tables[table], column, _or_pasted(tables, keys, kind))
-    return pick(matched, key_kind=F.lit(kind), record_id=record_id)
+    return matched.selectExpr(f"{literal(kind)} AS key_kind", f"{record_id} AS record_id")
 
 
 @report
@@ -50,16 +50,17 @@ def patrons_by_email(tables: Tables, *, emails: Keys | None = None) -> DataFrame
 @report
 def patrons_by_phone(tables: Tables, *, phones: Keys | None = None, fields: Sequence[str] = _PHONE_FIELDS) -> DataFrame:
     """Every patron with one of the numbers in any phone field; by default the bounced ones in ``key_lists``."""
-    numbers = pick(tables["patrons"], "patron_id", phone=F.explode(F.array(*fields)))
+    in_any_field = ", ".join(map(identifier, fields))
+    numbers = tables["patrons"].selectExpr("patron_id", f"explode(array({in_any_field})) AS phone")
     return match_text(numbers, "phone", _or_pasted(tables, phones, "phone")).select("patron_id").distinct()
 
 
 @report
 def transaction_lookup(tables: Tables, *, transactions: Keys | None = None) -> DataFrame:
     """The raw attribute rows of the listed transactions; by default those in ``key_lists``."""
-    headers = tables["transaction_headers"].select("transaction_id", "transaction_type_id")
+    headers = tables["transaction_headers"].selectExpr("transaction_id", "transaction_type_id")
     listed = match_ids(headers, "transaction_id", _or_pasted(tables, transactions, "transaction_id"))
-    return look_up(tables["transaction_details"], listed, "transaction_id").select(
+    return look_up(tables["transaction_details"], listed, "transaction_id").selectExpr(
         "transaction_id", "transaction_type_id", "transaction_subtype_id", "num_value", "date_value"
     )
 

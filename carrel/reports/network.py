@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carrel.codes import ItemStatus, RequestStatus
-from carrel.functions.dates import instant, shift
-from carrel.functions.filters import among, during, outside
+from carrel.functions.dates import instant
+from carrel.functions.filters import all_of, among, during, equal_to, outside
 from carrel.functions.patterns import matches
 from carrel.functions.text import agency_label, code_label
 from carrel.operators.joins import look_up
 from carrel.operators.labels import Branch, Code, decode
-from carrel.operators.records import bib_titles, item_rows
-from carrel.operators.shaping import label_selections, pick, sorted_by
-from carrel.periods import Moment, Period
+from carrel.operators.records import ON_LOAN, bib_titles, item_rows
+from carrel.operators.shaping import label_selections, sorted_by
+from carrel.periods import Moment, Period, shift
 from carrel.registry import report
 from carrel.sources.schemas import conform
 from carrel.sources.tables import Tables
@@ -28,20 +27,13 @@ _ITEMS_OUT_SCHEMA = """
 @report
 def network_items_out(tables: Tables) -> DataFrame:
     """The copies now out to patrons of the network, one row per request, with home library and due day."""
-    out_to_network = (
-        (F.col("request_kind") == "hold")
-        & (F.col("status_id") == RequestStatus.HOLD_OUT_TO_PATRON)
-        & F.col("is_network")
-        & ~F.col("is_local")
-    )
-    requests = pick(
-        tables["requests"].where(out_to_network), "item_id",
-        home_library=agency_label("patron_agency_code", "patron_home_library"),
-    )
-    loans = pick(
-        item_rows(tables).where(F.col("loan_patron_id").isNotNull()),
-        "item_id", "bib_id", "branch_id", "call_number", item_barcode="barcode", due_date="loan_due_date",
+    requests = (
+        tables["requests"]
+        .where(f"request_kind = 'hold' AND status_id = {RequestStatus.HOLD_OUT_TO_PATRON}")
+        .where("is_network AND NOT is_local")
+        .selectExpr("item_id", f"{agency_label('patron_agency_code', 'patron_home_library')} AS home_library")
     )
+    loans = item_rows(tables).where(ON_LOAN).selectExpr("*", "barcode AS item_barcode", "loan_due_date AS due_date")
     lent = look_up(look_up(requests, loans, "item_id"), bib_titles(tables), "bib_id")
     staged = conform(decode(tables, lent, Branch("branch_id", "owning_library")), _ITEMS_OUT_SCHEMA)
     return sorted_by(staged, "owning_library", "home_library", "due_date", "item_id")
@@ -50,8 +42,8 @@ def network_items_out(tables: Tables) -> DataFrame:
 @report
 def network_holds_past_date(tables: Tables, *, as_of: Moment, status: int = RequestStatus.ILL_ARRIVED) -> DataFrame:
     """Network ILL requests that are still waiting for pickup after their hold-until date."""
-    waiting = (F.col("request_kind") == "ill") & F.col("is_network") & (F.col("status_id") == status)
-    return tables["requests"].where(waiting & (F.col("hold_till_date") < instant(as_of))).select("request_id")
+    waiting = tables["requests"].where(all_of("request_kind = 'ill' AND is_network", equal_to("status_id", status)))
+    return waiting.where(f"hold_till_date < {instant(as_of)}").select("request_id")
 
 
 @report
@@ -59,16 +51,16 @@ def items_in_transit(
     tables: Tables, *, period: Period, statuses: Sequence[int] = (ItemStatus.TRANSFERRED, ItemStatus.IN_TRANSIT)
 ) -> DataFrame:
     """Copies that set off during the period and have not arrived, with owning, borrowing and sending branch."""
-    travelling = tables["item_records"].where(among("item_status_id", statuses) & during("item_status_date", period))
+    travelling = all_of(among("item_status_id", statuses), during("item_status_date", period))
     return decode(
         tables,
-        travelling,
+        tables["item_records"].where(travelling),
         Code("item_status", field="short_name"),
         Branch("assigned_branch_id", "assigned_branch"),
         Branch("loaning_org_id", "borrowing_branch"),
         Branch("in_transit_sent_branch_id", "sending_branch"),
-    ).select(
-        "item_id", "item_status_date", code_label("item_status_id", "item_status").alias("status_label"),
+    ).selectExpr(
+        "item_id", "item_status_date", f"{code_label('item_status_id', 'item_status')} AS status_label",
         "assigned_branch_id", "assigned_branch", "loaning_org_id", "borrowing_branch",
         "in_transit_sent_branch_id", "sending_branch",
     )
@@ -93,21 +85,20 @@ def network_contribution_review(
     ``embargoed`` copies are marked Embargo and were created by ``embargo_created_by``, or else by ``as_of``.
     The last two lists take only copies with one of the ``statuses``.
     """
-    withheld, created_at = ~F.col("loanable_outside_system"), F.col("creation_date")
-    circulating = among("item_status_id", statuses)
+    withheld, circulating = "NOT loanable_outside_system", among("item_status_id", statuses)
     lists = {
-        "candidate": (
-            withheld
-            & outside("material_type_id", exclude_material_types)
-            & (created_at <= shift(as_of, days=-min_age_days))
+        "candidate": all_of(
+            withheld,
+            outside("material_type_id", exclude_material_types),
+            f"creation_date <= {instant(shift(as_of, days=-min_age_days))}",
         ),
-        "not_contributed": (
-            withheld & circulating & among("material_type_id", material_types) & during(created_at, created)
+        "not_contributed": all_of(
+            withheld, circulating, among("material_type_id", material_types), during("creation_date", created)
         ),
-        "embargoed": (
-            matches("name_of_piece", "Embargo") & circulating & (created_at <= instant(embargo_created_by or as_of))
+        "embargoed": all_of(
+            circulating, f"creation_date <= {instant(embargo_created_by or as_of)}", matches("name_of_piece", "Embargo")
         ),
     }
     listed = label_selections(tables["item_records"], lists)
-    rows = listed.select("selection", "item_id", "material_type_id", "creation_date")
+    rows = listed.selectExpr("selection", "item_id", "material_type_id", "creation_date")
     return sorted_by(rows, "selection", "creation_date", "item_id")

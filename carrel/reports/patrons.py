@@ -2,21 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.functions.dates import instant, iso_second_text, shift, us_day_text
-from carrel.functions.filters import during, outside
+from carrel.functions import Sql, literal
+from carrel.functions.dates import instant, iso_second_text, us_day_text
+from carrel.functions.filters import all_of, during, outside
 from carrel.operators.labels import BRANCH_NAME, Code, decode
 from carrel.operators.records import patron_rows
-from carrel.operators.shaping import label_selections, pick, sorted_by, top
-from carrel.periods import Moment, Period, month_start
+from carrel.operators.shaping import label_selections, sorted_by, top
+from carrel.periods import Moment, Period, month_start, shift
 from carrel.registry import report
 from carrel.sources.tables import Tables
 
 # The address check date of a patron whose address is never checked.
 _NEVER_CHECKED = "2099-12-31"
 
+_CHECK_DATE = f"{us_day_text('addr_check_date')} AS check_date"
+
 
 @report
 def patron_selections(
@@ -37,29 +40,28 @@ def patron_selections(
         raise ValueError("a registration period needs an account_branch")
     lists = {}
     if expired_by is not None:
-        lists["expired"] = F.col("expiration_date") <= instant(expired_by)
+        lists["expired"] = f"expiration_date <= {instant(expired_by)}"
     if account_branch is not None:
-        has_account = F.array_contains("account_branch_ids", account_branch)
-        lists["registered_with_account"] = during("registration_date", registered) & has_account
+        has_account = f"array_contains(account_branch_ids, {literal(account_branch)})"
+        lists["registered_with_account"] = all_of(during("registration_date", registered), has_account)
     if updated is not None:
         lists["updated"] = during("update_date", updated)
-    listed = label_selections(tables["patrons"], lists)
-    return pick(listed, "selection", "patron_id", check_date=us_day_text("addr_check_date"))
+    return label_selections(tables["patrons"], lists).selectExpr("selection", "patron_id", _CHECK_DATE)
 
 
 @report
 def address_check_dates(tables: Tables, *, never: Moment = _NEVER_CHECKED) -> DataFrame:
     """The patrons who have a real address check date, soonest first."""
-    due = tables["patrons"].where(F.col("addr_check_date") != instant(never)).select("patron_id", "addr_check_date")
-    return pick(sorted_by(due, "addr_check_date", "patron_id"), "patron_id", check_date=us_day_text("addr_check_date"))
+    due = tables["patrons"].where(f"addr_check_date != {instant(never)}").selectExpr("patron_id", "addr_check_date")
+    return sorted_by(due, "addr_check_date", "patron_id").selectExpr("patron_id", _CHECK_DATE)
 
 
 @report
 def patrons_registered_last_month(tables: Tables, *, as_of: Moment, exclude_codes: Sequence[int] = ()) -> DataFrame:
     """The new patrons of the previous calendar month, in order of registration."""
-    new = during("registration_date", Period.previous_month(as_of)) & outside("patron_code_id", exclude_codes)
+    new = all_of(during("registration_date", Period.previous_month(as_of)), outside("patron_code_id", exclude_codes))
     patrons = _described(tables, patron_rows(tables).where(new), us_day_text("registration_date"))
-    return sorted_by(patrons, "registration_date", "patron_id").select(
+    return sorted_by(patrons, "registration_date", "patron_id").selectExpr(
         "patron_id", "barcode", "patron_name", "registered", "branch_name", "patron_code"
     )
 
@@ -73,11 +75,11 @@ def patron_password_resets(
     The update must fall in ``period`` and in the year of the month before ``as_of``, where given.
     """
     year = None if as_of is None else Period.year(month_start(as_of, -1).year)
-    updated = patron_rows(tables, branch).where(during("update_date", year) & during("update_date", period))
+    updated = patron_rows(tables, branch).where(all_of(during("update_date", year), during("update_date", period)))
     patrons = _described(tables, updated, us_day_text("registration_date"))
-    rows = patrons.withColumn("reset", F.explode_outer("password_resets")).select(
-        "patron_id", "barcode", "patron_name", "registered", "update_date", "reset.reset_request_guid",
-        F.col("reset.expiration_date").alias("reset_expires"), "reset.entered_login", "branch_name", "patron_code",
+    rows = patrons.selectExpr("*", "explode_outer(password_resets) AS request").selectExpr(
+        "patron_id", "barcode", "patron_name", "registered", "update_date", "request.reset_request_guid",
+        "request.expiration_date AS reset_expires", "request.entered_login", "branch_name", "patron_code",
     )
     return sorted_by(rows, "update_date", "patron_id")
 
@@ -85,14 +87,14 @@ def patron_password_resets(
 @report
 def top_patrons(tables: Tables, *, as_of: Moment, n: int = 100, min_age_days: int = 14) -> DataFrame:
     """The patrons with the most lifetime checkouts among those registered at least ``min_age_days`` ago."""
-    established = patron_rows(tables).where(F.col("registration_date") <= shift(as_of, days=-min_age_days))
+    established = patron_rows(tables).where(f"registration_date <= {instant(shift(as_of, days=-min_age_days))}")
     patrons = _described(tables, established, iso_second_text("registration_date"))
-    return top(patrons, n, F.desc("lifetime_circ_count"), "registration_date", "branch_name", "patron_id").select(
+    return top(patrons, n, F.desc("lifetime_circ_count"), "registration_date", "branch_name", "patron_id").selectExpr(
         "patron_id", "barcode", "patron_name", "registered", "branch_name", "patron_code", "lifetime_circ_count"
     )
 
 
-def _described(tables: Tables, patrons: DataFrame, registered: Column) -> DataFrame:
+def _described(tables: Tables, patrons: DataFrame, registered: Sql) -> DataFrame:
     """The patrons with a known home branch and patron code, both spelled out."""
-    named = decode(tables, patrons, BRANCH_NAME, Code("patron_code"))
-    return named.withColumns({"patron_name": F.col("patron_first_last_name"), "registered": registered})
+    labelled = decode(tables, patrons, BRANCH_NAME, Code("patron_code"))
+    return labelled.selectExpr("*", "patron_first_last_name AS patron_name", f"{registered} AS registered")

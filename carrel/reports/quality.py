@@ -1,63 +1,80 @@
 """Data quality across whole tables: broken links, irregular log entries and weak catalogue records."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carrel.codes import CONTROL_FIELD_TAGS, DESCRIPTIVE_TAGS
+from carrel.functions import literal
 from carrel.functions.filters import among, any_of
+from carrel.operators.graphs import links_by_shared
 from carrel.operators.joins import look_up
 from carrel.operators.labels import list_entries
-from carrel.operators.marc import with_tag_flags
+from carrel.operators.marc import with_flags
 from carrel.operators.records import isbn_entries, item_rows
-from carrel.operators.shaping import count_by, pick, stack
+from carrel.operators.shaping import aggregate, named, stack
 from carrel.registry import report
 from carrel.reports.audit import attribute_rules
-from carrel.reports.catalogue import shared_isbn_links
 from carrel.sources.tables import Tables
 
-# The columns that hold the key of another table: (table, column, target table, target key).
-_RECORD_LINKS = (
-    ("item_records", "bib_id", "bibs", "bib_id"),
-    ("bib_tags", "bib_id", "bibs", "bib_id"),
-    ("item_records", "loan_patron_id", "patrons", "patron_id"),
-    ("notices", "patron_id", "patrons", "patron_id"),
-    ("notices", "item_id", "item_records", "item_id"),
-    ("requests", "item_id", "item_records", "item_id"),
-    ("item_records", "assigned_branch_id", "organizations", "organization_id"),
-    ("patrons", "organization_id", "organizations", "organization_id"),
-    ("transaction_headers", "organization_id", "organizations", "organization_id"),
-    ("transaction_details", "transaction_id", "transaction_headers", "transaction_id"),
-)
+# Per table and key, the tables and columns that point to it.
+_RECORD_LINKS = {
+    ("bibs", "bib_id"): [("item_records", "bib_id"), ("bib_tags", "bib_id")],
+    ("patrons", "patron_id"): [("item_records", "loan_patron_id"), ("notices", "patron_id")],
+    ("item_records", "item_id"): [("notices", "item_id"), ("requests", "item_id")],
+    ("organizations", "organization_id"): [
+        ("item_records", "assigned_branch_id"),
+        ("patrons", "organization_id"),
+        ("transaction_headers", "organization_id"),
+    ],
+    ("transaction_headers", "transaction_id"): [("transaction_details", "transaction_id")],
+}
 
 # The code lists in which a copy's code is looked up at the copy's own branch.
 _BRANCH_CODE_LISTS = ("shelf_location", "statistical_code")
 
+_LINK_TOTALS = {"total_rows": "TRUE", "null_rows": "key IS NULL", "dangling_rows": "key IS NOT NULL AND NOT found"}
+
+_CATALOGUE_FAULTS = {
+    "no_control_fields": "NOT controlled",
+    "minimal": "NOT described",
+    "shared_isbn": "shares IS TRUE",
+    "repeated_isbn": "repeats IS TRUE",
+}
+
 
 @report
 def reference_integrity_check(tables: Tables) -> DataFrame:
     """Per link between tables, the rows that are null or point to nothing: what joins would silently lose."""
+
+    def keys(table: str, column: str) -> DataFrame:
+        return tables[table].selectExpr(f"{column} AS key")
+
     checks = [
-        _check_link(f"{table}.{column}", pick(tables[table], key=column), pick(tables[target], key=target_key))
-        for table, column, target, target_key in _RECORD_LINKS
+        _check_links(keys(*target), {f"{table}.{column}": keys(table, column) for table, column in sources})
+        for target, sources in _RECORD_LINKS.items()
     ]
     for code_list in _BRANCH_CODE_LISTS:
-        used = pick(tables["item_records"], key=f"{code_list}_id", scope_id="assigned_branch_id")
-        defined = pick(list_entries(tables["code_tables"], code_list, scoped=True), "scope_id", key="code_id")
-        checks.append(_check_link(f"item_records.{code_list}_id", used, defined))
+        defined = list_entries(tables["code_tables"], code_list, scoped=True).selectExpr("scope_id", "code_id AS key")
+        used = tables["item_records"].selectExpr("assigned_branch_id AS scope_id", f"{code_list}_id AS key")
+        checks.append(_check_links(defined, {f"item_records.{code_list}_id": used}))
     return stack(checks)
 
 
-def _check_link(name: str, pointers: DataFrame, targets: DataFrame) -> DataFrame:
-    """Rows are counted per key first, so each key is looked up once however many rows carry it."""
-    counted = count_by(pointers, *pointers.columns, name="rows")
-    resolved = counted.join(targets.withColumn("found", F.lit(True)), pointers.columns, "left")
-    kinds = {
-        "total_rows": F.lit(True),
-        "null_rows": F.col("key").isNull(),
-        "dangling_rows": F.col("key").isNotNull() & F.col("found").isNull(),
-    }
-    totals = (F.coalesce(F.sum(F.when(kind, F.col("rows"))), F.lit(0)).alias(total) for total, kind in kinds.items())
-    return resolved.agg(F.lit(name).alias("reference"), *totals)
+def _check_links(targets: DataFrame, pointers: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of totals for each named table of pointers to the same targets.
+
+    Pointers and targets are counted together per key. That takes one shuffle and no join, and a key weighs
+    the same however many rows carry it.
+    """
+    numbered = [rows.selectExpr("*", f"{link} AS link") for link, rows in enumerate(pointers.values())]
+    counts = {f"rows_{link}": f"count_if(link = {link})" for link in range(len(pointers))}
+    per_key = aggregate(stack([*numbered, targets]), *targets.columns, found="bool_or(link IS NULL)", **counts)
+    summaries = []
+    for name, count in zip(pointers, counts):
+        totals = {total: f"coalesce(sum(if({test}, {count}, 0)), 0)" for total, test in _LINK_TOTALS.items()}
+        summaries.append(f"struct({literal(name)} AS reference, {', '.join(named(totals))})")
+    return aggregate(per_key, links=f"array({', '.join(summaries)})").selectExpr("inline(links)")
 
 
 @report
@@ -67,26 +84,30 @@ def log_rule_audit(tables: Tables) -> DataFrame:
     It covers every attribute that the rules define for a type, and every one that turns up regardless.
     """
     pair = ["transaction_type_id", "transaction_subtype_id"]
-    headers = tables["transaction_headers"].select("transaction_id", "transaction_type_id").dropna()
-    per_event = (
-        tables["transaction_details"]
-        .where(F.col("transaction_subtype_id").isNotNull())
-        .groupBy("transaction_id", "transaction_subtype_id")
-        .agg(F.count("*").alias("rows"), (F.min("num_value") != F.max("num_value")).alias("conflicts"))
+    headers = tables["transaction_headers"].where("transaction_type_id IS NOT NULL")
+    per_event = aggregate(
+        tables["transaction_details"].where("transaction_subtype_id IS NOT NULL"),
+        "transaction_id",
+        "transaction_subtype_id",
+        entries="count(*)",
+        conflicts="min(num_value) != max(num_value)",
     )
-    observed = look_up(per_event, headers, "transaction_id").groupBy(*pair).agg(
-        F.count("*").alias("present"),
-        F.count_if(F.col("rows") > 1).alias("repeated"),
-        F.count_if("conflicts").alias("conflicting"),
-        F.sum("rows").alias("detail_rows"),
+    observed = aggregate(
+        look_up(per_event, headers, "transaction_id"),
+        *pair,
+        present="count(*)",
+        repeated="count_if(entries > 1)",
+        conflicting="count_if(conflicts)",
+        detail_rows="sum(entries)",
     )
     audited = (
-        observed.join(attribute_rules(tables).withColumn("defined", F.lit(True)), pair, "full")
+        observed.join(attribute_rules(tables).selectExpr("*", "TRUE AS defined"), pair, "full")
         .fillna({"defined": False, "present": 0, "repeated": 0, "conflicting": 0, "detail_rows": 0})
-        .join(count_by(headers, "transaction_type_id", name="events"), "transaction_type_id")
+        .join(aggregate(headers, "transaction_type_id", events="count(*)"), "transaction_type_id")
+    )
+    return audited.selectExpr(
+        *pair, "defined", "events", "events - present AS missing", "repeated", "conflicting", "detail_rows"
     )
-    missing = (F.col("events") - F.col("present")).alias("missing")
-    return audited.select(*pair, "defined", "events", missing, "repeated", "conflicting", "detail_rows")
 
 
 @report
@@ -96,23 +117,20 @@ def catalogue_quality_scorecard(tables: Tables) -> DataFrame:
     The faults are no 006 or 007 field; no imprint, extent or subject; an ISBN that another bib has too;
     and an ISBN listed twice.
     """
-    isbns = F.array_compact("isbns")
-    bibs = with_tag_flags(
-        pick(tables["bibs"], "bib_id", repeats=F.size(isbns) > F.size(F.array_distinct(isbns))),
+    isbns = "array_compact(isbns)"
+    bibs = with_flags(
+        tables["bibs"].selectExpr("bib_id", f"size({isbns}) > size(array_distinct({isbns})) AS repeats"),
         tables["bib_tags"],
         {"controlled": among("tag_number", CONTROL_FIELD_TAGS), "described": among("tag_number", DESCRIPTIVE_TAGS)},
     )
-    sharing = pick(shared_isbn_links(isbn_entries(tables["bibs"])), bib_id="source").distinct()
-    faults = {
-        "no_control_fields": ~F.col("controlled"),
-        "minimal": ~F.col("described"),
-        "shared_isbn": F.col("shares").eqNullSafe(True),
-        "repeated_isbn": F.col("repeats").eqNullSafe(True),
-    }
-    checked = pick(bibs.join(sharing.withColumn("shares", F.lit(True)), "bib_id", "left"), "bib_id", **faults)
-    held = item_rows(tables).select("bib_id", "branch_id").dropna().distinct()
-    return held.join(checked, "bib_id").groupBy("branch_id").agg(
-        F.count("*").alias("bibs"),
-        *(F.count_if(fault).alias(fault) for fault in faults),
-        F.count_if(~any_of(map(F.col, faults))).alias("clean"),
+    links = links_by_shared(isbn_entries(tables["bibs"]), "bib_id", "isbn")
+    sharing = links.selectExpr("source AS bib_id", "TRUE AS shares").distinct()
+    checked = bibs.join(sharing, "bib_id", "left").selectExpr("bib_id", *named(_CATALOGUE_FAULTS))
+    held = item_rows(tables).selectExpr("bib_id", "branch_id").dropna().distinct()
+    return aggregate(
+        held.join(checked, "bib_id"),
+        "branch_id",
+        bibs="count(*)",
+        **{fault: f"count_if({fault})" for fault in _CATALOGUE_FAULTS},
+        clean=f"count_if(NOT {any_of(*_CATALOGUE_FAULTS)})",
     )

@@ -1,15 +1,15 @@
 """The consortium's configuration: code lists, templates, loan limits, funds and hold routes."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from carrel.functions.filters import all_of, among, equal_to
 from carrel.functions.patterns import matches
 from carrel.functions.text import code_label
 from carrel.operators.graphs import shortest_paths
 from carrel.operators.joins import look_up
-from carrel.operators.labels import BRANCH_NAME, Branch, Code, decode, list_entries
-from carrel.operators.shaping import count_by, pick, sorted_by, stack
+from carrel.operators.labels import Branch, Code, decode, list_entries
+from carrel.operators.records import setting_entries
+from carrel.operators.shaping import named, sorted_by, stack
 from carrel.registry import report
 from carrel.sources.tables import Tables
 
@@ -35,20 +35,17 @@ def code_lists(tables: Tables, *, code_list: str | None = None, code: int | None
     if code_list is not None and code_list not in offered:
         raise ValueError(f"the code list is one of {', '.join(offered)}, not {code_list!r}")
     texts = ["description", "short_name", "note"]
-    entries = tables["code_tables"].where(equal_to("code_table", code_list) & equal_to("code_id", code))
-    global_entries = entries.where(among("code_table", _GLOBAL_LISTS) & F.col("scope_id").isNull())
-
-    collections = list_entries(tables.for_lookup("code_tables"), "collection").select("code_id", *texts)
-    collections_in_use = list_entries(entries, _BRANCH_COLLECTIONS, scoped=True).drop(*texts).join(collections, "code_id")
-    scoped = stack([entries.where(among("code_table", _BRANCH_LISTS)), collections_in_use])
-    branch_entries = decode(
-        tables,
-        scoped.withColumnRenamed("scope_id", "branch_id"),
-        BRANCH_NAME,
-        Branch("branch_id", "branch_display_name", field="display_name"),
+    entries = tables["code_tables"].where(all_of(equal_to("code_table", code_list), equal_to("code_id", code)))
+    global_entries = entries.where(all_of(among("code_table", _GLOBAL_LISTS), "scope_id IS NULL"))
+
+    collections = list_entries(tables.for_lookup("code_tables"), "collection").selectExpr("code_id", *texts)
+    in_use = list_entries(entries, _BRANCH_COLLECTIONS, scoped=True).drop(*texts).join(collections, "code_id")
+    branches = tables.for_lookup("organizations").selectExpr(
+        "organization_id AS scope_id", "name AS branch_name", "display_name AS branch_display_name"
     )
-    rows = stack([global_entries, branch_entries]).select(
-        "code_table", "branch_id", "branch_name", "branch_display_name", "code_id", *texts
+    branch_entries = stack([entries.where(among("code_table", _BRANCH_LISTS)), in_use]).join(branches, "scope_id")
+    rows = stack([global_entries, branch_entries]).selectExpr(
+        "code_table", "scope_id AS branch_id", "branch_name", "branch_display_name", "code_id", *texts
     )
     return sorted_by(rows, "code_table", "branch_id", "code_id")
 
@@ -56,101 +53,78 @@ def code_lists(tables: Tables, *, code_list: str | None = None, code: int | None
 @report
 def report_subscriptions(tables: Tables, *, name_pattern: str | None = None, owner: int | None = None) -> DataFrame:
     """Users of the report server, found by name or id, with the subscriptions that each owns, if any."""
-    users = pick(list_entries(tables["code_tables"], "report_user"), owner_id="code_id", user_name="description")
-    subscriptions = pick(
-        list_entries(tables.for_lookup("code_tables"), "report_subscription", scoped=True),
-        owner_id="scope_id", subscription_id="code_id", subscription="description",
+    users = list_entries(tables["code_tables"], "report_user")
+    found = users.where(all_of(matches("description", name_pattern), equal_to("code_id", owner)))
+    subscriptions = list_entries(tables.for_lookup("code_tables"), "report_subscription", scoped=True).selectExpr(
+        "scope_id AS owner_id", "code_id AS subscription_id", "description AS subscription"
     )
-    found = users.where(matches("user_name", name_pattern) & equal_to("owner_id", owner))
-    return found.join(subscriptions, "owner_id", "left")
+    return found.selectExpr("code_id AS owner_id", "description AS user_name").join(subscriptions, "owner_id", "left")
 
 
 @report
 def item_template_settings(tables: Tables, *, owner: int | None = None) -> DataFrame:
     """Each item template with its codes as ``id--name``; ``all_known`` says whether they all still exist."""
-    branches = pick(
-        tables.for_lookup("organizations"),
-        assigned_branch_id="organization_id", assigned_branch="name", branch_known=F.lit(True),
-    )
-    lookups = [
+    branch = Branch("assigned_branch_id", "assigned_branch", required=False, known="branch_known")
+    codes = [
         Code(code_list, label=label, scope=scope, required=False, known=f"{label}_known")
         for label, (code_list, scope) in _TEMPLATE_CODES.items()
     ]
-    templates = _entries(tables, "item_templates", owner).join(branches, "assigned_branch_id", "left")
-    all_known = all_of(F.col(f"{label}_known").isNotNull() for label in ("branch", *_TEMPLATE_CODES))
-    return decode(tables, templates, *lookups).select(
-        "item_template_id",
-        F.col("name").alias("template_name"),
-        code_label("branch_id", "branch_name").alias("owner_label"),
-        code_label("assigned_branch_id", "assigned_branch").alias("branch_label"),
-        *(code_label(f"{lookup.code_list}_id", lookup.label).alias(lookup.label) for lookup in lookups),
-        all_known.alias("all_known"),
-        "renewal_limit", "name_of_piece", "call_number_prefix", "classification_number", "cutter_number",
-        "call_number_suffix", "copy_number", "loanable_outside_system", "holdable", "holdable_by_branch",
+    labels = {
+        "owner_label": code_label("branch_id", "branch_name"),
+        "branch_label": code_label("assigned_branch_id", "assigned_branch"),
+        **{code.label: code_label(f"{code.code_list}_id", code.label) for code in codes},
+    }
+    all_known = all_of(*(f"{lookup.known} IS TRUE" for lookup in (branch, *codes)))
+    return decode(tables, setting_entries(tables, "item_templates", owner), branch, *codes).selectExpr(
+        "item_template_id", "name AS template_name", *named(labels), f"{all_known} AS all_known", "renewal_limit",
+        "name_of_piece", "call_number_prefix", "classification_number", "cutter_number", "call_number_suffix",
+        "copy_number", "loanable_outside_system", "holdable", "holdable_by_branch",
     )
 
 
 @report
 def loan_limit_policies(tables: Tables, *, branch: int | None = None, patron_code: int | None = None) -> DataFrame:
     """How many copies of each material type a patron code may borrow and request at each branch."""
-    limits = _entries(tables, "loan_limits", branch).where(equal_to("patron_code_id", patron_code))
-    rows = decode(tables, limits, Code("patron_code"), Code("material_type")).select(
+    limits = setting_entries(tables, "loan_limits", branch).where(equal_to("patron_code_id", patron_code))
+    rows = decode(tables, limits, Code("patron_code"), Code("material_type")).selectExpr(
         "branch_id", "branch_name", "patron_code_id", "patron_code", "material_type_id", "material_type",
         "max_items", "max_request_items",
     )
     return sorted_by(rows, "branch_name", "patron_code", "material_type")
 
 
-@report
-def loan_limit_breaches(tables: Tables) -> DataFrame:
-    """Patrons with more copies of a material type on loan than the lending branch's strictest limit."""
-    policy = ["branch_id", "patron_code_id", "material_type_id"]
-    limits = _entries(tables, "loan_limits").groupBy(*policy).agg(F.min("max_items").alias("max_items"))
-    loans = pick(tables["item_records"], "material_type_id", patron_id="loan_patron_id", branch_id="loaning_org_id")
-    borrowed = count_by(loans, "patron_id", "branch_id", "material_type_id", name="open_loans")
-    coded = look_up(borrowed, tables["patrons"].select("patron_id", "patron_code_id"), "patron_id")
-    return look_up(coded, limits, policy).where(F.col("open_loans") > F.col("max_items")).select(
-        "patron_id", "branch_id", "material_type_id", "patron_code_id", "open_loans", "max_items"
-    )
-
-
 @report
 def fund_list(tables: Tables, *, organization: int | None = None) -> DataFrame:
     """Acquisition funds with their parent fund, which may belong to any organization, and their type."""
-    parents = pick(_entries(tables, "funds"), parent_fund_id="fund_id", parent_name="name")
-    funds = _entries(tables, "funds", organization).join(parents, "parent_fund_id", "left")
-    return pick(
-        decode(tables, funds, Code("fund_type", required=False, known="type_known")),
+    parents = setting_entries(tables, "funds").selectExpr("fund_id AS parent_fund_id", "name AS parent_name")
+    funds = setting_entries(tables, "funds", organization).join(parents, "parent_fund_id", "left")
+    return decode(tables, funds, Code("fund_type", required=False, known="type_known")).selectExpr(
         "fund_id",
-        fund_name="name",
-        alternative_name="alternative_name",
-        parent_label=code_label("parent_fund_id", "parent_name", " - "),
-        organization_id="branch_id",
-        type_label=code_label(F.when(F.col("type_known"), F.col("fund_type_id")), "fund_type", "-"),
+        "name AS fund_name",
+        "alternative_name",
+        f"{code_label('parent_fund_id', 'parent_name', ' - ')} AS parent_label",
+        "branch_id AS organization_id",
+        f"{code_label('if(type_known, fund_type_id, NULL)', 'fund_type', '-')} AS type_label",
     )
 
 
 @report
 def fund_ancestors(tables: Tables) -> DataFrame:
     """Each fund with itself and every fund above it, so that spending can be totalled at any level."""
-    funds = _entries(tables, "funds").where(F.col("fund_id").isNotNull())
-    steps = pick(funds, source="fund_id", target="parent_fund_id").join(
-        pick(funds, target="fund_id"), "target", "left_semi"
-    )
-    themselves = pick(funds, source="fund_id", target="fund_id", distance=F.lit(0)).distinct()
-    children = pick(steps, target="source", has_parent=F.lit(True)).distinct()
-    return pick(
-        look_up(stack([themselves, shortest_paths(steps)]), children, "target", "left"),
-        fund_id="source", ancestor_id="target", distance="distance", is_root=F.col("has_parent").isNull(),
-    )
+    funds = setting_entries(tables, "funds").where("fund_id IS NOT NULL")
+    themselves = funds.selectExpr("fund_id AS source", "fund_id AS target", "0 AS distance")
+    steps = funds.selectExpr("fund_id AS source", "parent_fund_id AS target").join(themselves, "target", "left_semi")
+    children = steps.selectExpr("source AS target", "TRUE AS has_parent").distinct()
+    paths = look_up(stack([themselves.distinct(), shortest_paths(steps)]), children, "target", "left")
+    return paths.selectExpr("source AS fund_id", "target AS ancestor_id", "distance", "has_parent IS NULL AS is_root")
 
 
 @report
 def hold_routing(tables: Tables) -> DataFrame:
     """The order in which each branch asks other branches to fill a hold."""
-    return _entries(tables, "hold_routes").select(
-        F.col("branch_id").alias("requester_branch_id"),
-        "responder_branch_id", "route_sequence", "max_days", "primary_secondary_flag",
+    return setting_entries(tables, "hold_routes").selectExpr(
+        "branch_id AS requester_branch_id", "responder_branch_id", "route_sequence", "max_days",
+        "primary_secondary_flag",
     )
 
 
@@ -158,20 +132,10 @@ def hold_routing(tables: Tables) -> DataFrame:
 def hold_route_reach(tables: Tables) -> DataFrame:
     """Which branches a hold can reach along chains of routes, in how few hops, and whether it can come back."""
     routes = decode(tables, hold_routing(tables), Branch("responder_branch_id"))
-    paths = shortest_paths(pick(routes, source="requester_branch_id", target="responder_branch_id"))
-    both_directions = Window.partitionBy(F.least("source", "target"), F.greatest("source", "target"))
-    return pick(
-        paths,
-        requester_branch_id="source",
-        responder_branch_id="target",
-        hops="distance",
-        mutual=F.count("*").over(both_directions) == 2,
-    )
-
-
-def _entries(tables: Tables, setting: str, organization: int | None = None) -> DataFrame:
-    """One row per entry of an organization's list, with that organization as ``branch_id`` and ``branch_name``."""
-    organizations = tables["organizations"].where(equal_to("organization_id", organization))
-    return organizations.select(
-        F.col("organization_id").alias("branch_id"), F.col("name").alias("branch_name"), F.inline(setting)
+    paths = shortest_paths(routes.selectExpr("requester_branch_id AS source", "responder_branch_id AS target"))
+    return paths.selectExpr(
+        "source AS requester_branch_id",
+        "target AS responder_branch_id",
+        "distance AS hops",
+        "count(*) OVER (PARTITION BY least(source, target), greatest(source, target)) = 2 AS mutual",
     )

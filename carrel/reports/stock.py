@@ -1,13 +1,13 @@
 """The size and value of the stock."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from carrel.functions import literal
 from carrel.functions.text import currency_text
 from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, Code, decode
 from carrel.operators.records import item_rows
-from carrel.operators.shaping import count_by, pick, sorted_by, stack, sum_by
+from carrel.operators.shaping import aggregate, sorted_by, stack
 from carrel.registry import report
 from carrel.sources.tables import Tables
 
@@ -17,17 +17,18 @@ _PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 @report
 def collection_value(tables: Tables) -> DataFrame:
     """The total price of the copies, of any status, per branch name and collection name."""
-    prices = pick(item_rows(tables), "branch_id", "collection_id", total_price="price")
-    named = decode(tables, prices, BRANCH_NAME, Code("collection"))
-    totals = sum_by(named, "branch_name", "collection", name="total_price")
-    return sorted_by(totals.withColumn("total_text", currency_text("total_price")), "branch_name", "collection")
+    items = decode(tables, item_rows(tables), BRANCH_NAME, Code("collection"))
+    totals = aggregate(
+        items, "branch_name", "collection", total_price="sum(price)", total_text=currency_text("sum(price)")
+    )
+    return sorted_by(totals, "branch_name", "collection")
 
 
 @report
 def material_by_collection(tables: Tables, *, branch: int | None = None) -> DataFrame:
     """Copies per collection name and material type, rarest first: a rare pairing is often a miscoding."""
-    named = decode(tables, item_rows(tables, branch), Code("collection"), Code("material_type"))
-    counts = count_by(named, "collection", "material_type_id", "material_type", name="item_count")
+    items = decode(tables, item_rows(tables, branch), Code("collection"), Code("material_type"))
+    counts = aggregate(items, "collection", "material_type_id", "material_type", item_count="count(*)")
     return sorted_by(counts, "item_count", "collection", "material_type_id")
 
 
@@ -38,15 +39,11 @@ def shelf_usage_counts(tables: Tables, *, scoped: bool = True) -> DataFrame:
     A copy counts under its own branch's name for the shelf; ``scoped=False`` counts it under every
     branch's name for that id.
     """
-    per_branch = count_by(item_rows(tables), "branch_id", "shelf_location_id", name="item_count")
-    named = decode(tables, per_branch, Code("shelf_location", scope="branch_id", any_scope=not scoped))
-    counts = {
-        "id": sum_by(per_branch, "shelf_location_id", name="item_count"),
-        "name": sum_by(named, "shelf_location_id", "shelf_location", name="item_count"),
-    }
-    rows = stack(part.withColumn("grouped_by", F.lit(level)) for level, part in counts.items())
+    per_branch = aggregate(item_rows(tables), "branch_id", "shelf_location_id", copies="count(*)")
+    labelled = decode(tables, per_branch, Code("shelf_location", scope="branch_id", any_scope=not scoped))
+    both = stack([per_branch.selectExpr("*", "'id' AS grouped_by"), labelled.selectExpr("*", "'name' AS grouped_by")])
     keys = ["grouped_by", "shelf_location_id", "shelf_location"]
-    return sorted_by(rows.select(*keys, "item_count"), *keys)
+    return sorted_by(aggregate(both, *keys, item_count="sum(copies)"), *keys)
 
 
 @report
@@ -57,24 +54,17 @@ def price_quantiles(tables: Tables, *, accuracy: int = 10_000) -> DataFrame:
     works in floating point, so each estimate is taken back to a stored price: a mistyped price of
     nineteen digits is shown as it was typed.
     """
-    prices = pick(
-        tables["item_records"].where(F.col("price") > 0),
-        "price",
-        # Within a struct, the null material type joins like any other.
-        material=F.struct("material_type_id"),
-    )
-    amount = F.col("price").cast("double")
-    estimates = prices.groupBy("material").agg(
-        F.count("*").alias("priced_items"),
-        F.percentile_approx(amount, list(_PRICE_QUANTILES.values()), accuracy).alias("estimates"),
-    )
-    return (
-        look_up(prices.distinct(), estimates, "material")
-        .groupBy("material.material_type_id", "priced_items")
-        .agg(
-            *(
-                F.min(F.when(amount == F.col("estimates")[index], F.col("price"))).alias(name)
-                for index, name in enumerate(_PRICE_QUANTILES)
-            )
-        )
+    # Within a struct, the null material type joins like any other.
+    prices = tables["item_records"].where("price > 0").selectExpr("struct(material_type_id) AS material", "price")
+    shares = ", ".join(map(literal, _PRICE_QUANTILES.values()))
+    estimates = aggregate(
+        prices,
+        "material",
+        priced_items="count(*)",
+        estimates=f"percentile_approx(double(price), array({shares}), {literal(accuracy)})",
     )
+    stored = {
+        name: f"min(if(double(price) = estimates[{index}], price, NULL))" for index, name in enumerate(_PRICE_QUANTILES)
+    }
+    candidates = look_up(prices.distinct(), estimates, "material")
+    return aggregate(candidates, "material.material_type_id AS material_type_id", "priced_items", **stored)

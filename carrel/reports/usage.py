@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.codes import NETWORK_CHECKOUT_TYPES, Attribute, Event, ItemStatus
-from carrel.functions.dates import half_year_label, instant, month_label
-from carrel.functions.filters import among, equal_to, outside
-from carrel.operators.events import select_events, summarize, value_of, widen
+from carrel.functions import literal
+from carrel.functions.dates import half_year_label, month_label
+from carrel.functions.filters import all_of, among, equal_to, outside
+from carrel.operators.events import event_headers, value_of
 from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, Branch, Code, decode
 from carrel.operators.records import bib_titles, in_stock, item_rows
-from carrel.operators.shaping import count_by, pick, sorted_by, top
+from carrel.operators.shaping import aggregate, sorted_by, top, with_subtotals
 from carrel.periods import Period
 from carrel.registry import report
 from carrel.reports.circulation import checkouts
@@ -21,6 +22,14 @@ from carrel.sources.tables import Tables
 
 _PERIOD_LABELS = {"month": month_label, "half_year": half_year_label}
 
+# Where the copy of a checkout came from. Every checkout meets exactly one of these.
+_STOCK_SOURCES = {
+    "network": "is_network",
+    "own_stock": "NOT is_network AND patron_branch_id = item_branch_id",
+    "shared_stock": "NOT is_network AND patron_branch_id != item_branch_id",
+    "unclassified": "NOT is_network AND (patron_branch_id IS NULL OR item_branch_id IS NULL)",
+}
+
 
 @report
 def distinct_patrons_by_stat_code(
@@ -38,17 +47,6 @@ def distinct_patrons_by_shelf(
     return _distinct_patrons(tables, period, Attribute.SHELF_LOCATION, shelves, branches)
 
 
-def _distinct_patrons(
-    tables: Tables, period: Period, attribute: int, codes: Sequence[int], branches: Sequence[int] | None
-) -> DataFrame:
-    events = select_events(tables, [Event.CHECKOUT], period).where(among("branch_id", branches))
-    is_patron = F.col("transaction_subtype_id") == Attribute.PATRON
-    details = tables["transaction_details"].where(is_patron | among("num_value", codes))
-    borrowed = widen(events, details, {"patron_id": Attribute.PATRON, "code": attribute}, distinct=True)
-    named = decode(tables, borrowed, BRANCH_NAME)
-    return sorted_by(named.groupBy("branch_name").agg(F.count_distinct("patron_id").alias("patrons")), "branch_name")
-
-
 @report
 def top_titles(
     tables: Tables, *, period: Period, n: int = 40, exclude_shelves: Sequence[int] = (), scoped: bool = True
@@ -63,17 +61,18 @@ def top_titles(
         "shelf_location_id": Attribute.SHELF_LOCATION,
         "item_id": Attribute.ITEM,
     }
-    shelved = F.col("shelf_location_id").isNotNull() & outside("shelf_location_id", exclude_shelves)
-    per_item = count_by(checkouts(tables, period, attributes).where(shelved), *attributes, name="checkouts")
+    logged = checkouts(tables, period).keeping().widen(attributes)
+    shelved = logged.where(all_of("shelf_location_id IS NOT NULL", outside("shelf_location_id", exclude_shelves)))
+    per_item = aggregate(shelved, *attributes, checkouts="count(*)")
     labelled = decode(
         tables,
-        look_up(per_item, item_rows(tables).select("item_id", "bib_id", "branch_id"), "item_id"),
+        look_up(per_item, item_rows(tables).selectExpr("item_id", "bib_id", "branch_id"), "item_id"),
         Code("material_type"),
         Code("shelf_location", scope="branch_id", any_scope=not scoped, required=False),
     )
     entry = ["bib_id", "material_type_id", "shelf_location_id", "shelf_location"]
-    per_title = labelled.groupBy(*entry, "material_type").agg(F.sum("checkouts").alias("checkouts"))
-    rows = look_up(per_title, bib_titles(tables), "bib_id").select(
+    per_title = aggregate(labelled, *entry, "material_type", checkouts="sum(checkouts)")
+    rows = look_up(per_title, bib_titles(tables), "bib_id").selectExpr(
         "bib_id", "title", "author", "material_type_id", "material_type", "shelf_location_id", "shelf_location",
         "checkouts",
     )
@@ -87,35 +86,32 @@ def popular_titles(tables: Tables, *, min_share: float = 0.001, period: Period |
     Uses are counted per copy before they meet the item table, which makes exact counts cheaper than
     feeding every single use to a frequency sketch.
     """
-    items = tables["item_records"].select("item_id", "bib_id").where(F.col("bib_id").isNotNull())
-    used = _uses_per_item(tables, period).join(items, "item_id")
-    per_title = checkpoint(used.groupBy("bib_id").agg(F.sum("uses").alias("uses")))
-    with_total = per_title.withColumn("total_uses", per_title.agg(F.sum("uses")).scalar())
-    return with_total.where(F.col("uses") / F.col("total_uses") >= min_share)
+    items = tables["item_records"].selectExpr("item_id", "bib_id").where("bib_id IS NOT NULL")
+    per_title = checkpoint(aggregate(_uses_per_item(tables, period).join(items, "item_id"), "bib_id", uses="sum(uses)"))
+    with_total = per_title.withColumn("total_uses", aggregate(per_title, total="sum(uses)").scalar())
+    return with_total.where(f"uses / total_uses >= {literal(min_share)}")
 
 
 @report
 def circulation_by_item(tables: Tables, *, period: Period, owning_branch: int | None = None) -> DataFrame:
     """How often each copy was lent, busiest first. Copies that agree in every shown column share a row."""
-    items = tables["item_records"].where(equal_to("owning_branch_id", owning_branch)).select(
-        "item_id", "bib_id", "owning_branch_id", "barcode", "call_number", "material_type_id",
-        "shelf_location_id", "collection_id",
-    )
-    lent = look_up(checkouts(tables, period, {"item_id": Attribute.ITEM}), items, "item_id")
-    described = decode(tables, look_up(lent, bib_titles(tables), "bib_id"), Code("material_type"), Code("collection"))
-    counted = described.groupBy(
+    items = tables["item_records"].where(equal_to("owning_branch_id", owning_branch))
+    described = decode(tables, look_up(items, bib_titles(tables), "bib_id"), Code("material_type"), Code("collection"))
+    shown = [
         "owning_branch_id", "title", "author", "barcode", "call_number", "material_type", "shelf_location_id",
         "collection",
-    ).agg(F.count_distinct("transaction_id").alias("checkouts"))
-    return sorted_by(counted, F.desc("checkouts"), "barcode")
+    ]
+    lent = checkouts(tables, period).with_attribute("item_id", Attribute.ITEM)
+    uses = look_up(lent, described.selectExpr("item_id", *shown), "item_id")
+    return sorted_by(aggregate(uses, *shown, checkouts="count(DISTINCT transaction_id)"), F.desc("checkouts"), "barcode")
 
 
 @report
 def nonlocal_checkouts(tables: Tables) -> DataFrame:
     """How many of each branch's copies are now out through another branch, per record status."""
-    away = (F.col("item_status_id") == ItemStatus.OUT) & (F.col("branch_id") != F.col("loaning_org_id"))
-    counts = count_by(item_rows(tables).where(away), "branch_id", "item_status_id", "record_status_id", name="item_count")
-    rows = decode(tables, counts, BRANCH_NAME, Code("item_status")).select(
+    away = item_rows(tables).where(f"item_status_id = {ItemStatus.OUT} AND branch_id != loaning_org_id")
+    counts = aggregate(away, "branch_id", "item_status_id", "record_status_id", item_count="count(*)")
+    rows = decode(tables, counts, BRANCH_NAME, Code("item_status")).selectExpr(
         "branch_id", "branch_name", "item_status_id", "item_status", "record_status_id", "item_count"
     )
     return sorted_by(rows, "branch_name", "branch_id", "record_status_id")
@@ -128,30 +124,27 @@ def collection_turnover(tables: Tables, *, period: Period) -> DataFrame:
     A copy is idle if it was there when the period began and nobody borrowed it.
     """
     stock = item_rows(tables).where(in_stock()).join(_uses_per_item(tables, period), "item_id", "left")
-    idle = F.col("uses").isNull() & (F.col("creation_date") < instant(period.start))
-    uses = F.coalesce(F.sum("uses"), F.lit(0))
-    return stock.groupBy("branch_id", "collection_id").agg(
-        F.count("*").alias("item_count"),
-        uses.alias("checkouts"),
-        (uses / F.count("*")).alias("turnover"),
-        F.count_if(idle).alias("idle_items"),
-        F.coalesce(F.sum(F.when(idle, F.col("price"))), F.lit(0)).alias("idle_value"),
+    idle = f"uses IS NULL AND creation_date < {literal(period.start)}"
+    return aggregate(
+        stock,
+        "branch_id",
+        "collection_id",
+        item_count="count(*)",
+        checkouts="coalesce(sum(uses), 0)",
+        turnover="coalesce(sum(uses), 0) / count(*)",
+        idle_items=f"count_if({idle})",
+        idle_value=f"coalesce(sum(if({idle}, price, NULL)), 0)",
     )
 
 
-def _uses_per_item(tables: Tables, period: Period | None) -> DataFrame:
-    lent = checkouts(tables, period, {"item_id": Attribute.ITEM})
-    return lent.groupBy("item_id").agg(F.count_distinct("transaction_id").alias("uses"))
-
-
 @report
 def checkouts_by_period(tables: Tables, *, grain: str = "month", period: Period | None = None) -> DataFrame:
     """Checkouts per branch and ``month`` or ``half_year``, labelled like the periodic exports."""
     if grain not in _PERIOD_LABELS:
         raise ValueError(f"the grain is one of {', '.join(_PERIOD_LABELS)}, not {grain!r}")
-    events = select_events(tables, [Event.CHECKOUT], period)
-    label = _PERIOD_LABELS[grain]("event_time").alias("period")
-    return sorted_by(count_by(events, label, "branch_id", name="checkouts"), "period", "branch_id")
+    events = event_headers(tables, [Event.CHECKOUT], period)
+    counts = aggregate(events, f"{_PERIOD_LABELS[grain]('event_time')} AS period", "branch_id", checkouts="count(*)")
+    return sorted_by(counts, "period", "branch_id")
 
 
 @report
@@ -163,29 +156,10 @@ def annual_circulation_summary(
     A checkout that is not for the network is from ``own_stock`` if the copy belongs to the patron's
     branch, from ``shared_stock`` if it belongs to another, and ``unclassified`` if the log does not say.
     """
-    source = (
-        F.when(F.col("is_network"), "network")
-        .when(F.col("patron_branch_id") == F.col("item_branch_id"), "own_stock")
-        .when(F.col("patron_branch_id") != F.col("item_branch_id"), "shared_stock")
-        .otherwise("unclassified")
-    )
-    sources = ("network", "own_stock", "shared_stock", "unclassified")
-    per_patron = (
-        _checkouts_once(tables, period, network_types, patron_id=Attribute.PATRON)
-        .groupBy("branch_id", month_label("event_time").alias("event_month"), "patron_id")
-        .agg(F.count("*").alias("checkouts"), *(F.count_if(source == name).alias(name) for name in sources))
-    )
-    totals = per_patron.rollup("branch_id", "event_month").agg(
-        rollup_level().alias("grouped_by"),
-        *(F.sum(name).alias(name) for name in ("checkouts", *sources)),
-        F.count_distinct("patron_id").alias("patrons"),
-    )
-    return totals.select("grouped_by", "branch_id", "event_month", "checkouts", *sources, "patrons")
-
-
-def rollup_level() -> Column:
-    """``month``, ``branch`` or ``all``, within a rollup over ``branch_id`` and ``event_month``."""
-    return F.when(F.grouping("branch_id") == 1, "all").when(F.grouping("event_month") == 1, "branch").otherwise("month")
+    counts = {"checkouts": "count(*)"} | {name: f"count_if({test})" for name, test in _STOCK_SOURCES.items()}
+    month = f"{month_label('event_time')} AS event_month"
+    per_patron = aggregate(_checkouts_once(tables, period, network_types), "branch_id", month, "patron_id", **counts)
+    return with_subtotals(per_patron, **{name: f"sum({name})" for name in counts}, patrons="count(DISTINCT patron_id)")
 
 
 @report
@@ -193,28 +167,37 @@ def interbranch_lending_balance(
     tables: Tables, *, period: Period, network_types: Sequence[int] = NETWORK_CHECKOUT_TYPES
 ) -> DataFrame:
     """How often each branch's stock went to another branch's patrons, set against the reverse flow."""
-    between_branches = ~F.col("is_network") & (F.col("item_branch_id") != F.col("patron_branch_id"))
-    loans = _checkouts_once(tables, period, network_types).where(between_branches)
-    flows = count_by(
-        pick(loans, lender_id="item_branch_id", borrower_id="patron_branch_id"), "lender_id", "borrower_id", name="lent"
-    )
-    both_directions = Window.partitionBy(F.least("lender_id", "borrower_id"), F.greatest("lender_id", "borrower_id"))
-    named = decode(tables, flows, Branch("lender_id", "lender"), Branch("borrower_id", "borrower"))
-    return pick(
-        named.withColumn("borrowed", F.sum("lent").over(both_directions) - F.col("lent")),
-        "lender_id", "lender", "borrower_id", "borrower", "lent", "borrowed",
-        balance=F.col("lent") - F.col("borrowed"),
+    shared = _checkouts_once(tables, period, network_types).where(_STOCK_SOURCES["shared_stock"])
+    flows = aggregate(shared, "item_branch_id AS lender_id", "patron_branch_id AS borrower_id", lent="count(*)")
+    both_ways = "sum(lent) OVER (PARTITION BY least(lender_id, borrower_id), greatest(lender_id, borrower_id))"
+    rows = decode(tables, flows, Branch("lender_id", "lender"), Branch("borrower_id", "borrower")).selectExpr(
+        "lender_id", "lender", "borrower_id", "borrower", "lent", f"{both_ways} - lent AS borrowed"
     )
+    return rows.selectExpr("*", "lent - borrowed AS balance")
 
 
-def _checkouts_once(tables: Tables, period: Period, network_types: Sequence[int], **further: int) -> DataFrame:
-    """Each checkout exactly once, with ``is_network`` and the lowest logged value of each attribute."""
-    attributes = {"patron_branch_id": Attribute.PATRON_BRANCH, "item_branch_id": Attribute.ITEM_BRANCH, **further}
-    summarized = summarize(
-        select_events(tables, [Event.CHECKOUT], period),
-        tables["transaction_details"],
-        [Attribute.CHECKOUT_TYPE, *attributes.values()],
-        is_network=F.bool_or(among(value_of(Attribute.CHECKOUT_TYPE), network_types)),
-        **{name: F.min(value_of(subtype)) for name, subtype in attributes.items()},
-    )
+def _distinct_patrons(
+    tables: Tables, period: Period, attribute: int, codes: Sequence[int], branches: Sequence[int] | None
+) -> DataFrame:
+    events = checkouts(tables, period).where(among("branch_id", branches)).with_values(attribute, codes)
+    borrowed = events.keeping("branch_id").widen({"code": attribute, "patron_id": Attribute.PATRON}, distinct=True)
+    counts = aggregate(decode(tables, borrowed, BRANCH_NAME), "branch_name", patrons="count(DISTINCT patron_id)")
+    return sorted_by(counts, "branch_name")
+
+
+def _uses_per_item(tables: Tables, period: Period | None) -> DataFrame:
+    lent = checkouts(tables, period).with_attribute("item_id", Attribute.ITEM)
+    return aggregate(lent, "item_id", uses="count(DISTINCT transaction_id)")
+
+
+def _checkouts_once(tables: Tables, period: Period, network_types: Sequence[int]) -> DataFrame:
+    """Each checkout exactly once, with ``is_network`` and its lowest logged patron and branches."""
+    attributes = {
+        "patron_id": Attribute.PATRON,
+        "patron_branch_id": Attribute.PATRON_BRANCH,
+        "item_branch_id": Attribute.ITEM_BRANCH,
+    }
+    summaries = {name: f"min({value_of(subtype)})" for name, subtype in attributes.items()}
+    summaries["is_network"] = f"bool_or({among(value_of(Attribute.CHECKOUT_TYPE), network_types)})"
+    summarized = checkouts(tables, period).summarize([Attribute.CHECKOUT_TYPE, *attributes.values()], summaries)
     return summarized.fillna(False, subset=["is_network"])

@@ -5,8 +5,9 @@ reservation and *ILL* interlibrary loan. Keys are named beside each table. Any o
 and any id may point to a record that no longer exists.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
@@ -107,29 +108,38 @@ class SchemaError(ValueError):
     """A table lacks a declared column, or stores it under another type."""
 
 
-def column_names(name: str) -> list[str]:
+def column_names(table: str) -> list[str]:
     """The declared columns of a table, in order."""
-    return StructType.fromDDL(SCHEMAS[name]).names
+    return list(_types(SCHEMAS[table]))
 
 
-def check_schema(name: str, stored: StructType) -> None:
+def check_schema(table: str, stored: StructType) -> None:
     """Raise ``SchemaError`` unless every declared column is stored as declared. Extra ones may exist."""
     stored_types = {field.name.lower(): field.dataType.simpleString() for field in stored}
     problems = []
-    for field in StructType.fromDDL(SCHEMAS[name]):
-        declared, found = field.dataType.simpleString(), stored_types.get(field.name)
-        if found is None:
-            problems.append(f"column {field.name} is missing")
-        elif found != declared:
-            problems.append(f"column {field.name} is {found}, not {declared}")
+    for column, declared in _types(SCHEMAS[table]).items():
+        if column not in stored_types:
+            problems.append(f"column {column} is missing")
+        elif stored_types[column] != declared:
+            problems.append(f"column {column} is {stored_types[column]}, not {declared}")
     if problems:
-        raise SchemaError(f"table {name}: {'; '.join(problems)}")
+        raise SchemaError(f"table {table}: {'; '.join(problems)}")
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of a DDL schema, cast to its types: 0/1 to boolean, a time to its day."""
-    declared = StructType.fromDDL(schema)
     present = {column.lower() for column in rows.columns}
-    if missing := [name for name in declared.names if name not in present]:
+    if missing := [column for column in _types(schema) if column not in present]:
         raise SchemaError(f"missing columns: {', '.join(missing)}")
-    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in declared))
+    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in _types(schema).items()))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table of a DDL schema, which the optimizer drops from any plan that uses it."""
+    columns = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in _types(schema).items())
+    return spark.range(0).selectExpr(*columns).limit(0)
+
+
+@cache
+def _types(schema: str) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}

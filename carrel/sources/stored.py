@@ -2,74 +2,79 @@
 
 A load is written to a folder of its own and counts only once an empty marker file names it. A stop
 therefore leaves the table as it was, and a load that is delivered twice is recognised by its name.
-Nothing is overwritten or deleted. A table has one writer at a time and any number of readers.
+Nothing is overwritten or deleted, so readers are never disturbed. A table has one writer at a time.
 """
 
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from carrel.functions import Sql
+from carrel.operators.shaping import aggregate
 from carrel.sources.folders import Location
-from carrel.sources.schemas import conform
+from carrel.sources.schemas import conform, no_rows
 
 log = logging.getLogger(__name__)
 
-_WHOLE, _CHANGES = "whole", "changes"
-
-
-class _Commit(NamedTuple):
-    version: str
-    kind: str
-    load: str
+# A folder up to this size is always rewritten together with the next load.
+SMALL_FOLDER_BYTES = 4 * 1024 * 1024
 
 
 class AppendTable:
-    """A table to which each load adds its rows."""
+    """A table to which each load adds its rows. An instance sees the loads before it, and its own."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._folder = folder
         self._schema = schema
-
-    def has(self, load: str) -> bool:
-        """Whether this load is already in the table."""
-        return any(commit.load == load for commit in self._commits())
+        self.loads: set[str] = set()
+        # The data folders that make up the table now, oldest first. Any others may be archived.
+        self.parts: list[str] = []
+        for marker in Location(spark, f"{folder}/_loads").names():
+            self._take(marker)
 
     def read(self) -> DataFrame:
         """The table as of its latest finished load; empty before the first."""
-        return self._spark.read.schema(self._schema).parquet(*self.current_folders())
+        stored = self._read(self.parts)
+        return self._merged(stored) if len(self.parts) > 1 else stored
 
     def add(self, load: str, rows: DataFrame) -> None:
         """Apply a load, unless one of that name has been applied before."""
-        if self.has(load):
+        if load in self.loads:
             log.info("%s already has load %s", self._folder, load)
             return
-        kind, contents = self._next_version(conform(rows, self._schema))
-        version = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:8]}"
-        contents.write.parquet(f"{self._folder}/{version}")
-        marker = f"{version}.{kind}.{quote(load, safe='')}"
-        Location(self._spark, f"{self._folder}/_commits/{marker}").create_empty()
+        kept = self._parts_to_keep()
+        contents = self._merged(self._read(self.parts[kept:]).unionByName(conform(rows, self._schema)))
+        part = f"{len(self.loads):010d}-{uuid.uuid4().hex[:8]}"
+        contents.write.parquet(f"{self._folder}/{part}")
+        marker = f"{part}.{kept}.{quote(load, safe='')}"
+        Location(self._spark, f"{self._folder}/_loads/{marker}").create_empty()
+        self._take(marker)
         log.info("%s took load %s", self._folder, load)
 
-    def current_folders(self) -> list[str]:
-        """The data folders that make up the table now. Any others may be archived."""
-        current = []
-        for commit in self._commits():
-            if commit.kind == _WHOLE:
-                current.clear()
-            current.append(f"{self._folder}/{commit.version}")
-        return current
+    def _take(self, marker: str) -> None:
+        part, kept, load = marker.split(".", 2)
+        self.parts[int(kept) :] = [f"{self._folder}/{part}"]
+        self.loads.add(unquote(load))
+
+    def _parts_to_keep(self) -> int:
+        """How many of the oldest parts stay as they are; the others are rewritten with the next load.
+
+        A part is rewritten once the newer ones together have reached its size. Parts so stay few, and the
+        cost of a load follows, on average, the size of the load and not that of the table.
+        """
+        sizes = [Location(self._spark, part).size() for part in self.parts]
+        outgrown = (index for index, size in enumerate(sizes) if size <= SMALL_FOLDER_BYTES + sum(sizes[index + 1 :]))
+        return next(outgrown, len(sizes))
 
-    def _next_version(self, rows: DataFrame) -> tuple[str, DataFrame]:
-        return _CHANGES, rows
+    def _read(self, parts: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*parts) if parts else no_rows(self._spark, self._schema)
 
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split(".", 2) for name in Location(self._spark, f"{self._folder}/_commits").names())
-        return [_Commit(version, kind, unquote(load)) for version, kind, load in markers]
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class UpsertTable(AppendTable):
@@ -78,37 +83,12 @@ class UpsertTable(AppendTable):
     ``combine`` gives the aggregate that merges the stored and the incoming values of each other column.
     It must not depend on order or grouping, as sums, minima and maxima do not. A null is a key like any
     other.
-
-    Up to ``rewrite_bytes`` a load rewrites the table. Beyond that it stores only its own rows, which
-    readers merge in, until the waiting changes amount to half of the table. The cost of a load thus
-    follows the size of the load and not that of the table.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        key: Sequence[str],
-        combine: Mapping[str, Column],
-        rewrite_bytes: int = 32 * 1024 * 1024,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], combine: Mapping[str, Sql]):
         super().__init__(spark, folder, schema)
         self._key = key
         self._combine = combine
-        self._rewrite_bytes = rewrite_bytes
-
-    def read(self) -> DataFrame:
-        folders = self.current_folders()
-        stored = self._spark.read.schema(self._schema).parquet(*folders)
-        return self._merged(stored) if len(folders) > 1 else stored
-
-    def _next_version(self, rows: DataFrame) -> tuple[str, DataFrame]:
-        whole, *changes = [Location(self._spark, folder).size() for folder in self.current_folders()] or [0]
-        if whole <= max(self._rewrite_bytes, 2 * sum(changes)):
-            return _WHOLE, self._merged(super().read().unionByName(rows))
-        return _CHANGES, self._merged(rows)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*self._key).agg(*(value.alias(name) for name, value in self._combine.items()))
-        return conform(merged, self._schema)
+        return conform(aggregate(rows, *self._key, **self._combine), self._schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carrel.sources.folders import Location
 from carrel.sources.schemas import SCHEMAS, check_schema, conform
 
+# The largest stored table that is sent to every executor.
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
@@ -19,6 +20,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of a snapshot folder, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a Parquet table in place of an earlier one.
+
+    Rebalancing gives each partition few files, yet splits a large one over many tasks. It also has Spark
+    compute all rows before it touches the earlier table, which so survives a failure to read them.
+    """
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+
 class Tables:
     """The input of every report: ``tables["bibs"]`` is that table as a DataFrame.
 
@@ -44,10 +60,9 @@ class Tables:
         """
 
         def open_table(name: str) -> DataFrame:
-            path = table_path(folder, name)
             if validate:
-                check_schema(name, spark.read.parquet(path).schema)
-            return spark.read.schema(SCHEMAS[name]).parquet(path)
+                check_schema(name, spark.read.parquet(table_path(folder, name)).schema)
+            return read_table(spark, folder, name)
 
         return cls(spark, open_table, lambda name: Location(spark, table_path(folder, name)).size())
 
@@ -67,6 +82,15 @@ class Tables:
         """DataFrames from any other source, cast to the declared schemas."""
         return cls(spark, lambda name: conform(frames[name], SCHEMAS[name]))
 
+    def replacing(self, name: str, table: DataFrame) -> Tables:
+        """These tables, with one of them taken from elsewhere."""
+        check_schema(name, table.schema)
+        return Tables(
+            self.spark,
+            lambda wanted: table if wanted == name else self[wanted],
+            lambda wanted: None if wanted == name else self._stored_bytes(wanted),
+        )
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(f"unknown table {name!r}; the tables are {', '.join(SCHEMAS)}")

@@ -1,18 +1,20 @@
-"""The feeds. Each reads the snapshot folder ``source``, writes within ``output`` and returns its table."""
+"""The feeds. Each reads the snapshot folder ``source``, writes within ``output`` and returns its table.
+
+A table that a feed does not stream is opened anew for each batch, so a running feed sees it change.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carrel.codes import OVERDUE_NOTICE_TYPES, Attribute, Event
-from carrel.functions.dates import to_day
 from carrel.functions.filters import among
-from carrel.operators.events import as_events, widen
-from carrel.operators.joins import look_up, span_of
-from carrel.operators.shaping import pick, stack
+from carrel.operators.events import Events, as_events
+from carrel.operators.joins import look_up, span_of, spans_of
+from carrel.operators.records import ON_LOAN
+from carrel.operators.shaping import stack
 from carrel.sources.stored import AppendTable, UpsertTable
-from carrel.sources.tables import Tables
+from carrel.sources.tables import read_table
 from carrel.streaming.runner import CATCH_UP, Pace, read_stream, run_feed
 
 
@@ -27,18 +29,16 @@ def feed_daily_event_counts(spark: SparkSession, source: str, output: str, pace:
         folder,
         "event_day date, branch_id bigint, transaction_type_id bigint, events bigint, late_events bigint",
         key=["event_day", "branch_id", "transaction_type_id"],
-        combine={"events": F.sum("events"), "late_events": F.sum("late_events")},
+        combine={"events": "sum(events)", "late_events": "sum(late_events)"},
     )
-    is_late = F.col("transaction_date") - F.col("tran_client_date") > F.expr("INTERVAL 24 HOURS")
-    events = pick(
-        read_stream(spark, source, "transaction_headers", pace),
+    events = as_events(read_stream(spark, source, "transaction_headers", pace)).selectExpr(
+        "date(event_time) AS event_day",
+        "branch_id",
         "transaction_type_id",
-        event_day=to_day("tran_client_date"),
-        branch_id="organization_id",
-        events=F.lit(1),
-        late_events=F.when(is_late, 1).otherwise(0),
+        "1 AS events",
+        "if(transaction_date > event_time + INTERVAL 24 HOURS, 1, 0) AS late_events",
     )
-    run_feed(events, folder, lambda batch, load: counts.add(load, batch), pace)
+    run_feed(events, folder, counts.add, pace)
     return counts.read()
 
 
@@ -46,9 +46,10 @@ def feed_hold_status(spark: SparkSession, source: str, output: str, pace: Pace =
     """Each hold's latest event, first time and number of events.
 
     The latest event is the one that happened last, so an older one that arrives late never replaces it.
+    An event's detail rows must be in the snapshot by the time that its header is.
     """
     folder = f"{output}/hold_status"
-    latest = F.max(F.struct("last_time", "last_transaction_id", "last_type_id"))
+    latest = ["last_time", "last_transaction_id", "last_type_id"]
     statuses = UpsertTable(
         spark,
         folder,
@@ -56,31 +57,27 @@ def feed_hold_status(spark: SparkSession, source: str, output: str, pace: Pace =
         first_time timestamp_ntz, events bigint""",
         key=["hold_id"],
         combine={
-            "last_transaction_id": latest["last_transaction_id"],
-            "last_type_id": latest["last_type_id"],
-            "last_time": latest["last_time"],
-            "first_time": F.min("first_time"),
-            "events": F.sum("events"),
+            **{column: f"max(struct({', '.join(latest)})).{column}" for column in latest},
+            "first_time": "min(first_time)",
+            "events": "sum(events)",
         },
     )
 
-    def apply(events: DataFrame, load: str) -> None:
-        details = Tables.from_parquet(spark, source)["transaction_details"]
-        hold_events = widen(events, details, {"hold_id": Attribute.HOLD}, distinct=True).dropna(subset=["hold_id"])
-        updates = pick(
-            hold_events,
+    def apply(load: str, headers: DataFrame) -> None:
+        details = read_table(spark, source, "transaction_details").where(span_of(headers, "transaction_id"))
+        hold_events = Events(headers, details).with_attribute("hold_id", Attribute.HOLD, distinct=True)
+        updates = hold_events.where("hold_id IS NOT NULL").selectExpr(
             "hold_id",
-            last_transaction_id="transaction_id",
-            last_type_id="transaction_type_id",
-            last_time="event_time",
-            first_time="event_time",
-            events=F.lit(1),
+            "transaction_id AS last_transaction_id",
+            "transaction_type_id AS last_type_id",
+            "event_time AS last_time",
+            "event_time AS first_time",
+            "1 AS events",
         )
         statuses.add(load, updates)
 
-    all_events = as_events(read_stream(spark, source, "transaction_headers", pace))
-    about_holds = among("transaction_type_id", Event.ALL_HOLD) & F.col("event_time").isNotNull()
-    run_feed(all_events.where(about_holds).select("transaction_id", "transaction_type_id", "event_time"), folder, apply, pace)
+    events = as_events(read_stream(spark, source, "transaction_headers", pace)).where("event_time IS NOT NULL")
+    run_feed(events.where(among("transaction_type_id", Event.ALL_HOLD)), folder, apply, pace)
     return statuses.read()
 
 
@@ -92,19 +89,20 @@ def feed_overdue_notices(
     call_list = AppendTable(
         spark,
         folder,
-        "patron_id bigint, item_id bigint, notification_type_id bigint, notice_day date, due_day date, days_overdue int",
+        """patron_id bigint, item_id bigint, notification_type_id bigint, notice_day date, due_day date,
+        days_overdue int""",
     )
 
-    def apply(notices: DataFrame, load: str) -> None:
-        items = Tables.from_parquet(spark, source)["item_records"]
-        loans = pick(items, "item_id", patron_id="loan_patron_id", due_day=to_day("loan_due_date"))
+    def apply(load: str, notices: DataFrame) -> None:
+        items = read_table(spark, source, "item_records").where(ON_LOAN)
+        loans = items.selectExpr("item_id", "loan_patron_id AS patron_id", "date(loan_due_date) AS due_day")
+        calls = look_up(notices, loans, ["item_id", "patron_id"]).distinct()
         listed = call_list.read().where(span_of(notices, "notice_day"))
-        unlisted = notices.distinct().join(listed, notices.columns, "left_anti")
-        calls = look_up(unlisted, loans, ["patron_id", "item_id"])
-        call_list.add(load, calls.withColumn("days_overdue", F.datediff("notice_day", "due_day")))
+        unlisted = calls.join(listed, notices.columns, "left_anti")
+        call_list.add(load, unlisted.selectExpr("*", "datediff(notice_day, due_day) AS days_overdue"))
 
     queue = read_stream(spark, source, "notices", pace).where(among("notification_type_id", types))
-    overdue = pick(queue, "patron_id", "item_id", "notification_type_id", notice_day=to_day("creation_date"))
+    overdue = queue.selectExpr("patron_id", "item_id", "notification_type_id", "date(creation_date) AS notice_day")
     run_feed(overdue.dropna(), folder, apply, pace)
     return call_list.read()
 
@@ -112,32 +110,37 @@ def feed_overdue_notices(
 def feed_checkout_items(spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Each checkout with each copy that it names and the copy's bib, as soon as both halves have arrived.
 
-    Headers and attribute rows come as separate streams, in any order. Both are kept in a table of
-    arrivals. A batch matches the transactions that it touches and adds the pairs that are new.
+    Headers and attribute rows come as separate streams, in any order, and are kept in a table of arrivals.
+    A batch is matched with itself and with the earlier arrivals in its spans of ids.
     """
     folder = f"{output}/checkout_items"
     columns = "transaction_id bigint, item_id bigint, event_time timestamp_ntz, branch_id bigint"
-    # An arrival without an item is a header.
     arrivals = AppendTable(spark, f"{folder}/arrivals", columns)
     matches = AppendTable(spark, f"{folder}/matches", f"{columns}, bib_id bigint")
     pair = ["transaction_id", "item_id"]
 
-    def apply(batch: DataFrame, load: str) -> None:
+    def halves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.where("item_id IS NULL").drop("item_id"), rows.where("item_id IS NOT NULL").select(*pair)
+
+    def apply(load: str, batch: DataFrame) -> None:
+        (new_headers, new_copies), (old_headers, old_copies) = halves(batch), halves(arrivals.read())
+        near_copies = spans_of(new_copies, "transaction_id")
+        headers = stack([new_headers, old_headers.where(near_copies)])
+        copies = stack([new_copies, old_copies.where(span_of(new_headers, "transaction_id"))])
+        lent = look_up(copies, headers, "transaction_id").distinct()
+        unmatched = lent.join(matches.read().where(near_copies), pair, "left_anti")
+        items = read_table(spark, source, "item_records").select("item_id", "bib_id")
+        # In this order, a batch that is replayed after a stop never meets its own rows among the arrivals.
+        matches.add(load, look_up(unmatched, items, "item_id", "left"))
         arrivals.add(load, batch)
-        in_span = span_of(batch, "transaction_id")
-        known = arrivals.read().where(in_span)
-        touched = batch.select("transaction_id").distinct()
-        headers = known.where(F.col("item_id").isNull()).drop("item_id").join(touched, "transaction_id", "left_semi")
-        lent = look_up(known.select(*pair).dropna(), headers, "transaction_id").distinct()
-        new = lent.join(matches.read().where(in_span), pair, "left_anti")
-        items = Tables.from_parquet(spark, source)["item_records"].select("item_id", "bib_id")
-        matches.add(load, look_up(new, items, "item_id", "left"))
 
     events = as_events(read_stream(spark, source, "transaction_headers", pace))
+    checkouts = events.where(f"transaction_type_id = {Event.CHECKOUT}")
     details = read_stream(spark, source, "transaction_details", pace)
-    halves = [
-        events.where(F.col("transaction_type_id") == Event.CHECKOUT).select("transaction_id", "event_time", "branch_id"),
-        pick(details.where(F.col("transaction_subtype_id") == Attribute.ITEM), "transaction_id", item_id="num_value").dropna(),
-    ]
-    run_feed(stack(halves), folder, apply, pace)
+    item_rows = details.where(f"transaction_subtype_id = {Attribute.ITEM}")
+    both = stack([
+        checkouts.selectExpr("transaction_id", "event_time", "branch_id"),
+        item_rows.selectExpr("transaction_id", "num_value AS item_id").dropna(),
+    ])
+    run_feed(both, folder, apply, pace)
     return matches.read()

@@ -37,14 +37,14 @@ def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Data
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def run_feed(stream: DataFrame, folder: str, apply: Callable[[DataFrame, str], None], pace: Pace) -> None:
-    """Call ``apply`` with each micro-batch and its load name, keeping the progress within ``folder``.
+def run_feed(stream: DataFrame, folder: str, apply: Callable[[str, DataFrame], None], pace: Pace) -> None:
+    """Call ``apply`` with the load name and the rows of each micro-batch, keeping the progress within ``folder``.
 
     After a stop, Spark replays the unfinished batch with the same rows under the same name.
     """
     trigger = {"availableNow": True} if pace.every is None else {"processingTime": pace.every}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+        stream.writeStream.foreachBatch(lambda batch, number: apply(f"batch-{number}", batch))
         .option("checkpointLocation", f"{folder}/_progress")
         .trigger(**trigger)
         .start()
