@@ -7,18 +7,19 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from carrel.jobs.active_patrons import ActivePatrons
 from carrel.jobs.bounces import merge_bounced_patrons
 from carrel.jobs.checkout_counts import CheckoutCounts
-from carrel.jobs.exports import TEST_MODE_ROWS, ExportError, export_monthly, export_reports, export_semiannual
+from carrel.jobs.exports import TEST_MODE_ROWS, ExportError, export_monthly, export_report, export_semiannual
 from carrel.jobs.extract import extract_table
 from carrel.jobs.log_load import StoredLog
+from carrel.operators.keys import Keys, read_keys
 from carrel.periods import Period, to_datetime
+from carrel.plans import standing_runs
 from carrel.registry import REPORTS, run_report
 from carrel.session import build_session
-from carrel.sources.csv_files import write_csv
 from carrel.sources.database import Database
 from carrel.sources.schemas import SCHEMAS
 from carrel.sources.tables import Tables
@@ -54,26 +55,27 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _list(arguments: argparse.Namespace) -> None:
-    """List the reports and their parameters; optional ones are in brackets."""
-    for name, function in sorted(REPORTS.items()):
-        _, *parameters = inspect.signature(function).parameters.values()
-        usage = (each.name if each.default is each.empty else f"[{each.name}]" for each in parameters)
-        print(name, *usage)
+    """List the reports with their parameters, optional ones in brackets, or else the standing runs."""
+    for name, function in sorted((standing_runs() if arguments.runs else REPORTS).items()):
+        declared = inspect.signature(function).parameters.values()
+        parameters = [each for each in declared if each.kind is each.KEYWORD_ONLY]
+        print(name, *(each.name if each.default is each.empty else f"[{each.name}]" for each in parameters))
         print("   ", inspect.getdoc(function).splitlines()[0])
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    """Write a report as CSV, or without --output show its first rows."""
-    parameters = dict(arguments.parameters)
-    as_of = inspect.signature(REPORTS[arguments.name]).parameters.get("as_of")
-    if as_of is not None and as_of.default is as_of.empty:
-        parameters.setdefault("as_of", datetime.now())
-    tables = _tables(arguments)
-    rows = run_report(arguments.name, tables, **parameters)
-    if arguments.output is None:
-        rows.show(TEST_MODE_ROWS)
-    else:
-        export_reports(tables, {arguments.name: lambda _: rows}, arguments.output, test_mode=arguments.test_mode)
+    """Run a report with parameters. A list of keys may be given as @FILE, with one key on each line."""
+    declared = inspect.signature(REPORTS[arguments.name]).parameters
+    parameters = {"as_of": datetime.now()} if "as_of" in declared and declared["as_of"].default is not None else {}
+    for name, text in arguments.parameters:
+        from_file = text.startswith("@") and name in declared and declared[name].annotation == Keys | None
+        parameters[name] = read_keys(_session(), text[1:]) if from_file else text
+    _deliver(arguments, run_report(arguments.name, _tables(arguments), **parameters))
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    """Make one of the standing runs, whose parameters are fixed in carrel.plans."""
+    _deliver(arguments, standing_runs()[arguments.name](_session(), arguments.input))
 
 
 def _monthly_export(arguments: argparse.Namespace) -> None:
@@ -104,7 +106,7 @@ def _load_log(arguments: argparse.Namespace) -> None:
     """Validate the transaction log and store it split by month, with a quarantine."""
     stored = StoredLog(_session(), arguments.output)
     stored.load(_tables(arguments))
-    write_csv(stored.summary(), arguments.output, "transaction_log_summary")
+    export_report(stored.summary(), arguments.output, "transaction_log_summary")
 
 
 def _bounces(arguments: argparse.Namespace) -> None:
@@ -122,7 +124,7 @@ def _active_patrons(arguments: argparse.Namespace) -> None:
     """Update the stored borrower sketches and write the estimates as CSV."""
     sketches = ActivePatrons(_session(), arguments.output)
     sketches.update(_tables(arguments), arguments.period)
-    write_csv(sketches.estimates(), arguments.output, "active_patrons")
+    export_report(sketches.estimates(), arguments.output, "active_patrons")
 
 
 def _feed(arguments: argparse.Namespace) -> None:
@@ -135,7 +137,15 @@ def _session() -> SparkSession:
 
 
 def _tables(arguments: argparse.Namespace) -> Tables:
-    return Tables.from_parquet(_session(), arguments.input)
+    tables = Tables.from_parquet(_session(), arguments.input)
+    return tables if arguments.log is None else StoredLog(tables.spark, arguments.log).serve(tables)
+
+
+def _deliver(arguments: argparse.Namespace, rows: DataFrame) -> None:
+    if arguments.output is None:
+        rows.show(TEST_MODE_ROWS)
+    else:
+        export_report(rows, arguments.output, arguments.name, test_mode=arguments.test_mode)
 
 
 def _name_and_value(text: str) -> tuple[str, str]:
@@ -147,13 +157,16 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     shared = partial(argparse.ArgumentParser, add_help=False)
-    reads, writes, trial, dated = shared(), shared(), shared(), shared()
+    reads, writes, shows, logged, trial, dated = (shared() for _ in range(6))
     reads.add_argument("--input", required=True, help="the snapshot folder")
     writes.add_argument("--output", required=True, help="the folder to write within")
+    shows.add_argument("--output", help="the folder to write CSV within; by default the first rows are shown")
+    logged.add_argument("--log", help="the output folder of load-log, from which to read the log by month")
     trial.add_argument("--test-mode", action="store_true", help=f"write at most {TEST_MODE_ROWS} rows per report")
     dated.add_argument("--as-of", type=to_datetime, default=datetime.now(), help="the run time; by default now")
 
     parser = argparse.ArgumentParser(prog="carrel", description=__doc__)
+    parser.set_defaults(log=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: _Command, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -161,17 +174,20 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command("list", _list)
+    listing = command("list", _list)
+    listing.add_argument("--runs", action="store_true", help="list the standing runs")
 
-    report = command("report", _report, reads, trial)
+    report = command("report", _report, reads, logged, shows, trial)
     report.add_argument("name", choices=sorted(REPORTS), metavar="REPORT")
     report.add_argument("parameters", nargs="*", type=_name_and_value, metavar="NAME=VALUE")
-    report.add_argument("--output", help="the folder to write within")
+
+    standing = command("run", _run, reads, shows, trial)
+    standing.add_argument("name", choices=sorted(standing_runs()), metavar="RUN")
 
     monthly = command("monthly-export", _monthly_export, reads, writes, dated, trial)
     monthly.add_argument("--exclude-branches", nargs="+", type=int, default=(), help="left out of the shelf count")
 
-    command("semiannual-export", _semiannual_export, reads, writes, dated, trial)
+    command("semiannual-export", _semiannual_export, reads, logged, writes, dated, trial)
 
     extract = command("extract", _extract, writes)
     extract.add_argument("tables", nargs="+", choices=list(SCHEMAS), metavar="TABLE")
@@ -185,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     counts = command("checkout-counts", _checkout_counts, reads, writes)
     counts.add_argument("--load", required=True, help="the load's name; a name seen before is skipped")
 
-    active = command("active-patrons", _active_patrons, reads, writes)
+    active = command("active-patrons", _active_patrons, reads, logged, writes)
     active.add_argument("--period", type=Period.parse, help="START..END or a year; by default the whole log")
 
     feed = command("feed", _feed, reads, writes)

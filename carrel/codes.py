@@ -12,10 +12,12 @@ class Event:
     ITEM_CREATED = 3007
     ITEM_DELETED = 3008
     CHECKOUT = 6001
+    RETURN = 6002
     HOLD_PLACED = 6005
     HOLD_READY = 6006
     HOLD_UNCLAIMED = 6008
     HOLD_DENIED = 6009
+    HOLD_PENDING = 6010
     HOLD_CANCELLED = 6013
     ILL_REQUESTED = 6033
     ILL_ARRIVED = 6035

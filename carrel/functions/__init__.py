@@ -13,8 +13,8 @@ Sql = str
 
 Value = bool | int | float | str | date | datetime | None
 
-# A dollar sign is escaped because Spark would replace ${...} with one of its settings.
-_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"$"})
+# A dollar sign is written in octal because Spark would replace ${...} with one of its settings.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\044"})
 
 
 def literal(value: Value) -> Sql:

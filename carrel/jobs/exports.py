@@ -75,19 +75,23 @@ def export_semiannual(tables: Tables, folder: str, *, as_of: Moment, test_mode:
     return export_reports(tables, reports, folder, test_mode=test_mode)
 
 
+def export_report(rows: DataFrame, folder: str, name: str, *, test_mode: bool = False) -> Export:
+    """Write one report within ``folder`` in place of its earlier output, and log its number of rows."""
+    written = write_csv(rows.limit(TEST_MODE_ROWS) if test_mode else rows, folder, name)
+    log.info("%s: %d rows", name, written)
+    return Export(folder, name, rows.schema, written)
+
+
 def export_reports(
     tables: Tables, reports: Mapping[str, Callable[[Tables], DataFrame]], folder: str, *, test_mode: bool = False
 ) -> list[Export]:
-    """Write named reports side by side, each replacing its earlier output within ``folder``.
+    """Build and write named reports side by side.
 
     One failure does not keep the others from being written; ``ExportError`` is raised once all were tried.
     """
 
     def write(name: str) -> Export:
-        rows = reports[name](tables)
-        written = write_csv(rows.limit(TEST_MODE_ROWS) if test_mode else rows, folder, name)
-        log.info("%s: %d rows", name, written)
-        return Export(folder, name, rows.schema, written)
+        return export_report(reports[name](tables), folder, name, test_mode=test_mode)
 
     with ThreadPoolExecutor() as pool:
         attempts = {name: pool.submit(inheritable_thread_target(tables.spark)(write), name) for name in reports}

@@ -11,7 +11,7 @@ from carrel.operators.events import event_headers
 from carrel.operators.shaping import aggregate
 from carrel.periods import Period
 from carrel.registry import report
-from carrel.sources.folders import checkpoint
+from carrel.sources.folders import materialize
 from carrel.sources.tables import Tables
 
 # The current level is read from the last four weeks of training, in which every weekday weighs the same.
@@ -38,7 +38,7 @@ def checkout_forecast(tables: Tables, *, training: Period, days: int = 28) -> Da
     recent_days = min(_RECENT_DAYS, training_days)
 
     checkouts = event_headers(tables, [Event.CHECKOUT], Period(first_day, horizon + timedelta(days)))
-    daily = checkpoint(aggregate(checkouts, "branch_id", "date(event_time) AS day", actual="count(*)"))
+    daily = materialize(aggregate(checkouts, "branch_id", "date(event_time) AS day", actual="count(*)"))
     per_weekday = ", ".join(f"sum(if(weekday(day) = {weekday}, actual, 0))" for weekday in range(7))
     history = aggregate(
         daily.where(f"day < {literal(horizon)}"),

@@ -23,7 +23,7 @@ from carrel.operators.shaping import aggregate
 from carrel.periods import Period
 from carrel.registry import report
 from carrel.reports.holds import hold_history
-from carrel.sources.folders import checkpoint
+from carrel.sources.folders import materialize
 from carrel.sources.tables import Tables
 
 # A longer wait counts as this many days. It says no more, and often comes from a desk with a reset clock.
@@ -58,13 +58,14 @@ class RiskModel:
     def train(cls, holds: DataFrame) -> RiskModel:
         """Fit the rows of ``ready_holds``. If they all ended alike, every hold gets their smoothed share."""
         alike = ["wait_days", "patron_code", "delivery_option", "double(unclaimed) AS label"]
-        cases = checkpoint(aggregate(holds, *alike, holds="count(*)"))
+        cases = materialize(aggregate(holds, *alike, holds="count(*)"))
         seen, unclaimed = aggregate(cases, seen="sum(holds)", unclaimed="sum(holds * label)").fillna(0).first()
         if unclaimed in (0, seen):
             return cls(math.log((unclaimed + 1) / (seen - unclaimed + 1)))
         value = " + ".join(f"if(slot = {position}, {value}, 0)" for position, value in _TERMS)
         features = array_to_vector(F.expr(f"transform(sequence(0, {_FEATURE_COUNT - 1}), slot -> {value})"))
-        regression = LogisticRegression(weightCol="holds", regParam=_PRIOR_WEIGHT / seen, standardization=False, tol=1e-4)
+        penalty = _PRIOR_WEIGHT / seen
+        regression = LogisticRegression(weightCol="holds", regParam=penalty, standardization=False, tol=1e-4)
         fitted = regression.fit(cases.withColumn("features", features))
         return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
@@ -99,7 +100,7 @@ def ready_holds(tables: Tables) -> DataFrame:
 @report
 def unclaimed_hold_risk(tables: Tables, *, period: Period) -> DataFrame:
     """Each hold that became ready in the period with its risk, learned from the holds ready before it."""
-    holds = checkpoint(ready_holds(tables))
+    holds = materialize(ready_holds(tables))
     model = RiskModel.train(holds.where(f"ready_at < {literal(period.start)}"))
     scored = holds.where(during("ready_at", period))
     return scored.selectExpr("hold_id", "ready_at", "unclaimed", f"{model.risk()} AS risk")

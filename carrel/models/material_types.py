@@ -15,7 +15,7 @@ from carrel.operators.joins import look_up
 from carrel.operators.marc import MarcTest, matching_fields
 from carrel.operators.shaping import aggregate
 from carrel.registry import report
-from carrel.sources.folders import checkpoint
+from carrel.sources.folders import materialize
 from carrel.sources.tables import Tables
 
 # From the broadest evidence to the narrowest.
@@ -77,7 +77,7 @@ def material_type_suggestions(tables: Tables, *, hold_out_every: int = 5) -> Dat
     Copies of every ``hold_out_every``-th bib are scored without being learned from, so their rows show
     how well the model does on unseen titles.
     """
-    items = checkpoint(describe_items(tables).selectExpr("*", f"bib_id % {literal(hold_out_every)} = 0 AS held_out"))
+    items = materialize(describe_items(tables).selectExpr("*", f"bib_id % {literal(hold_out_every)} = 0 AS held_out"))
     scored = suggest(items, train(items.where("NOT held_out")))
     return scored.selectExpr("item_id", "held_out", "material_type_id", "suggested_type_id", "confidence")
 

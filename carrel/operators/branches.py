@@ -29,6 +29,9 @@ def chosen_branches(tables: Tables, branches: BranchList = None) -> DataFrame:
     "All branches" leaves out the system and its districts. A list takes whichever of its ids exist.
     """
     ids = parse_branches(branches)
-    chosen = equal_to("organization_code_id", BRANCH_ORGANIZATION_CODE) if ids is None else among("organization_id", ids)
+    if ids is None:
+        chosen = equal_to("organization_code_id", BRANCH_ORGANIZATION_CODE)
+    else:
+        chosen = among("organization_id", ids)
     organizations = tables.for_lookup("organizations").where(chosen)
     return organizations.selectExpr("organization_id AS branch_id", "name AS branch_name")

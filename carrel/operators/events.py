@@ -11,29 +11,21 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carrel.functions import Sql, identifier, literal
-from carrel.functions.filters import among, any_of, during, equal_to
-from carrel.operators.joins import look_up, span_of
+from carrel.functions.filters import all_of, among, any_of, during, equal_to
+from carrel.operators.joins import look_up, near
 from carrel.operators.shaping import aggregate, stack
+from carrel.operators.tallies import CAPACITY, Tally, unpack
 from carrel.periods import Period
-from carrel.sources.folders import checkpoint
+from carrel.sources.folders import materialize
 from carrel.sources.schemas import EVENT_MONTH
 from carrel.sources.tables import Tables
 
-# The most rows of one attribute that can be read back from its tally; see _tallied_values.
-TALLY_CAPACITY = 3
-
-# The most transaction ids that are sent to every executor.
-MAX_BROADCAST_IDS = 1_000_000
-
 
 def happened_during(log: DataFrame, period: Period | None) -> DataFrame:
     """Log rows with a client time in the period, reading only its months if the log is split by month."""
-    if period is not None and EVENT_MONTH in log.columns:
-        log = log.where(_in_months(period))
-    return log.where(during("tran_client_date", period))
+    return _in_months(log, period).where(during("tran_client_date", period))
 
 
 def as_events(headers: DataFrame) -> DataFrame:
@@ -52,19 +44,13 @@ def event_headers(tables: Tables, types: Collection[int] | None, period: Period
 def select_events(tables: Tables, types: Collection[int] | None, period: Period | None = None) -> Events:
     """The events of the given types that happened in the period, with their details.
 
-    Detail rows carry no time. They are narrowed to the period's months if they are stored by month, and
-    otherwise to the span of its transaction ids.
+    Detail rows carry neither type nor time, so they are narrowed by the events' ids, which runs a small job.
+    Details that are stored by month are also narrowed to the period's months.
     """
-    headers, details = event_headers(tables, types, period), tables["transaction_details"]
-    if period is None:
+    headers, details = event_headers(tables, types, period), _in_months(tables["transaction_details"], period)
+    if types is None and period is None:
         return Events(headers, details)
-    in_period = _in_months(period) if EVENT_MONTH in details.columns else span_of(headers, "transaction_id")
-    return Events(headers, details.where(in_period))
-
-
-def value_of(subtype: int) -> Sql:
-    """A detail row's number if the row has this subtype, otherwise null."""
-    return f"if({_has_subtype(subtype)}, num_value, NULL)"
+    return Events(headers, details.transform(near(headers, "transaction_id")))
 
 
 def resolve_string(tables: Tables, rows: DataFrame, string_id: str, name: str) -> DataFrame:
@@ -97,17 +83,22 @@ class Events:
         other_attribute = f"NOT {_has_subtype(subtype)}"
         return Events(self.headers, self.details.where(any_of(other_attribute, among("num_value", values))))
 
+    def with_all_values_as(self, subtype: int) -> Events:
+        """The same events, as if every number that they logged had been logged under this subtype too."""
+        copies = self.details.selectExpr("transaction_id", f"{literal(subtype)} AS transaction_subtype_id", "num_value")
+        return Events(self.headers, stack([self.details, copies]))
+
     def with_attribute(self, column: str, subtype: int, *, distinct: bool = False) -> DataFrame:
         """Each event once per detail row of one attribute, or with ``distinct`` once per value."""
         return look_up(self._rows_of(column, subtype, distinct), self.headers, "transaction_id")
 
-    def summarize(self, subtypes: Collection[int], summaries: Mapping[str, Sql]) -> DataFrame:
-        """Each event once, with aggregates over its detail rows of the given subtypes; null without any.
+    def with_lowest(self, attributes: Mapping[str, int]) -> DataFrame:
+        """Each event once, with the lowest non-null value that it logged for each attribute.
 
         Details are aggregated before they are shuffled, so a bulk change weighs no more than a checkout.
         """
-        wanted = self.details.where(among("transaction_subtype_id", sorted(subtypes)))
-        return self.headers.join(aggregate(wanted, "transaction_id", **summaries), "transaction_id", "left")
+        lowest = {name: f"min(if({_has_subtype(subtype)}, num_value, NULL))" for name, subtype in attributes.items()}
+        return self._summarize(attributes.values(), lowest)
 
     def widen(
         self, required: Mapping[str, int], optional: Mapping[str, int] | None = None, *, distinct: bool = False
@@ -118,10 +109,10 @@ class Events:
         A missing required attribute drops the event, a missing optional one is null, and a detail row with
         a null value counts as present. Repeated detail rows multiply the event unless ``distinct`` is set.
 
-        The details are read once, however many attributes are wanted, and are reduced to a tally of fixed
-        size per event before the shuffle. The rare events that overflow their tally are joined instead.
-        To learn whether there are any, the rows are computed now and checkpointed, which also spares a
-        later sort from computing them twice. So narrow the events first, not afterwards.
+        The details are read once, however many attributes are wanted, and are reduced to tallies of fixed
+        size before the shuffle. The rare events that overflow a tally are joined instead. To learn whether
+        there are any, the rows are computed and stored now, which also spares a later sort from computing
+        them twice. So narrow the events first, not afterwards.
         """
         optional = optional or {}
         columns = [*self.headers.columns, *required, *optional]
@@ -130,28 +121,28 @@ class Events:
         if not required and not optional:
             return self.headers
 
-        tallied = checkpoint(self._widen_by_tallying(required, optional, distinct))
-        widened = tallied.where("_overflows IS NOT TRUE")
-        overflowing = tallied.where("_overflows")
-        if overflowing_rows := overflowing.count():
+        tallied = materialize(self._widen_by_tallying(required, optional, distinct))
+        widened, overflowing = tallied.where("NOT _overflows"), tallied.where("_overflows")
+        if not overflowing.isEmpty():
             headers = overflowing.select(*self.headers.columns).distinct()
-            ids = headers.select("transaction_id")
-            if overflowing_rows <= MAX_BROADCAST_IDS:
-                ids = F.broadcast(ids)
-            wanted = self.details.where(among("transaction_subtype_id", [*required.values(), *optional.values()]))
-            details = checkpoint(look_up(wanted, ids, "transaction_id", "left_semi"))
-            widened = stack([widened, Events(headers, details)._widen_by_joining(required, optional, distinct)])
-        return widened.selectExpr(*map(identifier, columns))
+            details = self._details_of([*required.values(), *optional.values()])
+            own = look_up(details.transform(near(headers, "transaction_id")), headers, "transaction_id", "left_semi")
+            joined = Events(headers, materialize(own))._widen_by_joining(required, optional, distinct)
+            widened = stack([widened, joined])
+        return widened.drop("_overflows")
 
     def _widen_by_tallying(self, required: Mapping[str, int], optional: Mapping[str, int], distinct: bool) -> DataFrame:
         attributes = {**required, **optional}
-        tallies = {column: _tallied_values(subtype, distinct) for column, subtype in attributes.items()}
-        overflows = any_of(*(f"{_row_count(subtype)} > {TALLY_CAPACITY}" for subtype in attributes.values()))
-        rows = self.summarize(set(attributes.values()), tallies | {"_overflows": overflows})
-        for column in attributes:
-            explode = "explode" if column in required else "explode_outer"
-            rows = rows.withColumn(column, F.expr(f"{explode}({identifier(column)})"))
-        return rows
+        tallies = {
+            column: Tally(f"_tally_{number}", _has_subtype(subtype), "num_value")
+            for number, (column, subtype) in enumerate(attributes.items())
+        }
+        aggregates = {name: total for tally in tallies.values() for name, total in tally.aggregates().items()}
+        complete = all_of(*(f"{tallies[column].rows} > 0" for column in required))
+        overflows = any_of(*(f"{tally.rows} > {CAPACITY}" for tally in tallies.values()))
+        rows = unpack(self._summarize(attributes.values(), aggregates).where(complete), tallies, distinct=distinct)
+        columns = [*self.headers.columns, *map(identifier, attributes)]
+        return rows.selectExpr(*columns, f"{overflows} IS TRUE AS _overflows")
 
     def _widen_by_joining(self, required: Mapping[str, int], optional: Mapping[str, int], distinct: bool) -> DataFrame:
         """One inner join per attribute, optional ones too, because Spark can split either side of those."""
@@ -165,35 +156,24 @@ class Events:
             rows = look_up(rows, values, "transaction_id")
         return rows
 
-    def _rows_of(self, column: str, subtype: int, distinct: bool) -> DataFrame:
-        rows = self.details.where(_has_subtype(subtype))
-        values = rows.selectExpr("transaction_id", f"num_value AS {identifier(column)}")
-        return values.distinct() if distinct else values
-
+    def _summarize(self, subtypes: Collection[int], aggregates: Mapping[str, Sql]) -> DataFrame:
+        summarized = aggregate(self._details_of(subtypes), "transaction_id", **aggregates)
+        return self.headers.join(summarized, "transaction_id", "left")
 
-def _tallied_values(subtype: int, distinct: bool) -> Sql:
-    """The aggregate that gives an attribute's values as an array, if it has at most three rows.
-
-    Unlike ``collect_list`` it takes constant space and runs as generated code. The lowest and highest
-    values are the minimum and maximum, a third is what those two leave of the exclusive-or of all values,
-    and any remaining rows are null.
-    """
-    value = value_of(subtype)
-    lowest, highest, not_null = f"min({value})", f"max({value})", f"count({value})"
-    second = f"if({not_null} > 1, {highest}, NULL)"
-    third = f"if({not_null} > 2, bit_xor({value}) ^ {lowest} ^ {highest}, NULL)"
-    values = f"slice(array({lowest}, {second}, {third}), 1, int(least({_row_count(subtype)}, {TALLY_CAPACITY})))"
-    return f"if({_row_count(subtype)} > 1, array_distinct({values}), {values})" if distinct else values
+    def _details_of(self, subtypes: Collection[int]) -> DataFrame:
+        return self.details.where(among("transaction_subtype_id", sorted(set(subtypes))))
 
-
-def _row_count(subtype: int) -> Sql:
-    return f"count_if({_has_subtype(subtype)})"
+    def _rows_of(self, column: str, subtype: int, distinct: bool) -> DataFrame:
+        values = self._details_of([subtype]).selectExpr("transaction_id", f"num_value AS {identifier(column)}")
+        return values.distinct() if distinct else values
 
 
 def _has_subtype(subtype: int) -> Sql:
     return equal_to("transaction_subtype_id", subtype)
 
 
-def _in_months(period: Period) -> Sql:
+def _in_months(log: DataFrame, period: Period | None) -> DataFrame:
+    if period is None or EVENT_MONTH not in log.columns:
+        return log
     first, last = period.months
-    return f"{EVENT_MONTH} BETWEEN {literal(first)} AND {literal(last)}"
+    return log.where(f"{EVENT_MONTH} BETWEEN {literal(first)} AND {literal(last)}")

@@ -1,14 +1,14 @@
 """Following chains of links of any length.
 
 Links are rows (source, target). Both operators need a number of passes that grows only with the
-logarithm of the longest chain, and both checkpoint after each pass.
+logarithm of the longest chain, and both store their rows after each pass.
 """
 
 from pyspark.sql import DataFrame
 
 from carrel.operators.joins import look_up
 from carrel.operators.shaping import aggregate, stack
-from carrel.sources.folders import checkpoint
+from carrel.sources.folders import materialize
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -16,12 +16,12 @@ def shortest_paths(links: DataFrame) -> DataFrame:
 
     Each pass extends the longest known paths by all known paths, doubling the distance covered.
     """
-    paths = checkpoint(links.where("source != target").selectExpr("source", "target", "1 AS distance").distinct())
+    paths = materialize(links.where("source != target").selectExpr("source", "target", "1 AS distance").distinct())
     covered = 1
     while not (longest := paths.where(f"distance = {covered}")).isEmpty():
         onward = paths.selectExpr("source AS via", "target", f"distance + {covered} AS distance")
         extended = look_up(longest.selectExpr("source", "target AS via"), onward, "via").where("source != target")
-        paths = checkpoint(aggregate(stack([paths, extended]), "source", "target", distance="min(distance)"))
+        paths = materialize(aggregate(stack([paths, extended]), "source", "target", distance="min(distance)"))
         covered *= 2
     return paths
 
@@ -43,9 +43,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     reduced to their minimum and never gathered, so a hub may have any number of links.
     """
     ordered = links.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    edges = checkpoint(ordered.where("high != low"))
+    edges = materialize(ordered.where("high != low"))
     while True:
-        edges = checkpoint(aggregate(_small_star(_large_star(edges)), "high", "low", moved="bool_or(moved)"))
+        edges = materialize(aggregate(_small_star(_large_star(edges)), "high", "low", moved="bool_or(moved)"))
         if edges.where("moved").isEmpty():
             break
     centres = edges.selectExpr("low AS node", "low AS component").distinct()

@@ -1,13 +1,18 @@
 """Joins between tables that both grow."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carrel.functions import Sql, literal
+from carrel.functions import literal
 from carrel.functions.filters import any_of
 from carrel.operators.shaping import aggregate, named
 
+# The most ids that are sent to every executor, and the largest share of their spans at which that pays.
+MAX_BROADCAST_IDS = 2_000_000
+_THINLY_SPREAD = 0.25
+
 
 def look_up(rows: DataFrame, records: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to the ``records`` that they point to.
@@ -28,23 +33,20 @@ def look_up(rows: DataFrame, records: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, list(copies), how).drop(*copies)
 
 
-def span_of(rows: DataFrame, key: str) -> Sql:
-    """The condition that ``key`` lies between the lowest and the highest value that it has in ``rows``.
-
-    Filtering a join partner by it loses no match. Logs are written in order, so the two bounds let
-    Parquet skip the files and row groups of all other periods. Finding the bounds runs one small job.
-    """
-    return _within(aggregate(rows, low=f"min({key})", high=f"max({key})"), key)
-
+def near(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A cheap filter for the join partners of ``wanted``, which loses no row with one of its ids.
 
-def spans_of(rows: DataFrame, key: str) -> Sql:
-    """Like ``span_of`` for an id, but with one span per bit length, so 64 at most.
+    One small job finds the spans in which the ids lie. Logs are written in id order, so those let Parquet
+    skip the files and row groups of all other periods. There is a span per bit length, 64 at most, so that
+    one very old id among recent ones does not pull in all that lies between them.
 
-    One very old id among recent ones, such as that of a standing bulk change, then does not pull in all
-    that lies between them.
+    The same job counts the ids. If they are few and thinly spread, the filter also broadcasts them.
     """
-    return _within(aggregate(rows, f"length(bin({key}))", low=f"min({key})", high=f"max({key})"), key)
-
-
-def _within(spans: DataFrame, key: str) -> Sql:
-    return any_of(*(f"{key} BETWEEN {literal(span.low)} AND {literal(span.high)}" for span in spans.collect()))
+    ids = wanted.select(key).dropna()
+    spans = aggregate(ids, f"length(bin({key}))", low=f"min({key})", high=f"max({key})", ids="count(*)").collect()
+    spans.sort(key=lambda span: span.ids, reverse=True)
+    in_spans = any_of(*(f"{key} BETWEEN {literal(span.low)} AND {literal(span.high)}" for span in spans))
+    width = sum(span.high - span.low + 1 for span in spans)
+    if 0 < sum(span.ids for span in spans) <= min(MAX_BROADCAST_IDS, width * _THINLY_SPREAD):
+        return lambda rows: rows.where(in_spans).join(F.broadcast(ids), key, "left_semi")
+    return lambda rows: rows.where(in_spans)

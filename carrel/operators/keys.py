@@ -24,10 +24,14 @@ def read_keys(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("key_text")
 
 
+def listed_ids(spark: SparkSession, keys: Keys, column: str) -> DataFrame:
+    """The keys as ids in ``column``; null where a key is not a record number."""
+    return _key_table(spark, keys).selectExpr(f"{to_record_id('key_text')} AS {column}")
+
+
 def match_ids(records: DataFrame, column: str, keys: Keys) -> DataFrame:
-    """The records whose id is listed. A key that is not a record number matches nothing."""
-    ids = _key_table(records.sparkSession, keys).selectExpr(f"{to_record_id('key_text')} AS {column}")
-    return records.join(ids.distinct(), column, "left_semi")
+    """The records whose own id is listed. A key that is not a record number matches nothing."""
+    return records.join(listed_ids(records.sparkSession, keys, column).distinct(), column, "left_semi")
 
 
 def match_text(records: DataFrame, column: str, keys: Keys) -> DataFrame:

@@ -8,8 +8,24 @@ Where plain SQL can say what a run returns, ``sql/`` has a DuckDB statement of t
 the result out with none of the library's operators, and the tests hold the run to it.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from carrel.plans import administration, catalogue, circulation, lending, patrons, predictions, returns, stock
+
+
+def standing_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The standing runs, by name."""
+    return {
+        name: run
+        for module in (administration, catalogue, circulation, lending, patrons, predictions, returns, stock)
+        for name, run in inspect.getmembers(module, inspect.isfunction)
+        if run.__module__ == module.__name__
+    }
+
 
 def statements() -> dict[str, str]:
     """The SQL statements of the standing runs, by name."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.plans.site import YEAR, snapshot
-from carrel.reports import audit, lookups, quality, settings
+from carrel.reports import audit, housekeeping, lookups, quality, settings
 from carrel.sources.tables import Tables
 
 
@@ -90,3 +90,8 @@ def hold_routing(spark: SparkSession, folder: str) -> DataFrame:
 def hold_route_reach(spark: SparkSession, folder: str) -> DataFrame:
     """The branches that each branch's holds can reach."""
     return settings.hold_route_reach(snapshot(spark, folder))
+
+
+def workstation_clock_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workstation's late uploads and clock faults over the whole log."""
+    return housekeeping.workstation_clock_audit(snapshot(spark, folder))

@@ -6,7 +6,7 @@ from carrel.codes import RecordStatus
 from carrel.operators.marc import MarcTest
 from carrel.periods import Period
 from carrel.plans.site import AS_OF, IMPORT_FILE, YEAR, snapshot
-from carrel.reports import catalogue, holdings, quality
+from carrel.reports import catalogue, holdings, housekeeping, quality
 from carrel.reports.catalogue import BibFilter
 
 # The day on which the catalogue was moved into the present system.
@@ -132,3 +132,8 @@ def format_material_review(spark: SparkSession, folder: str) -> DataFrame:
 def catalogue_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's number of titles that need cataloguing work."""
     return quality.catalogue_quality_scorecard(snapshot(spark, folder))
+
+
+def malformed_isbns(spark: SparkSession, folder: str) -> DataFrame:
+    """The ISBN index entries that need correcting."""
+    return housekeeping.malformed_isbns(snapshot(spark, folder))

@@ -91,3 +91,8 @@ def annual_circulation_summary(spark: SparkSession, folder: str) -> DataFrame:
 def interbranch_lending_balance(spark: SparkSession, folder: str) -> DataFrame:
     """What each branch lent to and borrowed from each other branch during the year."""
     return usage.interbranch_lending_balance(snapshot(spark, folder), period=YEAR)
+
+
+def recoded_checkouts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the year's checkouts no longer agree with their copy's record."""
+    return usage.recoded_checkouts(snapshot(spark, folder), period=YEAR)

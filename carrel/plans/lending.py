@@ -82,3 +82,8 @@ def network_contribution_review(spark: SparkSession, folder: str) -> DataFrame:
         material_types=[1, 2, 3, 4, 8, 14, 18, 31],
         embargo_created_by=YEAR.start,
     )
+
+
+def purchase_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The titles with two or more waiting holds per copy."""
+    return holds.purchase_alerts(snapshot(spark, folder))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carrel.periods import Period, shift
 from carrel.plans.site import AS_OF, YEAR, snapshot
-from carrel.reports import loans, lookups, patrons
+from carrel.reports import housekeeping, loans, lookups, patrons
 
 # The patron codes of staff and institutions.
 _NON_PUBLIC_CODES = range(8, 13)
@@ -69,3 +70,10 @@ def recently_due_loans(spark: SparkSession, folder: str) -> DataFrame:
 def loan_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """The patrons who are over a loan limit."""
     return loans.loan_limit_breaches(snapshot(spark, folder))
+
+
+def patrons_clear_to_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """The patrons who expired three years ago or more and have left no trace in the last twelve months."""
+    return housekeeping.patrons_clear_to_delete(
+        snapshot(spark, folder), expired_by=shift(AS_OF, years=-3), quiet_during=Period.trailing(AS_OF, months=12)
+    )

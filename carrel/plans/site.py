@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from carrel.periods import Period
+from carrel.session import with_defaults
 from carrel.sources.tables import Tables
 
 # The moment at which the snapshot was taken, and the last year and half-year that had closed by then.
@@ -18,4 +19,4 @@ IMPORT_FILE = "load_07.mrc"
 
 def snapshot(spark: SparkSession, folder: str) -> Tables:
     """A snapshot for reporting. Its schemas are checked once, by the integrity check, and not by every run."""
-    return Tables.from_parquet(spark, folder, validate=False)
+    return Tables.from_parquet(with_defaults(spark), folder, validate=False)

@@ -1,5 +1,7 @@
 WITH copies AS (
-    SELECT *, assigned_branch_id AS branch_id, lower(call_number) AS lowered FROM item_records WHERE record_status_id = 1
+    SELECT *, assigned_branch_id AS branch_id, lower(call_number) AS lowered
+    FROM item_records
+    WHERE record_status_id = 1
 )
 SELECT 'prefix' AS selection, item_id, branch_id, call_number FROM copies WHERE lowered GLOB 'jnf*' AND NOT ill_flag
 UNION ALL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel.codes import RecordStatus
 from carrel.plans.site import IMPORT_FILE, YEAR, snapshot
-from carrel.reports import items, lookups, stock
+from carrel.reports import housekeeping, items, lookups, stock
 from carrel.reports.items import ItemFilter
 
 _FINAL = RecordStatus.FINAL
@@ -117,3 +117,13 @@ def shelf_usage_counts(spark: SparkSession, folder: str) -> DataFrame:
 def price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The typical and extreme prices of each material type."""
     return stock.price_quantiles(snapshot(spark, folder))
+
+
+def shared_barcodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The copies that need a barcode of their own."""
+    return housekeeping.shared_barcodes(snapshot(spark, folder))
+
+
+def loan_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The copies of all branches whose status, loan and history disagree."""
+    return housekeeping.loan_conflicts(snapshot(spark, folder))

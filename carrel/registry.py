@@ -27,7 +27,7 @@ def run_report(name: str, tables: Tables, /, **parameters: Any) -> DataFrame:
     """Build a report. An unknown name or a missing, unknown or malformed parameter raises ``ValueError``.
 
     Text is read according to the parameter's type: ``2024`` or ``START..END`` for a period, ``3,5,8``
-    for a list of codes, and JSON for lists of text, mappings and filters.
+    for a list of codes, ``none`` for no value, and JSON for lists of text, mappings and filters.
     """
     if name not in REPORTS:
         raise ValueError(f"there is no report {name!r}")
@@ -55,18 +55,26 @@ def _convert(value: Any, hint: Any) -> Any:
     options = get_args(hint) if get_origin(hint) in (Union, UnionType) else (hint,)
     if value is None or (isinstance(value, str) and str in options):
         return value
+    if value == "none" and NoneType in options:
+        return None
     wanted = next(option for option in options if option is not NoneType)
     if isinstance(value, str):
         value = _parse(value, wanted)
-    if isinstance(value, dict) and dataclasses.is_dataclass(wanted):
-        return wanted(**_converted(value, get_type_hints(wanted)))
-    if isinstance(value, dict) and get_origin(wanted) is Mapping:
-        return {key: _convert(entry, get_args(wanted)[1]) for key, entry in value.items()}
+    if dataclasses.is_dataclass(wanted) and not isinstance(value, wanted):
+        return wanted(**_converted(_as_mapping(value), get_type_hints(wanted)))
+    if get_origin(wanted) is Mapping:
+        return {key: _convert(entry, get_args(wanted)[1]) for key, entry in _as_mapping(value).items()}
     if isinstance(value, list) and get_args(wanted):
         return [_convert(entry, get_args(wanted)[0]) for entry in value]
     return value
 
 
+def _as_mapping(value: Any) -> Mapping[str, Any]:
+    if not isinstance(value, Mapping):
+        raise ValueError(f"expected names with values, got {value!r}")
+    return value
+
+
 def _parse(text: str, wanted: Any) -> Any:
     if wanted is Period:
         return Period.parse(text)

@@ -7,6 +7,7 @@ from carrel.reports import (
     counts,
     holdings,
     holds,
+    housekeeping,
     interlibrary,
     items,
     loans,
@@ -26,6 +27,7 @@ __all__ = [
     "counts",
     "holdings",
     "holds",
+    "housekeeping",
     "interlibrary",
     "items",
     "loans",

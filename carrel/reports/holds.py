@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.codes import Attribute, Event
+from carrel.functions import literal
 from carrel.functions.dates import whole_seconds
-from carrel.functions.filters import equal_to
+from carrel.functions.filters import all_of, among, equal_to
 from carrel.operators.events import select_events
 from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, STAFF_NAME, Branch, Code, decode
 from carrel.operators.quantiles import exact_quantiles
-from carrel.operators.records import bib_titles
+from carrel.operators.records import bib_titles, in_stock
 from carrel.operators.sequences import milestones
 from carrel.operators.shaping import aggregate, sorted_by
 from carrel.periods import Period
 from carrel.registry import report
-from carrel.sources.folders import checkpoint
+from carrel.sources.folders import materialize
 from carrel.sources.tables import Tables
 
 _STAFF_ACTIONS = (Event.HOLD_PLACED, Event.HOLD_DENIED, Event.HOLD_CANCELLED, Event.HOLD_TRANSFERRED)
@@ -67,13 +68,17 @@ def hold_activity(
     types: Sequence[int] = (Event.HOLD_READY,),
     branch: int | None = None,
     item_branch: int | None = None,
-    item_branch_attribute: int = Attribute.ITEM_BRANCH,
+    item_branch_attribute: int | None = Attribute.ITEM_BRANCH,
 ) -> DataFrame:
     """Which patrons had which titles held at a branch, by the branch that the copy belongs to.
 
-    Each combination is listed once however often it was logged. A deleted bib has no title.
+    Each combination is listed once however often it was logged. A deleted bib has no title. For a log that
+    keeps the copy's branch under no fixed subtype, ``item_branch_attribute=None`` takes any attribute whose
+    number is a branch id.
     """
     events = select_events(tables, types, period).where(equal_to("branch_id", branch))
+    if item_branch_attribute is None:
+        events, item_branch_attribute = events.with_all_values_as(Attribute.ITEM_BRANCH), Attribute.ITEM_BRANCH
     if item_branch is not None:
         events = events.with_values(item_branch_attribute, [item_branch])
     attributes = {"patron_id": Attribute.PATRON, "bib_id": Attribute.BIB, "item_branch_id": item_branch_attribute}
@@ -109,9 +114,32 @@ def hold_fulfilment_times(tables: Tables) -> DataFrame:
         pickup=f"min(if(transaction_type_id = {Event.HOLD_PLACED}, pickup, NULL))",
         unclaimed=f"bool_or(transaction_type_id = {Event.HOLD_UNCLAIMED})",
     )
-    holds = checkpoint(timeline.selectExpr("pickup", "unclaimed", f"{whole_seconds('placed_at', 'filled_at')} AS wait"))
+    wait = whole_seconds("placed_at", "filled_at")
+    holds = materialize(timeline.selectExpr("pickup", "unclaimed", f"{wait} AS wait"))
     totals = aggregate(
         holds, "pickup AS pickup_branch_id", placed="count(*)", filled="count(wait)", unclaimed="count_if(unclaimed)"
     )
     waits = exact_quantiles(holds, "pickup", "wait", _WAIT_QUANTILES)
     return totals.join(waits, F.expr("pickup_branch_id <=> pickup"), "left").drop("pickup")
+
+
+@report
+def purchase_alerts(tables: Tables, *, holds_per_copy: int = 2) -> DataFrame:
+    """The titles with at least ``holds_per_copy`` waiting holds for each copy that could fill them.
+
+    A hold is waiting if its latest event placed it or made it pending. The longest queue comes first.
+    """
+    events = select_events(tables, Event.ALL_HOLD).where("event_time IS NOT NULL")
+    logged = events.with_lowest({"hold_id": Attribute.HOLD, "bib_id": Attribute.BIB}).where("hold_id IS NOT NULL")
+    latest_type = "max_by(transaction_type_id, struct(event_time, transaction_id))"
+    holds = aggregate(logged, "hold_id", bib_id="min(bib_id)", status=latest_type)
+    waiting = holds.where(among("status", [Event.HOLD_PLACED, Event.HOLD_PENDING]))
+    copies = tables["item_records"].where(all_of(in_stock(), "holdable"))
+    queues = (
+        aggregate(waiting, "bib_id", waiting_holds="count(*)")
+        .join(aggregate(copies, "bib_id", copies="count(*)"), "bib_id", "left")
+        .fillna(0, subset=["copies"])
+        .where(f"waiting_holds >= {literal(holds_per_copy)} * copies")
+    )
+    rows = queues.join(bib_titles(tables), "bib_id").selectExpr("bib_id", "title", "author", "waiting_holds", "copies")
+    return sorted_by(rows, F.desc("waiting_holds"), "bib_id")

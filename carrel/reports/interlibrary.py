@@ -14,7 +14,7 @@ from carrel.operators.shaping import aggregate, sorted_by
 from carrel.periods import Moment, Period
 from carrel.registry import report
 from carrel.reports.audit import transaction_data
-from carrel.sources.folders import checkpoint
+from carrel.sources.folders import materialize
 from carrel.sources.tables import Tables
 
 _BRANCH_ATTRIBUTES = {
@@ -108,7 +108,7 @@ def ill_turnaround(tables: Tables) -> DataFrame:
     """Each ILL request with when it was made, came in and went back, and the calendar days between."""
     events = select_events(tables, Event.ALL_ILL).with_attribute("request_id", Attribute.ILL_REQUEST)
     timeline = milestones(
-        checkpoint(events.selectExpr("request_id", "transaction_type_id", "event_time")),
+        materialize(events.selectExpr("request_id", "transaction_type_id", "event_time")),
         "request_id",
         {"requested_at": Event.ILL_REQUESTED, "arrived_at": Event.ILL_ARRIVED, "returned_at": Event.ILL_RETURNED},
     )

@@ -105,7 +105,7 @@ def loan_limit_breaches(tables: Tables) -> DataFrame:
     )
     coded = look_up(borrowed, tables["patrons"].selectExpr("patron_id", "patron_code_id"), "patron_id")
     breaches = look_up(coded, limits, policy).where("open_loans > max_items")
-    return breaches.selectExpr("patron_id", "branch_id", "material_type_id", "patron_code_id", "open_loans", "max_items")
+    return breaches.select("patron_id", "branch_id", "material_type_id", "patron_code_id", "open_loans", "max_items")
 
 
 def _open_loans(tables: Tables) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from carrel.functions import identifier, literal
-from carrel.operators.joins import look_up
-from carrel.operators.keys import Keys, match_ids, match_text, pasted_keys
+from carrel.operators.joins import look_up, near
+from carrel.operators.keys import Keys, listed_ids, match_ids, match_text, pasted_keys
 from carrel.operators.shaping import stack
 from carrel.registry import report
 from carrel.sources.tables import Tables
@@ -58,9 +58,10 @@ def patrons_by_phone(tables: Tables, *, phones: Keys | None = None, fields: Sequ
 @report
 def transaction_lookup(tables: Tables, *, transactions: Keys | None = None) -> DataFrame:
     """The raw attribute rows of the listed transactions; by default those in ``key_lists``."""
-    headers = tables["transaction_headers"].selectExpr("transaction_id", "transaction_type_id")
-    listed = match_ids(headers, "transaction_id", _or_pasted(tables, transactions, "transaction_id"))
-    return look_up(tables["transaction_details"], listed, "transaction_id").selectExpr(
+    ids = listed_ids(tables.spark, _or_pasted(tables, transactions, "transaction_id"), "transaction_id")
+    nearby = near(ids, "transaction_id")
+    headers = nearby(tables["transaction_headers"]).join(ids.distinct(), "transaction_id", "left_semi")
+    return look_up(nearby(tables["transaction_details"]), headers, "transaction_id").selectExpr(
         "transaction_id", "transaction_type_id", "transaction_subtype_id", "num_value", "date_value"
     )
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.codes import NETWORK_CHECKOUT_TYPES, Attribute, Event, ItemStatus
-from carrel.functions import literal
+from carrel.functions import Sql, literal
 from carrel.functions.dates import half_year_label, month_label
 from carrel.functions.filters import all_of, among, equal_to, outside
-from carrel.operators.events import event_headers, value_of
+from carrel.operators.events import event_headers
 from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, Branch, Code, decode
 from carrel.operators.records import bib_titles, in_stock, item_rows
@@ -17,7 +17,7 @@ from carrel.operators.shaping import aggregate, sorted_by, top, with_subtotals
 from carrel.periods import Period
 from carrel.registry import report
 from carrel.reports.circulation import checkouts
-from carrel.sources.folders import checkpoint
+from carrel.sources.folders import materialize
 from carrel.sources.tables import Tables
 
 _PERIOD_LABELS = {"month": month_label, "half_year": half_year_label}
@@ -87,7 +87,8 @@ def popular_titles(tables: Tables, *, min_share: float = 0.001, period: Period |
     feeding every single use to a frequency sketch.
     """
     items = tables["item_records"].selectExpr("item_id", "bib_id").where("bib_id IS NOT NULL")
-    per_title = checkpoint(aggregate(_uses_per_item(tables, period).join(items, "item_id"), "bib_id", uses="sum(uses)"))
+    used = _uses_per_item(tables, period).join(items, "item_id")
+    per_title = materialize(aggregate(used, "bib_id", uses="sum(uses)"))
     with_total = per_title.withColumn("total_uses", aggregate(per_title, total="sum(uses)").scalar())
     return with_total.where(f"uses / total_uses >= {literal(min_share)}")
 
@@ -103,7 +104,8 @@ def circulation_by_item(tables: Tables, *, period: Period, owning_branch: int |
     ]
     lent = checkouts(tables, period).with_attribute("item_id", Attribute.ITEM)
     uses = look_up(lent, described.selectExpr("item_id", *shown), "item_id")
-    return sorted_by(aggregate(uses, *shown, checkouts="count(DISTINCT transaction_id)"), F.desc("checkouts"), "barcode")
+    counts = aggregate(uses, *shown, checkouts="count(DISTINCT transaction_id)")
+    return sorted_by(counts, F.desc("checkouts"), "barcode")
 
 
 @report
@@ -137,6 +139,35 @@ def collection_turnover(tables: Tables, *, period: Period) -> DataFrame:
     )
 
 
+@report
+def recoded_checkouts(tables: Tables, *, period: Period) -> DataFrame:
+    """Per branch, the checkouts whose copy has since been deleted, moved, reshelved or given another code.
+
+    These are why a return drawn from today's items differs from one drawn from the log. A checkout counts
+    as changed only where it logged a value.
+    """
+    logged = checkouts(tables, period).with_lowest({
+        "item_id": Attribute.ITEM,
+        "logged_branch": Attribute.ITEM_BRANCH,
+        "logged_shelf": Attribute.SHELF_LOCATION,
+        "logged_code": Attribute.STATISTICAL_CODE,
+    })
+    items = tables["item_records"].selectExpr("*", "TRUE AS found")
+
+    def changed(then: str, now: str) -> Sql:
+        return f"count_if(found AND {then} IS NOT NULL AND {then} IS DISTINCT FROM {now})"
+
+    return aggregate(
+        look_up(logged.where("item_id IS NOT NULL"), items, "item_id", "left"),
+        "branch_id",
+        checkouts="count(*)",
+        deleted="count_if(found IS NULL)",
+        moved=changed("logged_branch", "assigned_branch_id"),
+        reshelved=changed("logged_shelf", "shelf_location_id"),
+        recoded=changed("logged_code", "statistical_code_id"),
+    )
+
+
 @report
 def checkouts_by_period(tables: Tables, *, grain: str = "month", period: Period | None = None) -> DataFrame:
     """Checkouts per branch and ``month`` or ``half_year``, labelled like the periodic exports."""
@@ -157,8 +188,8 @@ def annual_circulation_summary(
     branch, from ``shared_stock`` if it belongs to another, and ``unclassified`` if the log does not say.
     """
     counts = {"checkouts": "count(*)"} | {name: f"count_if({test})" for name, test in _STOCK_SOURCES.items()}
-    month = f"{month_label('event_time')} AS event_month"
-    per_patron = aggregate(_checkouts_once(tables, period, network_types), "branch_id", month, "patron_id", **counts)
+    lent = _checkouts_once(tables, period, network_types, patron_id=Attribute.PATRON)
+    per_patron = aggregate(lent, "branch_id", f"{month_label('event_time')} AS event_month", "patron_id", **counts)
     return with_subtotals(per_patron, **{name: f"sum({name})" for name in counts}, patrons="count(DISTINCT patron_id)")
 
 
@@ -190,14 +221,12 @@ def _uses_per_item(tables: Tables, period: Period | None) -> DataFrame:
     return aggregate(lent, "item_id", uses="count(DISTINCT transaction_id)")
 
 
-def _checkouts_once(tables: Tables, period: Period, network_types: Sequence[int]) -> DataFrame:
-    """Each checkout exactly once, with ``is_network`` and its lowest logged patron and branches."""
+def _checkouts_once(tables: Tables, period: Period, network_types: Sequence[int], **further: int) -> DataFrame:
+    """Each checkout exactly once, with ``is_network`` and its lowest logged branches and ``further`` attributes."""
     attributes = {
-        "patron_id": Attribute.PATRON,
+        "network_type": Attribute.CHECKOUT_TYPE,
         "patron_branch_id": Attribute.PATRON_BRANCH,
         "item_branch_id": Attribute.ITEM_BRANCH,
     }
-    summaries = {name: f"min({value_of(subtype)})" for name, subtype in attributes.items()}
-    summaries["is_network"] = f"bool_or({among(value_of(Attribute.CHECKOUT_TYPE), network_types)})"
-    summarized = checkouts(tables, period).summarize([Attribute.CHECKOUT_TYPE, *attributes.values()], summaries)
-    return summarized.fillna(False, subset=["is_network"])
+    events = checkouts(tables, period).with_values(Attribute.CHECKOUT_TYPE, network_types)
+    return events.with_lowest(attributes | further).selectExpr("*", "network_type IS NOT NULL AS is_network")

@@ -1,22 +1,34 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Spark settings that suit the library. It gives the same results on any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    # Hot join keys are split by adaptive execution; see carrel.operators.joins.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Let Spark drop the checkpoints of finished iterations.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+# Settings that are fixed once a session has started.
+_AT_START = {
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_DEFAULTS = {
+    # Split a frequent join key even if that costs another shuffle; see carrel.operators.joins.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM lower-cases Unicode as well, and unlike ICU needs no seconds of start-up in every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
+
 
 def build_session(app_name: str = "carrel", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and checkpoint folder come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or join a session. Master, memory and the shared folder come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
+    return with_defaults(builder.getOrCreate())
+
+
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """Give a running session the library's defaults, except where it has a setting of its own."""
+    for setting, value in _DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark

@@ -14,6 +14,9 @@ from carrel.sources.schemas import SCHEMAS, check_schema, conform
 # The largest stored table that is sent to every executor.
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
+# Even a partition too small for Spark to split is shared among this many tasks.
+_WRITERS_PER_PARTITION = 4
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a snapshot folder keeps a table: one Parquet file, or a folder of them, of this name."""
@@ -31,8 +34,9 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     Rebalancing gives each partition few files, yet splits a large one over many tasks. It also has Spark
     compute all rows before it touches the earlier table, which so survives a failure to read them.
     """
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    lane = f"pmod(hash({rows.columns[0]}), {_WRITERS_PER_PARTITION}) AS _lane"
+    balanced = rows.selectExpr("*", lane).hint("rebalance", *partition_by, "_lane").drop("_lane")
+    balanced.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 class Tables:

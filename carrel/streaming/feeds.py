@@ -6,13 +6,14 @@ A table that a feed does not stream is opened anew for each batch, so a running
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carrel.codes import OVERDUE_NOTICE_TYPES, Attribute, Event
 from carrel.functions.filters import among
 from carrel.operators.events import Events, as_events
-from carrel.operators.joins import look_up, span_of, spans_of
+from carrel.operators.joins import look_up, near
 from carrel.operators.records import ON_LOAN
-from carrel.operators.shaping import stack
+from carrel.operators.shaping import aggregate, stack
 from carrel.sources.stored import AppendTable, UpsertTable
 from carrel.sources.tables import read_table
 from carrel.streaming.runner import CATCH_UP, Pace, read_stream, run_feed
@@ -64,7 +65,7 @@ def feed_hold_status(spark: SparkSession, source: str, output: str, pace: Pace =
     )
 
     def apply(load: str, headers: DataFrame) -> None:
-        details = read_table(spark, source, "transaction_details").where(span_of(headers, "transaction_id"))
+        details = read_table(spark, source, "transaction_details").transform(near(headers, "transaction_id"))
         hold_events = Events(headers, details).with_attribute("hold_id", Attribute.HOLD, distinct=True)
         updates = hold_events.where("hold_id IS NOT NULL").selectExpr(
             "hold_id",
@@ -97,7 +98,7 @@ def feed_overdue_notices(
         items = read_table(spark, source, "item_records").where(ON_LOAN)
         loans = items.selectExpr("item_id", "loan_patron_id AS patron_id", "date(loan_due_date) AS due_day")
         calls = look_up(notices, loans, ["item_id", "patron_id"]).distinct()
-        listed = call_list.read().where(span_of(notices, "notice_day"))
+        listed = call_list.read().where(F.col("notice_day") >= aggregate(notices, day="min(notice_day)").scalar())
         unlisted = calls.join(listed, notices.columns, "left_anti")
         call_list.add(load, unlisted.selectExpr("*", "datediff(notice_day, due_day) AS days_overdue"))
 
@@ -111,7 +112,7 @@ def feed_checkout_items(spark: SparkSession, source: str, output: str, pace: Pac
     """Each checkout with each copy that it names and the copy's bib, as soon as both halves have arrived.
 
     Headers and attribute rows come as separate streams, in any order, and are kept in a table of arrivals.
-    A batch is matched with itself and with the earlier arrivals in its spans of ids.
+    A batch is matched with itself and with the earlier arrivals near its ids.
     """
     folder = f"{output}/checkout_items"
     columns = "transaction_id bigint, item_id bigint, event_time timestamp_ntz, branch_id bigint"
@@ -123,12 +124,14 @@ def feed_checkout_items(spark: SparkSession, source: str, output: str, pace: Pac
         return rows.where("item_id IS NULL").drop("item_id"), rows.where("item_id IS NOT NULL").select(*pair)
 
     def apply(load: str, batch: DataFrame) -> None:
-        (new_headers, new_copies), (old_headers, old_copies) = halves(batch), halves(arrivals.read())
-        near_copies = spans_of(new_copies, "transaction_id")
-        headers = stack([new_headers, old_headers.where(near_copies)])
-        copies = stack([new_copies, old_copies.where(span_of(new_headers, "transaction_id"))])
-        lent = look_up(copies, headers, "transaction_id").distinct()
-        unmatched = lent.join(matches.read().where(near_copies), pair, "left_anti")
+        (headers, copies), matched = halves(batch), matches.read()
+        if arrivals.loads:
+            near_headers, near_copies = near(headers, "transaction_id"), near(copies, "transaction_id")
+            earlier_headers, earlier_copies = halves(arrivals.read())
+            headers = stack([headers, near_copies(earlier_headers)])
+            copies = stack([copies, near_headers(earlier_copies)])
+            matched = near_copies(matched)
+        unmatched = look_up(copies, headers, "transaction_id").distinct().join(matched, pair, "left_anti")
         items = read_table(spark, source, "item_records").select("item_id", "bib_id")
         # In this order, a batch that is replayed after a stop never meets its own rows among the arrivals.
         matches.add(load, look_up(unmatched, items, "item_id", "left"))
