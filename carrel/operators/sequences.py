@@ -31,7 +31,7 @@ def with_next(
     return neighboured.selectExpr(*rows.columns, f"if(_is_last, lead({value}) {among_edges}, _next) AS {name}")
 
 
-def milestones(events: DataFrame, key: str, steps: Mapping[str, int], **summaries: Sql) -> DataFrame:
+def milestones(events: DataFrame, key: str, steps: Mapping[str, int], /, **summaries: Sql) -> DataFrame:
     """When each key reached each step of a process, given in order as column name to event type.
 
     A step is reached at the earliest ``event_time`` of its type that is not before the previous step.

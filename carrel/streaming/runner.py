@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.sources.folders import Location
-from carrel.sources.schemas import SCHEMAS
+from carrel.sources.schemas import SCHEMAS, check_schema
 from carrel.sources.tables import table_path
 
 
@@ -25,9 +25,15 @@ CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
-    """A table of the snapshot folder as a stream of its files, with the declared schema."""
+    """A table of the snapshot folder as a stream of its files, with the declared schema.
+
+    Whatever has arrived so far is checked against that schema first.
+    """
     path = table_path(folder, name)
-    if Location(spark, path).is_file():
+    location = Location(spark, path)
+    if location.size():
+        check_schema(name, spark.read.parquet(path).schema)
+    if location.is_file():
         # A file stream takes folders and patterns only, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -1,6 +1,8 @@
 """Building small snapshots, and comparing results."""
 
+import csv
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -84,6 +86,36 @@ def values(rows, column):
     return sorted(value for (value,) in listed(rows, column))
 
 
+def physical_plan(rows):
+    """The plan of a DataFrame as text; once it has run, the plan that adaptive execution settled on."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def spark_settings(spark, settings):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def read_report(folder, name):
+    """The rows of a written CSV report, read without Spark, part by part in name order."""
+    rows = []
+    for part in sorted(Path(folder, name).glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def run_sql(statement, folder):
     """Run a DuckDB statement over a snapshot, giving an Arrow table."""
     with duckdb.connect(config={"threads": 2}) as connection:

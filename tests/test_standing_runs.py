@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from carrel.plans import standing_runs, statements
-from tests.support import assert_matches_sql, write_snapshot
+from tests.support import assert_matches_sql, physical_plan, write_snapshot
 
 RUNS, STATEMENTS = standing_runs(), statements()
 ESTIMATES = {"active_patrons", "price_quantiles"}
@@ -24,7 +24,7 @@ def outcomes(request, spark, folders):
 
     def compute(name, snapshot):
         rows = RUNS[name](spark, folders[snapshot])
-        return rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
+        return rows.toArrow(), physical_plan(rows)
 
     cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
