@@ -31,8 +31,7 @@ _CALL_NUMBER_CLASS = r"^ *(\p{L}+) "
 def describe_items(tables: Tables) -> DataFrame:
     """Each copy that has a material type and a bib, with the model's features as the struct ``profile``."""
     descriptions = matching_fields(tables["bib_tags"], MarcTest(PHYSICAL_DESCRIPTION_TAG))
-    # MARC fixes the first two positions of a 007 field as the category and the kind of material.
-    forms = aggregate(descriptions, "bib_id", physical_form="min(lower(substring(data, 1, 2)))")
+    forms = aggregate(descriptions, "bib_id", physical_form=f"min({fold('data')})")
     bibs = tables["bibs"].selectExpr("bib_id", "format_id", f"{fold('marc_bib_type')} AS leader_type")
     items = tables["item_records"].where("material_type_id IS NOT NULL").selectExpr(
         "item_id", "bib_id", "material_type_id", "collection_id",

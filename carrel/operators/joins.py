@@ -1,6 +1,7 @@
 """Joins between tables that both grow."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,15 @@ from carrel.operators.shaping import aggregate, named
 MAX_BROADCAST_IDS = 2_000_000
 _THINLY_SPREAD = 0.25
 
+# The fewest ids between two spans that could fill a row group of their own.
+_SKIPPABLE_GAP = 10_000
+
+
+class _Span(NamedTuple):
+    low: int
+    high: int
+    ids: int
+
 
 def look_up(rows: DataFrame, records: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to the ``records`` that they point to.
@@ -37,16 +47,25 @@ def near(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A cheap filter for the join partners of ``wanted``, which loses no row with one of its ids.
 
     One small job finds the spans in which the ids lie. Logs are written in id order, so those let Parquet
-    skip the files and row groups of all other periods. There is a span per bit length, 64 at most, so that
-    one very old id among recent ones does not pull in all that lies between them.
-
-    The same job counts the ids. If they are few and thinly spread, the filter also broadcasts them.
+    skip the files and row groups of all other periods. The same job counts the ids, and if they are few
+    and thinly spread the filter also broadcasts them.
     """
-    ids = wanted.select(key).dropna()
-    spans = aggregate(ids, f"length(bin({key}))", low=f"min({key})", high=f"max({key})", ids="count(*)").collect()
-    spans.sort(key=lambda span: span.ids, reverse=True)
-    in_spans = any_of(*(f"{key} BETWEEN {literal(span.low)} AND {literal(span.high)}" for span in spans))
+    ids = wanted.select(key).where(f"{key} IS NOT NULL")
+    spans = _spans(ids, key)
+    in_spans = any_of(*(f"{key} >= {literal(span.low)} AND {key} <= {literal(span.high)}" for span in spans))
     width = sum(span.high - span.low + 1 for span in spans)
     if 0 < sum(span.ids for span in spans) <= min(MAX_BROADCAST_IDS, width * _THINLY_SPREAD):
         return lambda rows: rows.where(in_spans).join(F.broadcast(ids), key, "left_semi")
     return lambda rows: rows.where(in_spans)
+
+
+def _spans(ids: DataFrame, key: str) -> list[_Span]:
+    """At most one span per power of two, so that one very old id does not pull in all the ids after it."""
+    per_power = aggregate(ids, f"int(log2({key}))", low=f"min({key})", high=f"max({key})", ids="count(*)")
+    spans = []
+    for span in sorted(_Span(row.low, row.high, row.ids) for row in per_power.collect()):
+        if spans and span.low - spans[-1].high < _SKIPPABLE_GAP:
+            spans[-1] = _Span(spans[-1].low, span.high, spans[-1].ids + span.ids)
+        else:
+            spans.append(span)
+    return spans

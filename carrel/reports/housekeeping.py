@@ -1,5 +1,7 @@
 """Work lists for keeping the records in order: what to correct, relabel or delete, and which desks to visit."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from carrel.codes import Attribute, Event, ItemStatus
@@ -18,6 +20,10 @@ from carrel.sources.tables import Tables
 
 _MINUTE, _DAY, _YEAR = 60, 86_400, 365 * 86_400
 
+# The weights under which the digits of an ISBN-10 add up to a multiple of 11, and of an ISBN-13 to one of 10.
+_ISBN10_WEIGHTS = (10, 9, 8, 7, 6, 5, 4, 3, 2, 1)
+_ISBN13_WEIGHTS = (1, 3, 1, 3, 1, 3, 1, 3, 1, 3, 1, 3, 1)
+
 
 @report
 def patrons_clear_to_delete(tables: Tables, *, expired_by: Moment, quiet_during: Period) -> DataFrame:
@@ -81,7 +87,8 @@ def malformed_isbns(tables: Tables) -> DataFrame:
              WHEN NOT {_check_digit_fits("bare_isbn")} THEN 'bad_check_digit'
              WHEN isbn != bare_isbn THEN 'untidy' END
     """
-    return entries.selectExpr("*", f"{problem} AS problem").where("problem IS NOT NULL")
+    # The filter cannot be moved below an explode, so the verdict is worked out once and not twice.
+    return entries.selectExpr("*", f"explode(array({problem})) AS problem").where("problem IS NOT NULL")
 
 
 @report
@@ -106,10 +113,8 @@ def workstation_clock_audit(tables: Tables, *, period: Period | None = None) ->
 
 
 def _check_digit_fits(isbn: Sql) -> Sql:
-    """An ISBN-10 weighted 10 down to 1 divides by 11, and an ISBN-13 weighted 1, 3, 1 and so on by 10."""
-
-    def total(weights: list[int]) -> Sql:
-        digits = (f"least(ascii(substring({isbn}, {position + 1}, 1)) - 48, 10)" for position in range(len(weights)))
+    def total(weights: Sequence[int]) -> Sql:
+        digits = (f"instr('123456789X', substring({isbn}, {place + 1}, 1))" for place in range(len(weights)))
         return " + ".join(f"{weight} * {digit}" for weight, digit in zip(weights, digits))
 
-    return f"if(length({isbn}) = 10, ({total([*range(10, 0, -1)])}) % 11, ({total([1, 3] * 6 + [1])}) % 10) = 0"
+    return f"if(length({isbn}) = 10, ({total(_ISBN10_WEIGHTS)}) % 11, ({total(_ISBN13_WEIGHTS)}) % 10) = 0"

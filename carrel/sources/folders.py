@@ -32,22 +32,23 @@ class Location:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which every executor can reach and which outlives any of them.
+    """The folder that every executor can reach and that outlives any of them.
 
-    A cluster names it in ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one.
+    A cluster names it in ``spark.checkpoint.dir``. Only a session on one machine may fall back on a
+    temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="carrel-"))
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="carrel-"))
     return context.getCheckpointDir()
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """An unused path within the shared folder, for one run's output."""
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/carrel-{job}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -45,9 +45,9 @@ def test_looking_up_is_a_plain_join(spark, how, keys):
 
 
 def test_a_stray_id_does_not_widen_the_span_of_the_others(spark):
-    wanted = frame(spark, "id bigint", zip([1, None, -3, *range(900, 950)]))
-    nearby = spark.range(-10, 1000).transform(near(wanted, "id"))
-    assert values(nearby, "id") == [-3, 1, *range(900, 950)]
+    wanted = frame(spark, "id bigint", zip([1, None, -1, *range(65_500, 65_600)]))
+    nearby = spark.range(-10, 70_000).transform(near(wanted, "id"))
+    assert values(nearby, "id") == [-1, 0, 1, *range(65_500, 65_600)]
     assert "Broadcast" not in physical_plan(nearby)
 
 

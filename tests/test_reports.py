@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carrel import REPORTS, Period
 from carrel.operators.marc import MarcTest
 from carrel.plans.site import AS_OF, YEAR
-from carrel.reports import circulation, counts, holds, items, loans, patrons, stock, usage
+from carrel.reports import circulation, counts, holds, housekeeping, items, loans, patrons, stock, usage
 from carrel.reports.catalogue import BibFilter, bib_selections
 from carrel.reports.items import ItemFilter
 from tests.support import at, bag, branch, code, details, header, listed, values
@@ -164,6 +164,19 @@ def test_a_branch_code_is_named_at_the_copys_branch_unless_unscoped(tables_of, s
     assert dict(listed(by_code, "statistical_code", "total")) == dict.fromkeys(names, 1)
 
 
+def test_isbns_are_told_apart_by_what_is_wrong_with_them(tables_of):
+    problems = {
+        "0804429571": "bad_check_digit",
+        "9780306406158": "bad_check_digit",
+        "0-8044-2957-x (pbk.)": "untidy",
+        "978-0-306-40615-7": "untidy",
+        "978030640615": "wrong_length",
+        "0000000000": "filler",
+    }
+    tables = tables_of(bibs=[{"bib_id": 1, "isbns": ["080442957X", "9780306406157", None, *problems]}])
+    assert dict(listed(housekeeping.malformed_isbns(tables), "isbn", "problem")) == problems
+
+
 def test_empty_code_lists(tables_of):
     tables = tables_of(item_records=[{"item_id": 1, "collection_id": 6}, {"item_id": 2}])
     selections = {"in": ItemFilter(include={"collection_id": []}), "out": ItemFilter(exclude={"collection_id": []})}

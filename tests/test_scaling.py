@@ -27,7 +27,8 @@ LARGE_TABLES = {
 def skewed(spark):
     """Copies of which a third belong to one title, in a session that takes them for a large table."""
     with spark_settings(spark, LARGE_TABLES):
-        yield spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 1, id) AS bib_id", "xxhash64(id) AS mark")
+        copies = spark.range(90_000, numPartitions=16)
+        yield copies.selectExpr("if(id % 3 = 0, 1, id) AS bib_id", "xxhash64(id) AS mark")
 
 
 def largest_share(rows):
@@ -73,15 +74,15 @@ def test_widening_reads_the_details_once_and_stays_within_compiled_code(spark, o
 
 
 @pytest.mark.parametrize(
-    ("build", "pushed", "unread"),
+    ("report", "given", "pushed", "unread"),
     [
-        (lambda tables: items.shelf_list(tables, shelves=[2, 8]), "In(shelf_location_id", "price"),
-        (lambda tables: audit.staff_logins(tables, period=YEAR), "LessThan(transaction_date", "tran_client_date"),
-        (lambda tables: catalogue.repeated_headings(tables, pattern="a%"), "EqualTo(tag_number,655)", "browse_title"),
-        (lambda tables: circulation.patron_circulation(tables, period=YEAR), "LessThanOrEqual(transaction_id", "user_id"),
+        (items.shelf_list, {"shelves": [2, 8]}, "In(shelf_location_id", "price"),
+        (audit.staff_logins, {"period": YEAR}, "LessThan(transaction_date", "tran_client_date"),
+        (catalogue.repeated_headings, {"pattern": "a%"}, "EqualTo(tag_number,655)", "browse_title"),
+        (circulation.patron_circulation, {"period": YEAR}, "LessThanOrEqual(transaction_id", "user_id"),
     ],
 )
-def test_filters_and_columns_reach_the_scan(spark, odd, build, pushed, unread):
+def test_filters_and_columns_reach_the_scan(spark, odd, report, given, pushed, unread):
     with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        scans = "\n".join(re.findall(r"PushedFilters: .*", physical_plan(build(odd))))
+        scans = "\n".join(re.findall(r"PushedFilters: .*", physical_plan(report(odd, **given))))
     assert pushed in scans and unread not in scans
