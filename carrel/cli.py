@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.jobs.active_patrons import ActivePatrons
@@ -48,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ExportError as error:
         log.error("%s", error)
         return 1
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         log.error("%s", error)
         return 2
     return 0
@@ -56,11 +57,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _list(arguments: argparse.Namespace) -> None:
     """List the reports with their parameters, optional ones in brackets, or else the standing runs."""
+    lines = []
     for name, function in sorted((standing_runs() if arguments.runs else REPORTS).items()):
         declared = inspect.signature(function).parameters.values()
         parameters = [each for each in declared if each.kind is each.KEYWORD_ONLY]
-        print(name, *(each.name if each.default is each.empty else f"[{each.name}]" for each in parameters))
-        print("   ", inspect.getdoc(function).splitlines()[0])
+        usage = (each.name if each.default is each.empty else f"[{each.name}]" for each in parameters)
+        lines += [" ".join([name, *usage]), f"    {inspect.getdoc(function).splitlines()[0]}"]
+    print("\n".join(lines))
 
 
 def _report(arguments: argparse.Namespace) -> None:

@@ -47,7 +47,7 @@ def shelf_usage_counts(tables: Tables, *, scoped: bool = True) -> DataFrame:
 
 
 @report
-def price_quantiles(tables: Tables, *, accuracy: int = 10_000) -> DataFrame:
+def price_quantiles(tables: Tables, *, accuracy: int = 2_000) -> DataFrame:
     """The approximate median, 90th and 99th percentile of the positive prices of each material type.
 
     The rank of an estimate is off by at most the group's size divided by ``accuracy``. Spark's summary

@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carrel.functions import Sql
-from carrel.operators.shaping import aggregate
 from carrel.sources.folders import Location
 from carrel.sources.schemas import conform, no_rows
 
@@ -91,4 +91,5 @@ class UpsertTable(AppendTable):
         self._combine = combine
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return conform(aggregate(rows, *self._key, **self._combine), self._schema)
+        combined = (F.expr(f"{aggregate} AS {column}") for column, aggregate in self._combine.items())
+        return conform(rows.groupBy(*self._key).agg(*combined), self._schema)

@@ -86,6 +86,7 @@ def test_a_standing_run_in_test_mode(command, tmp_path):
 
 def test_exit_codes(command, tmp_path):
     assert command("report", "staff_logins", "period=2025-01-01..2024-01-01") == 2
+    assert main(["report", "shelf_list", "--input", f"{tmp_path}/absent"]) == 2
     assert main(["monthly-export", "--input", f"{tmp_path}/absent", "--output", str(tmp_path)]) == 1
 
 
