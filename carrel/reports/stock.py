@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from carrel.functions import literal
 from carrel.functions.text import currency_text
-from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, Code, decode
 from carrel.operators.records import item_rows
 from carrel.operators.shaping import aggregate, sorted_by, stack
@@ -13,6 +12,9 @@ from carrel.sources.tables import Tables
 
 _PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Below this, a price has at most the fifteen digits that come back from a double unchanged.
+_LONG_PRICE = 10**11
+
 
 @report
 def collection_value(tables: Tables) -> DataFrame:
@@ -51,8 +53,8 @@ def price_quantiles(tables: Tables, *, accuracy: int = 2_000) -> DataFrame:
     """The approximate median, 90th and 99th percentile of the positive prices of each material type.
 
     The rank of an estimate is off by at most the group's size divided by ``accuracy``. Spark's summary
-    works in floating point, so each estimate is taken back to a stored price: a mistyped price of
-    nineteen digits is shown as it was typed.
+    works in floating point, so an estimate with more digits than that holds, such as a barcode scanned
+    into the price field, is taken back to the price that was stored.
     """
     # Within a struct, the null material type joins like any other.
     prices = tables["item_records"].where("price > 0").selectExpr("struct(material_type_id) AS material", "price")
@@ -63,8 +65,13 @@ def price_quantiles(tables: Tables, *, accuracy: int = 2_000) -> DataFrame:
         priced_items="count(*)",
         estimates=f"percentile_approx(double(price), array({shares}), {literal(accuracy)})",
     )
-    stored = {
-        name: f"min(if(double(price) = estimates[{index}], price, NULL))" for index, name in enumerate(_PRICE_QUANTILES)
-    }
-    candidates = look_up(prices.distinct(), estimates, "material")
+    stored = {}
+    for index, name in enumerate(_PRICE_QUANTILES):
+        estimate = f"estimates[{index}]"
+        stored[name] = f"""
+            min(CASE WHEN {estimate} < {_LONG_PRICE} THEN CAST({estimate} AS decimal(19,4))
+                     WHEN {estimate} = double(price) THEN price END)
+        """
+    long_prices = prices.where(f"price >= CAST({_LONG_PRICE} AS decimal(19,4))").distinct()
+    candidates = estimates.join(long_prices, "material", "left")
     return aggregate(candidates, "material.material_type_id AS material_type_id", "priced_items", **stored)

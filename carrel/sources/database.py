@@ -9,12 +9,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carrel.functions import identifier
 from carrel.sources.schemas import SchemaError
 
 _CONNECTION_PREFIX = "spark.carrel.database."
 _TABLE_PREFIX = "spark.carrel.table."
 
-# Times are wall-clock values and must not pass through a time zone.
 _READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
 
 # How many key ranges are counted per wanted slice; more of them make the slices more even.
@@ -52,25 +52,30 @@ class Database:
         return cls(properties.pop("url"), properties, under(_TABLE_PREFIX))
 
     def read(self, spark: SparkSession, name: str, key: str | None = None, slices: int = 8) -> DataFrame:
-        """Read a table in up to ``slices`` ranges of the whole-number column ``key``, or else in one."""
+        """Read a table in up to ``slices`` ranges of the whole-number column ``key``, or else in one.
+
+        Times are fetched as text. As JDBC timestamps they would be moved by the zone of the reading JVM.
+        """
         table = self.table_names.get(name, name)
-        whole = self._query(spark, table)
-        if key is None or slices <= 1:
-            return whole
-        stored_names = {column.lower(): column for column in whole.columns}
-        if key not in stored_names:
+        columns = dict(self._query(spark, table).dtypes)
+        times = [column for column, kind in columns.items() if kind == "timestamp_ntz"]
+        predicates = self._slices(spark, table, list(columns), key, slices) if key and slices > 1 else None
+        as_text = ", ".join(f"{identifier(column)} string" for column in times)
+        rows = self._query(spark, table, predicates, customSchema=as_text)
+        return rows.withColumns({column: rows[column].cast("timestamp_ntz") for column in times})
+
+    def _slices(self, spark: SparkSession, table: str, columns: list[str], key: str, slices: int) -> list[str] | None:
+        """One condition per slice. The outer ones are open, so no key is missed however the table changes."""
+        column = next((f'"{stored}"' for stored in columns if stored.lower() == key), None)
+        if column is None:
             raise SchemaError(f"table {table}: column {key} is missing")
-        column = f'"{stored_names[key]}"'
-        cuts = self._cuts(spark, table, column, slices)
-        if not cuts:
-            return whole
-        # The outer slices are open-ended, so no key is missed however the table has changed meanwhile.
-        predicates = [
+        if not (cuts := self._cuts(spark, table, column, slices)):
+            return None
+        return [
             f"{column} < {cuts[0]} OR {column} IS NULL",
             *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
             f"{column} >= {cuts[-1]}",
         ]
-        return self._query(spark, table, predicates)
 
     def _cuts(self, spark: SparkSession, table: str, column: str, slices: int) -> list[int]:
         """The keys at which a new slice begins.
@@ -102,5 +107,6 @@ class Database:
             rows_before += key_range.rows
         return list(starts.values())[1:]
 
-    def _query(self, spark: SparkSession, table: str, predicates: list[str] | None = None) -> DataFrame:
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties={**_READ_OPTIONS, **self.properties})
+    def _query(self, spark: SparkSession, table: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
+        properties = {**_READ_OPTIONS, **self.properties, **options}
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)

@@ -8,24 +8,28 @@ import pytest
 from carrel import Tables
 from carrel.session import build_session
 from tests.odd_snapshot import odd_tables
-from tests.support import write_snapshot
+from tests.support import JVM_ZONE, write_snapshot
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    jvm_options = [
+        # The tests run many tiny queries, for which the optimizing compiler costs more than it gains.
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        f"-Duser.timezone={JVM_ZONE}",
+        f"-Dderby.stream.error.file={scratch}/derby.log",
+    ]
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # The tests run many tiny queries, for which the optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={scratch}/derby.log"
-        ),
+        "spark.driver.extraJavaOptions": " ".join(jvm_options),
         "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": f"{scratch}/shared",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
-        # A zone with daylight saving, which no result may depend on.
+        # No result may depend on this zone, which has daylight saving, or on the JVM's.
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("carrel-tests", settings)

@@ -10,12 +10,15 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carrel.sources.schemas import SCHEMAS
 from carrel.sources.tables import table_path
 
+JVM_ZONE = "Asia/Kolkata"
+
 at = datetime.fromisoformat
 
 
@@ -39,6 +42,13 @@ def write_snapshot(folder, **rows):
     return str(folder)
 
 
+def write_to_database(rows, url, table):
+    """Create a table whose timestamps read as the rows' times, although JDBC moves them into the JVM's zone."""
+    times = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
+    moved_back = {time: F.convert_timezone(F.lit(JVM_ZONE), F.lit("UTC"), time) for time in times}
+    rows.withColumns(moved_back).write.jdbc(url, table)
+
+
 def frame(spark, ddl, rows):
     """A DataFrame of tuples."""
     schema = _arrow_schema(ddl)

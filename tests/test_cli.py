@@ -10,7 +10,7 @@ from carrel.jobs.checkout_counts import CheckoutCounts
 from carrel.operators.marc import MarcTest
 from carrel.reports.catalogue import BibFilter
 from carrel.reports.items import ItemFilter
-from tests.support import bag, read_report, spark_settings
+from tests.support import bag, read_report, spark_settings, write_to_database
 
 
 @pytest.fixture
@@ -112,7 +112,7 @@ def test_the_jobs_that_keep_tables(spark, command, tmp_path):
 
 def test_the_extract_takes_its_connection_from_the_settings(spark, odd, tmp_path):
     url = "jdbc:derby:memory:settings;create=true"
-    odd["notices"].write.jdbc(url, "queue")
+    write_to_database(odd["notices"], url, "queue")
     with spark_settings(spark, {"spark.carrel.database.url": url, "spark.carrel.table.notices": "queue"}):
         assert main(["extract", "notices", "--slices", "3", "--output", str(tmp_path)]) == 0
     assert bag(spark.read.parquet(f"{tmp_path}/notices.parquet")) == bag(odd["notices"])

@@ -7,14 +7,14 @@ from carrel.jobs.extract import extract_table
 from carrel.operators.events import event_headers
 from carrel.sources.database import Database
 from carrel.sources.schemas import SchemaError
-from tests.support import bag, frame, listed, physical_plan
+from tests.support import bag, frame, listed, physical_plan, write_to_database
 
 URL = "jdbc:derby:memory:library;create=true"
 
 
 @pytest.fixture(scope="module")
 def library(odd):
-    odd["transaction_headers"].write.jdbc(URL, "event_log")
+    write_to_database(odd["transaction_headers"], URL, "event_log")
     return Database(URL, table_names={"transaction_headers": "event_log"})
 
 
