@@ -8,17 +8,25 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from carrel.jobs.active_patrons import ActivePatrons
 from carrel.jobs.bounces import merge_bounced_patrons
 from carrel.jobs.checkout_counts import CheckoutCounts
-from carrel.jobs.exports import TEST_MODE_ROWS, ExportError, export_monthly, export_report, export_semiannual
+from carrel.jobs.exports import (
+    TEST_MODE_ROWS,
+    ExportError,
+    export_monthly,
+    export_report,
+    export_reports,
+    export_semiannual,
+)
 from carrel.jobs.extract import extract_table
 from carrel.jobs.log_load import StoredLog
 from carrel.operators.keys import Keys, read_keys
 from carrel.periods import Period, to_datetime
 from carrel.plans import standing_runs
+from carrel.plans.site import AS_OF
 from carrel.registry import REPORTS, run_report
 from carrel.session import build_session
 from carrel.sources.database import Database
@@ -73,12 +81,21 @@ def _report(arguments: argparse.Namespace) -> None:
     for name, text in arguments.parameters:
         from_file = text.startswith("@") and name in declared and declared[name].annotation == Keys | None
         parameters[name] = read_keys(_session(), text[1:]) if from_file else text
-    _deliver(arguments, run_report(arguments.name, _tables(arguments), **parameters))
+    rows = run_report(arguments.name, _tables(arguments), **parameters)
+    if arguments.output is None:
+        rows.show(TEST_MODE_ROWS)
+    else:
+        export_report(rows, arguments.output, arguments.name, test_mode=arguments.test_mode)
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    """Make one of the standing runs, whose parameters are fixed in carrel.plans."""
-    _deliver(arguments, standing_runs()[arguments.name](_session(), arguments.input))
+    """Make standing runs, whose parameters are fixed in carrel.plans. One that fails does not stop the others."""
+    runs = {}
+    for name in arguments.names:
+        run = standing_runs()[name]
+        dated = {"as_of": arguments.as_of} if "as_of" in inspect.signature(run).parameters else {}
+        runs[name] = partial(run, _session(), arguments.input, **dated)
+    export_reports(_session(), runs, arguments.output, test_mode=arguments.test_mode)
 
 
 def _monthly_export(arguments: argparse.Namespace) -> None:
@@ -144,13 +161,6 @@ def _tables(arguments: argparse.Namespace) -> Tables:
     return tables if arguments.log is None else StoredLog(tables.spark, arguments.log).serve(tables)
 
 
-def _deliver(arguments: argparse.Namespace, rows: DataFrame) -> None:
-    if arguments.output is None:
-        rows.show(TEST_MODE_ROWS)
-    else:
-        export_report(rows, arguments.output, arguments.name, test_mode=arguments.test_mode)
-
-
 def _name_and_value(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -160,10 +170,9 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     shared = partial(argparse.ArgumentParser, add_help=False)
-    reads, writes, shows, logged, trial, dated = (shared() for _ in range(6))
+    reads, writes, logged, trial, dated = (shared() for _ in range(5))
     reads.add_argument("--input", required=True, help="the snapshot folder")
     writes.add_argument("--output", required=True, help="the folder to write within")
-    shows.add_argument("--output", help="the folder to write CSV within; by default the first rows are shown")
     logged.add_argument("--log", help="the output folder of load-log, from which to read the log by month")
     trial.add_argument("--test-mode", action="store_true", help=f"write at most {TEST_MODE_ROWS} rows per report")
     dated.add_argument("--as-of", type=to_datetime, default=datetime.now(), help="the run time; by default now")
@@ -180,12 +189,14 @@ def _parser() -> argparse.ArgumentParser:
     listing = command("list", _list)
     listing.add_argument("--runs", action="store_true", help="list the standing runs")
 
-    report = command("report", _report, reads, logged, shows, trial)
+    report = command("report", _report, reads, logged, trial)
+    report.add_argument("--output", help="the folder to write CSV within; by default the first rows are shown")
     report.add_argument("name", choices=sorted(REPORTS), metavar="REPORT")
     report.add_argument("parameters", nargs="*", type=_name_and_value, metavar="NAME=VALUE")
 
-    standing = command("run", _run, reads, shows, trial)
-    standing.add_argument("name", choices=sorted(standing_runs()), metavar="RUN")
+    standing = command("run", _run, reads, writes, trial)
+    standing.add_argument("names", nargs="+", choices=sorted(standing_runs()), metavar="RUN")
+    standing.add_argument("--as-of", type=to_datetime, default=AS_OF, help="the run time; by default %(default)s")
 
     monthly = command("monthly-export", _monthly_export, reads, writes, dated, trial)
     monthly.add_argument("--exclude-branches", nargs="+", type=int, default=(), help="left out of the shelf count")

@@ -18,6 +18,7 @@ class Event:
     HOLD_UNCLAIMED = 6008
     HOLD_DENIED = 6009
     HOLD_PENDING = 6010
+    HOLD_SHIPPED = 6012
     HOLD_CANCELLED = 6013
     ILL_REQUESTED = 6033
     ILL_ARRIVED = 6035
@@ -92,8 +93,9 @@ BRANCH_ORGANIZATION_CODE = 3
 # The object_type_id of a record set that holds items.
 ITEM_RECORD_SET = 3
 
-# MARC 21 tags: the physical description (007) and the genre heading.
+# MARC 21 tags: the physical description (007), the subject heading and the genre heading.
 PHYSICAL_DESCRIPTION_TAG = 7
+SUBJECT_TAG = 650
 GENRE_TAG = 655
 
 # Groups of MARC 21 tags: the 006 and 007 control fields; imprint, extent and subject; and ISBN, author,

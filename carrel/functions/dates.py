@@ -39,6 +39,11 @@ def half_year_label(time: Sql) -> Sql:
     return f"concat({_year_and_month(time, first_month)}, '_', {_year_and_month(time, f'{first_month} + 5')})"
 
 
+def month_number(time: Sql) -> Sql:
+    """The number of the month in which the time falls. Two of these differ by the turns of the month between."""
+    return f"(year({time}) * 12 + month({time}))"
+
+
 def hour_number(time: Sql) -> Sql:
     """The number of the hour in which the time falls, counted from 1970."""
     return f"(unix_date(date({time})) * 24L + hour({time}))"

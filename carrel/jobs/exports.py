@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 # The rows that a report keeps in test mode, which is for checking its shape.
 TEST_MODE_ROWS = 10
 
+# Enough for one report to use the cores that another leaves idle between its stages.
+_REPORTS_AT_ONCE = 4
+
 _COUNT_LABELS = {"statistical_code": "label", "patron_code": "label", "shelf_location": "label"}
 
 
@@ -56,12 +59,12 @@ def export_monthly(
     month = Period.previous_month(as_of).label
     log.info("monthly export for %s", month)
     reports = {
-        f"Bib_Count_{month}": bib_counts,
-        f"Item_Count_{month}": item_counts,
-        f"Patron_Count_{month}": partial(patron_counts, as_of=as_of),
-        f"ShelfLocation_Count_{month}": partial(shelf_location_counts, exclude_branches=exclude_branches),
+        f"Bib_Count_{month}": partial(bib_counts, tables),
+        f"Item_Count_{month}": partial(item_counts, tables),
+        f"Patron_Count_{month}": partial(patron_counts, tables, as_of=as_of),
+        f"ShelfLocation_Count_{month}": partial(shelf_location_counts, tables, exclude_branches=exclude_branches),
     }
-    return export_reports(tables, reports, folder, test_mode=test_mode)
+    return export_reports(tables.spark, reports, folder, test_mode=test_mode)
 
 
 def export_semiannual(tables: Tables, folder: str, *, as_of: Moment, test_mode: bool = False) -> list[Export]:
@@ -69,10 +72,10 @@ def export_semiannual(tables: Tables, folder: str, *, as_of: Moment, test_mode:
     period = Period.previous_half_year(as_of)
     log.info("half-yearly export from %s up to %s", period.start, period.end)
     reports = {
-        f"CircTrxStatistics_{period.label}": partial(checkout_facts, period=period),
-        f"ILLRequestStatistics_{period.label}": partial(ill_request_facts, period=period),
+        f"CircTrxStatistics_{period.label}": partial(checkout_facts, tables, period=period),
+        f"ILLRequestStatistics_{period.label}": partial(ill_request_facts, tables, period=period),
     }
-    return export_reports(tables, reports, folder, test_mode=test_mode)
+    return export_reports(tables.spark, reports, folder, test_mode=test_mode)
 
 
 def export_report(rows: DataFrame, folder: str, name: str, *, test_mode: bool = False) -> Export:
@@ -83,7 +86,7 @@ def export_report(rows: DataFrame, folder: str, name: str, *, test_mode: bool =
 
 
 def export_reports(
-    tables: Tables, reports: Mapping[str, Callable[[Tables], DataFrame]], folder: str, *, test_mode: bool = False
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str, *, test_mode: bool = False
 ) -> list[Export]:
     """Build and write named reports side by side.
 
@@ -91,10 +94,10 @@ def export_reports(
     """
 
     def write(name: str) -> Export:
-        return export_report(reports[name](tables), folder, name, test_mode=test_mode)
+        return export_report(reports[name](), folder, name, test_mode=test_mode)
 
-    with ThreadPoolExecutor() as pool:
-        attempts = {name: pool.submit(inheritable_thread_target(tables.spark)(write), name) for name in reports}
+    with ThreadPoolExecutor(_REPORTS_AT_ONCE) as pool:
+        attempts = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in reports}
     failures = {name: attempt.exception() for name, attempt in attempts.items() if attempt.exception()}
     for name, error in failures.items():
         log.error("%s failed", name, exc_info=error)

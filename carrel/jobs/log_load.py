@@ -9,7 +9,7 @@ from carrel.operators.events import happened_during
 from carrel.operators.joins import look_up
 from carrel.operators.shaping import aggregate, stack
 from carrel.periods import Period
-from carrel.sources.schemas import EVENT_MONTH, SCHEMAS, column_names, conform
+from carrel.sources.schemas import EVENT_MONTH, EVENT_STAMP, SCHEMAS, column_names, conform
 from carrel.sources.tables import Tables, replace_table
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,9 @@ class StoredLog:
 
         A row is quarantined if it has no header, no time or no event type, for the first of these
         reasons. Both destinations are partitions of a single write, so they always belong together.
+
+        Rows are written straight from the join. Gathering them by month first would make fewer files, at
+        the price of shuffling the largest table a second time and with a header on every row.
         """
         headers = tables["transaction_headers"].selectExpr(
             *column_names("transaction_headers"),
@@ -46,11 +49,11 @@ class StoredLog:
             f"{month_label('tran_client_date')} AS {EVENT_MONTH}",
         )
         details = tables["transaction_details"].selectExpr(*column_names("transaction_details"), "TRUE AS is_detail")
-        # Spark cannot split a bulk change in a full outer join, so the two halves of one are made apart.
-        attribute_rows = look_up(details, headers, "transaction_id", "left")
-        bare_headers = headers.join(details.select("transaction_id").distinct(), "transaction_id", "left_anti")
+        # Spark cannot split a bulk change in a full outer join, so bare headers get a blank row to join from.
+        bare = headers.join(details.select("transaction_id").distinct(), "transaction_id", "left_anti")
+        blanks = bare.selectExpr("transaction_id", "FALSE AS is_detail")
         rows = (
-            stack([attribute_rows, bare_headers.selectExpr("*", "FALSE AS is_detail")])
+            look_up(stack([details, blanks]), headers, "transaction_id", "left")
             .selectExpr("*", f"{_REJECTION_REASON} AS reason")
             .selectExpr("*", "if(reason IS NULL, 'loaded', 'quarantine') AS destination")
         )
@@ -66,8 +69,11 @@ class StoredLog:
         return self._read().where("destination = 'quarantine'").drop("destination")
 
     def serve(self, tables: Tables) -> Tables:
-        """The tables with their details taken from here, so that a report reads only its period's months."""
-        details = self._read().where("is_detail").selectExpr(*column_names("transaction_details"), EVENT_MONTH)
+        """The tables with their details taken from here, where each row has its event's type and time.
+
+        A report then reads only the months of its period, and shuffles only the rows of its own events.
+        """
+        details = self._read().where("is_detail").selectExpr(*column_names("transaction_details"), *EVENT_STAMP)
         return tables.replacing("transaction_details", details)
 
     def summary(self) -> DataFrame:

@@ -19,13 +19,16 @@ from carrel.operators.shaping import aggregate, stack
 from carrel.operators.tallies import CAPACITY, Tally, unpack
 from carrel.periods import Period
 from carrel.sources.folders import materialize
-from carrel.sources.schemas import EVENT_MONTH
+from carrel.sources.schemas import EVENT_MONTH, EVENT_STAMP
 from carrel.sources.tables import Tables
 
 
 def happened_during(log: DataFrame, period: Period | None) -> DataFrame:
     """Log rows with a client time in the period, reading only its months if the log is split by month."""
-    return _in_months(log, period).where(during("tran_client_date", period))
+    if period is not None and EVENT_MONTH in log.columns:
+        first, last = period.months
+        log = log.where(f"{EVENT_MONTH} BETWEEN {literal(first)} AND {literal(last)}")
+    return log.where(during("tran_client_date", period))
 
 
 def as_events(headers: DataFrame) -> DataFrame:
@@ -38,18 +41,20 @@ def as_events(headers: DataFrame) -> DataFrame:
 
 def event_headers(tables: Tables, types: Collection[int] | None, period: Period | None = None) -> DataFrame:
     """One row per event of the given types that happened in the period."""
-    return as_events(happened_during(tables["transaction_headers"], period).where(among("transaction_type_id", types)))
+    return as_events(_chosen(tables["transaction_headers"], types, period))
 
 
 def select_events(tables: Tables, types: Collection[int] | None, period: Period | None = None) -> Events:
     """The events of the given types that happened in the period, with their details.
 
-    Detail rows carry neither type nor time, so they are narrowed by the events' ids, which runs a small job.
-    Details that are stored by month are also narrowed to the period's months.
+    Details from the stored log are filtered like the headers. Those of a snapshot carry neither type nor
+    time, so they are narrowed by the events' ids, which runs a small job.
     """
-    headers, details = event_headers(tables, types, period), _in_months(tables["transaction_details"], period)
+    headers, details = event_headers(tables, types, period), tables["transaction_details"]
     if types is None and period is None:
         return Events(headers, details)
+    if set(EVENT_STAMP) <= set(details.columns):
+        return Events(headers, _chosen(details, types, period))
     return Events(headers, details.transform(near(headers, "transaction_id")))
 
 
@@ -172,8 +177,5 @@ def _has_subtype(subtype: int) -> Sql:
     return equal_to("transaction_subtype_id", subtype)
 
 
-def _in_months(log: DataFrame, period: Period | None) -> DataFrame:
-    if period is None or EVENT_MONTH not in log.columns:
-        return log
-    first, last = period.months
-    return log.where(f"{EVENT_MONTH} BETWEEN {literal(first)} AND {literal(last)}")
+def _chosen(log: DataFrame, types: Collection[int] | None, period: Period | None) -> DataFrame:
+    return happened_during(log, period).where(among("transaction_type_id", types))

@@ -1,17 +1,31 @@
 """Exact quantiles of groups that are too large to sort in one task."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from carrel.functions import Sql
 from carrel.functions.filters import any_of
 from carrel.operators.shaping import aggregate
+from carrel.sources.folders import materialize
+
+MEDIAN, P90 = Fraction(1, 2), Fraction(9, 10)
 
 # A bucket spans 2 ** 16 neighbouring values.
 _BUCKET_BITS = 16
 
 
+def summarize(
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction], /, **aggregates: Sql
+) -> DataFrame:
+    """One row per key with the named aggregates, and the exact quantiles of ``value`` where it has any."""
+    grouped = materialize(rows).selectExpr("*", f"struct({', '.join(keys)}) AS _keys")
+    found = exact_quantiles(grouped, "_keys", value, quantiles)
+    summaries = aggregate(grouped, "_keys", **aggregates).join(found, "_keys", "left")
+    return summaries.selectExpr("_keys.*", *aggregates, *quantiles)
+
+
 def exact_quantiles(rows: DataFrame, group: str, value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
     """Per group, the whole-number ``value`` at position ``ceil(q * n)`` of its n non-null values.
 

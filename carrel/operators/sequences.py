@@ -31,6 +31,13 @@ def with_next(
     return neighboured.selectExpr(*rows.columns, f"if(_is_last, lead({value}) {among_edges}, _next) AS {name}")
 
 
+def latest_events(events: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Each key with the ``event_time``, ``transaction_id`` and further columns of its last timed event."""
+    timed = events.where(f"{key} IS NOT NULL AND event_time IS NOT NULL")
+    latest = f"max(struct({', '.join(['event_time', 'transaction_id', *columns])}))"
+    return aggregate(timed, key, latest=latest).selectExpr(key, "latest.*")
+
+
 def milestones(events: DataFrame, key: str, steps: Mapping[str, int], /, **summaries: Sql) -> DataFrame:
     """When each key reached each step of a process, given in order as column name to event type.
 

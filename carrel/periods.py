@@ -92,6 +92,11 @@ class Period:
         months_into_half = (to_datetime(as_of).month - 1) % 6
         return cls(month_start(as_of, -months_into_half - 6), month_start(as_of, -months_into_half))
 
+    @classmethod
+    def previous_year(cls, as_of: Moment) -> Period:
+        """The last calendar year that had closed at ``as_of``."""
+        return cls.year(to_datetime(as_of).year - 1)
+
     @classmethod
     def parse(cls, text: str) -> Period:
         """Read ``START..END``, or a four-digit year."""

@@ -4,6 +4,9 @@ Each run is a function of a session and a snapshot folder that returns a DataFra
 the site, such as branch ids, code lists and the reporting calendar, is here and nowhere else, so another
 site replaces this package and keeps the rest.
 
+A run that depends on the date also takes the run time ``as_of``. "The year" and "the half-year" are the
+last ones that had closed by then.
+
 Where plain SQL can say what a run returns, ``sql/`` has a DuckDB statement of the same name. It spells
 the result out with none of the library's operators, and the tests hold the run to it.
 """

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrel.plans.site import YEAR, snapshot
+from carrel.periods import Moment, Period
+from carrel.plans.site import AS_OF, snapshot
 from carrel.reports import audit, housekeeping, lookups, quality, settings
 from carrel.sources.tables import Tables
 
@@ -17,9 +18,9 @@ def log_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.log_rule_audit(snapshot(spark, folder))
 
 
-def staff_logins(spark: SparkSession, folder: str) -> DataFrame:
+def staff_logins(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The year's log-ins and log-offs of all staff."""
-    return audit.staff_logins(snapshot(spark, folder), period=YEAR)
+    return audit.staff_logins(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
 def staff_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,14 +28,14 @@ def staff_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return audit.staff_sessions(snapshot(spark, folder))
 
 
-def patron_modifications(spark: SparkSession, folder: str) -> DataFrame:
+def patron_modifications(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The year's changes to patron registrations."""
-    return audit.patron_modifications(snapshot(spark, folder), period=YEAR)
+    return audit.patron_modifications(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
-def item_create_delete_counts(spark: SparkSession, folder: str) -> DataFrame:
+def item_create_delete_counts(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The copies created and deleted at each branch during the year."""
-    return audit.event_type_counts(snapshot(spark, folder), period=YEAR)
+    return audit.event_type_counts(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
 def transaction_data(spark: SparkSession, folder: str) -> DataFrame:

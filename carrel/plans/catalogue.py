@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel.codes import RecordStatus
 from carrel.operators.marc import MarcTest
-from carrel.periods import Period
-from carrel.plans.site import AS_OF, IMPORT_FILE, YEAR, snapshot
+from carrel.periods import Moment, Period
+from carrel.plans.site import AS_OF, IMPORT_FILE, snapshot
 from carrel.reports import catalogue, holdings, housekeeping, quality
 from carrel.reports.catalogue import BibFilter
 
@@ -17,10 +17,10 @@ _BRIEF_MATERIAL_TYPES = (6, 7, 13, 16, *range(20, 29), *range(30, 35))
 _BRIEF_COLLECTIONS = (6, 21)
 
 
-def bib_selections(spark: SparkSession, folder: str) -> DataFrame:
+def bib_selections(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """Six work lists of bibs, chosen by their dates, creator, status, encoding level or import file."""
     selections = {
-        "created_final": BibFilter(record_status=RecordStatus.FINAL, created=YEAR),
+        "created_final": BibFilter(record_status=RecordStatus.FINAL, created=Period.previous_year(as_of)),
         "by_creator": BibFilter(creators=[44, 45]),
         "provisional": BibFilter(record_status=RecordStatus.PROVISIONAL),
         "encoding_level": BibFilter(encoding_level="z"),
@@ -80,9 +80,9 @@ def bibs_without_items(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.bibs_without_items(snapshot(spark, folder))
 
 
-def single_item_bibs(spark: SparkSession, folder: str) -> DataFrame:
+def single_item_bibs(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The year's new bibs that have exactly one copy."""
-    return catalogue.single_item_bibs(snapshot(spark, folder), period=YEAR)
+    return catalogue.single_item_bibs(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
 def bibs_exclusive_to_branch(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,9 +124,9 @@ def single_item_bibs_without_tags(spark: SparkSession, folder: str) -> DataFrame
     return holdings.single_item_bibs_without_tags(snapshot(spark, folder))
 
 
-def format_material_review(spark: SparkSession, folder: str) -> DataFrame:
+def format_material_review(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The copies of material type 1 on the past month's new bibs of format 49."""
-    return holdings.format_material_review(snapshot(spark, folder), as_of=AS_OF, bib_format=49, material_type=1)
+    return holdings.format_material_review(snapshot(spark, folder), as_of=as_of, bib_format=49, material_type=1)
 
 
 def catalogue_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,34 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.codes import Attribute, Event
-from carrel.plans.site import HALF_YEAR, YEAR, snapshot
+from carrel.periods import Moment, Period
+from carrel.plans.site import AS_OF, snapshot
 from carrel.registry import run_report
-from carrel.reports import audit, circulation, usage
+from carrel.reports import audit, circulation, demand, habits, usage
 
 
-def checkout_facts(spark: SparkSession, folder: str) -> DataFrame:
+def checkout_facts(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The half-year's checkouts with patron code, branches, item and statistical code as logged."""
-    return circulation.checkout_facts(snapshot(spark, folder), period=HALF_YEAR)
+    return circulation.checkout_facts(snapshot(spark, folder), period=Period.previous_half_year(as_of))
 
 
-def checkout_facts_current_item(spark: SparkSession, folder: str) -> DataFrame:
+def checkout_facts_current_item(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The year's checkouts with each item's present shelf and statistical code."""
-    return circulation.checkout_facts_current_item(snapshot(spark, folder), period=YEAR)
+    return circulation.checkout_facts_current_item(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
-def patron_circulation(spark: SparkSession, folder: str) -> DataFrame:
+def patron_circulation(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The year's checkouts by patron code at all branches, asked for as a report form would."""
-    return run_report("patron_circulation", snapshot(spark, folder), period=YEAR, branches="0")
+    return run_report("patron_circulation", snapshot(spark, folder), period=Period.previous_year(as_of), branches="0")
 
 
-def local_checkouts(spark: SparkSession, folder: str) -> DataFrame:
+def local_checkouts(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The year's checkouts that did not go through the outside network."""
-    return circulation.local_checkouts(snapshot(spark, folder), period=YEAR)
+    return circulation.local_checkouts(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
-def network_checkouts(spark: SparkSession, folder: str) -> DataFrame:
+def network_checkouts(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The year's checkouts for the outside network, delivered or in person."""
-    return circulation.network_checkouts(snapshot(spark, folder), period=YEAR)
+    return circulation.network_checkouts(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
 def nonlocal_checkouts(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,34 +49,35 @@ def widen_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def distinct_patrons_by_stat_code(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_patrons_by_stat_code(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The year's different borrowers of items with statistical code 10, per branch."""
-    return usage.distinct_patrons_by_stat_code(snapshot(spark, folder), period=YEAR, codes=[10])
+    return usage.distinct_patrons_by_stat_code(snapshot(spark, folder), period=Period.previous_year(as_of), codes=[10])
 
 
-def distinct_patrons_by_shelf(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_patrons_by_shelf(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The year's different borrowers from shelves 1 to 10, per branch."""
-    return usage.distinct_patrons_by_shelf(snapshot(spark, folder), period=YEAR, shelves=range(1, 11))
+    year = Period.previous_year(as_of)
+    return usage.distinct_patrons_by_shelf(snapshot(spark, folder), period=year, shelves=range(1, 11))
 
 
-def top_titles(spark: SparkSession, folder: str) -> DataFrame:
+def top_titles(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The year's 40 most borrowed titles, leaving out shelf 151."""
-    return usage.top_titles(snapshot(spark, folder), period=YEAR, exclude_shelves=[151])
+    return usage.top_titles(snapshot(spark, folder), period=Period.previous_year(as_of), exclude_shelves=[151])
 
 
 def popular_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The titles with at least a thousandth of all uses in the log."""
-    return usage.popular_titles(snapshot(spark, folder))
+    return demand.popular_titles(snapshot(spark, folder))
 
 
-def circulation_by_item(spark: SparkSession, folder: str) -> DataFrame:
+def circulation_by_item(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The year's checkouts per copy, for all owning branches."""
-    return usage.circulation_by_item(snapshot(spark, folder), period=YEAR)
+    return usage.circulation_by_item(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
-def collection_turnover(spark: SparkSession, folder: str) -> DataFrame:
+def collection_turnover(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """Each collection's size against its use during the year."""
-    return usage.collection_turnover(snapshot(spark, folder), period=YEAR)
+    return demand.collection_turnover(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
 def checkouts_by_half_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,16 +85,41 @@ def checkouts_by_half_year(spark: SparkSession, folder: str) -> DataFrame:
     return usage.checkouts_by_period(snapshot(spark, folder), grain="half_year")
 
 
-def annual_circulation_summary(spark: SparkSession, folder: str) -> DataFrame:
+def annual_circulation_summary(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The annual report's checkout figures by branch and month, with subtotals."""
-    return usage.annual_circulation_summary(snapshot(spark, folder), period=YEAR)
+    return usage.annual_circulation_summary(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
-def interbranch_lending_balance(spark: SparkSession, folder: str) -> DataFrame:
+def interbranch_lending_balance(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """What each branch lent to and borrowed from each other branch during the year."""
-    return usage.interbranch_lending_balance(snapshot(spark, folder), period=YEAR)
+    return usage.interbranch_lending_balance(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
-def recoded_checkouts(spark: SparkSession, folder: str) -> DataFrame:
+def recoded_checkouts(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """How many of the year's checkouts no longer agree with their copy's record."""
-    return usage.recoded_checkouts(snapshot(spark, folder), period=YEAR)
+    return usage.recoded_checkouts(snapshot(spark, folder), period=Period.previous_year(as_of))
+
+
+def subject_turnover(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
+    """Each subject's stock against its use during the year."""
+    return demand.subject_turnover(snapshot(spark, folder), period=Period.previous_year(as_of))
+
+
+def stock_transfers(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
+    """The copies that stood idle all year while another branch kept lending their title."""
+    return demand.stock_transfers(snapshot(spark, folder), period=Period.previous_year(as_of))
+
+
+def patron_visits(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
+    """Each branch's borrowing visits in every month of the year."""
+    return habits.patron_visits(snapshot(spark, folder), period=Period.previous_year(as_of))
+
+
+def loan_lengths(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
+    """How long the year's loans of each material type were kept."""
+    return habits.loan_lengths(snapshot(spark, folder), period=Period.previous_year(as_of))
+
+
+def patron_retention(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
+    """How many of the year's new patrons went on borrowing, month by month."""
+    return habits.patron_retention(snapshot(spark, folder), registered=Period.previous_year(as_of))

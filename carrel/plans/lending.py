@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrel.periods import Period
-from carrel.plans.site import AS_OF, HALF_YEAR, YEAR, snapshot
+from carrel.periods import Moment, Period
+from carrel.plans.site import AS_OF, snapshot
 from carrel.reports import holds, interlibrary, network
 
 
-def hold_actions(spark: SparkSession, folder: str) -> DataFrame:
+def hold_actions(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """Who placed, denied, cancelled or transferred which hold during the year."""
-    return holds.hold_actions(snapshot(spark, folder), period=YEAR)
+    return holds.hold_actions(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
-def hold_activity(spark: SparkSession, folder: str) -> DataFrame:
+def hold_activity(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """Which patrons had which titles made ready during the year, for every pair of branches."""
-    return holds.hold_activity(snapshot(spark, folder), period=YEAR)
+    return holds.hold_activity(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
 def hold_fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,9 +22,9 @@ def hold_fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
     return holds.hold_fulfilment_times(snapshot(spark, folder))
 
 
-def ill_request_facts(spark: SparkSession, folder: str) -> DataFrame:
+def ill_request_facts(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The half-year's interlibrary loan requests."""
-    return interlibrary.ill_request_facts(snapshot(spark, folder), period=HALF_YEAR)
+    return interlibrary.ill_request_facts(snapshot(spark, folder), period=Period.previous_half_year(as_of))
 
 
 def ill_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,24 +32,24 @@ def ill_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return interlibrary.ill_transactions(snapshot(spark, folder))
 
 
-def ill_holds_last_month(spark: SparkSession, folder: str) -> DataFrame:
+def ill_holds_last_month(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """Last month's interlibrary loan events with the request's format and staff note."""
-    return interlibrary.ill_holds_last_month(snapshot(spark, folder), as_of=AS_OF)
+    return interlibrary.ill_holds_last_month(snapshot(spark, folder), as_of=as_of)
 
 
-def ill_incoming_last_month(spark: SparkSession, folder: str) -> DataFrame:
+def ill_incoming_last_month(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """Last month's interlibrary loan events with the copy that was supplied."""
-    return interlibrary.ill_incoming_last_month(snapshot(spark, folder), as_of=AS_OF)
+    return interlibrary.ill_incoming_last_month(snapshot(spark, folder), as_of=as_of)
 
 
-def ill_incoming_counts(spark: SparkSession, folder: str) -> DataFrame:
+def ill_incoming_counts(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The interlibrary loans that came in at each branch during the year."""
-    return interlibrary.ill_incoming_counts(snapshot(spark, folder), period=YEAR)
+    return interlibrary.ill_incoming_counts(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
-def ill_transaction_data(spark: SparkSession, folder: str) -> DataFrame:
+def ill_transaction_data(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The raw log rows that name the year's interlibrary loan requests."""
-    return interlibrary.ill_transaction_data(snapshot(spark, folder), period=YEAR)
+    return interlibrary.ill_transaction_data(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
 def ill_turnaround(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,28 +62,38 @@ def network_items_out(spark: SparkSession, folder: str) -> DataFrame:
     return network.network_items_out(snapshot(spark, folder))
 
 
-def network_holds_past_date(spark: SparkSession, folder: str) -> DataFrame:
+def network_holds_past_date(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The network requests that are overdue for pickup."""
-    return network.network_holds_past_date(snapshot(spark, folder), as_of=AS_OF)
+    return network.network_holds_past_date(snapshot(spark, folder), as_of=as_of)
 
 
-def items_in_transit(spark: SparkSession, folder: str) -> DataFrame:
+def items_in_transit(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The copies that set off during the year and still have not arrived."""
-    return network.items_in_transit(snapshot(spark, folder), period=YEAR)
+    return network.items_in_transit(snapshot(spark, folder), period=Period.previous_year(as_of))
 
 
-def network_contribution_review(spark: SparkSession, folder: str) -> DataFrame:
+def network_contribution_review(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The copies withheld from the network: ready to offer, missed in early 2023, or long under embargo."""
     return network.network_contribution_review(
         snapshot(spark, folder),
-        as_of=AS_OF,
+        as_of=as_of,
         exclude_material_types=[5, 6, 17, 21, 22],
         created=Period("2023-01-01", "2023-08-01"),
         material_types=[1, 2, 3, 4, 8, 14, 18, 31],
-        embargo_created_by=YEAR.start,
+        embargo_created_by=Period.previous_year(as_of).start,
     )
 
 
 def purchase_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The titles with two or more waiting holds per copy."""
     return holds.purchase_alerts(snapshot(spark, folder))
+
+
+def courier_times(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
+    """How long the holds shipped during the year took on each route."""
+    return holds.courier_times(snapshot(spark, folder), period=Period.previous_year(as_of))
+
+
+def hold_shelf_clearance(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
+    """The holds that have waited over a week for pickup, at all branches."""
+    return holds.hold_shelf_clearance(snapshot(spark, folder), as_of=as_of)

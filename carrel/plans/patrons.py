@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrel.periods import Period, shift
-from carrel.plans.site import AS_OF, YEAR, snapshot
+from carrel.periods import Moment, Period, shift
+from carrel.plans.site import AS_OF, snapshot
 from carrel.reports import housekeeping, loans, lookups, patrons
 
 # The patron codes of staff and institutions.
 _NON_PUBLIC_CODES = range(8, 13)
 
 
-def patron_selections(spark: SparkSession, folder: str) -> DataFrame:
+def patron_selections(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The long-expired patrons, the year's new ones with an account at branch 21, and those updated in it."""
+    year = Period.previous_year(as_of)
     return patrons.patron_selections(
-        snapshot(spark, folder), expired_by="2020-05-31", registered=YEAR, account_branch=21, updated=YEAR
+        snapshot(spark, folder), expired_by="2020-05-31", registered=year, account_branch=21, updated=year
     )
 
 
@@ -22,19 +23,19 @@ def address_check_dates(spark: SparkSession, folder: str) -> DataFrame:
     return patrons.address_check_dates(snapshot(spark, folder))
 
 
-def patrons_registered_last_month(spark: SparkSession, folder: str) -> DataFrame:
+def patrons_registered_last_month(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The members of the public who registered last month."""
-    return patrons.patrons_registered_last_month(snapshot(spark, folder), as_of=AS_OF, exclude_codes=_NON_PUBLIC_CODES)
+    return patrons.patrons_registered_last_month(snapshot(spark, folder), as_of=as_of, exclude_codes=_NON_PUBLIC_CODES)
 
 
-def patron_password_resets(spark: SparkSession, folder: str) -> DataFrame:
+def patron_password_resets(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The patrons updated in the year of last month, with their password reset requests."""
-    return patrons.patron_password_resets(snapshot(spark, folder), as_of=AS_OF)
+    return patrons.patron_password_resets(snapshot(spark, folder), as_of=as_of)
 
 
-def top_patrons(spark: SparkSession, folder: str) -> DataFrame:
+def top_patrons(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The 100 established patrons with the most checkouts."""
-    return patrons.top_patrons(snapshot(spark, folder), as_of=AS_OF)
+    return patrons.top_patrons(snapshot(spark, folder), as_of=as_of)
 
 
 def patrons_by_email(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +48,9 @@ def patrons_by_phone(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.patrons_by_phone(snapshot(spark, folder))
 
 
-def overdue_notices(spark: SparkSession, folder: str) -> DataFrame:
+def overdue_notices(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The day's call list for all branches."""
-    return loans.overdue_notices(snapshot(spark, folder), as_of=AS_OF)
+    return loans.overdue_notices(snapshot(spark, folder), as_of=as_of)
 
 
 def queued_notices(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,14 +58,14 @@ def queued_notices(spark: SparkSession, folder: str) -> DataFrame:
     return loans.queued_notices(snapshot(spark, folder))
 
 
-def loans_due(spark: SparkSession, folder: str) -> DataFrame:
+def loans_due(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The loans that fall due from the turn of the month on, for all branches."""
-    return loans.loans_due(snapshot(spark, folder), as_of=AS_OF)
+    return loans.loans_due(snapshot(spark, folder), as_of=as_of)
 
 
-def recently_due_loans(spark: SparkSession, folder: str) -> DataFrame:
+def recently_due_loans(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The open loans that fell due in the last two months."""
-    return loans.recently_due_loans(snapshot(spark, folder), as_of=AS_OF)
+    return loans.recently_due_loans(snapshot(spark, folder), as_of=as_of)
 
 
 def loan_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +73,13 @@ def loan_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
     return loans.loan_limit_breaches(snapshot(spark, folder))
 
 
-def patrons_clear_to_delete(spark: SparkSession, folder: str) -> DataFrame:
+def patrons_clear_to_delete(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The patrons who expired three years ago or more and have left no trace in the last twelve months."""
     return housekeeping.patrons_clear_to_delete(
-        snapshot(spark, folder), expired_by=shift(AS_OF, years=-3), quiet_during=Period.trailing(AS_OF, months=12)
+        snapshot(spark, folder), expired_by=shift(as_of, years=-3), quiet_during=Period.trailing(as_of, months=12)
     )
+
+
+def overdue_ageing(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
+    """Each branch's copies overdue by up to a week, a month, a quarter, a year and more."""
+    return loans.overdue_ageing(snapshot(spark, folder), as_of=as_of)

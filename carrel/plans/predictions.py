@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.models import forecast, hold_risk, material_types
-from carrel.periods import Period, month_start
-from carrel.plans.site import YEAR, snapshot
+from carrel.periods import Moment, Period, month_start
+from carrel.plans.site import AS_OF, snapshot
 
 
 def material_type_suggestions(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,13 +12,15 @@ def material_type_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return material_types.material_type_suggestions(snapshot(spark, folder))
 
 
-def unclaimed_hold_risk(spark: SparkSession, folder: str) -> DataFrame:
+def unclaimed_hold_risk(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The risk of each hold that became ready in the year's last quarter."""
-    last_quarter = Period(month_start(YEAR.end, -3), YEAR.end)
+    year = Period.previous_year(as_of)
+    last_quarter = Period(month_start(year.end, -3), year.end)
     return hold_risk.unclaimed_hold_risk(snapshot(spark, folder), period=last_quarter)
 
 
-def checkout_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def checkout_forecast(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """Each branch's checkouts in the first four weeks of December, forecast from January to November."""
-    training = Period(YEAR.start, month_start(YEAR.end, -1))
+    year = Period.previous_year(as_of)
+    training = Period(year.start, month_start(year.end, -1))
     return forecast.checkout_forecast(snapshot(spark, folder), training=training)

@@ -10,6 +10,7 @@ from carrel.jobs import exports
 from carrel.jobs.active_patrons import ActivePatrons
 from carrel.jobs.bounces import merge_bounced_patrons
 from carrel.jobs.log_load import StoredLog
+from carrel.periods import Moment
 from carrel.plans.site import AS_OF, snapshot
 from carrel.reports import counts
 from carrel.sources.folders import new_run_folder
@@ -33,9 +34,9 @@ def item_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.item_counts(snapshot(spark, folder))
 
 
-def patron_counts(spark: SparkSession, folder: str) -> DataFrame:
+def patron_counts(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The monthly count of patrons by patron code."""
-    return counts.patron_counts(snapshot(spark, folder), as_of=AS_OF)
+    return counts.patron_counts(snapshot(spark, folder), as_of=as_of)
 
 
 def shelf_location_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,17 +44,17 @@ def shelf_location_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.shelf_location_counts(snapshot(spark, folder), exclude_branches=_UNSHELVED_BRANCHES)
 
 
-def monthly_export(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_export(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """Write the four monthly counts as CSV, and return their rows."""
     output = new_run_folder(spark, "monthly-export")
-    written = exports.export_monthly(snapshot(spark, folder), output, as_of=AS_OF, exclude_branches=_UNSHELVED_BRANCHES)
+    written = exports.export_monthly(snapshot(spark, folder), output, as_of=as_of, exclude_branches=_UNSHELVED_BRANCHES)
     return exports.read_monthly_counts(spark, written)
 
 
-def semiannual_export(spark: SparkSession, folder: str) -> DataFrame:
+def semiannual_export(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """Write the half-year's two extracts as CSV, and return their control totals."""
     output = new_run_folder(spark, "semiannual-export")
-    return exports.control_totals(spark, exports.export_semiannual(snapshot(spark, folder), output, as_of=AS_OF))
+    return exports.control_totals(spark, exports.export_semiannual(snapshot(spark, folder), output, as_of=as_of))
 
 
 def transaction_log_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,14 @@
-"""The reporting calendar that the standing runs share, and how they open a snapshot."""
+"""The values that the standing runs share, and how they open a snapshot."""
 
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from carrel.periods import Period
 from carrel.session import with_defaults
 from carrel.sources.tables import Tables
 
-# The moment at which the snapshot was taken, and the last year and half-year that had closed by then.
+# The moment at which the current snapshot was taken. A run counts back from it unless given another.
 AS_OF = datetime(2025, 1, 15, 12)
-YEAR = Period.year(AS_OF.year - 1)
-HALF_YEAR = Period.previous_half_year(AS_OF)
 
 # The batch of vendor records that is under review.
 IMPORT_FILE = "load_07.mrc"

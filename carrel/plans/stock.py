@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.codes import RecordStatus
-from carrel.plans.site import IMPORT_FILE, YEAR, snapshot
+from carrel.periods import Moment, Period
+from carrel.plans.site import AS_OF, IMPORT_FILE, snapshot
 from carrel.reports import housekeeping, items, lookups, stock
 from carrel.reports.items import ItemFilter
 
@@ -37,13 +38,14 @@ def item_policy_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     return items.item_selections(snapshot(spark, folder), selections=selections, columns=[])
 
 
-def item_selections(spark: SparkSession, folder: str) -> DataFrame:
+def item_selections(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """Five work lists of copies, chosen by shelf, creation time, hold restriction or import file."""
+    year = Period.previous_year(as_of)
     selections = {
         "no_shelf": ItemFilter(record_status=_FINAL, missing=["shelf_location_id"]),
         "on_shelf": ItemFilter(record_status=_FINAL, include={"shelf_location_id": [8]}),
-        "new_stock": ItemFilter(created=YEAR, flags={"ill_flag": False}),
-        "hold_restricted": ItemFilter(created=YEAR, hold_restricted=True),
+        "new_stock": ItemFilter(created=year, flags={"ill_flag": False}),
+        "hold_restricted": ItemFilter(created=year, hold_restricted=True),
         "import_file": ItemFilter(import_file=IMPORT_FILE),
     }
     return items.item_selections(snapshot(spark, folder), selections=selections)

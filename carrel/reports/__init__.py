@@ -5,6 +5,8 @@ from carrel.reports import (
     catalogue,
     circulation,
     counts,
+    demand,
+    habits,
     holdings,
     holds,
     housekeeping,
@@ -25,6 +27,8 @@ __all__ = [
     "catalogue",
     "circulation",
     "counts",
+    "demand",
+    "habits",
     "holdings",
     "holds",
     "housekeeping",

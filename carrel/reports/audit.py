@@ -15,6 +15,7 @@ from carrel.operators.sequences import with_next
 from carrel.operators.shaping import aggregate, sorted_by
 from carrel.periods import Period
 from carrel.registry import report
+from carrel.sources.schemas import column_names
 from carrel.sources.tables import Tables
 
 _EVENT_TYPE = Code("transaction_type", label="event_type")
@@ -31,8 +32,9 @@ def transaction_data(
 ) -> DataFrame:
     """The flat view of the log: each attribute row with the columns of its header."""
     events = select_events(tables, types, period)
-    details = events.details.where(among("transaction_subtype_id", subtypes))
-    return look_up(details, events.headers, "transaction_id").selectExpr(
+    details = events.details.selectExpr(*column_names("transaction_details"))
+    wanted = details.where(among("transaction_subtype_id", subtypes))
+    return look_up(wanted, events.headers, "transaction_id").selectExpr(
         "transaction_id", "transaction_type_id", "branch_id AS organization_id", "user_id", "workstation_id",
         "event_time AS tran_client_date", "transaction_date", "transaction_subtype_id", "num_value", "date_value",
     )

@@ -1,30 +1,28 @@
 """Holds: who acted on them, who waited for what, and for how long."""
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.codes import Attribute, Event
 from carrel.functions import literal
-from carrel.functions.dates import whole_seconds
-from carrel.functions.filters import all_of, among, equal_to
+from carrel.functions.dates import instant, whole_seconds
+from carrel.functions.filters import all_of, among, during, equal_to
 from carrel.operators.events import select_events
 from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, STAFF_NAME, Branch, Code, decode
-from carrel.operators.quantiles import exact_quantiles
+from carrel.operators.quantiles import MEDIAN, P90, summarize
 from carrel.operators.records import bib_titles, in_stock
-from carrel.operators.sequences import milestones
+from carrel.operators.sequences import latest_events, milestones
 from carrel.operators.shaping import aggregate, sorted_by
-from carrel.periods import Period
+from carrel.periods import Moment, Period, shift
 from carrel.registry import report
 from carrel.sources.folders import materialize
 from carrel.sources.tables import Tables
 
 _STAFF_ACTIONS = (Event.HOLD_PLACED, Event.HOLD_DENIED, Event.HOLD_CANCELLED, Event.HOLD_TRANSFERRED)
 _HOLD_ACTION = Code("transaction_type", label="hold_action")
-_WAIT_QUANTILES = {"median_wait_seconds": Fraction(1, 2), "p90_wait_seconds": Fraction(9, 10)}
 
 
 @report
@@ -111,16 +109,66 @@ def hold_fulfilment_times(tables: Tables) -> DataFrame:
         hold_history(tables, pickup=Attribute.PICKUP_BRANCH),
         "hold_id",
         {"placed_at": Event.HOLD_PLACED, "filled_at": Event.HOLD_READY},
-        pickup=f"min(if(transaction_type_id = {Event.HOLD_PLACED}, pickup, NULL))",
+        pickup_branch_id=f"min(if(transaction_type_id = {Event.HOLD_PLACED}, pickup, NULL))",
         unclaimed=f"bool_or(transaction_type_id = {Event.HOLD_UNCLAIMED})",
     )
-    wait = whole_seconds("placed_at", "filled_at")
-    holds = materialize(timeline.selectExpr("pickup", "unclaimed", f"{wait} AS wait"))
-    totals = aggregate(
-        holds, "pickup AS pickup_branch_id", placed="count(*)", filled="count(wait)", unclaimed="count_if(unclaimed)"
+    return summarize(
+        timeline.selectExpr("pickup_branch_id", "unclaimed", f"{whole_seconds('placed_at', 'filled_at')} AS wait"),
+        ["pickup_branch_id"],
+        "wait",
+        {"median_wait_seconds": MEDIAN, "p90_wait_seconds": P90},
+        placed="count(*)",
+        filled="count(wait)",
+        unclaimed="count_if(unclaimed)",
     )
-    waits = exact_quantiles(holds, "pickup", "wait", _WAIT_QUANTILES)
-    return totals.join(waits, F.expr("pickup_branch_id <=> pickup"), "left").drop("pickup")
+
+
+@report
+def courier_times(tables: Tables, *, period: Period | None = None) -> DataFrame:
+    """Per route between two branches, how many holds were shipped and arrived, and in how many whole hours.
+
+    A trip starts when a hold is first shipped, which must be in the period, and leads to the pickup branch
+    logged then. It ends when the hold is first ready after that.
+    """
+    events = _hold_events(tables, [Event.HOLD_SHIPPED, Event.HOLD_READY], pickup=Attribute.PICKUP_BRANCH)
+    shipment = "struct(event_time, transaction_id, branch_id, pickup)"
+    timeline = milestones(
+        materialize(events),
+        "hold_id",
+        {"shipped_at": Event.HOLD_SHIPPED, "ready_at": Event.HOLD_READY},
+        shipment=f"min(if(transaction_type_id = {Event.HOLD_SHIPPED}, {shipment}, NULL))",
+    )
+    trips = timeline.where(during("shipped_at", period)).selectExpr(
+        "shipment.branch_id AS from_branch_id",
+        "shipment.pickup AS to_branch_id",
+        f"{whole_seconds('shipped_at', 'ready_at')} div 3600 AS hours",
+    )
+    route, quantiles = ["from_branch_id", "to_branch_id"], {"median_hours": MEDIAN, "p90_hours": P90}
+    return summarize(trips, route, "hours", quantiles, shipped="count(*)", arrived="count(hours)")
+
+
+@report
+def hold_shelf_clearance(tables: Tables, *, as_of: Moment, days: int = 7, branch: int | None = None) -> DataFrame:
+    """The copies to take off each branch's hold shelf, longest waiting first.
+
+    These are the holds whose latest event made them ready over ``days`` ago. A hold stays on the list even
+    if its copy or its patron has since been deleted.
+    """
+    events = _hold_events(tables, Event.ALL_HOLD, patron_id=Attribute.PATRON, item_id=Attribute.ITEM)
+    holds = latest_events(events, "hold_id", "transaction_type_id", "branch_id", "patron_id", "item_id")
+    left_over = all_of(
+        equal_to("transaction_type_id", Event.HOLD_READY),
+        f"event_time < {instant(shift(as_of, days=-days))}",
+        equal_to("branch_id", branch),
+    )
+    patrons = tables["patrons"].selectExpr("patron_id", "patron_full_name AS patron_name")
+    items = tables["item_records"].selectExpr("item_id", "bib_id", "barcode AS item_barcode")
+    waiting = look_up(holds.where(left_over), patrons, "patron_id", "left")
+    waiting = look_up(waiting, items, "item_id", "left")
+    rows = look_up(waiting, bib_titles(tables), "bib_id", "left").selectExpr(
+        "branch_id", "hold_id", "event_time AS ready_at", "patron_id", "patron_name", "item_id", "item_barcode", "title"
+    )
+    return sorted_by(rows, "branch_id", "ready_at", "hold_id")
 
 
 @report
@@ -129,8 +177,7 @@ def purchase_alerts(tables: Tables, *, holds_per_copy: int = 2) -> DataFrame:
 
     A hold is waiting if its latest event placed it or made it pending. The longest queue comes first.
     """
-    events = select_events(tables, Event.ALL_HOLD).where("event_time IS NOT NULL")
-    logged = events.with_lowest({"hold_id": Attribute.HOLD, "bib_id": Attribute.BIB}).where("hold_id IS NOT NULL")
+    logged = _hold_events(tables, Event.ALL_HOLD, bib_id=Attribute.BIB)
     latest_type = "max_by(transaction_type_id, struct(event_time, transaction_id))"
     holds = aggregate(logged, "hold_id", bib_id="min(bib_id)", status=latest_type)
     waiting = holds.where(among("status", [Event.HOLD_PLACED, Event.HOLD_PENDING]))
@@ -143,3 +190,10 @@ def purchase_alerts(tables: Tables, *, holds_per_copy: int = 2) -> DataFrame:
     )
     rows = queues.join(bib_titles(tables), "bib_id").selectExpr("bib_id", "title", "author", "waiting_holds", "copies")
     return sorted_by(rows, F.desc("waiting_holds"), "bib_id")
+
+
+def _hold_events(tables: Tables, types: Sequence[int], **attributes: int) -> DataFrame:
+    """Each timed event that names a hold once, with the lowest ``hold_id`` and further attributes that it logged."""
+    events = select_events(tables, types).where("event_time IS NOT NULL")
+    headers = events.keeping("transaction_type_id", "event_time", "branch_id")
+    return headers.with_lowest({"hold_id": Attribute.HOLD} | attributes).where("hold_id IS NOT NULL")

@@ -13,9 +13,11 @@ from carrel.operators.events import event_headers, select_events
 from carrel.operators.joins import look_up
 from carrel.operators.labels import Code, decode
 from carrel.operators.records import ON_LOAN, isbn_entries, item_rows, patron_rows
+from carrel.operators.sequences import latest_events
 from carrel.operators.shaping import aggregate, label_selections
 from carrel.periods import Moment, Period
 from carrel.registry import report
+from carrel.reports.circulation import item_movements
 from carrel.sources.tables import Tables
 
 _MINUTE, _DAY, _YEAR = 60, 86_400, 365 * 86_400
@@ -46,19 +48,17 @@ def loan_conflicts(tables: Tables, *, branch: int | None = None) -> DataFrame:
     A copy is ``out_without_loan`` or has a ``loan_while_not_out`` by its own record. By its latest checkout
     or return in the log, a copy on loan is ``already_returned`` or was last ``lent_to_another`` patron.
     """
-    events = select_events(tables, [Event.CHECKOUT, Event.RETURN]).where("event_time IS NOT NULL")
-    movements = events.with_lowest({"item_id": Attribute.ITEM, "patron_id": Attribute.PATRON})
-    latest = "max(struct(event_time, transaction_id, transaction_type_id, patron_id))"
-    last_moves = aggregate(movements.where("item_id IS NOT NULL"), "item_id", latest=latest)
+    movements = item_movements(tables, patron_id=Attribute.PATRON)
+    last_moves = latest_events(movements, "item_id", "transaction_type_id", "patron_id")
     is_out = among("item_status_id", [ItemStatus.OUT, ItemStatus.OUT_ON_ILL])
     conflicts = {
         "out_without_loan": f"{is_out} AND NOT {ON_LOAN}",
         "loan_while_not_out": f"{ON_LOAN} AND NOT {is_out}",
-        "already_returned": f"{ON_LOAN} AND latest.transaction_type_id = {Event.RETURN}",
-        "lent_to_another": f"latest.transaction_type_id = {Event.CHECKOUT} AND latest.patron_id != loan_patron_id",
+        "already_returned": f"{ON_LOAN} AND transaction_type_id = {Event.RETURN}",
+        "lent_to_another": f"transaction_type_id = {Event.CHECKOUT} AND patron_id != loan_patron_id",
     }
     return label_selections(item_rows(tables, branch).join(last_moves, "item_id", "left"), conflicts).selectExpr(
-        "selection", "item_id", "branch_id", "item_status_id", "loan_patron_id", "latest.event_time AS last_moved_at"
+        "selection", "item_id", "branch_id", "item_status_id", "loan_patron_id", "event_time AS last_moved_at"
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from carrel.codes import OVERDUE_NOTICE_TYPES
+from carrel.functions import literal
 from carrel.functions.dates import instant, iso_day_text
 from carrel.functions.filters import all_of, among, during, equal_to
 from carrel.functions.text import clip
@@ -91,6 +92,28 @@ def recently_due_loans(tables: Tables, *, as_of: Moment, months: int = 2) -> Dat
     return sorted_by(loans.selectExpr("branch_name", *_LOAN_AND_CONTACT), "patron_name", "item_barcode")
 
 
+@report
+def overdue_ageing(tables: Tables, *, as_of: Moment, bands: Sequence[int] = (1, 8, 31, 91, 366)) -> DataFrame:
+    """Each branch's overdue copies by how late they are, with their borrowers and what replacing them would cost.
+
+    ``bands`` are the calendar days overdue at which each band begins; ``days_overdue`` names a row's band.
+    """
+    if not bands:
+        raise ValueError("give at least one band")
+    late = f"datediff({instant(as_of)}, loan_due_date)"
+    cases = " ".join(f"WHEN {late} >= {literal(days)} THEN {literal(days)}" for days in sorted(bands, reverse=True))
+    banded = item_rows(tables).where(ON_LOAN).selectExpr("*", f"CASE {cases} END AS days_overdue")
+    totals = aggregate(
+        banded.where("days_overdue IS NOT NULL"),
+        "branch_id",
+        "days_overdue",
+        loans="count(*)",
+        patrons="count(DISTINCT loan_patron_id)",
+        total_price="coalesce(sum(price), 0)",
+    )
+    return sorted_by(totals, "branch_id", "days_overdue")
+
+
 @report
 def loan_limit_breaches(tables: Tables) -> DataFrame:
     """Patrons with more copies of a material type on loan than the lending branch's strictest limit."""

@@ -9,6 +9,7 @@ from carrel.operators.joins import look_up, near
 from carrel.operators.keys import Keys, listed_ids, match_ids, match_text, pasted_keys
 from carrel.operators.shaping import stack
 from carrel.registry import report
+from carrel.sources.schemas import column_names
 from carrel.sources.tables import Tables
 
 _PHONE_FIELDS = ("phone_voice1", "phone_voice2", "phone_voice3")
@@ -61,7 +62,8 @@ def transaction_lookup(tables: Tables, *, transactions: Keys | None = None) -> D
     ids = listed_ids(tables.spark, _or_pasted(tables, transactions, "transaction_id"), "transaction_id")
     nearby = near(ids, "transaction_id")
     headers = nearby(tables["transaction_headers"]).join(ids.distinct(), "transaction_id", "left_semi")
-    return look_up(nearby(tables["transaction_details"]), headers, "transaction_id").selectExpr(
+    details = nearby(tables["transaction_details"]).selectExpr(*column_names("transaction_details"))
+    return look_up(details, headers, "transaction_id").selectExpr(
         "transaction_id", "transaction_type_id", "transaction_subtype_id", "num_value", "date_value"
     )
 

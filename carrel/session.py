@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 _AT_START = {
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2,000 shuffle partitions Spark keeps only average block sizes, which would hide a frequent key.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -15,6 +17,11 @@ _AT_START = {
 _DEFAULTS = {
     # Split a frequent join key even if that costs another shuffle; see carrel.operators.joins.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark measures skew in compressed bytes, of which a row of a frequent key takes about five. Under its
+    # own thresholds one task would join fifty million such rows before anything was split.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # The JVM lower-cases Unicode as well, and unlike ICU needs no seconds of start-up in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -103,6 +103,9 @@ SCHEMAS = {
 # The partition column, yyyyMM of tran_client_date, of log tables that are stored split by month.
 EVENT_MONTH = "event_month"
 
+# What a detail row of the stored log repeats of its header.
+EVENT_STAMP = ("transaction_type_id", "tran_client_date", EVENT_MONTH)
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column, or stores it under another type."""

@@ -28,15 +28,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def gathered(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """The rows shuffled for writing: a partition gets few files, yet a large one is split over many tasks."""
+    lane = f"pmod(hash({rows.columns[0]}), {_WRITERS_PER_PARTITION}) AS _lane"
+    return rows.selectExpr("*", lane).hint("rebalance", *partition_by, "_lane").drop("_lane")
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet table in place of an earlier one.
 
-    Rebalancing gives each partition few files, yet splits a large one over many tasks. It also has Spark
-    compute all rows before it touches the earlier table, which so survives a failure to read them.
+    Spark finishes the shuffles behind ``rows`` before it touches the earlier table. If there are any, that
+    table therefore survives a failure to read the new rows.
     """
-    lane = f"pmod(hash({rows.columns[0]}), {_WRITERS_PER_PARTITION}) AS _lane"
-    balanced = rows.selectExpr("*", lane).hint("rebalance", *partition_by, "_lane").drop("_lane")
-    balanced.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 class Tables:

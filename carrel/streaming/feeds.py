@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.codes import OVERDUE_NOTICE_TYPES, Attribute, Event
-from carrel.functions.filters import among
+from carrel.functions.filters import among, equal_to
 from carrel.operators.events import Events, as_events
 from carrel.operators.joins import look_up, near
 from carrel.operators.records import ON_LOAN
@@ -116,7 +116,7 @@ def feed_checkout_items(spark: SparkSession, source: str, output: str, pace: Pac
     """
     folder = f"{output}/checkout_items"
     columns = "transaction_id bigint, item_id bigint, event_time timestamp_ntz, branch_id bigint"
-    arrivals = AppendTable(spark, f"{folder}/arrivals", columns)
+    arrivals = AppendTable(spark, f"{folder}/arrivals", f"{columns}, load string")
     matches = AppendTable(spark, f"{folder}/matches", f"{columns}, bib_id bigint")
     pair = ["transaction_id", "item_id"]
 
@@ -124,18 +124,18 @@ def feed_checkout_items(spark: SparkSession, source: str, output: str, pace: Pac
         return rows.where("item_id IS NULL").drop("item_id"), rows.where("item_id IS NOT NULL").select(*pair)
 
     def apply(load: str, batch: DataFrame) -> None:
-        (headers, copies), matched = halves(batch), matches.read()
-        if arrivals.loads:
+        arrivals.add(load, batch.withColumn("load", F.lit(load)))
+        arrived, matched, is_new = arrivals.read(), matches.read(), equal_to("load", load)
+        headers, copies = halves(arrived.where(is_new))
+        if len(arrivals.loads) > 1:
             near_headers, near_copies = near(headers, "transaction_id"), near(copies, "transaction_id")
-            earlier_headers, earlier_copies = halves(arrivals.read())
+            earlier_headers, earlier_copies = halves(arrived.where(f"NOT {is_new}"))
             headers = stack([headers, near_copies(earlier_headers)])
             copies = stack([copies, near_headers(earlier_copies)])
             matched = near_copies(matched)
-        unmatched = look_up(copies, headers, "transaction_id").distinct().join(matched, pair, "left_anti")
+        complete = look_up(copies.transform(near(headers, "transaction_id")), headers, "transaction_id").distinct()
         items = read_table(spark, source, "item_records").select("item_id", "bib_id")
-        # In this order, a batch that is replayed after a stop never meets its own rows among the arrivals.
-        matches.add(load, look_up(unmatched, items, "item_id", "left"))
-        arrivals.add(load, batch)
+        matches.add(load, look_up(complete.join(matched, pair, "left_anti"), items, "item_id", "left"))
 
     events = as_events(read_stream(spark, source, "transaction_headers", pace))
     checkouts = events.where(f"transaction_type_id = {Event.CHECKOUT}")

@@ -8,7 +8,7 @@ import random
 from datetime import timedelta
 from decimal import Decimal
 
-from tests.support import at
+from tests.support import at, details, header
 
 HUGE_ID = 2**62 + 1
 
@@ -83,7 +83,7 @@ _ATTRIBUTES = {
     3008: (38,),
     7200: (),
     7201: (),
-    **dict.fromkeys((6005, 6006, 6008, 6009, 6010, 6058), _HOLD_ATTRIBUTES),
+    **dict.fromkeys((6005, 6006, 6008, 6009, 6010, 6012, 6058), _HOLD_ATTRIBUTES),
     **dict.fromkeys((6033, 6035, 6036), _ILL_ATTRIBUTES),
 }
 
@@ -93,6 +93,23 @@ _REQUESTS, _TRANSACTIONS = range(1, 400), [-5, 0, *range(2, 1500), HUGE_ID]
 
 def odd_tables(seed=1):
     """The rows of every table, as lists of dicts."""
+    planted = _title_in_demand_elsewhere()
+    return {table: rows + planted.get(table, []) for table, rows in _drawn_tables(seed).items()}
+
+
+def _title_in_demand_elsewhere():
+    """Too rare to be drawn: two branches lend one copy of a title equally often while two other copies idle."""
+    copy = {"bib_id": 5000, "assigned_branch_id": 3, "record_status_id": 1, "item_status_id": 1, "ill_flag": False}
+    lenders = {5001: 8, 5002: 8, 5003: 5, 5004: 5, 5005: 3, 5006: 3, 5007: 3}
+    return {
+        "bibs": [{"bib_id": 5000}],
+        "item_records": [copy | {"item_id": item, "creation_date": at("2023-05-01")} for item in (5000, 5001, 5002)],
+        "transaction_headers": [header(number, 6001, organization_id=branch) for number, branch in lenders.items()],
+        "transaction_details": [row for number in lenders for row in details(number, (38, 5000))],
+    }
+
+
+def _drawn_tables(seed):
     draw = _Draw(seed)
     headers = [draw.header(transaction_id) for transaction_id in _TRANSACTIONS]
     items = [draw.item(item_id) for item_id in _ITEMS]

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carrel.periods import Period
+from carrel.plans.site import AS_OF
 from carrel.sources.schemas import SCHEMAS
 from carrel.sources.tables import table_path
 
 JVM_ZONE = "Asia/Kolkata"
 
+YEAR, HALF_YEAR = Period.previous_year(AS_OF), Period.previous_half_year(AS_OF)
+
 at = datetime.fromisoformat
 
 

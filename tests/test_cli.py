@@ -84,6 +84,13 @@ def test_a_standing_run_in_test_mode(command, tmp_path):
     assert len(read_report(tmp_path, "marc_fields")) == 10
 
 
+def test_several_standing_runs_for_another_date(command, tmp_path):
+    assert command("run", "checkout_facts", "hold_routing", "--as-of", "2024-08-01") == 0
+    months = {row["event_time"][:7] for row in read_report(tmp_path, "checkout_facts")}
+    assert (min(months), max(months)) == ("2024-01", "2024-06")
+    assert read_report(tmp_path, "hold_routing")
+
+
 def test_exit_codes(command, tmp_path):
     assert command("report", "staff_logins", "period=2025-01-01..2024-01-01") == 2
     assert main(["report", "shelf_list", "--input", f"{tmp_path}/absent"]) == 2

@@ -1,21 +1,32 @@
 """The batch jobs: what they write, and how they behave when rerun or when a part fails."""
 
 import logging
+import re
 
 import pytest
 
-from carrel import Period, Tables
+from carrel import REPORTS, Period, Tables
 from carrel.jobs.active_patrons import ActivePatrons
 from carrel.jobs.bounces import merge_bounced_patrons
 from carrel.jobs.checkout_counts import CheckoutCounts
 from carrel.jobs.exports import ExportError, export_monthly, export_semiannual
 from carrel.jobs.log_load import StoredLog
 from carrel.plans import statements
-from carrel.plans.site import AS_OF, HALF_YEAR
+from carrel.plans.site import AS_OF
 from carrel.reports.audit import transaction_data
 from carrel.reports.circulation import checkout_facts
-from carrel.sources.schemas import SCHEMAS, SchemaError
-from tests.support import assert_matches_sql, bag, header, listed, physical_plan, read_report, run_sql
+from carrel.sources.schemas import EVENT_STAMP, SCHEMAS, SchemaError
+from tests.support import (
+    HALF_YEAR,
+    assert_matches_sql,
+    bag,
+    header,
+    listed,
+    physical_plan,
+    read_report,
+    run_sql,
+    spark_settings,
+)
 
 MONTHLY = ["Bib_Count_202412", "Item_Count_202412", "Patron_Count_202412", "ShelfLocation_Count_202412"]
 
@@ -70,7 +81,7 @@ def test_the_stored_log_holds_every_row_once_and_serves_reports_by_month(spark,
     stored.load(odd)
     stored.load(odd)
     served = stored.serve(odd)
-    assert bag(served["transaction_details"].drop("event_month")) == bag(odd["transaction_details"])
+    assert bag(served["transaction_details"].drop(*EVENT_STAMP)) == bag(odd["transaction_details"])
     assert set(bag(stored.quarantined(), "reason")) == {("no_header",), ("no_time",), ("no_type",)}
 
     flat = transaction_data(served, period=HALF_YEAR).where("transaction_type_id IS NOT NULL")
@@ -79,6 +90,37 @@ def test_the_stored_log_holds_every_row_once_and_serves_reports_by_month(spark,
     assert_matches_sql(checkout_facts(served, period=HALF_YEAR), statements()["checkout_facts"], odd_folder)
 
 
+@pytest.fixture(scope="module")
+def served(spark, odd, tmp_path_factory):
+    """The awkward tables, with the details taken from a stored log."""
+    stored = StoredLog(spark, str(tmp_path_factory.mktemp("log")))
+    stored.load(odd)
+    return stored.serve(odd)
+
+
+def test_served_details_are_filtered_by_type_and_time_in_the_scan(spark, served):
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plan = physical_plan(transaction_data(served, types=[6033], period=HALF_YEAR))
+    (scan,) = re.findall(r"FileScan parquet \[[^\]]*num_value.*", plan)
+    assert "EqualTo(transaction_type_id,6033)" in scan and "LessThan(tran_client_date" in scan
+
+
+@pytest.mark.parametrize(
+    ("name", "given"),
+    [
+        ("transaction_data", {}),
+        ("transaction_lookup", {}),
+        ("log_rule_audit", {}),
+        ("ill_transactions", {}),
+        ("annual_circulation_summary", {"period": HALF_YEAR}),
+        ("hold_activity", {"period": HALF_YEAR, "item_branch_attribute": None}),
+    ],
+)
+def test_a_report_is_the_same_from_the_stored_log(odd, served, name, given):
+    expected = bag(REPORTS[name](odd, **given))
+    assert expected and bag(REPORTS[name](served, **given)) == expected
+
+
 def test_the_log_load_fails_on_a_missing_column(spark, odd, tmp_path):
     odd["transaction_headers"].drop("user_id").write.parquet(f"{tmp_path}/in/transaction_headers.parquet")
     with pytest.raises(SchemaError, match="user_id is missing"):

@@ -44,7 +44,7 @@ def test_closed_periods(as_of, month, half_year):
 @settings(database=None, deadline=None)
 @given(strategies.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1)))
 def test_consecutive_periods_neither_overlap_nor_leave_a_gap(as_of):
-    for previous in (Period.previous_month, Period.previous_half_year):
+    for previous in (Period.previous_month, Period.previous_half_year, Period.previous_year):
         latest = previous(as_of)
         assert latest.end <= as_of
         assert previous(latest.start).end == latest.start

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from carrel import REPORTS, Period
 from carrel.operators.marc import MarcTest
-from carrel.plans.site import AS_OF, YEAR
+from carrel.plans.site import AS_OF
 from carrel.reports import circulation, counts, holds, housekeeping, items, loans, patrons, stock, usage
 from carrel.reports.catalogue import BibFilter, bib_selections
 from carrel.reports.items import ItemFilter
-from tests.support import at, bag, branch, code, details, header, listed, values
+from tests.support import YEAR, at, bag, branch, code, details, header, listed, values
 
 IN_YEAR, NOW = {"period": YEAR}, {"as_of": AS_OF}
 

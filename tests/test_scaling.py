@@ -7,10 +7,9 @@ import pytest
 from carrel.operators import events
 from carrel.operators.joins import look_up
 from carrel.operators.shaping import aggregate, sorted_by
-from carrel.plans.site import YEAR
 from carrel.reports import audit, catalogue, circulation, items
 from carrel.sources.folders import materialize
-from tests.support import bag, physical_plan, spark_settings
+from tests.support import YEAR, bag, physical_plan, spark_settings
 
 # Thresholds under which a few megabytes behave as terabytes do under the defaults.
 LARGE_TABLES = {

@@ -12,7 +12,7 @@ from carrel.sources.csv_files import read_csv, write_csv
 from carrel.sources.folders import Location, materialize, shared_folder
 from carrel.sources.schemas import SchemaError, conform
 from carrel.sources.stored import AppendTable, UpsertTable
-from carrel.sources.tables import replace_table
+from carrel.sources.tables import gathered, replace_table
 from tests.support import at, bag, frame, listed, physical_plan, read_report, spark_settings, values
 
 
@@ -70,11 +70,15 @@ def test_csv_keeps_awkward_text_and_fractions(spark, tmp_path):
 
 def test_a_replaced_table_loses_its_old_partitions_but_survives_a_failed_read(spark, tmp_path):
     path = f"{tmp_path}/table"
+
+    def replace_with(ids):
+        replace_table(gathered(ids.selectExpr("id", "id AS part"), ["part"]), path, ["part"])
+
     with spark_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for first in (0, 5):
-            replace_table(spark.range(first, first + 2).selectExpr("id", "id AS part"), path, ["part"])
+            replace_with(spark.range(first, first + 2))
     with pytest.raises(Exception, match="broke off"):
-        replace_table(failing(spark).selectExpr("id", "id AS part"), path, ["part"])
+        replace_with(failing(spark))
     assert values(spark.read.parquet(path), "id") == [5, 6]
 
 
