@@ -20,6 +20,8 @@ _STORED_SCHEMA = f"""
     is_detail boolean, reason string, destination string, {EVENT_MONTH} string
 """
 
+_MONTH = month_label("tran_client_date")
+
 _REJECTION_REASON = """
     CASE WHEN has_header IS NULL THEN 'no_header'
          WHEN tran_client_date IS NULL THEN 'no_time'
@@ -28,7 +30,7 @@ _REJECTION_REASON = """
 
 
 class StoredLog:
-    """The stored log within a folder: a table of loaded rows and a quarantine, both split by month."""
+    """The stored log within a folder: a table of loaded rows, split by month, and a quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -44,9 +46,7 @@ class StoredLog:
         the price of shuffling the largest table a second time and with a header on every row.
         """
         headers = tables["transaction_headers"].selectExpr(
-            *column_names("transaction_headers"),
-            "TRUE AS has_header",
-            f"{month_label('tran_client_date')} AS {EVENT_MONTH}",
+            *column_names("transaction_headers"), "TRUE AS has_header", f"{_MONTH} AS month"
         )
         details = tables["transaction_details"].selectExpr(*column_names("transaction_details"), "TRUE AS is_detail")
         # Spark cannot split a bulk change in a full outer join, so bare headers get a blank row to join from.
@@ -56,6 +56,7 @@ class StoredLog:
             look_up(stack([details, blanks]), headers, "transaction_id", "left")
             .selectExpr("*", f"{_REJECTION_REASON} AS reason")
             .selectExpr("*", "if(reason IS NULL, 'loaded', 'quarantine') AS destination")
+            .selectExpr("*", f"if(reason IS NULL, month, NULL) AS {EVENT_MONTH}")
         )
         replace_table(conform(rows, _STORED_SCHEMA), self._path, partition_by=["destination", EVENT_MONTH])
         log.info("stored the log in %s", self._path)
@@ -66,7 +67,7 @@ class StoredLog:
 
     def quarantined(self) -> DataFrame:
         """The rejected rows, each with its ``reason``."""
-        return self._read().where("destination = 'quarantine'").drop("destination")
+        return self._read().where("destination = 'quarantine'").drop("destination", EVENT_MONTH)
 
     def serve(self, tables: Tables) -> Tables:
         """The tables with their details taken from here, where each row has its event's type and time.
@@ -78,9 +79,11 @@ class StoredLog:
 
     def summary(self) -> DataFrame:
         """Transactions and attribute rows per outcome and month. The latter add up to the source's size."""
+        loaded = self.loaded().selectExpr("*", "'loaded' AS outcome")
+        rejected = self.quarantined().selectExpr("*", "reason AS outcome", f"{_MONTH} AS {EVENT_MONTH}")
         return aggregate(
-            self._read(),
-            "coalesce(reason, 'loaded') AS outcome",
+            stack([loaded, rejected]),
+            "outcome",
             EVENT_MONTH,
             transactions="count(DISTINCT transaction_id)",
             detail_rows="count_if(is_detail)",

@@ -27,7 +27,8 @@ def happened_during(log: DataFrame, period: Period | None) -> DataFrame:
     """Log rows with a client time in the period, reading only its months if the log is split by month."""
     if period is not None and EVENT_MONTH in log.columns:
         first, last = period.months
-        log = log.where(f"{EVENT_MONTH} BETWEEN {literal(first)} AND {literal(last)}")
+        # Quarantined rows are stored under no month, even if they have a time.
+        log = log.where(f"{EVENT_MONTH} BETWEEN {literal(first)} AND {literal(last)} OR {EVENT_MONTH} IS NULL")
     return log.where(during("tran_client_date", period))
 
 

@@ -71,6 +71,11 @@ class Period:
         checked = cls(start, last)
         return cls(checked.start, checked.end + timedelta.resolution)
 
+    @classmethod
+    def since(cls, start: Moment) -> Period:
+        """All times from ``start`` on."""
+        return cls(start, datetime.max)
+
     @classmethod
     def trailing(cls, as_of: Moment, months: int) -> Period:
         """The months up to ``as_of``, with both ends included."""

@@ -34,9 +34,9 @@ def checkouts(tables: Tables, period: Period | None) -> Events:
     return select_events(tables, [Event.CHECKOUT], period)
 
 
-def item_movements(tables: Tables, **attributes: int) -> DataFrame:
+def item_movements(tables: Tables, period: Period | None = None, **attributes: int) -> DataFrame:
     """Each timed checkout and return once, with the lowest ``item_id`` and further attributes that it logged."""
-    events = select_events(tables, [Event.CHECKOUT, Event.RETURN]).where("event_time IS NOT NULL")
+    events = select_events(tables, [Event.CHECKOUT, Event.RETURN], period).where("event_time IS NOT NULL")
     return events.with_lowest({"item_id": Attribute.ITEM} | attributes).where("item_id IS NOT NULL")
 
 

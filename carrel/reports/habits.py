@@ -10,7 +10,7 @@ from carrel.operators.joins import look_up
 from carrel.operators.quantiles import MEDIAN, P90, summarize
 from carrel.operators.sequences import with_next
 from carrel.operators.shaping import aggregate, sorted_by
-from carrel.periods import Period
+from carrel.periods import Period, month_start
 from carrel.registry import report
 from carrel.reports.circulation import checkouts, item_movements
 from carrel.sources.tables import Tables
@@ -53,7 +53,7 @@ def loan_lengths(tables: Tables, *, period: Period) -> DataFrame:
     A checkout came back if the next thing that happened to its copy was a return, and not another checkout.
     """
     followed = with_next(
-        item_movements(tables, material_type_id=Attribute.MATERIAL_TYPE),
+        item_movements(tables, Period.since(period.start), material_type_id=Attribute.MATERIAL_TYPE),
         keys=["item_id"],
         order=_LOG_ORDER,
         block=hour_number("event_time"),
@@ -77,7 +77,7 @@ def patron_retention(tables: Tables, *, registered: Period) -> DataFrame:
         f"{month_label('registration_date')} AS registered_month",
         f"{month_number('registration_date')} AS first_month",
     )
-    lent = checkouts(tables, None).with_attribute("patron_id", Attribute.PATRON)
+    lent = checkouts(tables, Period.since(month_start(registered.start))).with_attribute("patron_id", Attribute.PATRON)
     active_months = lent.selectExpr("patron_id", f"{month_number('event_time')} AS month").distinct()
     active = aggregate(
         look_up(active_months, newcomers, "patron_id").where("month >= first_month"),

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 _AT_START = {
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A few reports, or one batch of a feed, would fill Spark's 100 entries and then compile everything anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Beyond 2,000 shuffle partitions Spark keeps only average block sizes, which would hide a frequent key.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     "spark.ui.enabled": "false",

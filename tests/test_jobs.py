@@ -86,7 +86,7 @@ def test_the_stored_log_holds_every_row_once_and_serves_reports_by_month(spark,
 
     flat = transaction_data(served, period=HALF_YEAR).where("transaction_type_id IS NOT NULL")
     assert bag(stored.loaded(HALF_YEAR).where("is_detail"), *flat.columns) == bag(flat)
-    assert "PartitionFilters: [isnotnull(event_month" in physical_plan(flat)
+    assert re.search(r"PartitionFilters: \[\(*event_month#\d+ >= 202407\) AND .* <= 202412", physical_plan(flat))
     assert_matches_sql(checkout_facts(served, period=HALF_YEAR), statements()["checkout_facts"], odd_folder)
 
 
@@ -109,6 +109,7 @@ def test_served_details_are_filtered_by_type_and_time_in_the_scan(spark, served)
     ("name", "given"),
     [
         ("transaction_data", {}),
+        ("transaction_data", {"period": HALF_YEAR}),
         ("transaction_lookup", {}),
         ("log_rule_audit", {}),
         ("ill_transactions", {}),
