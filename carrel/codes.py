@@ -48,10 +48,18 @@ class Attribute:
     CHECKOUT_TYPE = 145
     ILL_PICKUP_BRANCH = 149
     ILL_REQUEST = 177
+    DUE_TIME = 186
     HOLD = 233
     SHELF_LOCATION = 296
     VIA_WEB_CLIENT = 315
 
+    # What a checkout logs, and what holds and interlibrary loans log besides.
+    OF_CHECKOUTS = (
+        MATERIAL_TYPE, PATRON, PATRON_CODE, ITEM, STATISTICAL_CODE, PATRON_BRANCH, ITEM_BRANCH, CHECKOUT_TYPE,
+        DUE_TIME, SHELF_LOCATION,
+    )
+    OF_REQUESTS = (ILL_PATRON_BRANCH, BIB, TITLE_STRING, PICKUP_BRANCH, ILL_PICKUP_BRANCH, ILL_REQUEST, HOLD)
+
 
 class RecordStatus:
     """Values of ``record_status_id`` on bibs, items and patrons."""

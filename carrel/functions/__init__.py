@@ -5,6 +5,7 @@ of ``Column`` objects needs several per node. A value or a column name that come
 expression only through ``literal`` or ``identifier``.
 """
 
+from collections.abc import Mapping
 from datetime import date, datetime
 from numbers import Integral
 
@@ -40,3 +41,9 @@ def literal(value: Value) -> Sql:
 def identifier(name: str) -> Sql:
     """A column name, quoted so that it is never read as an expression."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def mapped(column: Sql, values: Mapping[int, Value], default: Sql) -> Sql:
+    """The constant that ``values`` gives for the column's value, or else ``default``."""
+    cases = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in values.items())
+    return f"CASE {column} {cases} ELSE {default} END"

@@ -27,8 +27,7 @@ def happened_during(log: DataFrame, period: Period | None) -> DataFrame:
     """Log rows with a client time in the period, reading only its months if the log is split by month."""
     if period is not None and EVENT_MONTH in log.columns:
         first, last = period.months
-        # Quarantined rows are stored under no month, even if they have a time.
-        log = log.where(f"{EVENT_MONTH} BETWEEN {literal(first)} AND {literal(last)} OR {EVENT_MONTH} IS NULL")
+        log = log.where(f"{EVENT_MONTH} BETWEEN {literal(first)} AND {literal(last)}")
     return log.where(during("tran_client_date", period))
 
 
@@ -55,8 +54,10 @@ def select_events(tables: Tables, types: Collection[int] | None, period: Period
     if types is None and period is None:
         return Events(headers, details)
     if set(EVENT_STAMP) <= set(details.columns):
-        return Events(headers, _chosen(details, types, period))
-    return Events(headers, details.transform(near(headers, "transaction_id")))
+        return Events(headers, _stored_details(details, types, period))
+    nearby = near(headers, "transaction_id")
+    # Spark cannot skip row groups by a time without a zone, so the headers gain from the spans as well.
+    return Events(headers.where(nearby.in_spans), nearby(details))
 
 
 def resolve_string(tables: Tables, rows: DataFrame, string_id: str, name: str) -> DataFrame:
@@ -180,3 +181,11 @@ def _has_subtype(subtype: int) -> Sql:
 
 def _chosen(log: DataFrame, types: Collection[int] | None, period: Period | None) -> DataFrame:
     return happened_during(log, period).where(among("transaction_type_id", types))
+
+
+def _stored_details(details: DataFrame, types: Collection[int] | None, period: Period | None) -> DataFrame:
+    chosen = _chosen(details, types, period)
+    if types is not None:
+        return chosen
+    # The rows of an event without a type are in quarantine, under no month.
+    return stack([chosen, details.where(all_of(f"{EVENT_MONTH} IS NULL", during("tran_client_date", period)))])

@@ -1,12 +1,13 @@
 """Joins between tables that both grow."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.functions import literal
+from carrel.functions import Sql, literal
 from carrel.functions.filters import any_of
 from carrel.operators.shaping import aggregate, named
 
@@ -43,8 +44,21 @@ def look_up(rows: DataFrame, records: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, list(copies), how).drop(*copies)
 
 
-def near(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A cheap filter for the join partners of ``wanted``, which loses no row with one of its ids.
+@dataclass(frozen=True)
+class Vicinity:
+    """A cheap filter, applied by calling it, that loses no row with one of some ids."""
+
+    key: str
+    in_spans: Sql
+    few_ids: DataFrame | None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        spanned = rows.where(self.in_spans)
+        return spanned if self.few_ids is None else spanned.join(F.broadcast(self.few_ids), self.key, "left_semi")
+
+
+def near(wanted: DataFrame, key: str) -> Vicinity:
+    """The filter for the join partners of ``wanted``.
 
     One small job finds the spans in which the ids lie. Logs are written in id order, so those let Parquet
     skip the files and row groups of all other periods. The same job counts the ids, and if they are few
@@ -54,9 +68,8 @@ def near(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     spans = _spans(ids, key)
     in_spans = any_of(*(f"{key} >= {literal(span.low)} AND {key} <= {literal(span.high)}" for span in spans))
     width = sum(span.high - span.low + 1 for span in spans)
-    if 0 < sum(span.ids for span in spans) <= min(MAX_BROADCAST_IDS, width * _THINLY_SPREAD):
-        return lambda rows: rows.where(in_spans).join(F.broadcast(ids), key, "left_semi")
-    return lambda rows: rows.where(in_spans)
+    are_few = 0 < sum(span.ids for span in spans) <= min(MAX_BROADCAST_IDS, width * _THINLY_SPREAD)
+    return Vicinity(key, in_spans, ids if are_few else None)
 
 
 def _spans(ids: DataFrame, key: str) -> list[_Span]:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from carrel.codes import CONTROL_FIELD_TAGS, DESCRIPTIVE_TAGS
 from carrel.functions import literal
 from carrel.functions.filters import among, any_of
+from carrel.operators.attribute_counts import count_attributes
+from carrel.operators.events import select_events
 from carrel.operators.graphs import links_by_shared
-from carrel.operators.joins import look_up
 from carrel.operators.labels import list_entries
 from carrel.operators.marc import with_flags
 from carrel.operators.records import isbn_entries, item_rows
@@ -84,16 +85,9 @@ def log_rule_audit(tables: Tables) -> DataFrame:
     It covers every attribute that the rules define for a type, and every one that turns up regardless.
     """
     pair = ["transaction_type_id", "transaction_subtype_id"]
-    headers = tables["transaction_headers"].where("transaction_type_id IS NOT NULL")
-    per_event = aggregate(
-        tables["transaction_details"].where("transaction_subtype_id IS NOT NULL"),
-        "transaction_id",
-        "transaction_subtype_id",
-        entries="count(*)",
-        conflicts="min(num_value) != max(num_value)",
-    )
+    events = select_events(tables, None).where("transaction_type_id IS NOT NULL").keeping("transaction_type_id")
     observed = aggregate(
-        look_up(per_event, headers, "transaction_id"),
+        count_attributes(events),
         *pair,
         present="count(*)",
         repeated="count_if(entries > 1)",
@@ -103,7 +97,7 @@ def log_rule_audit(tables: Tables) -> DataFrame:
     audited = (
         observed.join(attribute_rules(tables).selectExpr("*", "TRUE AS defined"), pair, "full")
         .fillna({"defined": False, "present": 0, "repeated": 0, "conflicting": 0, "detail_rows": 0})
-        .join(aggregate(headers, "transaction_type_id", events="count(*)"), "transaction_type_id")
+        .join(aggregate(events.headers, "transaction_type_id", events="count(*)"), "transaction_type_id")
     )
     return audited.selectExpr(
         *pair, "defined", "events", "events - present AS missing", "repeated", "conflicting", "detail_rows"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -20,12 +20,22 @@ _READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
 # How many key ranges are counted per wanted slice; more of them make the slices more even.
 _RANGES_PER_SLICE = 8
 
+# The values of the first few key columns.
+_Key = tuple[int, ...]
+
 
 class _KeyRange(NamedTuple):
+    """The rows whose first keys are ``prefix`` and whose next one is from ``low`` to ``high``."""
+
+    prefix: _Key
     low: int
     high: int
     rows: int
 
+    @property
+    def start(self) -> _Key:
+        return (*self.prefix, self.low)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -51,62 +61,80 @@ class Database:
             raise ValueError(f"set {_CONNECTION_PREFIX}url to the database's JDBC address")
         return cls(properties.pop("url"), properties, under(_TABLE_PREFIX))
 
-    def read(self, spark: SparkSession, name: str, key: str | None = None, slices: int = 8) -> DataFrame:
-        """Read a table in up to ``slices`` ranges of the whole-number column ``key``, or else in one.
+    def read(self, spark: SparkSession, name: str, keys: Sequence[str] = (), slices: int = 8) -> DataFrame:
+        """Read a table in up to ``slices`` ranges of the whole-number columns ``keys``, or else in one.
 
-        Times are fetched as text. As JDBC timestamps they would be moved by the zone of the reading JVM.
+        A later key only divides the rows that share a frequent value of the earlier ones, such as the
+        details of a bulk change. Times are fetched as text, because as JDBC timestamps they would be moved
+        by the zone of the reading JVM.
         """
         table = self.table_names.get(name, name)
         columns = dict(self._query(spark, table).dtypes)
+        quoted = {column.lower(): f'"{column}"' for column in columns}
+        if missing := [key for key in keys if key not in quoted]:
+            raise SchemaError(f"table {table}: missing columns: {', '.join(missing)}")
+        order = [quoted[key] for key in keys]
+        cuts = _even_cuts(self._key_ranges(spark, table, order, slices), slices) if keys and slices > 1 else []
+
         times = [column for column, kind in columns.items() if kind == "timestamp_ntz"]
-        predicates = self._slices(spark, table, list(columns), key, slices) if key and slices > 1 else None
         as_text = ", ".join(f"{identifier(column)} string" for column in times)
-        rows = self._query(spark, table, predicates, customSchema=as_text)
+        rows = self._query(spark, table, _slice_conditions(order, cuts) if cuts else None, customSchema=as_text)
         return rows.withColumns({column: rows[column].cast("timestamp_ntz") for column in times})
 
-    def _slices(self, spark: SparkSession, table: str, columns: list[str], key: str, slices: int) -> list[str] | None:
-        """One condition per slice. The outer ones are open, so no key is missed however the table changes."""
-        column = next((f'"{stored}"' for stored in columns if stored.lower() == key), None)
-        if column is None:
-            raise SchemaError(f"table {table}: column {key} is missing")
-        if not (cuts := self._cuts(spark, table, column, slices)):
-            return None
-        return [
-            f"{column} < {cuts[0]} OR {column} IS NULL",
-            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
-            f"{column} >= {cuts[-1]}",
-        ]
-
-    def _cuts(self, spark: SparkSession, table: str, column: str, slices: int) -> list[int]:
-        """The keys at which a new slice begins.
+    def _key_ranges(self, spark: SparkSession, table: str, order: Sequence[str], slices: int) -> list[_KeyRange]:
+        """Ranges of keys that each hold at most a slice's share of the rows, as far as the keys differ.
 
         Ids have gaps, and one stray huge id would put everything else into the first of equally wide
         ranges. So the database counts the rows per range, and crowded ranges are divided again.
         """
 
-        def count_ranges(bucket: str, condition: str) -> list[_KeyRange]:
-            keyed = f"SELECT {column} AS k, {bucket} AS bucket FROM {table} WHERE {condition}"
+        def count(prefix: _Key, span: _KeyRange | None = None) -> list[_KeyRange]:
+            column = order[len(prefix)]
+            bucket, conditions = "0", [f"{column} IS NOT NULL", *map("{} = {}".format, order, prefix)]
+            if span is not None:
+                width = (span.high - span.low) // (slices * _RANGES_PER_SLICE) + 1
+                bucket = f"CAST({column} / {width} AS BIGINT)"
+                conditions.append(f"{column} BETWEEN {span.low} AND {span.high}")
+            keyed = f"SELECT {column} AS k, {bucket} AS bucket FROM {table} WHERE {' AND '.join(conditions)}"
             totals = "MIN(k) AS low_key, MAX(k) AS high_key, SUM(CAST(1 AS BIGINT)) AS row_total"
             counted = self._query(spark, f"(SELECT {totals} FROM ({keyed}) keyed GROUP BY bucket) counted")
-            return [_KeyRange(*map(int, row)) for row in counted.collect()]
+            return [_KeyRange(prefix, *map(int, row)) for row in counted.collect()]
 
-        pending = count_ranges("0", f"{column} IS NOT NULL")
-        total = sum(key_range.rows for key_range in pending)
-        ranges = []
+        pending, ranges = count(()), []
+        share = max(1, sum(span.rows for span in pending) / slices)
         while pending:
-            low, high, rows = key_range = pending.pop()
-            if rows * slices <= total or low == high:
-                ranges.append(key_range)
+            span = pending.pop()
+            if span.rows > share and span.low < span.high:
+                pending += count(span.prefix, span)
+            elif span.rows > share and len(span.start) < len(order) and (finer := count(span.start)):
+                pending += finer
             else:
-                width = (high - low) // (slices * _RANGES_PER_SLICE) + 1
-                pending += count_ranges(f"CAST({column} / {width} AS BIGINT)", f"{column} BETWEEN {low} AND {high}")
-
-        starts, rows_before = {}, 0
-        for key_range in sorted(ranges):
-            starts.setdefault(rows_before * slices // total, key_range.low)
-            rows_before += key_range.rows
-        return list(starts.values())[1:]
+                ranges.append(span)
+        return ranges
 
     def _query(self, spark: SparkSession, table: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
         properties = {**_READ_OPTIONS, **self.properties, **options}
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
+
+
+def _even_cuts(ranges: Sequence[_KeyRange], slices: int) -> list[_Key]:
+    """The keys at which a new slice begins."""
+    total = sum(span.rows for span in ranges)
+    starts, rows_before = {}, 0
+    for span in sorted(ranges, key=lambda span: span.start):
+        starts.setdefault(rows_before * slices // total, span.start)
+        rows_before += span.rows
+    return list(starts.values())[1:]
+
+
+def _slice_conditions(order: Sequence[str], cuts: Sequence[_Key]) -> list[str]:
+    """One condition per slice. The outer ones are open, so no key is missed however the table changes."""
+    before = [_comes_before(order, cut) for cut in cuts]
+    return [before[0], *(f"NOT {lower} AND {upper}" for lower, upper in pairwise(before)), f"NOT {before[-1]}"]
+
+
+def _comes_before(order: Sequence[str], cut: _Key) -> str:
+    """A row's keys sort before the cut, nulls first. This is never null, so a row meets it or its negation."""
+    column, value = order[0], cut[0]
+    on_a_tie = f" OR {column} = {value} AND {_comes_before(order[1:], cut[1:])}" if cut[1:] else ""
+    return f"({column} IS NULL OR {column} < {value}{on_a_tie})"

@@ -5,6 +5,7 @@ reservation and *ILL* interlibrary loan. Keys are named beside each table. Any o
 and any id may point to a record that no longer exists.
 """
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,14 +114,14 @@ class SchemaError(ValueError):
 
 def column_names(table: str) -> list[str]:
     """The declared columns of a table, in order."""
-    return list(_types(SCHEMAS[table]))
+    return list(column_types(SCHEMAS[table]))
 
 
 def check_schema(table: str, stored: StructType) -> None:
     """Raise ``SchemaError`` unless every declared column is stored as declared. Extra ones may exist."""
     stored_types = {field.name.lower(): field.dataType.simpleString() for field in stored}
     problems = []
-    for column, declared in _types(SCHEMAS[table]).items():
+    for column, declared in column_types(SCHEMAS[table]).items():
         if column not in stored_types:
             problems.append(f"column {column} is missing")
         elif stored_types[column] != declared:
@@ -132,17 +133,18 @@ def check_schema(table: str, stored: StructType) -> None:
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of a DDL schema, cast to its types: 0/1 to boolean, a time to its day."""
     present = {column.lower() for column in rows.columns}
-    if missing := [column for column in _types(schema) if column not in present]:
+    if missing := [column for column in column_types(schema) if column not in present]:
         raise SchemaError(f"missing columns: {', '.join(missing)}")
-    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in _types(schema).items()))
+    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in column_types(schema).items()))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table of a DDL schema, which the optimizer drops from any plan that uses it."""
-    columns = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in _types(schema).items())
+    columns = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in column_types(schema).items())
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
 @cache
-def _types(schema: str) -> dict[str, str]:
+def column_types(schema: str) -> Mapping[str, str]:
+    """The type of each column of a DDL schema."""
     return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}

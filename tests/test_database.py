@@ -1,6 +1,7 @@
 """Extracting tables over JDBC, from a Derby database embedded in the session's own process."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from carrel import Period, Tables
 from carrel.jobs.extract import extract_table
@@ -48,17 +49,43 @@ def test_slices_are_even_despite_gaps_nulls_and_extreme_ids(spark):
     ids = [None, None, -(2**63), -7, *range(1000), *range(2**40, 2**40 + 1000), 2**63 - 1]
     source = frame(spark, "id bigint", zip(ids))
     source.write.jdbc(URL, "gappy")
-    rows = Database(URL).read(spark, "gappy", "id", slices=5)
+    rows = Database(URL).read(spark, "gappy", ["id"], slices=5)
     assert bag(rows) == bag(source)
     sizes = bag(rows.selectExpr("spark_partition_id()")).values()
     assert len(sizes) == 5 and max(sizes) < 1.25 * len(ids) / 5
 
 
+def test_a_bulk_change_is_shared_among_the_slices(spark):
+    bulk = [(50, 38, item) for item in range(2000)] + [(50, None, 7), (50, 38, None), (50, 4, None), (50, 99, -1)]
+    others = [(event, subtype, 5) for event in [None, *range(500)] for subtype in (6, 38)]
+    source = frame(spark, "event bigint, subtype bigint, number bigint", bulk + others)
+    source.write.jdbc(URL, "bulky")
+    rows = Database(URL).read(spark, "bulky", source.columns, slices=6)
+    assert bag(rows) == bag(source)
+    assert max(bag(rows.selectExpr("spark_partition_id()")).values()) < 1.25 * len(bulk + others) / 6
+
+
+@pytest.mark.parametrize("name", ["bib_tags", "item_records", "patrons"])
+def test_lists_come_as_json_text(spark, odd, tmp_path, name):
+    lists = [column for column, kind in odd[name].dtypes if kind.startswith("array")]
+    as_json = {column: F.to_json(column, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}) for column in lists}
+    write_to_database(odd[name].withColumns(as_json), URL, name)
+    stored = extract_table(spark, Database(URL), name, str(tmp_path), slices=2)
+    assert sorted(listed(stored)) == sorted(listed(odd[name]))
+
+
+def test_a_list_that_is_cut_off_fails_the_extract(spark, odd, tmp_path):
+    # The broken JSON is made up for this test.
+    write_to_database(odd["bib_tags"].withColumn("subfields", F.lit('[{"subfield": "a", "da')), URL, "cut_off")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        extract_table(spark, Database(URL, table_names={"bib_tags": "cut_off"}), "bib_tags", str(tmp_path))
+
+
 @pytest.mark.parametrize("ids", [[], [None], [4, 4, 4], [1, 2]])
 def test_tables_with_fewer_keys_than_slices(spark, ids):
     source = frame(spark, "id bigint", zip(ids))
     source.write.jdbc(URL, "few", mode="overwrite")
-    assert bag(Database(URL).read(spark, "few", "id", slices=8)) == bag(source)
+    assert bag(Database(URL).read(spark, "few", ["id"], slices=8)) == bag(source)
 
 
 def test_a_failed_extract_is_reported_and_keeps_the_earlier_copy(spark, tmp_path):

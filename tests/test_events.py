@@ -6,6 +6,8 @@ from itertools import combinations_with_replacement, product
 
 import pytest
 
+from carrel.codes import Attribute
+from carrel.operators.attribute_counts import count_attributes
 from carrel.operators.events import select_events
 from carrel.periods import Period
 from tests.support import bag, details, header
@@ -100,6 +102,20 @@ def test_single_attributes(tables_of):
     assert bag(events.with_values(6, [9]).with_lowest({"patron": 6, "code": 7})) == {(1, 9, 2): 1, (2, None, None): 1}
 
 
+def test_attributes_are_counted_alike_whether_or_not_they_are_usual(tables_of):
+    draw = random.Random(8)
+    subtypes = [None, -4, 0, 1, 999, 2**40, *Attribute.OF_CHECKOUTS, *Attribute.OF_REQUESTS]
+    entries = [(draw.randrange(12), draw.choice(subtypes), draw.choice([1, 2, None])) for _ in range(400)]
+    rows = [row for event, subtype, value in entries for row in details(event, (subtype, value))]
+    tables = tables_of(transaction_headers=[header(event, 6001) for event in range(10)], transaction_details=rows)
+    logged = defaultdict(list)
+    for event, subtype, value in entries:
+        if event < 10 and subtype is not None:
+            logged[event, subtype].append(value)
+    expected = Counter((*pair, len(values), len(set(values) - {None}) > 1) for pair, values in logged.items())
+    assert bag(count_attributes(select_events(tables, None).keeping())) == expected
+
+
 def test_an_attribute_cannot_take_the_name_of_another_column(odd):
     with pytest.raises(ValueError, match="names of their own"):
         select_events(odd, None).widen({"Branch_ID": 123})
