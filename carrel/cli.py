@@ -1,4 +1,4 @@
-"""The command line: run a report by name, or one of the jobs and feeds."""
+"""The command line: run a report by name, a SQL query, or one of the jobs and feeds."""
 
 import argparse
 import inspect
@@ -8,8 +8,9 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from carrel.adhoc import run_query
 from carrel.jobs.active_patrons import ActivePatrons
 from carrel.jobs.bounces import merge_bounced_patrons
 from carrel.jobs.checkout_counts import CheckoutCounts
@@ -81,11 +82,12 @@ def _report(arguments: argparse.Namespace) -> None:
     for name, text in arguments.parameters:
         from_file = text.startswith("@") and name in declared and declared[name].annotation == Keys | None
         parameters[name] = read_keys(_session(), text[1:]) if from_file else text
-    rows = run_report(arguments.name, _tables(arguments), **parameters)
-    if arguments.output is None:
-        rows.show(TEST_MODE_ROWS)
-    else:
-        export_report(rows, arguments.output, arguments.name, test_mode=arguments.test_mode)
+    _deliver(arguments, run_report(arguments.name, _tables(arguments), **parameters))
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the snapshot. NAME=VALUE fills its marker :NAME."""
+    _deliver(arguments, run_query(arguments.query, _tables(arguments), **dict(arguments.parameters)))
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -161,6 +163,13 @@ def _tables(arguments: argparse.Namespace) -> Tables:
     return tables if arguments.log is None else StoredLog(tables.spark, arguments.log).serve(tables)
 
 
+def _deliver(arguments: argparse.Namespace, rows: DataFrame) -> None:
+    if arguments.output is None:
+        rows.show(TEST_MODE_ROWS)
+    else:
+        export_report(rows, arguments.output, arguments.name, test_mode=arguments.test_mode)
+
+
 def _name_and_value(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -170,9 +179,10 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     shared = partial(argparse.ArgumentParser, add_help=False)
-    reads, writes, logged, trial, dated = (shared() for _ in range(5))
+    reads, writes, shows, logged, trial, dated = (shared() for _ in range(6))
     reads.add_argument("--input", required=True, help="the snapshot folder")
     writes.add_argument("--output", required=True, help="the folder to write within")
+    shows.add_argument("--output", help="the folder to write CSV within; by default the first rows are shown")
     logged.add_argument("--log", help="the output folder of load-log, from which to read the log by month")
     trial.add_argument("--test-mode", action="store_true", help=f"write at most {TEST_MODE_ROWS} rows per report")
     dated.add_argument("--as-of", type=to_datetime, default=datetime.now(), help="the run time; by default now")
@@ -189,11 +199,15 @@ def _parser() -> argparse.ArgumentParser:
     listing = command("list", _list)
     listing.add_argument("--runs", action="store_true", help="list the standing runs")
 
-    report = command("report", _report, reads, logged, trial)
-    report.add_argument("--output", help="the folder to write CSV within; by default the first rows are shown")
+    report = command("report", _report, reads, logged, shows, trial)
     report.add_argument("name", choices=sorted(REPORTS), metavar="REPORT")
     report.add_argument("parameters", nargs="*", type=_name_and_value, metavar="NAME=VALUE")
 
+    sql = command("sql", _sql, reads, logged, shows, trial)
+    sql.add_argument("query", metavar="QUERY")
+    sql.add_argument("parameters", nargs="*", type=_name_and_value, metavar="NAME=VALUE")
+    sql.add_argument("--name", default="query", help="what to call the written report")
+
     standing = command("run", _run, reads, writes, trial)
     standing.add_argument("names", nargs="+", choices=sorted(standing_runs()), metavar="RUN")
     standing.add_argument("--as-of", type=to_datetime, default=AS_OF, help="the run time; by default %(default)s")

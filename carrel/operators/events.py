@@ -132,9 +132,9 @@ class Events:
         widened, overflowing = tallied.where("NOT _overflows"), tallied.where("_overflows")
         if not overflowing.isEmpty():
             headers = overflowing.select(*self.headers.columns).distinct()
-            details = self._details_of([*required.values(), *optional.values()])
-            own = look_up(details.transform(near(headers, "transaction_id")), headers, "transaction_id", "left_semi")
-            joined = Events(headers, materialize(own))._widen_by_joining(required, optional, distinct)
+            nearby = near(headers, "transaction_id")
+            details = materialize(nearby(self._details_of([*required.values(), *optional.values()])))
+            joined = Events(headers, details)._widen_by_joining(required, optional, distinct)
             widened = stack([widened, joined])
         return widened.drop("_overflows")
 
@@ -152,15 +152,21 @@ class Events:
         return rows.selectExpr(*columns, f"{overflows} IS TRUE AS _overflows")
 
     def _widen_by_joining(self, required: Mapping[str, int], optional: Mapping[str, int], distinct: bool) -> DataFrame:
-        """One inner join per attribute, optional ones too, because Spark can split either side of those."""
+        """One join per attribute, the bulkiest last so that its rows are shuffled only once.
+
+        These are inner merge joins, for optional attributes too, because Spark can split either side of those.
+        Left to itself it would turn to a broadcast after the shuffle, and read a huge event in a single task.
+        """
+        attributes = {**required, **optional}
+        sizes = dict(self._details_of(attributes.values()).groupBy("transaction_subtype_id").count().collect())
         rows = self.headers
-        for column, subtype in {**required, **optional}.items():
+        for column, subtype in sorted(attributes.items(), key=lambda entry: sizes.get(entry[1], 0)):
             values = self._rows_of(column, subtype, distinct)
             if column in optional:
                 logged = values.select("transaction_id").distinct()
                 absent = self.headers.select("transaction_id").join(logged, "transaction_id", "left_anti")
                 values = stack([values, absent])
-            rows = look_up(rows, values, "transaction_id")
+            rows = look_up(rows, values.hint("merge"), "transaction_id")
         return rows
 
     def _summarize(self, subtypes: Collection[int], aggregates: Mapping[str, Sql]) -> DataFrame:

@@ -1,5 +1,7 @@
 """CSV reports: UTF-8, a header row in every part, and quoting as spreadsheets expect it."""
 
+import re
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +24,8 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> int:
 
     The report is a folder of parts. Read in name order, they keep the order of ``rows``.
     """
+    if not re.fullmatch(r"\w[\w .-]*", name):
+        raise ValueError(f"a report replaces a folder of its own, so it needs a plain name and not {name!r}")
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
     counted.write.mode("overwrite").options(**_DIALECT).csv(f"{folder}/{name}")

@@ -10,7 +10,7 @@ from carrel.jobs.checkout_counts import CheckoutCounts
 from carrel.operators.marc import MarcTest
 from carrel.reports.catalogue import BibFilter
 from carrel.reports.items import ItemFilter
-from tests.support import bag, read_report, spark_settings, write_to_database
+from tests.support import bag, read_report, spark_settings, values, write_to_database
 
 
 @pytest.fixture
@@ -79,6 +79,14 @@ def test_keys_from_a_file(command, tmp_path):
     assert sorted(row["record_id"] for row in read_report(tmp_path, "records_by_key")) == ["3", "4"]
 
 
+def test_a_query_joins_a_view_to_a_table(command, odd, tmp_path):
+    query = "SELECT bib_id FROM bib_item_counts JOIN Bibs USING (bib_id) WHERE item_count = :copies AND NOT ill_flag"
+    assert command("sql", query, "copies=0", "--name", "unheld") == 0
+    found = sorted(int(row["bib_id"]) for row in read_report(tmp_path, "unheld"))
+    assert found and found == values(REPORTS["bibs_without_items"](odd), "bib_id")
+    assert command("sql", "SELECT * FROM loans") == command("sql", "SELECT * FROM") == 2
+
+
 def test_a_standing_run_in_test_mode(command, tmp_path):
     assert command("run", "marc_fields", "--test-mode") == 0
     assert len(read_report(tmp_path, "marc_fields")) == 10

@@ -57,6 +57,19 @@ def test_a_run_of_identical_rows_can_be_sorted_by_many_tasks(spark, skewed):
         assert largest_share(sorted_by(copies, "bib_id")) < 0.1
 
 
+def test_an_event_with_most_of_the_details_is_widened_by_many_tasks(spark):
+    headers = spark.range(3).toDF("transaction_id")
+    details = spark.range(90_000, numPartitions=16).selectExpr(
+        "if(id < 6, id div 2, 1) AS transaction_id",
+        "if(id < 6 AND id % 2 = 0, 7, 38) AS transaction_subtype_id",
+        "xxhash64(id) AS num_value",
+    )
+    # Spark finds out that one side is small only once it has shuffled the other.
+    late_broadcast = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "16k", "spark.sql.files.maxPartitionBytes": "64k"}
+    with spark_settings(spark, LARGE_TABLES | late_broadcast):
+        assert largest_share(events.Events(headers, details).widen({"item_id": 38, "patron_code_id": 7})) < 0.1
+
+
 def test_widening_reads_the_details_once_and_stays_within_compiled_code(spark, odd, monkeypatch, capsys):
     stored = []
     monkeypatch.setattr(events, "materialize", lambda rows: stored.append(rows) or materialize(rows))

@@ -68,6 +68,12 @@ def test_csv_keeps_awkward_text_and_fractions(spark, tmp_path):
     assert written[0] == {"text": "a,b", "time": "2024-03-10 02:30:00.000001", "price": "1234.1250"}
 
 
+@pytest.mark.parametrize("name", ["", ".", "..", "a/.."])
+def test_a_report_name_cannot_point_at_the_folder_around_it(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="plain name"):
+        write_csv(spark.range(1), f"{tmp_path}/reports", name)
+
+
 def test_a_replaced_table_loses_its_old_partitions_but_survives_a_failed_read(spark, tmp_path):
     path = f"{tmp_path}/table"
 
