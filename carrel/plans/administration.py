@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from carrel.periods import Moment, Period
 from carrel.plans.site import AS_OF, snapshot
 from carrel.reports import audit, housekeeping, lookups, quality, settings
-from carrel.sources.tables import Tables
 
 
 def reference_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check a new snapshot against the declared schemas, and count its broken links."""
-    return quality.reference_integrity_check(Tables.from_parquet(spark, folder))
+    return quality.reference_integrity_check(snapshot(spark, folder, validate=True))
 
 
 def log_rule_audit(spark: SparkSession, folder: str) -> DataFrame:

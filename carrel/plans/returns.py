@@ -13,8 +13,8 @@ from carrel.jobs.log_load import StoredLog
 from carrel.periods import Moment
 from carrel.plans.site import AS_OF, snapshot
 from carrel.reports import counts
+from carrel.session import with_defaults
 from carrel.sources.folders import new_run_folder
-from carrel.sources.tables import Tables
 from carrel.streaming import feeds
 
 # The branches that do not report their shelves.
@@ -60,7 +60,7 @@ def semiannual_export(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -
 def transaction_log_load(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the log and store it by month, and return what was loaded and what was rejected."""
     stored = StoredLog(spark, new_run_folder(spark, "log-load"))
-    stored.load(Tables.from_parquet(spark, folder))
+    stored.load(snapshot(spark, folder, validate=True))
     return stored.summary()
 
 
@@ -79,19 +79,19 @@ def active_patrons(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_checkout_items(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log into the table of checkouts with their copies and titles."""
-    return feeds.feed_checkout_items(spark, folder, new_run_folder(spark, "feed"))
+    return feeds.feed_checkout_items(with_defaults(spark), folder, new_run_folder(spark, "feed"))
 
 
 def stream_daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log into the table of daily event counts."""
-    return feeds.feed_daily_event_counts(spark, folder, new_run_folder(spark, "feed"))
+    return feeds.feed_daily_event_counts(with_defaults(spark), folder, new_run_folder(spark, "feed"))
 
 
 def stream_hold_status(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log into the table of each hold's latest event."""
-    return feeds.feed_hold_status(spark, folder, new_run_folder(spark, "feed"))
+    return feeds.feed_hold_status(with_defaults(spark), folder, new_run_folder(spark, "feed"))
 
 
 def stream_overdue_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the notice queue into the running call list."""
-    return feeds.feed_overdue_notices(spark, folder, new_run_folder(spark, "feed"))
+    return feeds.feed_overdue_notices(with_defaults(spark), folder, new_run_folder(spark, "feed"))

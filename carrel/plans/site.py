@@ -14,6 +14,6 @@ AS_OF = datetime(2025, 1, 15, 12)
 IMPORT_FILE = "load_07.mrc"
 
 
-def snapshot(spark: SparkSession, folder: str) -> Tables:
-    """A snapshot for reporting. Its schemas are checked once, by the integrity check, and not by every run."""
-    return Tables.from_parquet(with_defaults(spark), folder, validate=False)
+def snapshot(spark: SparkSession, folder: str, *, validate: bool = False) -> Tables:
+    """A snapshot for reporting. Its schemas are checked by the runs that take it in, and not by every run."""
+    return Tables.from_parquet(with_defaults(spark), folder, validate=validate)

@@ -83,7 +83,7 @@ _ATTRIBUTES = {
     3008: (38,),
     7200: (),
     7201: (),
-    **dict.fromkeys((6005, 6006, 6008, 6009, 6010, 6012, 6058), _HOLD_ATTRIBUTES),
+    **dict.fromkeys((6005, 6006, 6008, 6009, 6010, 6058), _HOLD_ATTRIBUTES),
     **dict.fromkeys((6033, 6035, 6036), _ILL_ATTRIBUTES),
 }
 
@@ -93,8 +93,21 @@ _REQUESTS, _TRANSACTIONS = range(1, 400), [-5, 0, *range(2, 1500), HUGE_ID]
 
 def odd_tables(seed=1):
     """The rows of every table, as lists of dicts."""
-    planted = _title_in_demand_elsewhere()
-    return {table: rows + planted.get(table, []) for table, rows in _drawn_tables(seed).items()}
+    tables = _drawn_tables(seed)
+    for further in (_shipments(seed), _title_in_demand_elsewhere()):
+        for table, rows in further.items():
+            tables[table] += rows
+    return tables
+
+
+def _shipments(seed):
+    """Holds being shipped: events of a type that the code lists do not know."""
+    draw = _Draw(seed)
+    headers = [draw.header(number) | {"transaction_type_id": 6012} for number in range(4000, 4080)]
+    logged = [(each["transaction_id"], subtype) for each in headers for subtype in (130, 233)]
+    repeated = [pair for pair in logged for _ in range(draw.choice((0, 1, 1, 1, 2)))]
+    rows = [row for number, subtype in repeated for row in details(number, (subtype, draw.attribute(subtype)))]
+    return {"transaction_headers": headers, "transaction_details": rows}
 
 
 def _title_in_demand_elsewhere():

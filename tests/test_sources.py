@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from carrel import Tables
+from carrel.session import with_defaults
 from carrel.sources import stored, tables
 from carrel.sources.csv_files import read_csv, write_csv
 from carrel.sources.folders import Location, materialize, shared_folder
@@ -55,6 +56,13 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, odd, monkeypa
         assert "BroadcastHashJoin" not in plan()
 
 
+def test_a_session_keeps_its_own_settings(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert with_defaults(own).conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert own.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_csv_keeps_awkward_text_and_fractions(spark, tmp_path):
     texts = ["a,b", 'say "hi"', "two\nlines", "cr\ronly", "cr\r\nlf", " edge ", " "]
     texts += ["#1", "back\\", "null", "é\U0001f4da"]
