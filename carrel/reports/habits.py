@@ -15,8 +15,6 @@ from carrel.registry import report
 from carrel.reports.circulation import checkouts, item_movements
 from carrel.sources.tables import Tables
 
-_LOG_ORDER = ("event_time", "transaction_id")
-
 
 @report
 def patron_visits(tables: Tables, *, period: Period, gap_minutes: int = 30) -> DataFrame:
@@ -25,23 +23,29 @@ def patron_visits(tables: Tables, *, period: Period, gap_minutes: int = 30) -> D
     A visit is a run of one patron's checkouts at one branch, each less than ``gap_minutes`` after the one
     before. It counts in the month of its last checkout.
     """
+    if gap_minutes < 1:
+        raise ValueError("the gap between visits is at least a minute")
+    gap = literal(60 * gap_minutes)
     lent = checkouts(tables, period).keeping("branch_id", "event_time").with_lowest({"patron_id": Attribute.PATRON})
-    followed = with_next(
+    # Checkouts within one slot as long as the gap belong together, so even the busiest account has few rows to sort.
+    slots = aggregate(
         lent.where("patron_id IS NOT NULL"),
-        keys=["patron_id", "branch_id"],
-        order=_LOG_ORDER,
-        block=hour_number("event_time"),
-        value="event_time",
-        name="next_time",
+        "patron_id",
+        "branch_id",
+        f"{month_label('event_time')} AS event_month",
+        f"{whole_seconds(literal(period.start), 'event_time')} div {gap} AS slot",
+        first_time="min(event_time)",
+        last_time="max(event_time)",
+        checkouts="count(*)",
     )
-    stays = f"{whole_seconds('event_time', 'next_time')} < {literal(60 * gap_minutes)}"
+    next_time = "lead(first_time) OVER (PARTITION BY patron_id, branch_id ORDER BY first_time)"
     totals = aggregate(
-        followed,
+        slots.selectExpr("*", f"{whole_seconds('last_time', next_time)} AS pause"),
         "branch_id",
-        f"{month_label('event_time')} AS event_month",
-        visits=f"count_if(({stays}) IS NOT TRUE)",
+        "event_month",
+        visits=f"count_if(pause IS NULL OR pause >= {gap})",
         visitors="count(DISTINCT patron_id)",
-        checkouts="count(*)",
+        checkouts="sum(checkouts)",
     )
     return sorted_by(totals, "branch_id", "event_month")
 
@@ -55,7 +59,7 @@ def loan_lengths(tables: Tables, *, period: Period) -> DataFrame:
     followed = with_next(
         item_movements(tables, Period.since(period.start), material_type_id=Attribute.MATERIAL_TYPE),
         keys=["item_id"],
-        order=_LOG_ORDER,
+        order=["event_time", "transaction_id"],
         block=hour_number("event_time"),
         value=f"if(transaction_type_id = {Event.RETURN}, event_time, NULL)",
         name="returned_at",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carrel import REPORTS, Period
 from carrel.operators.marc import MarcTest
 from carrel.plans.site import AS_OF
-from carrel.reports import circulation, counts, holds, housekeeping, items, loans, patrons, stock, usage
+from carrel.reports import circulation, counts, demand, habits, holds, housekeeping, items, loans, patrons, stock, usage
 from carrel.reports.catalogue import BibFilter, bib_selections
 from carrel.reports.items import ItemFilter
 from tests.support import YEAR, at, bag, branch, code, details, header, listed, values
@@ -164,6 +164,57 @@ def test_a_branch_code_is_named_at_the_copys_branch_unless_unscoped(tables_of, s
     assert dict(listed(by_code, "statistical_code", "total")) == dict.fromkeys(names, 1)
 
 
+def log_of(*events):
+    """The two log tables, from a type, a time and pairs of subtype and number for each event."""
+    return {
+        "transaction_headers": [header(number, *event[:2]) for number, event in enumerate(events)],
+        "transaction_details": [row for number, event in enumerate(events) for row in details(number, *event[2:])],
+    }
+
+
+def test_a_checkout_of_two_identical_copies_counts_once(tables_of):
+    codes = {"bib_id": 1, "material_type_id": 1, "collection_id": 1}
+    tables = tables_of(
+        item_records=[codes | {"item_id": item, "barcode": barcode} for item, barcode in enumerate("aab")],
+        bibs=[{"bib_id": 1}],
+        code_tables=[code("material_type", 1), code("collection", 1)],
+        **log_of(*((6001, "2024-05-01", *((38, item) for item in lent)) for lent in ([0, 1], [0, 2], [1, 1], [1]))),
+    )
+    assert listed(usage.circulation_by_item(tables, period=YEAR), "barcode", "checkouts") == [("a", 4), ("b", 1)]
+
+
+def test_a_visit_ends_with_a_full_gap_and_counts_in_its_last_month(tables_of):
+    times = ["2024-01-31 23:10", "2024-01-31 23:40", "2024-02-01 00:09:59.999999", "2024-02-01 00:35"]
+    tables = tables_of(**log_of(*((6001, time, (6, 70)) for time in times), (6001, times[0], (6, None))))
+    assert listed(habits.patron_visits(tables, period=YEAR)) == [(3, "202401", 1, 1, 2), (3, "202402", 1, 1, 2)]
+    assert values(habits.patron_visits(tables, period=YEAR, gap_minutes=31), "visits") == [0, 1]
+
+
+def test_a_loan_ends_only_with_the_copys_very_next_movement(tables_of):
+    movements = [(6001, "2024-12-01"), (6001, "2024-12-20"), (6002, "2025-01-03"), (6002, "2025-01-09")]
+    tables = tables_of(**log_of(*((*movement, (38, 9), (4, 1)) for movement in movements)))
+    assert listed(habits.loan_lengths(tables, period=YEAR)) == [(1, 2, 1, 14, 14)]
+
+
+def test_a_hold_that_was_collected_or_is_fresh_stays_off_the_clearance_list(tables_of):
+    history = [(6006, "2024-12-01", 1), (6039, "2024-12-03", 1), (6006, "2025-01-08 12:00", 2), (6006, "2025-01-08", 3)]
+    tables = tables_of(**log_of(*((kind, time, (233, hold)) for kind, time, hold in history)))
+    assert values(holds.hold_shelf_clearance(tables, as_of=AS_OF), "hold_id") == [3]
+    assert values(holds.hold_shelf_clearance(tables, as_of=AS_OF, days=1), "hold_id") == [2, 3]
+
+
+def test_overdue_bands_go_by_calendar_days(tables_of):
+    due = ["2025-01-15", "2025-01-14 23:59", "2025-01-06", "2025-01-05 23:59"]
+    tables = tables_of(item_records=[{"loan_patron_id": 1, "loan_due_date": at(time)} for time in due])
+    ageing = loans.overdue_ageing(tables, as_of=AS_OF, bands=[10, 1])
+    assert listed(ageing, "days_overdue", "loans", "patrons") == [(1, 2, 1), (10, 1, 1)]
+
+
+def test_the_lowest_idle_copy_goes_to_the_lowest_of_equally_keen_branches(odd):
+    moves = demand.stock_transfers(odd, period=YEAR).where("bib_id = 5000")
+    assert listed(moves, "from_branch_id", "to_branch_id", "item_id", "checkouts") == [(3, 5, 5001, 2)]
+
+
 def test_isbns_are_told_apart_by_what_is_wrong_with_them(tables_of):
     problems = {
         "0804429571": "bad_check_digit",
@@ -197,6 +248,8 @@ def test_a_marc_pattern_reads_a_long_field_to_its_end(tables_of):
         ("code_lists", {"code_list": "staff_user"}),
         ("patron_selections", {"registered": YEAR}),
         ("records_by_key", {"kind": "email"}),
+        ("overdue_ageing", NOW | {"bands": []}),
+        ("patron_visits", IN_YEAR | {"gap_minutes": 0}),
         ("checkout_forecast", {"training": YEAR, "days": 0}),
     ],
 )
