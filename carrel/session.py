@@ -24,7 +24,7 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    # Spark judges a table by its compressed files, in which ten megabytes can be millions of ids.
+    # Spark sizes up a table by its compressed files, in which ten megabytes can be millions of ids.
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     # The JVM lower-cases Unicode as well, and unlike ICU needs no seconds of start-up in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",

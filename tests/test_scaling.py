@@ -65,8 +65,8 @@ def test_an_event_with_most_of_the_details_is_widened_by_many_tasks(spark):
         "xxhash64(id) AS num_value",
     )
     # Spark finds out that one side is small only once it has shuffled the other.
-    late_broadcast = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "16k", "spark.sql.files.maxPartitionBytes": "64k"}
-    with spark_settings(spark, LARGE_TABLES | late_broadcast):
+    late_broadcast = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "16k"}
+    with spark_settings(spark, LARGE_TABLES | late_broadcast | {"spark.sql.files.maxPartitionBytes": "64k"}):
         assert largest_share(events.Events(headers, details).widen({"item_id": 38, "patron_code_id": 7})) < 0.1
 
 
