@@ -51,12 +51,12 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/carrel-{job}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, codec: str | None = None) -> DataFrame:
     """Compute the rows once and keep them as a table in the shared folder, cutting their lineage.
 
     Unlike a checkpoint, a table can be read by column and tells the planner its true size. A checkpoint
     inherits the estimate of its plan, which every join multiplies.
     """
     path = new_run_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
