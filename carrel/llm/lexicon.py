@@ -52,10 +52,12 @@ class Lexicon:
 def learn_lexicon(examples: DataFrame, *, max_suspects: int = 50_000, max_terms: int = 400) -> Lexicon:
     """Learn up to ``max_terms`` terms from a bounded table of examples, in which ``label`` 1 marks a toxic ``text``.
 
-    Spark counts where each word occurs. Of the words that keep to toxic examples, those are chosen that
-    together explain most of them; that weeds out the words which merely sit in copies of one toxic text. A term
-    gets as many edits as it can have without reaching harmless words that were seen only once, for those show
-    how often it would reach ones that were not seen at all. The harmless words in its reach become ``innocent``.
+    Spark counts where each word occurs. Of the words that keep to toxic examples, a few per example are
+    shortlisted, which weeds out the many that merely sit in near copies of one toxic text. A shortlisted word
+    becomes a term if chance cannot explain it, or if some examples need it.
+
+    A term gets as many edits as it can have without reaching harmless words that were seen only once, for those
+    show how often it would reach unseen ones. The harmless words in its reach become ``innocent``.
 
     Without toxic examples the lexicon is empty.
     """
@@ -69,35 +71,41 @@ def learn_lexicon(examples: DataFrame, *, max_suspects: int = 50_000, max_terms:
         f"size(toxic) >= greatest({_MIN_EXAMPLES}, {_MIN_PRECISION} * (size(toxic) + clean))"
         f" AND length(word) <= {_MAX_TERM_LENGTH}"
     )
-    strongest = top(suspects, max_suspects, F.size("toxic").desc(), "word").collect()
-    shortlist = _cover({row.word: set(row.toxic) for row in strongest}, _SHORTLIST_WITNESSES, max_terms)
+    strongest = top(suspects, max_suspects, F.size("toxic").desc(), "clean", F.length("word").desc(), "word")
+    suspected = {row.word: set(row.toxic) for row in strongest.collect()}
+    shortlist = _cover(suspected, _SHORTLIST_WITNESSES, max_terms)
 
     reached = {term: _tolerable(term, near) for term, near in _neighbours(usage, shortlist).items()}
     explained = {term: _toxic_examples(near) for term, (_, near) in reached.items()}
+    totals = aggregate(examples, rows="count(*)", toxic="count_if(label = 1)").first()
+    # Each further toxic example thins out the suspects that are so by chance, by the share of toxic examples.
+    beyond_chance = [
+        term
+        for term in shortlist
+        if len(suspected) * (totals.toxic / totals.rows) ** (len(suspected[term]) - _MIN_EXAMPLES) < 1
+    ]
     terms, innocent = {}, set()
-    for term in _cover(explained, _LEXICON_WITNESSES, max_terms):
+    for term in sorted({*beyond_chance, *_cover(explained, _LEXICON_WITNESSES, max_terms)}):
         edits, near = reached[term]
         toxic, clean = len(explained[term]), sum(word.clean for word in near if not _is_innocent(word))
         terms[term] = Term(min(_MAX_WEIGHT, (toxic - 1) / (toxic + clean + 1)), edits)
         innocent |= {word.word for word in near if _is_innocent(word)}
-
-    totals = aggregate(examples, rows="count(*)", toxic="count_if(label = 1)").first()
     covered = len(set().union(*(explained[term] for term in terms)))
     return Lexicon(terms, frozenset(innocent), (totals.toxic - covered + 0.1) / (totals.rows - covered + 1))
 
 
 def _cover(explains: Mapping[str, set[int]], witnesses: int, limit: int) -> list[str]:
-    """Greedily choose the word that adds a witness to most of the examples that still want one."""
+    """Greedily choose the word that adds a witness to most of the examples that still want one; the first on a tie."""
     seen, chosen = Counter(), []
-    queue = [(-len(examples), -len(examples), word) for word, examples in explains.items()]
+    queue = [(-len(explains[word]), place, word) for place, word in enumerate(explains)]
     heapify(queue)
     while queue and len(chosen) < limit:
-        promised, support, word = heappop(queue)
+        promised, place, word = heappop(queue)
         gain = sum(seen[example] < witnesses for example in explains[word])
         if gain < _MIN_EXAMPLES:
             continue
         if gain < -promised:
-            heappush(queue, (-gain, support, word))
+            heappush(queue, (-gain, place, word))
         else:
             chosen.append(word)
             seen.update(explains[word])
