@@ -1,14 +1,15 @@
 """Predicting which ready holds will never be collected, so that staff can remind those patrons.
 
-The model is a logistic regression on how long the patron waited, their patron code and the way that
-notices reach them. Holds that agree in all three are counted first, so each step of the fit reads a small
-weighted table however long the history is.
+The model is a logistic regression on how long the patron waited, in logarithmic steps, their patron code and
+the way that notices reach them. Holds that agree in all three are counted first, so each step of the fit
+reads a small weighted table however long the history is.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -26,54 +27,44 @@ from carrel.reports.holds import hold_history
 from carrel.sources.folders import materialize
 from carrel.sources.tables import Tables
 
-# A longer wait counts as this many days. It says no more, and often comes from a desk with a reset clock.
-_LONG_WAIT_DAYS = 30
-
-# Each kind of code is hashed into this many features, of which the last stands for "none".
-_CODE_SLOTS = 64
-
 # The ridge penalty in units of training holds: strong on a short history, negligible on a long one.
 _PRIOR_WEIGHT = 3.0
 
-# Where the features lie in the vector: the wait in weeks, "wait unknown", and the two kinds of code.
-_WAIT, _WAIT_UNKNOWN, _PATRON_CODES, _DELIVERY_OPTIONS = 0, 1, 2, 2 + _CODE_SLOTS
-_FEATURE_COUNT = _DELIVERY_OPTIONS + _CODE_SLOTS
-
-# The features of a hold that are not zero, as position and value.
-_TERMS = (
-    (f"if(wait_days IS NULL, {_WAIT_UNKNOWN}, {_WAIT})", "coalesce(wait_days / 7, 1)"),
-    (f"{_PATRON_CODES} + patron_code", "1"),
-    (f"{_DELIVERY_OPTIONS} + delivery_option", "1"),
-)
+_CODES = ("patron_code_id", "delivery_option_id")
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """The log-odds that a hold goes unclaimed: an intercept, and a weight for each feature."""
+    """The log-odds that a hold goes unclaimed: an intercept, and a weight for each condition that it may meet."""
 
     intercept: float
-    weights: tuple[float, ...] = (0.0,) * _FEATURE_COUNT
+    weights: Mapping[Sql, float] = field(default_factory=dict)
 
     @classmethod
     def train(cls, holds: DataFrame) -> RiskModel:
         """Fit the rows of ``ready_holds``. If they all ended alike, every hold gets their smoothed share."""
-        alike = ["wait_days", "patron_code", "delivery_option", "double(unclaimed) AS label"]
-        cases = materialize(aggregate(holds, *alike, holds="count(*)"))
-        seen, unclaimed = aggregate(cases, seen="sum(holds)", unclaimed="sum(holds * label)").fillna(0).first()
-        if unclaimed in (0, seen):
-            return cls(math.log((unclaimed + 1) / (seen - unclaimed + 1)))
-        value = " + ".join(f"if(slot = {position}, {value}, 0)" for position, value in _TERMS)
-        features = array_to_vector(F.expr(f"transform(sequence(0, {_FEATURE_COUNT - 1}), slot -> {value})"))
-        penalty = _PRIOR_WEIGHT / seen
+        cases = materialize(aggregate(holds, "wait_step", *_CODES, "double(unclaimed) AS label", holds="count(*)"))
+        occurring = {column: f"sort_array(collect_set({column}))" for column in ("wait_step", *_CODES)}
+        history = aggregate(cases, seen="sum(holds)", unclaimed="sum(holds * label)", **occurring).fillna(0).first()
+        if history.unclaimed in (0, history.seen):
+            return cls(math.log((history.unclaimed + 1) / (history.seen - history.unclaimed + 1)))
+        # A wait meets the conditions of all steps up to its own, so the penalty keeps neighbouring steps alike.
+        conditions = [
+            *(f"{column} IS NULL" for column in occurring),
+            *(f"(wait_step >= {literal(step)}) IS TRUE" for step in history.wait_step),
+            *(f"{column} <=> {literal(code)}" for column in _CODES for code in history[column]),
+        ]
+        features = array_to_vector(F.expr(f"CAST(array({', '.join(conditions)}) AS array<double>)"))
+        penalty = _PRIOR_WEIGHT / history.seen
         regression = LogisticRegression(weightCol="holds", regParam=penalty, standardization=False, tol=1e-4)
         fitted = regression.fit(cases.withColumn("features", features))
-        return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+        return cls(fitted.intercept, dict(zip(conditions, fitted.coefficients.toArray().tolist())))
 
     def risk(self) -> Sql:
-        """The predicted probability, as an expression on the rows of ``ready_holds``."""
-        weights = f"array({', '.join(map(literal, self.weights))})"
-        log_odds = " + ".join(f"{weights}[{position}] * {value}" for position, value in _TERMS)
-        return f"1 / (1 + exp(-({literal(self.intercept)} + {log_odds})))"
+        """The predicted probability, as an expression on the rows of ``ready_holds``. A new code adds nothing."""
+        terms = [f"if({condition}, {literal(weight)}, 0D)" for condition, weight in self.weights.items()]
+        log_odds = f"aggregate(array({', '.join([literal(self.intercept), *terms])}), 0D, (sum, term) -> sum + term)"
+        return f"1 / (1 + exp(-{log_odds}))"
 
 
 def ready_holds(tables: Tables) -> DataFrame:
@@ -91,9 +82,8 @@ def ready_holds(tables: Tables) -> DataFrame:
         "hold_id",
         "ready_at",
         "unclaimed",
-        f"if(placed_at <= ready_at, least(datediff(ready_at, placed_at), {_LONG_WAIT_DAYS}), NULL) AS wait_days",
-        f"{_slot('patron_code_id')} AS patron_code",
-        f"{_slot('delivery_option_id')} AS delivery_option",
+        "if(placed_at <= ready_at, int(2 * log2(1 + datediff(ready_at, placed_at))), NULL) AS wait_step",
+        *_CODES,
     )
 
 
@@ -104,7 +94,3 @@ def unclaimed_hold_risk(tables: Tables, *, period: Period) -> DataFrame:
     model = RiskModel.train(holds.where(f"ready_at < {literal(period.start)}"))
     scored = holds.where(during("ready_at", period))
     return scored.selectExpr("hold_id", "ready_at", "unclaimed", f"{model.risk()} AS risk")
-
-
-def _slot(code: Sql) -> Sql:
-    return f"int(coalesce(pmod({code}, {_CODE_SLOTS - 1}), {_CODE_SLOTS - 1}))"

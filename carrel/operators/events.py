@@ -107,6 +107,14 @@ class Events:
         lowest = {name: f"min(if({_has_subtype(subtype)}, num_value, NULL))" for name, subtype in attributes.items()}
         return self._summarize(attributes.values(), lowest)
 
+    def with_each(self, column: str, subtype: int, lowest: Mapping[str, int]) -> DataFrame:
+        """Each event once per record that one attribute names, with its ``lowest`` value of each other attribute.
+
+        This is for reports about holds or copies, of which one event may name any number.
+        """
+        named = self._rows_of(column, subtype, distinct=True).dropna()
+        return look_up(named, self.with_lowest(lowest) if lowest else self.headers, "transaction_id")
+
     def widen(
         self, required: Mapping[str, int], optional: Mapping[str, int] | None = None, *, distinct: bool = False
     ) -> DataFrame:

@@ -1,8 +1,9 @@
 WITH history AS (
     SELECT h.transaction_id, h.transaction_type_id AS kind, h.tran_client_date AS moment, h.organization_id,
-           min(d.num_value) FILTER (d.transaction_subtype_id = 233) AS hold_id,
+           named.num_value AS hold_id,
            min(d.num_value) FILTER (d.transaction_subtype_id = 130) AS pickup
     FROM transaction_headers h JOIN transaction_details d USING (transaction_id)
+    JOIN transaction_details named ON named.transaction_id = h.transaction_id AND named.transaction_subtype_id = 233
     WHERE h.transaction_type_id IN (6006, 6012) AND h.tran_client_date IS NOT NULL
     GROUP BY ALL
 ), shipments AS (

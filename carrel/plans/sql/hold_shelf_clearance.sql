@@ -1,9 +1,10 @@
 WITH history AS (
     SELECT h.transaction_id, h.transaction_type_id AS kind, h.tran_client_date AS moment, h.organization_id,
-           min(d.num_value) FILTER (d.transaction_subtype_id = 233) AS hold_id,
+           named.num_value AS hold_id,
            min(d.num_value) FILTER (d.transaction_subtype_id = 6) AS patron_id,
            min(d.num_value) FILTER (d.transaction_subtype_id = 38) AS item_id
     FROM transaction_headers h JOIN transaction_details d USING (transaction_id)
+    JOIN transaction_details named ON named.transaction_id = h.transaction_id AND named.transaction_subtype_id = 233
     WHERE (h.transaction_type_id BETWEEN 6005 AND 6013 OR h.transaction_type_id BETWEEN 6051 AND 6054
            OR h.transaction_type_id IN (6039, 6058))
       AND h.tran_client_date IS NOT NULL

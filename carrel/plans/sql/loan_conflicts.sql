@@ -1,8 +1,9 @@
 WITH movements AS (
     SELECT h.transaction_id, h.transaction_type_id AS kind, h.tran_client_date AS last_moved_at,
-           min(d.num_value) FILTER (d.transaction_subtype_id = 38) AS item_id,
+           named.num_value AS item_id,
            min(d.num_value) FILTER (d.transaction_subtype_id = 6) AS borrower
     FROM transaction_headers h JOIN transaction_details d USING (transaction_id)
+    JOIN transaction_details named ON named.transaction_id = h.transaction_id AND named.transaction_subtype_id = 38
     WHERE h.transaction_type_id IN (6001, 6002) AND h.tran_client_date IS NOT NULL
     GROUP BY ALL
 ), latest AS (

@@ -1,10 +1,11 @@
 WITH lent AS (
     SELECT h.transaction_id, h.organization_id AS branch_id,
-           min(d.num_value) FILTER (d.transaction_subtype_id = 38) AS item,
+           named.num_value AS item,
            min(d.num_value) FILTER (d.transaction_subtype_id = 60) AS code,
            min(d.num_value) FILTER (d.transaction_subtype_id = 125) AS lender,
            min(d.num_value) FILTER (d.transaction_subtype_id = 296) AS shelf
     FROM transaction_headers h JOIN transaction_details d USING (transaction_id)
+    JOIN transaction_details named ON named.transaction_id = h.transaction_id AND named.transaction_subtype_id = 38
     WHERE h.transaction_type_id = 6001 AND year(h.tran_client_date) = 2024
     GROUP BY ALL
 )

@@ -35,9 +35,9 @@ def checkouts(tables: Tables, period: Period | None) -> Events:
 
 
 def item_movements(tables: Tables, period: Period | None = None, **attributes: int) -> DataFrame:
-    """Each timed checkout and return once, with the lowest ``item_id`` and further attributes that it logged."""
+    """Each timed checkout and return once per ``item_id``, with the lowest value of each further attribute."""
     events = select_events(tables, [Event.CHECKOUT, Event.RETURN], period).where("event_time IS NOT NULL")
-    return events.with_lowest({"item_id": Attribute.ITEM} | attributes).where("item_id IS NOT NULL")
+    return events.with_each("item_id", Attribute.ITEM, attributes)
 
 
 @report

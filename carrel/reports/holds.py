@@ -91,11 +91,16 @@ def hold_activity(
     return sorted_by(rows, "patron_name", "patron_id", "bib_id")
 
 
+def hold_events(tables: Tables, types: Sequence[int], **attributes: int) -> DataFrame:
+    """Each timed event once per ``hold_id`` that it names, with the lowest value of each further attribute."""
+    events = select_events(tables, types).where("event_time IS NOT NULL")
+    headers = events.keeping("transaction_type_id", "event_time", "branch_id")
+    return headers.with_each("hold_id", Attribute.HOLD, attributes)
+
+
 def hold_history(tables: Tables, **attributes: int) -> DataFrame:
     """When each hold was placed, made ready and left unclaimed, with further attributes where logged."""
-    events = select_events(tables, [Event.HOLD_PLACED, Event.HOLD_READY, Event.HOLD_UNCLAIMED])
-    timed = events.where("event_time IS NOT NULL").keeping("transaction_type_id", "event_time")
-    return timed.widen({"hold_id": Attribute.HOLD}, attributes, distinct=True).where("hold_id IS NOT NULL")
+    return hold_events(tables, [Event.HOLD_PLACED, Event.HOLD_READY, Event.HOLD_UNCLAIMED], **attributes)
 
 
 @report
@@ -130,7 +135,7 @@ def courier_times(tables: Tables, *, period: Period | None = None) -> DataFrame:
     A trip starts when a hold is first shipped, which must be in the period, and leads to the pickup branch
     logged then. It ends when the hold is first ready after that.
     """
-    events = _hold_events(tables, [Event.HOLD_SHIPPED, Event.HOLD_READY], pickup=Attribute.PICKUP_BRANCH)
+    events = hold_events(tables, [Event.HOLD_SHIPPED, Event.HOLD_READY], pickup=Attribute.PICKUP_BRANCH)
     shipment = "struct(event_time, transaction_id, branch_id, pickup)"
     timeline = milestones(
         materialize(events),
@@ -151,11 +156,12 @@ def courier_times(tables: Tables, *, period: Period | None = None) -> DataFrame:
 def hold_shelf_clearance(tables: Tables, *, as_of: Moment, days: int = 7, branch: int | None = None) -> DataFrame:
     """The copies to take off each branch's hold shelf, longest waiting first.
 
-    These are the holds whose latest event made them ready over ``days`` ago. A hold stays on the list even
-    if its copy or its patron has since been deleted.
+    These are the holds whose latest event up to ``as_of`` made them ready over ``days`` before. A hold stays
+    on the list even if its copy or its patron has since been deleted.
     """
-    events = _hold_events(tables, Event.ALL_HOLD, patron_id=Attribute.PATRON, item_id=Attribute.ITEM)
-    holds = latest_events(events, "hold_id", "transaction_type_id", "branch_id", "patron_id", "item_id")
+    events = hold_events(tables, Event.ALL_HOLD, patron_id=Attribute.PATRON, item_id=Attribute.ITEM)
+    so_far = events.where(f"event_time <= {instant(as_of)}")
+    holds = latest_events(so_far, "hold_id", "transaction_type_id", "branch_id", "patron_id", "item_id")
     left_over = all_of(
         equal_to("transaction_type_id", Event.HOLD_READY),
         f"event_time < {instant(shift(as_of, days=-days))}",
@@ -177,7 +183,7 @@ def purchase_alerts(tables: Tables, *, holds_per_copy: int = 2) -> DataFrame:
 
     A hold is waiting if its latest event placed it or made it pending. The longest queue comes first.
     """
-    logged = _hold_events(tables, Event.ALL_HOLD, bib_id=Attribute.BIB)
+    logged = hold_events(tables, Event.ALL_HOLD, bib_id=Attribute.BIB)
     latest_type = "max_by(transaction_type_id, struct(event_time, transaction_id))"
     holds = aggregate(logged, "hold_id", bib_id="min(bib_id)", status=latest_type)
     waiting = holds.where(among("status", [Event.HOLD_PLACED, Event.HOLD_PENDING]))
@@ -190,10 +196,3 @@ def purchase_alerts(tables: Tables, *, holds_per_copy: int = 2) -> DataFrame:
     )
     rows = queues.join(bib_titles(tables), "bib_id").selectExpr("bib_id", "title", "author", "waiting_holds", "copies")
     return sorted_by(rows, F.desc("waiting_holds"), "bib_id")
-
-
-def _hold_events(tables: Tables, types: Sequence[int], **attributes: int) -> DataFrame:
-    """Each timed event that names a hold once, with the lowest ``hold_id`` and further attributes that it logged."""
-    events = select_events(tables, types).where("event_time IS NOT NULL")
-    headers = events.keeping("transaction_type_id", "event_time", "branch_id")
-    return headers.with_lowest({"hold_id": Attribute.HOLD} | attributes).where("hold_id IS NOT NULL")

@@ -109,10 +109,9 @@ def recoded_checkouts(tables: Tables, *, period: Period) -> DataFrame:
     """Per branch, the checkouts whose copy has since been deleted, moved, reshelved or given another code.
 
     These are why a return drawn from today's items differs from one drawn from the log. A checkout counts
-    as changed only where it logged a value.
+    once per copy that it names, and as changed only where it logged a value.
     """
-    logged = checkouts(tables, period).with_lowest({
-        "item_id": Attribute.ITEM,
+    logged = checkouts(tables, period).with_each("item_id", Attribute.ITEM, {
         "logged_branch": Attribute.ITEM_BRANCH,
         "logged_shelf": Attribute.SHELF_LOCATION,
         "logged_code": Attribute.STATISTICAL_CODE,
@@ -123,7 +122,7 @@ def recoded_checkouts(tables: Tables, *, period: Period) -> DataFrame:
         return f"count_if(found AND {then} IS NOT NULL AND {then} IS DISTINCT FROM {now})"
 
     return aggregate(
-        look_up(logged.where("item_id IS NOT NULL"), items, "item_id", "left"),
+        look_up(logged, items, "item_id", "left"),
         "branch_id",
         checkouts="count(*)",
         deleted="count_if(found IS NULL)",
