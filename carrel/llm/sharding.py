@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from carrel.functions import Sql, literal
-from carrel.llm.columns import constant_array, give_back, set_aside
+from carrel.llm.columns import computed_once, constant_array, give_back, set_aside
 from carrel.operators.joins import look_up
 from carrel.operators.shaping import aggregate, named
 from carrel.sources.folders import materialize
@@ -80,7 +80,7 @@ def assign_shards(
         while any(node.cut is None for node in nodes):
             _narrow_cuts(keyed, nodes, tolerance)
         child = f"2 * node + int(key >= {_of_node([node.cut for node in nodes])})"
-        points = keyed.selectExpr("* EXCEPT (node, key)", f"{child} AS node")
+        points = computed_once(keyed.selectExpr("* EXCEPT (node, key)", f"{child} AS node"), "node")
         leaves = [half for count in leaves for half in (_left_share(count), count // 2)]
 
     numbers = iter(range(shards))
