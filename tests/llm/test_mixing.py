@@ -37,7 +37,7 @@ def test_rates_match_descent_by_hand_and_meet_the_targets(spark):
     tokens, shares = draw.integers(1, 500, 3000), draw.dirichlet([0.5, 0.2, 0.1], 3000)
     rows = [(n, int(tokens[n]), dict(zip("abc", shares[n].tolist()))) for n in range(3000)]
     scored, weights = frame(spark, SCORED, rows), np.array([0.25, 0.35, 0.4])
-    mixture = fit_mixture(scored, dict(zip("abc", weights.tolist())), max_rate=4, tolerance=1e-3)
+    mixture = fit_mixture(scored, dict(zip("abc", weights.tolist())), max_rate=4, tolerance=2e-4)
 
     rates, target = np.ones(3000), weights * tokens.sum()
     for _ in mixture.steps:

@@ -13,8 +13,8 @@ from tests.support import frame, listed
 
 def awkward_texts():
     draw = random.Random(8)
-    pieces = ["the", "Été", "é", "ﬁ", "①", "ｶﾞ", "㍿", "😀", "𠜎", "▁", "<s>", "<ﬁx>", "12", "​", "¨", "\x00"]
-    pieces += [" ", " ", "  ", "\n", "\t", "　", "�"]
+    pieces = ["the", "Été", "e\u0301", "ﬁ", "①", "ｶﾞ", "㍿", "😀", "𠜎", "▁", "<s>", "<ﬁx>", "12"]
+    pieces += ["\u200b", "¨", "\x00", " ", " ", "  ", "\n", "\t", "\u3000", "\ufffd"]
     return ["", " ", "\x01", " " * 40, *("".join(draw.choices(pieces, k=draw.randint(1, 20))) for _ in range(600))]
 
 
