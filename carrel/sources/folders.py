@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,11 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
+    def holds_any(self, files: Iterable[str]) -> bool:
+        """Whether one of these files, given by their full addresses, lies at or below this location."""
+        own = urlsplit(self._file_system.makeQualified(self._path).toUri().toString())
+        return any(file[:2] == own[:2] and f"{file.path}/".startswith(f"{own.path}/") for file in map(urlsplit, files))
+
     def size(self) -> int:
         """The bytes stored at and below this location."""
         return self._file_system.getContentSummary(self._path).getLength()
@@ -31,6 +39,42 @@ class Location:
         self._file_system.create(self._path, False).close()
 
 
+class NewFolder(Location):
+    """A folder with a name that has never been used. Whoever made it may therefore move or remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
+
+    def publish(self, target: Location) -> None:
+        """Move the folder to an unused place, where all of its files appear at once."""
+        if self._file_system.exists(target._path) or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target._path}")
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._file_system.delete(self._path, True)
+
+
+# The tables stored within each open block of ``scratch_space``, the innermost last.
+_scratch_spaces: list[list[NewFolder]] = []
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Remove, when the block ends, the intermediate tables that any thread stored while it was open.
+
+    DataFrames that were built within the block may read those, so write or collect them within it too.
+    """
+    _scratch_spaces.append([])
+    try:
+        yield
+    finally:
+        for table in _scratch_spaces.pop():
+            table.remove()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
@@ -40,7 +84,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="carrel-"))
     return context.getCheckpointDir()
@@ -48,15 +92,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """An unused path within the shared folder, for one run's output."""
-    return f"{shared_folder(spark)}/carrel-{job}-{uuid.uuid4().hex}"
+    return NewFolder(spark, shared_folder(spark), f"carrel-{job}").path
 
 
 def materialize(rows: DataFrame, *, codec: str | None = None) -> DataFrame:
     """Compute the rows once and keep them as a table in the shared folder, cutting their lineage.
 
     Unlike a checkpoint, a table can be read by column and tells the planner its true size. A checkpoint
-    inherits the estimate of its plan, which every join multiplies.
+    inherits the estimate of its plan, which every join multiplies. The table lasts until the enclosing
+    ``scratch_space`` ends, and stays if there is none.
     """
-    path = new_run_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path, compression=codec)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    table = NewFolder(spark, shared_folder(spark), "carrel-rows")
+    if _scratch_spaces:
+        _scratch_spaces[-1].append(table)
+    rows.write.parquet(table.path, compression=codec)
+    return spark.read.schema(rows.schema).parquet(table.path)

@@ -2,11 +2,13 @@
 
 A load is written to a folder of its own and counts only once an empty marker file names it. A stop
 therefore leaves the table as it was, and a load that is delivered twice is recognised by its name.
-Nothing is overwritten or deleted, so readers are never disturbed. A table has one writer at a time.
+Nothing is overwritten, and a table has one writer at a time.
+
+Small parts are rewritten together with a later load. A writer removes the superseded parts that it wrote
+itself once readers have had some loads' time to finish. Those of earlier writers it only lists.
 """
 
 import logging
-import uuid
 from collections.abc import Mapping, Sequence
 from urllib.parse import quote, unquote
 
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions import Sql
-from carrel.sources.folders import Location
+from carrel.sources.folders import Location, NewFolder
 from carrel.sources.schemas import conform, no_rows
 
 log = logging.getLogger(__name__)
@@ -22,6 +24,9 @@ log = logging.getLogger(__name__)
 # A folder up to this size is always rewritten together with the next load.
 SMALL_FOLDER_BYTES = 4 * 1024 * 1024
 
+# For how many further loads a superseded part stays readable.
+GRACE_LOADS = 10
+
 
 class AppendTable:
     """A table to which each load adds its rows. An instance sees the loads before it, and its own."""
@@ -31,8 +36,10 @@ class AppendTable:
         self._folder = folder
         self._schema = schema
         self.loads: set[str] = set()
-        # The data folders that make up the table now, oldest first. Any others may be archived.
+        # The data folders that make up the table now, oldest first.
         self.parts: list[str] = []
+        # The parts that this instance wrote, each with the number of loads at which it was last in use.
+        self._written: dict[NewFolder, int] = {}
         for marker in Location(spark, f"{folder}/_loads").names():
             self._take(marker)
 
@@ -48,13 +55,29 @@ class AppendTable:
             return
         kept = self._parts_to_keep()
         contents = self._merged(self._read(self.parts[kept:]).unionByName(conform(rows, self._schema)))
-        part = f"{len(self.loads):010d}-{uuid.uuid4().hex[:8]}"
-        contents.write.parquet(f"{self._folder}/{part}")
-        marker = f"{part}.{kept}.{quote(load, safe='')}"
+        part = NewFolder(self._spark, self._folder, f"{len(self.loads):010d}")
+        contents.write.parquet(part.path)
+        marker = f"{part.name}.{kept}.{quote(load, safe='')}"
         Location(self._spark, f"{self._folder}/_loads/{marker}").create_empty()
         self._take(marker)
+        self._written[part] = len(self.loads)
+        self._retire_parts()
         log.info("%s took load %s", self._folder, load)
 
+    def superseded(self) -> list[str]:
+        """The data folders that are no longer part of the table, or never became so, and may be deleted."""
+        names = Location(self._spark, self._folder).names()
+        finished = (name for name in names if name[:10].isdecimal() and int(name[:10]) < len(self.loads))
+        return [path for name in finished if (path := f"{self._folder}/{name}") not in self.parts]
+
+    def _retire_parts(self) -> None:
+        for part, last_used in list(self._written.items()):
+            if part.path in self.parts:
+                self._written[part] = len(self.loads)
+            elif len(self.loads) - last_used > GRACE_LOADS:
+                part.remove()
+                del self._written[part]
+
     def _take(self, marker: str) -> None:
         part, kept, load = marker.split(".", 2)
         self.parts[int(kept) :] = [f"{self._folder}/{part}"]

@@ -38,8 +38,10 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Write a Parquet table in place of an earlier one.
 
     Spark finishes the shuffles behind ``rows`` before it touches the earlier table. If there are any, that
-    table therefore survives a failure to read the new rows.
+    table therefore survives a failure to read the new rows. A table that the rows are read from is refused.
     """
+    if Location(rows.sparkSession, path).holds_any(rows.inputFiles()):
+        raise ValueError(f"{path} cannot be replaced by rows that are read from it")
     rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
