@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.codes import Event
+from carrel.functions import literal
 from carrel.functions.dates import month_label
-from carrel.sources.stored import UpsertTable
+from carrel.functions.filters import equal_to
+from carrel.operators.joins import near
+from carrel.sources.stored import AppendTable, UpsertTable
 
 
 class CheckoutCounts:
@@ -14,6 +17,11 @@ class CheckoutCounts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._counted = AppendTable(
+            spark,
+            f"{folder}/counted_checkouts",
+            "transaction_id bigint, event_month string, branch_id bigint, load string",
+        )
         self._table = UpsertTable(
             spark,
             f"{folder}/checkout_counts",
@@ -23,14 +31,22 @@ class CheckoutCounts:
         )
 
     def merge(self, load: str, headers: DataFrame) -> None:
-        """Count in headers that no other load has. Delivering a load again, by name, changes nothing."""
+        """Count in the checkouts that no earlier load had. Delivering a load again, by name, changes nothing."""
+        if load in self._table.loads:
+            return
         checkouts = headers.where(f"transaction_type_id = {Event.CHECKOUT}").selectExpr(
+            "transaction_id",
             f"{month_label('tran_client_date')} AS event_month",
             "organization_id AS branch_id",
-            "1 AS checkouts",
-            f"{0 if self._table.loads else 1} AS first_load_checkouts",
+            f"{literal(load)} AS load",
         )
-        self._table.add(load, checkouts)
+        if self._counted.loads:
+            earlier = self._counted.read().transform(near(checkouts, "transaction_id"))
+            checkouts = checkouts.join(earlier.select("transaction_id"), "transaction_id", "left_anti")
+        self._counted.add(load, checkouts)
+        new = self._counted.read().where(equal_to("load", load))
+        is_first = int(not self._table.loads)
+        self._table.add(load, new.selectExpr("*", "1 AS checkouts", f"{is_first} AS first_load_checkouts"))
 
     def read(self) -> DataFrame:
         """The counts as of the latest finished load."""

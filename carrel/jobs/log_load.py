@@ -1,26 +1,37 @@
-"""Validating the transaction log and storing it, headers and attributes together, split by month."""
+"""The stored log: headers and attributes together, validated, split by month and grown load by load.
+
+A load is written to a hidden folder and then moved into place, so readers and feeds see all of it or none, and
+a stop leaves the earlier loads as they were. Like Spark's own stream checkpoints, this relies on a file system
+that moves a folder in one step. The log has one writer at a time, and an event's detail rows must be in the
+source by the time that its header is.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from carrel.functions.dates import month_label
 from carrel.operators.events import happened_during
-from carrel.operators.joins import look_up
+from carrel.operators.joins import look_up, near
 from carrel.operators.shaping import aggregate, stack
 from carrel.periods import Period
-from carrel.sources.schemas import EVENT_MONTH, EVENT_STAMP, SCHEMAS, column_names, conform
-from carrel.sources.tables import Tables, replace_table
+from carrel.sources.folders import Location, NewFolder
+from carrel.sources.schemas import EVENT_MONTH, EVENT_STAMP, LOG_TABLES, SCHEMAS, column_names, conform, no_rows
+from carrel.sources.tables import Tables, gathered
 
 log = logging.getLogger(__name__)
 
-# is_detail is false on the single row of a header without attributes.
+# is_detail is false on the single row of a header without attributes. Beside the destinations "loaded" and
+# "quarantine" there is "headers", which has every header once more by itself.
 _STORED_SCHEMA = f"""
     {SCHEMAS["transaction_headers"]}, transaction_subtype_id bigint, num_value bigint, date_value timestamp_ntz,
     is_detail boolean, reason string, destination string, {EVENT_MONTH} string
 """
+_READ_SCHEMA = f"{_STORED_SCHEMA}, load string"
+_PARTITIONS = ("destination", EVENT_MONTH)
 
-_MONTH = month_label("tran_client_date")
+_SNAPSHOT = "snapshot"
 
 _REJECTION_REASON = """
     CASE WHEN has_header IS NULL THEN 'no_header'
@@ -36,30 +47,57 @@ class StoredLog:
         self._spark = spark
         self._path = f"{folder}/transaction_log"
 
-    def load(self, tables: Tables) -> None:
-        """Replace the stored log with one row per attribute row, and one per header without any.
+    def loads(self) -> list[str]:
+        """The names of the finished loads, oldest first."""
+        return [folder.partition("-")[2] for folder in self._load_folders()]
 
-        A row is quarantined if it has no header, no time or no event type, for the first of these
-        reasons. Both destinations are partitions of a single write, so they always belong together.
+    def load(self, tables: Tables) -> None:
+        """Add the events of a snapshot that the log does not have yet, so that a rerun stores no row twice.
 
-        Rows are written straight from the join. Gathering them by month first would make fewer files, at
-        the price of shuffling the largest table a second time and with a header on every row.
+        A row without a header may get one later. Only those of the latest snapshot therefore count as quarantined.
         """
-        headers = tables["transaction_headers"].selectExpr(
-            *column_names("transaction_headers"), "TRUE AS has_header", f"{_MONTH} AS month"
+        headers, details = (tables[name] for name in LOG_TABLES)
+        self.add(_SNAPSHOT, self.unseen(headers), self.unseen(details))
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The headers or details that belong to no stored event."""
+        if not self.loads():
+            return rows
+        stored = self.table("transaction_headers").where(near(rows, "transaction_id").in_spans)
+        return look_up(rows, stored.select("transaction_id"), "transaction_id", "left_anti")
+
+    def add(self, name: str, headers: DataFrame, details: DataFrame) -> None:
+        """Store new events as one load, with a row per attribute row and one per header without any.
+
+        A row is quarantined if it has no header, no time or no event type, for the first of these reasons.
+        Rows are gathered by month and type, so the number of files follows the data and not the number of
+        tasks, and a report on one type of event skips the others' row groups.
+        """
+        headers = headers.selectExpr(
+            *column_names("transaction_headers"),
+            "TRUE AS has_header",
+            f"{month_label('tran_client_date')} AS {EVENT_MONTH}",
         )
-        details = tables["transaction_details"].selectExpr(*column_names("transaction_details"), "TRUE AS is_detail")
+        details = details.selectExpr(*column_names("transaction_details"), "TRUE AS is_detail")
         # Spark cannot split a bulk change in a full outer join, so bare headers get a blank row to join from.
         bare = headers.join(details.select("transaction_id").distinct(), "transaction_id", "left_anti")
         blanks = bare.selectExpr("transaction_id", "FALSE AS is_detail")
-        rows = (
+        joined = (
             look_up(stack([details, blanks]), headers, "transaction_id", "left")
             .selectExpr("*", f"{_REJECTION_REASON} AS reason")
             .selectExpr("*", "if(reason IS NULL, 'loaded', 'quarantine') AS destination")
-            .selectExpr("*", f"if(reason IS NULL, month, NULL) AS {EVENT_MONTH}")
         )
-        replace_table(conform(rows, _STORED_SCHEMA), self._path, partition_by=["destination", EVENT_MONTH])
-        log.info("stored the log in %s", self._path)
+        rows = conform(stack([joined, headers.selectExpr("*", "'headers' AS destination")]), _STORED_SCHEMA)
+        clusters = [*_PARTITIONS, "transaction_type_id"]
+        clustered = gathered(rows, clusters).sortWithinPartitions(*clusters, "transaction_id")
+
+        incoming = NewFolder(self._spark, self._path, "_incoming")
+        try:
+            clustered.write.partitionBy(*_PARTITIONS).parquet(incoming.path)
+            incoming.publish(Location(self._spark, f"{self._path}/load={len(self.loads()) + 1:06d}-{name}"))
+        finally:
+            incoming.remove()
+        log.info("added %s to the log in %s", name, self._path)
 
     def loaded(self, period: Period | None = None) -> DataFrame:
         """The accepted rows; only the months of ``period`` are read."""
@@ -67,27 +105,68 @@ class StoredLog:
 
     def quarantined(self) -> DataFrame:
         """The rejected rows, each with its ``reason``."""
-        return self._read().where("destination = 'quarantine'").drop("destination", EVENT_MONTH)
+        return self._read().where("destination = 'quarantine'").drop("destination")
+
+    def table(self, name: str) -> DataFrame:
+        """One of the log's two tables. Each detail row also has its event's type, branch and time."""
+        return _as_table(self._read(), name)
+
+    def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
+        """One of the log's two tables as a stream of its loads, without the rows that have no header."""
+        destinations = "headers" if name == "transaction_headers" else "{loaded,quarantine}"
+        files = reader.schema(_READ_SCHEMA).option("basePath", self._path)
+        rows = files.parquet(f"{self._path}/load=*/destination={destinations}")
+        return _as_table(rows.where("reason IS DISTINCT FROM 'no_header'"), name)
 
     def serve(self, tables: Tables) -> Tables:
-        """The tables with their details taken from here, where each row has its event's type and time.
+        """The tables with their log taken from here.
 
         A report then reads only the months of its period, and shuffles only the rows of its own events.
         """
-        details = self._read().where("is_detail").selectExpr(*column_names("transaction_details"), *EVENT_STAMP)
-        return tables.replacing("transaction_details", details)
+        if not self.loads():
+            raise ValueError(f"there is no stored log in {self._path}")
+        rows = self._read()
+        for name in LOG_TABLES:
+            tables = tables.replacing(name, _as_table(rows, name))
+        return tables
 
     def summary(self) -> DataFrame:
         """Transactions and attribute rows per outcome and month. The latter add up to the source's size."""
-        loaded = self.loaded().selectExpr("*", "'loaded' AS outcome")
-        rejected = self.quarantined().selectExpr("*", "reason AS outcome", f"{_MONTH} AS {EVENT_MONTH}")
         return aggregate(
-            stack([loaded, rejected]),
-            "outcome",
+            self._read().where("destination != 'headers'"),
+            "coalesce(reason, 'loaded') AS outcome",
             EVENT_MONTH,
             transactions="count(DISTINCT transaction_id)",
             detail_rows="count_if(is_detail)",
         )
 
+    def summary_by_load(self) -> DataFrame:
+        """What each load, numbered from 1, added to each month, and when the source had stored that."""
+        return aggregate(
+            self._read().where("reason IS DISTINCT FROM 'no_header'"),
+            "load_number",
+            EVENT_MONTH,
+            transactions="count_if(destination = 'headers')",
+            detail_rows="count_if(is_detail)",
+            first_stored="min(transaction_date)",
+            last_stored="max(transaction_date)",
+        )
+
+    def _load_folders(self) -> list[str]:
+        return [name for name in Location(self._spark, self._path).names() if name.startswith("load=")]
+
     def _read(self) -> DataFrame:
-        return self._spark.read.schema(_STORED_SCHEMA).parquet(self._path)
+        folders = self._load_folders()
+        reader = self._spark.read.schema(_READ_SCHEMA)
+        rows = reader.parquet(self._path) if folders else no_rows(self._spark, _READ_SCHEMA)
+        numbered = rows.selectExpr("* EXCEPT (load)", "int(substring_index(load, '-', 1)) AS load_number")
+        snapshots = [number for number, folder in enumerate(folders, 1) if folder.endswith(_SNAPSHOT)]
+        if len(snapshots) < 2:
+            return numbered
+        return numbered.where(f"reason IS DISTINCT FROM 'no_header' OR load_number >= {snapshots[-1]}")
+
+
+def _as_table(rows: DataFrame, name: str) -> DataFrame:
+    if name == "transaction_headers":
+        return rows.where("destination = 'headers'").select(*column_names(name), EVENT_MONTH)
+    return rows.where("destination != 'headers' AND is_detail").select(*column_names(name), *EVENT_STAMP)

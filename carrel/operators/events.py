@@ -11,17 +11,20 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carrel.functions import Sql, identifier, literal
 from carrel.functions.filters import all_of, among, any_of, during, equal_to
 from carrel.operators.joins import look_up, near
-from carrel.operators.shaping import aggregate, stack
-from carrel.operators.tallies import CAPACITY, Tally, unpack
+from carrel.operators.shaping import aggregate, named, stack
+from carrel.operators.tallies import CAPACITY, Tally, fullest, unpack
 from carrel.periods import Period
-from carrel.sources.folders import materialize
 from carrel.sources.schemas import EVENT_MONTH, EVENT_STAMP
 from carrel.sources.tables import Tables
 
+# Overflowing events are announced to all executors by bucket, which bounds that broadcast however many there are.
+_BUCKET = f"hash(transaction_id) & {2**20 - 1} AS _bucket"
+
 
 def happened_during(log: DataFrame, period: Period | None) -> DataFrame:
     """Log rows with a client time in the period, reading only its months if the log is split by month."""
@@ -44,17 +47,20 @@ def event_headers(tables: Tables, types: Collection[int] | None, period: Period
     return as_events(_chosen(tables["transaction_headers"], types, period))
 
 
-def select_events(tables: Tables, types: Collection[int] | None, period: Period | None = None) -> Events:
-    """The events of the given types that happened in the period, with their details.
+def select_events(
+    tables: Tables, types: Collection[int] | None, period: Period | None = None, branches: Collection[int] | None = None
+) -> Events:
+    """The events of the given types that happened in the period at the given branches, with their details.
 
-    Details from the stored log are filtered like the headers. Those of a snapshot carry neither type nor
-    time, so they are narrowed by the events' ids, which runs a small job.
+    Details from the stored log are filtered like the headers. Those of a snapshot carry no type, time or
+    branch, so they are narrowed by the events' ids, which runs a small job.
     """
-    headers, details = event_headers(tables, types, period), tables["transaction_details"]
-    if types is None and period is None:
+    headers = event_headers(tables, types, period).where(among("branch_id", branches))
+    details = tables["transaction_details"]
+    if types is None and period is None and branches is None:
         return Events(headers, details)
     if set(EVENT_STAMP) <= set(details.columns):
-        return Events(headers, _stored_details(details, types, period))
+        return Events(headers, _chosen(details, types, period).where(among("organization_id", branches)))
     nearby = near(headers, "transaction_id")
     # Spark cannot skip row groups by a time without a zone, so the headers gain from the spans as well.
     return Events(headers.where(nearby.in_spans), nearby(details))
@@ -105,15 +111,16 @@ class Events:
         Details are aggregated before they are shuffled, so a bulk change weighs no more than a checkout.
         """
         lowest = {name: f"min(if({_has_subtype(subtype)}, num_value, NULL))" for name, subtype in attributes.items()}
-        return self._summarize(attributes.values(), lowest)
+        summarized = aggregate(self._details_of(attributes.values()), "transaction_id", **lowest)
+        return self.headers.join(summarized, "transaction_id", "left")
 
     def with_each(self, column: str, subtype: int, lowest: Mapping[str, int]) -> DataFrame:
         """Each event once per record that one attribute names, with its ``lowest`` value of each other attribute.
 
         This is for reports about holds or copies, of which one event may name any number.
         """
-        named = self._rows_of(column, subtype, distinct=True).dropna()
-        return look_up(named, self.with_lowest(lowest) if lowest else self.headers, "transaction_id")
+        records = self._rows_of(column, subtype, distinct=True).dropna()
+        return look_up(records, self.with_lowest(lowest) if lowest else self.headers, "transaction_id")
 
     def widen(
         self, required: Mapping[str, int], optional: Mapping[str, int] | None = None, *, distinct: bool = False
@@ -125,9 +132,8 @@ class Events:
         a null value counts as present. Repeated detail rows multiply the event unless ``distinct`` is set.
 
         The details are read once, however many attributes are wanted, and are reduced to tallies of fixed
-        size before the shuffle. The rare events that overflow a tally are joined instead. To learn whether
-        there are any, the rows are computed and stored now, which also spares a later sort from computing
-        them twice. So narrow the events first, not afterwards.
+        size before the shuffle. The rare events that overflow a tally take a second branch of the plan, which
+        adaptive execution drops unread if there are none. Nothing is computed or stored by this call.
         """
         optional = optional or {}
         columns = [*self.headers.columns, *required, *optional]
@@ -136,50 +142,51 @@ class Events:
         if not required and not optional:
             return self.headers
 
-        tallied = materialize(self._widen_by_tallying(required, optional, distinct))
-        widened, overflowing = tallied.where("NOT _overflows"), tallied.where("_overflows")
-        if not overflowing.isEmpty():
-            headers = overflowing.select(*self.headers.columns).distinct()
-            nearby = near(headers, "transaction_id")
-            details = materialize(nearby(self._details_of([*required.values(), *optional.values()])))
-            joined = Events(headers, details)._widen_by_joining(required, optional, distinct)
-            widened = stack([widened, joined])
-        return widened.drop("_overflows")
-
-    def _widen_by_tallying(self, required: Mapping[str, int], optional: Mapping[str, int], distinct: bool) -> DataFrame:
         attributes = {**required, **optional}
         tallies = {
-            column: Tally(f"_tally_{number}", _has_subtype(subtype), "num_value")
-            for number, (column, subtype) in enumerate(attributes.items())
+            subtype: Tally(f"_tally_{number}", _has_subtype(subtype), "num_value")
+            for number, subtype in enumerate(attributes.values())
         }
-        aggregates = {name: total for tally in tallies.values() for name, total in tally.aggregates().items()}
-        complete = all_of(*(f"{tallies[column].rows} > 0" for column in required))
-        overflows = any_of(*(f"{tally.rows} > {CAPACITY}" for tally in tallies.values()))
-        rows = unpack(self._summarize(attributes.values(), aggregates).where(complete), tallies, distinct=distinct)
-        columns = [*self.headers.columns, *map(identifier, attributes)]
-        return rows.selectExpr(*columns, f"{overflows} IS TRUE AS _overflows")
-
-    def _widen_by_joining(self, required: Mapping[str, int], optional: Mapping[str, int], distinct: bool) -> DataFrame:
-        """One join per attribute, the bulkiest last so that its rows are shuffled only once.
+        details = self._details_of(tallies).where("transaction_id IS NOT NULL")
+        totals = {name: total for tally in tallies.values() for name, total in tally.aggregates().items()}
+        tallied = aggregate(details, "transaction_id", _fullest=fullest(tallies), **totals)
+        complete = all_of(*(f"{tallies[subtype].rows} > 0" for subtype in required.values()))
+        overflows = f"_fullest.rows > {CAPACITY}"
+
+        fitting = self.headers.join(tallied, "transaction_id", "left").where(f"{complete} AND {overflows} IS NOT TRUE")
+        unpacked = unpack(fitting, {name: tallies[subtype] for name, subtype in attributes.items()}, distinct=distinct)
+        buckets = aggregate(tallied.where(overflows), _BUCKET, _bulky="max(_fullest).key")
+        suspects = details.selectExpr("transaction_id", "transaction_subtype_id", "num_value", _BUCKET)
+        bulky = Events(self.headers, suspects.join(F.broadcast(buckets), "_bucket"))
+        streamed = bulky._widen_by_streaming(attributes, tallies, complete, distinct)
+        return unpacked.selectExpr(*map(identifier, columns)).union(streamed.selectExpr(*map(identifier, columns)))
+
+    def _widen_by_streaming(
+        self, attributes: Mapping[str, int], tallies: Mapping[int, Tally], complete: Sql, distinct: bool
+    ) -> DataFrame:
+        """Widen the events that overflow a tally. Their details name, as ``_bulky``, the attribute with most rows.
 
-        These are inner merge joins, for optional attributes too, because Spark can split either side of those.
-        Left to itself it would turn to a broadcast after the shuffle, and read a huge event in a single task.
+        That attribute stays in rows, which are joined to lists of the others. The result has the product of
+        their sizes, so a list is no longer than its square root. It is a merge join because Spark can split
+        that, where a late broadcast would leave it reading a huge event in a single task.
         """
-        attributes = {**required, **optional}
-        sizes = dict(self._details_of(attributes.values()).groupBy("transaction_subtype_id").count().collect())
-        rows = self.headers
-        for column, subtype in sorted(attributes.items(), key=lambda entry: sizes.get(entry[1], 0)):
-            values = self._rows_of(column, subtype, distinct)
-            if column in optional:
-                logged = values.select("transaction_id").distinct()
-                absent = self.headers.select("transaction_id").join(logged, "transaction_id", "left_anti")
-                values = stack([values, absent])
-            rows = look_up(rows, values.hint("merge"), "transaction_id")
-        return rows
-
-    def _summarize(self, subtypes: Collection[int], aggregates: Mapping[str, Sql]) -> DataFrame:
-        summarized = aggregate(self._details_of(subtypes), "transaction_id", **aggregates)
-        return self.headers.join(summarized, "transaction_id", "left")
+        gather = "collect_set" if distinct else "collect_list"
+        summaries = {"_streamed": "max(struct(transaction_subtype_id = _bulky, transaction_subtype_id AS id)).id"}
+        for subtype, tally in tallies.items():
+            is_wanted_twice = list(attributes.values()).count(subtype) > 1
+            is_listed = tally.condition if is_wanted_twice else f"{tally.condition} AND _bulky != {literal(subtype)}"
+            summaries[tally.rows] = tally.count_rows()
+            summaries[tally.prefix] = f"{gather}(if({is_listed}, struct(num_value), NULL)).num_value"
+        overflows = any_of(*(f"{tally.rows} > {CAPACITY}" for tally in tallies.values()))
+        listed = aggregate(self.details, "transaction_id", **summaries).where(all_of(complete, overflows))
+        values = self.details.selectExpr("transaction_id", "transaction_subtype_id AS _streamed", "num_value AS _value")
+        events = self.headers.join(listed, "transaction_id").hint("merge")
+        lists = {name: tallies[subtype].prefix for name, subtype in attributes.items()}
+        for subtype, name in dict(zip(attributes.values(), attributes)).items():
+            lists[name] = f"if({equal_to('_streamed', subtype)}, array(_value), {lists[name]})"
+        each_value = {name: f"explode_outer({entries})" for name, entries in lists.items()}
+        joined = look_up(values.distinct() if distinct else values, events, ["transaction_id", "_streamed"])
+        return joined.selectExpr(*self.headers.columns, *named(each_value))
 
     def _details_of(self, subtypes: Collection[int]) -> DataFrame:
         return self.details.where(among("transaction_subtype_id", sorted(set(subtypes))))
@@ -195,11 +202,3 @@ def _has_subtype(subtype: int) -> Sql:
 
 def _chosen(log: DataFrame, types: Collection[int] | None, period: Period | None) -> DataFrame:
     return happened_during(log, period).where(among("transaction_type_id", types))
-
-
-def _stored_details(details: DataFrame, types: Collection[int] | None, period: Period | None) -> DataFrame:
-    chosen = _chosen(details, types, period)
-    if types is not None:
-        return chosen
-    # The rows of an event without a type are in quarantine, under no month.
-    return stack([chosen, details.where(all_of(f"{EVENT_MONTH} IS NULL", during("tran_client_date", period)))])

@@ -29,7 +29,15 @@ class Tally:
         """The tally's columns, and the aggregates that compute them."""
         value = f"if({self.condition}, {self.value}, NULL)"
         parts = {f"{self.prefix}_{function}": f"{function}({value})" for function in ("count", "min", "max", "bit_xor")}
-        return {self.rows: f"count_if({self.condition})"} | parts
+        return {self.rows: self.count_rows()} | parts
+
+    def count_rows(self) -> Sql:
+        """The aggregate behind ``rows``.
+
+        With ``count_if``, Spark would rename every aggregate in a step of its own. Planning a filter on many of
+        them then takes time that doubles with each.
+        """
+        return f"count(if({self.condition}, 1, NULL))"
 
     @property
     def rows(self) -> Sql:
@@ -62,6 +70,18 @@ class Tally:
         return lowest, highest, f"({self.prefix}_bit_xor ^ {lowest} ^ {highest})"
 
 
+def fullest(tallies: Mapping[int, Tally]) -> Sql:
+    """The aggregate that gives the ``key`` and ``rows`` of the tally with the most rows.
+
+    It mentions all aggregates of the tallies, so Spark prunes none, and all steps that go by it share one shuffle.
+    """
+    whole = (
+        f"struct({tally.count_rows()} AS rows, {key}L AS key, hash({', '.join(tally.aggregates().values())}))"
+        for key, tally in tallies.items()
+    )
+    return f"greatest({', '.join(whole)}, NULL)"
+
+
 def unpack(rows: DataFrame, tallies: Mapping[str, Tally], *, distinct: bool = False) -> DataFrame:
     """Repeat each row once per combination of its tallies' entries, adding those under the given names.
 

@@ -9,7 +9,7 @@ from carrel.reports import audit, housekeeping, lookups, quality, settings
 
 def reference_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check a new snapshot against the declared schemas, and count its broken links."""
-    return quality.reference_integrity_check(snapshot(spark, folder, validate=True))
+    return quality.reference_integrity_check(snapshot(spark, folder))
 
 
 def log_rule_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from carrel.codes import NETWORK_CHECKOUT_TYPES, Attribute, Event
 from carrel.functions.filters import any_of, outside
-from carrel.operators.branches import BranchList, chosen_branches
+from carrel.operators.branches import BranchList, chosen_branches, parse_branches
 from carrel.operators.events import Events, select_events
 from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, STAFF_NAME, Branch, Code, decode
@@ -29,9 +29,9 @@ _FACT_COLUMNS = (
 )
 
 
-def checkouts(tables: Tables, period: Period | None) -> Events:
-    """The checkouts of a period, or of the whole log."""
-    return select_events(tables, [Event.CHECKOUT], period)
+def checkouts(tables: Tables, period: Period | None, branches: Sequence[int] | None = None) -> Events:
+    """The checkouts of a period or of the whole log, at some branches or at any."""
+    return select_events(tables, [Event.CHECKOUT], period, branches)
 
 
 def item_movements(tables: Tables, period: Period | None = None, **attributes: int) -> DataFrame:
@@ -73,7 +73,8 @@ def patron_circulation(tables: Tables, *, period: Period, branches: BranchList =
     ``branches`` is a list of organization ids; 0 alone, or none given, means all branches.
     """
     chosen = chosen_branches(tables, branches)
-    coded = checkouts(tables, period).with_attribute("patron_code_id", Attribute.PATRON_CODE, distinct=True)
+    events = checkouts(tables, period, parse_branches(branches))
+    coded = events.with_attribute("patron_code_id", Attribute.PATRON_CODE, distinct=True)
     rows = decode(tables, coded.join(chosen, "branch_id"), Code("patron_code")).selectExpr(
         "branch_id", "branch_name", "event_time", "transaction_type_id", "transaction_id", "patron_code_id",
         "patron_code",

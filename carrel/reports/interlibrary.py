@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from carrel.codes import Attribute, Event
-from carrel.functions.filters import among
 from carrel.operators.events import resolve_string, select_events
 from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, STAFF_NAME, Branch, Code, decode
@@ -84,7 +83,7 @@ def ill_request_facts(tables: Tables, *, period: Period) -> DataFrame:
 @report
 def ill_incoming_counts(tables: Tables, *, period: Period, branches: Sequence[int] | None = None) -> DataFrame:
     """How many interlibrary loans came in at each branch for patrons of a known organization."""
-    events = select_events(tables, [Event.ILL_ARRIVED], period).where(among("branch_id", branches))
+    events = select_events(tables, [Event.ILL_ARRIVED], period, branches)
     arrivals = events.with_attribute("patron_branch_id", Attribute.ILL_PATRON_BRANCH)
     for_members = decode(tables, arrivals, Branch("patron_branch_id"))
     totals = aggregate(for_members, "branch_id", total="count(DISTINCT transaction_id)")

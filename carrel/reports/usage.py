@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carrel.codes import NETWORK_CHECKOUT_TYPES, Attribute, Event, ItemStatus
 from carrel.functions import Sql
 from carrel.functions.dates import half_year_label, month_label
-from carrel.functions.filters import all_of, among, equal_to, outside
+from carrel.functions.filters import all_of, equal_to, outside
 from carrel.operators.events import event_headers
 from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, Branch, Code, decode
@@ -80,17 +80,23 @@ def top_titles(
 
 @report
 def circulation_by_item(tables: Tables, *, period: Period, owning_branch: int | None = None) -> DataFrame:
-    """How often each copy was lent, busiest first. Copies that agree in every shown column share a row."""
-    items = tables["item_records"].where(equal_to("owning_branch_id", owning_branch))
-    described = decode(tables, look_up(items, bib_titles(tables), "bib_id"), Code("material_type"), Code("collection"))
+    """How often each copy was lent, busiest first. Copies that agree in every shown column share a row.
+
+    Only lent copies are described, and checkouts are counted under a digest of the description, not its text.
+    """
     shown = [
         "owning_branch_id", "title", "author", "barcode", "call_number", "material_type", "shelf_location_id",
         "collection",
     ]
-    lent = checkouts(tables, period).with_attribute("item_id", Attribute.ITEM)
-    uses = look_up(lent, described.selectExpr("item_id", *shown), "item_id")
-    counts = aggregate(uses, *shown, checkouts="count(DISTINCT transaction_id)")
-    return sorted_by(counts, F.desc("checkouts"), "barcode")
+    lent = checkouts(tables, period).keeping().with_attribute("item_id", Attribute.ITEM).where("item_id IS NOT NULL")
+    owned = tables["item_records"].where(equal_to("owning_branch_id", owning_branch))
+    items = owned.join(lent.select("item_id").distinct(), "item_id")
+    described = decode(tables, look_up(items, bib_titles(tables), "bib_id"), Code("material_type"), Code("collection"))
+    entries = described.selectExpr("item_id", *shown, f"unhex(sha2(to_json(struct({', '.join(shown)})), 256)) AS entry")
+    uses = look_up(lent, entries.select("item_id", "entry"), "item_id")
+    counts = aggregate(uses, "entry", checkouts="count(DISTINCT transaction_id)")
+    rows = entries.drop("item_id").dropDuplicates(["entry"]).join(counts, "entry").drop("entry")
+    return sorted_by(rows, F.desc("checkouts"), "barcode")
 
 
 @report
@@ -174,7 +180,7 @@ def interbranch_lending_balance(
 def _distinct_patrons(
     tables: Tables, period: Period, attribute: int, codes: Sequence[int], branches: Sequence[int] | None
 ) -> DataFrame:
-    events = checkouts(tables, period).where(among("branch_id", branches)).with_values(attribute, codes)
+    events = checkouts(tables, period, branches).with_values(attribute, codes)
     borrowed = events.keeping("branch_id").widen({"code": attribute, "patron_id": Attribute.PATRON}, distinct=True)
     counts = aggregate(decode(tables, borrowed, BRANCH_NAME), "branch_name", patrons="count(DISTINCT patron_id)")
     return sorted_by(counts, "branch_name")

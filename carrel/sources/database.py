@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from itertools import pairwise
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.functions import identifier
-from carrel.sources.schemas import SchemaError
+from carrel.sources.schemas import LOG_TABLES, SchemaError
 
 _CONNECTION_PREFIX = "spark.carrel.database."
 _TABLE_PREFIX = "spark.carrel.table."
@@ -20,16 +22,18 @@ _READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
 # How many key ranges are counted per wanted slice; more of them make the slices more even.
 _RANGES_PER_SLICE = 8
 
+_COUNTED = ("bigint(low_key)", "bigint(high_key)", "bigint(row_total)")
+
 # The values of the first few key columns.
-_Key = tuple[int, ...]
+_Key = tuple[int | None, ...]
 
 
 class _KeyRange(NamedTuple):
-    """The rows whose first keys are ``prefix`` and whose next one is from ``low`` to ``high``."""
+    """The rows whose first keys are ``prefix`` and whose next one is from ``low`` to ``high``, or null."""
 
     prefix: _Key
-    low: int
-    high: int
+    low: int | None
+    high: int | None
     rows: int
 
     @property
@@ -37,6 +41,35 @@ class _KeyRange(NamedTuple):
         return (*self.prefix, self.low)
 
 
+@dataclass(frozen=True)
+class TimeRange:
+    """The events with one of the header's two times from ``start`` up to ``end``. Either may be left open.
+
+    A range without a start also has the events that lack that time, so adjoining ranges cover the whole log.
+    """
+
+    start: datetime | None = None
+    end: datetime | None = None
+    column: str = "transaction_date"
+
+    def __post_init__(self):
+        if self.column not in ("transaction_date", "tran_client_date"):
+            raise ValueError(f"{self.column!r} is not one of the header's times")
+        if self.start and self.end and self.end < self.start:
+            raise ValueError(f"the range starts at {self.start}, after its end at {self.end}")
+
+    @property
+    def label(self) -> str:
+        """The range as part of a file name."""
+        bounds = (f"{moment:%Y%m%dT%H%M%S.%f}" if moment else "open" for moment in (self.start, self.end))
+        return "-".join([self.column, *bounds])
+
+    def condition(self, time: str) -> str:
+        """The range as a condition in the database's SQL, where a text is read as the type it is compared to."""
+        before_end = f"{time} < '{self.end}'" if self.end else "1 = 1"
+        return f"{time} >= '{self.start}' AND {before_end}" if self.start else f"({time} IS NULL OR {before_end})"
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC connection, and the database's names for any tables that it calls something else."""
@@ -62,18 +95,16 @@ class Database:
         return cls(properties.pop("url"), properties, under(_TABLE_PREFIX))
 
     def read(self, spark: SparkSession, name: str, keys: Sequence[str] = (), slices: int = 8) -> DataFrame:
-        """Read a table in up to ``slices`` ranges of the whole-number columns ``keys``, or else in one.
+        """Read a table in up to ``slices`` ranges of the columns ``keys``, or else in one.
 
         A later key only divides the rows that share a frequent value of the earlier ones, such as the
-        details of a bulk change. Times are fetched as text, because as JDBC timestamps they would be moved
-        by the zone of the reading JVM.
+        details of a bulk change, or a null. A text is ranged by its length and its outer characters. Times are
+        fetched as text, because as JDBC timestamps they would be moved by the zone of the reading JVM.
         """
         table = self.table_names.get(name, name)
         columns = dict(self._query(spark, table).dtypes)
-        quoted = {column.lower(): f'"{column}"' for column in columns}
-        if missing := [key for key in keys if key not in quoted]:
-            raise SchemaError(f"table {table}: missing columns: {', '.join(missing)}")
-        order = [quoted[key] for key in keys]
+        texts = {f'"{column}"' for column, kind in columns.items() if kind == "string"}
+        order = [each for key in _quoted(name, columns, keys) for each in (_text_keys(key) if key in texts else [key])]
         cuts = _even_cuts(self._key_ranges(spark, table, order, slices), slices) if keys and slices > 1 else []
 
         times = [column for column, kind in columns.items() if kind == "timestamp_ntz"]
@@ -81,6 +112,18 @@ class Database:
         rows = self._query(spark, table, _slice_conditions(order, cuts) if cuts else None, customSchema=as_text)
         return rows.withColumns({column: rows[column].cast("timestamp_ntz") for column in times})
 
+    def log_within(self, spark: SparkSession, times: TimeRange) -> Database:
+        """This database as if its log held only the events of a range. The database itself does the choosing."""
+        headers, details = (self.table_names.get(name, name) for name in LOG_TABLES)
+        event, time = _quoted(headers, self._query(spark, headers).columns, ["transaction_id", times.column])
+        (owner,) = _quoted(details, self._query(spark, details).columns, ["transaction_id"])
+        chosen = times.condition(f"h.{time}")
+        views = (
+            f"(SELECT h.* FROM {headers} h WHERE {chosen}) chosen",
+            f"(SELECT d.* FROM {details} d JOIN {headers} h ON h.{event} = d.{owner} WHERE {chosen}) chosen",
+        )
+        return replace(self, table_names={**self.table_names, **dict(zip(LOG_TABLES, views))})
+
     def _key_ranges(self, spark: SparkSession, table: str, order: Sequence[str], slices: int) -> list[_KeyRange]:
         """Ranges of keys that each hold at most a slice's share of the rows, as far as the keys differ.
 
@@ -90,7 +133,7 @@ class Database:
 
         def count(prefix: _Key, span: _KeyRange | None = None) -> list[_KeyRange]:
             column = order[len(prefix)]
-            bucket, conditions = "0", [f"{column} IS NOT NULL", *map("{} = {}".format, order, prefix)]
+            bucket, conditions = f"CASE WHEN {column} IS NULL THEN 0 ELSE 1 END", ["1 = 1", *map(_is, order, prefix)]
             if span is not None:
                 width = (span.high - span.low) // (slices * _RANGES_PER_SLICE) + 1
                 bucket = f"CAST({column} / {width} AS BIGINT)"
@@ -98,13 +141,13 @@ class Database:
             keyed = f"SELECT {column} AS k, {bucket} AS bucket FROM {table} WHERE {' AND '.join(conditions)}"
             totals = "MIN(k) AS low_key, MAX(k) AS high_key, SUM(CAST(1 AS BIGINT)) AS row_total"
             counted = self._query(spark, f"(SELECT {totals} FROM ({keyed}) keyed GROUP BY bucket) counted")
-            return [_KeyRange(prefix, *map(int, row)) for row in counted.collect()]
+            return [_KeyRange(prefix, *row) for row in counted.selectExpr(*_COUNTED).collect()]
 
         pending, ranges = count(()), []
         share = max(1, sum(span.rows for span in pending) / slices)
         while pending:
             span = pending.pop()
-            if span.rows > share and span.low < span.high:
+            if span.rows > share and span.low != span.high:
                 pending += count(span.prefix, span)
             elif span.rows > share and len(span.start) < len(order) and (finer := count(span.start)):
                 pending += finer
@@ -117,11 +160,30 @@ class Database:
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
 
+def _quoted(table: str, columns: Iterable[str], wanted: Sequence[str]) -> list[str]:
+    """The database's own spelling of the wanted columns."""
+    quoted = {column.lower(): f'"{column}"' for column in columns}
+    if missing := [column for column in wanted if column not in quoted]:
+        raise SchemaError(f"table {table}: missing columns: {', '.join(missing)}")
+    return [quoted[column] for column in wanted]
+
+
+def _text_keys(column: str) -> list[str]:
+    """Whole numbers for a text's length and its last and first character, in functions that JDBC translates."""
+    length, padded = f"{{fn LENGTH({column})}}", f"{{fn CONCAT({{fn CONCAT(' ', {column})}}, ' ')}}"
+    characters = (f"CAST({{fn SUBSTRING({padded}, {place}, 1)}} AS CHAR(1))" for place in (f"{length} + 1", "2"))
+    return [length, *(f"{{fn LOCATE({character}, '{digits}{ascii_letters}')}}" for character in characters)]
+
+
+def _is(column: str, value: int | None) -> str:
+    return f"{column} IS NULL" if value is None else f"{column} = {value}"
+
+
 def _even_cuts(ranges: Sequence[_KeyRange], slices: int) -> list[_Key]:
     """The keys at which a new slice begins."""
     total = sum(span.rows for span in ranges)
     starts, rows_before = {}, 0
-    for span in sorted(ranges, key=lambda span: span.start):
+    for span in sorted(ranges, key=lambda span: [(value is not None, value) for value in span.start]):
         starts.setdefault(rows_before * slices // total, span.start)
         rows_before += span.rows
     return list(starts.values())[1:]
@@ -136,5 +198,6 @@ def _slice_conditions(order: Sequence[str], cuts: Sequence[_Key]) -> list[str]:
 def _comes_before(order: Sequence[str], cut: _Key) -> str:
     """A row's keys sort before the cut, nulls first. This is never null, so a row meets it or its negation."""
     column, value = order[0], cut[0]
-    on_a_tie = f" OR {column} = {value} AND {_comes_before(order[1:], cut[1:])}" if cut[1:] else ""
-    return f"({column} IS NULL OR {column} < {value}{on_a_tie})"
+    lower = "1 = 0" if value is None else f"{column} IS NULL OR {column} < {value}"
+    on_a_tie = f" OR {_is(column, value)} AND {_comes_before(order[1:], cut[1:])}" if cut[1:] else ""
+    return f"({lower}{on_a_tie})"

@@ -101,11 +101,13 @@ SCHEMAS = {
     """,
 }
 
+LOG_TABLES = ("transaction_headers", "transaction_details")
+
 # The partition column, yyyyMM of tran_client_date, of log tables that are stored split by month.
 EVENT_MONTH = "event_month"
 
 # What a detail row of the stored log repeats of its header.
-EVENT_STAMP = ("transaction_type_id", "tran_client_date", EVENT_MONTH)
+EVENT_STAMP = ("transaction_type_id", "organization_id", "tran_client_date", EVENT_MONTH)
 
 
 class SchemaError(ValueError):

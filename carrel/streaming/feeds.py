@@ -1,4 +1,4 @@
-"""The feeds. Each reads the snapshot folder ``source``, writes within ``output`` and returns its table.
+"""The feeds. Each reads the folder ``source``, writes within ``output`` and returns its table.
 
 A table that a feed does not stream is opened anew for each batch, so a running feed sees it change.
 """
@@ -15,8 +15,7 @@ from carrel.operators.joins import look_up, near
 from carrel.operators.records import ON_LOAN
 from carrel.operators.shaping import aggregate, stack
 from carrel.sources.stored import AppendTable, UpsertTable
-from carrel.sources.tables import read_table
-from carrel.streaming.runner import CATCH_UP, Pace, read_stream, run_feed
+from carrel.streaming.runner import CATCH_UP, Feed, Pace
 
 
 def feed_daily_event_counts(spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -25,6 +24,7 @@ def feed_daily_event_counts(spark: SparkSession, source: str, output: str, pace:
     ``late_events`` are those that were stored more than 24 hours afterwards.
     """
     folder = f"{output}/daily_event_counts"
+    feed = Feed(spark, source, folder, pace)
     counts = UpsertTable(
         spark,
         folder,
@@ -32,14 +32,14 @@ def feed_daily_event_counts(spark: SparkSession, source: str, output: str, pace:
         key=["event_day", "branch_id", "transaction_type_id"],
         combine={"events": "sum(events)", "late_events": "sum(late_events)"},
     )
-    events = as_events(read_stream(spark, source, "transaction_headers", pace)).selectExpr(
+    events = as_events(feed.stream("transaction_headers")).selectExpr(
         "date(event_time) AS event_day",
         "branch_id",
         "transaction_type_id",
         "1 AS events",
         "if(transaction_date > event_time + INTERVAL 24 HOURS, 1, 0) AS late_events",
     )
-    run_feed(events, folder, counts.add, pace)
+    feed.run(events, counts.add)
     return counts.read()
 
 
@@ -50,6 +50,7 @@ def feed_hold_status(spark: SparkSession, source: str, output: str, pace: Pace =
     An event's detail rows must be in the snapshot by the time that its header is.
     """
     folder = f"{output}/hold_status"
+    feed = Feed(spark, source, folder, pace)
     latest = ["last_time", "last_transaction_id", "last_type_id"]
     statuses = UpsertTable(
         spark,
@@ -65,7 +66,7 @@ def feed_hold_status(spark: SparkSession, source: str, output: str, pace: Pace =
     )
 
     def apply(load: str, headers: DataFrame) -> None:
-        details = read_table(spark, source, "transaction_details").transform(near(headers, "transaction_id"))
+        details = feed.table("transaction_details").transform(near(headers, "transaction_id"))
         hold_events = Events(headers, details).with_attribute("hold_id", Attribute.HOLD, distinct=True)
         updates = hold_events.where("hold_id IS NOT NULL").selectExpr(
             "hold_id",
@@ -77,8 +78,8 @@ def feed_hold_status(spark: SparkSession, source: str, output: str, pace: Pace =
         )
         statuses.add(load, updates)
 
-    events = as_events(read_stream(spark, source, "transaction_headers", pace)).where("event_time IS NOT NULL")
-    run_feed(events.where(among("transaction_type_id", Event.ALL_HOLD)), folder, apply, pace)
+    events = as_events(feed.stream("transaction_headers")).where("event_time IS NOT NULL")
+    feed.run(events.where(among("transaction_type_id", Event.ALL_HOLD)), apply)
     return statuses.read()
 
 
@@ -87,6 +88,7 @@ def feed_overdue_notices(
 ) -> DataFrame:
     """A running call list that names each overdue loan once per notice type and day, however often queued."""
     folder = f"{output}/overdue_call_list"
+    feed = Feed(spark, source, folder, pace)
     call_list = AppendTable(
         spark,
         folder,
@@ -95,16 +97,16 @@ def feed_overdue_notices(
     )
 
     def apply(load: str, notices: DataFrame) -> None:
-        items = read_table(spark, source, "item_records").where(ON_LOAN)
+        items = feed.table("item_records").where(ON_LOAN)
         loans = items.selectExpr("item_id", "loan_patron_id AS patron_id", "date(loan_due_date) AS due_day")
         calls = look_up(notices, loans, ["item_id", "patron_id"]).distinct()
         listed = call_list.read().where(F.col("notice_day") >= aggregate(notices, day="min(notice_day)").scalar())
         unlisted = calls.join(listed, notices.columns, "left_anti")
         call_list.add(load, unlisted.selectExpr("*", "datediff(notice_day, due_day) AS days_overdue"))
 
-    queue = read_stream(spark, source, "notices", pace).where(among("notification_type_id", types))
+    queue = feed.stream("notices").where(among("notification_type_id", types))
     overdue = queue.selectExpr("patron_id", "item_id", "notification_type_id", "date(creation_date) AS notice_day")
-    run_feed(overdue.dropna(), folder, apply, pace)
+    feed.run(overdue.dropna(), apply)
     return call_list.read()
 
 
@@ -115,6 +117,7 @@ def feed_checkout_items(spark: SparkSession, source: str, output: str, pace: Pac
     A batch is matched with itself and with the earlier arrivals near its ids.
     """
     folder = f"{output}/checkout_items"
+    feed = Feed(spark, source, folder, pace)
     columns = "transaction_id bigint, item_id bigint, event_time timestamp_ntz, branch_id bigint"
     arrivals = AppendTable(spark, f"{folder}/arrivals", f"{columns}, load string")
     matches = AppendTable(spark, f"{folder}/matches", f"{columns}, bib_id bigint")
@@ -134,16 +137,16 @@ def feed_checkout_items(spark: SparkSession, source: str, output: str, pace: Pac
             copies = stack([copies, near_headers(earlier_copies)])
             matched = near_copies(matched)
         complete = look_up(copies.transform(near(headers, "transaction_id")), headers, "transaction_id").distinct()
-        items = read_table(spark, source, "item_records").select("item_id", "bib_id")
+        items = feed.table("item_records").select("item_id", "bib_id")
         matches.add(load, look_up(complete.join(matched, pair, "left_anti"), items, "item_id", "left"))
 
-    events = as_events(read_stream(spark, source, "transaction_headers", pace))
+    events = as_events(feed.stream("transaction_headers"))
     checkouts = events.where(f"transaction_type_id = {Event.CHECKOUT}")
-    details = read_stream(spark, source, "transaction_details", pace)
+    details = feed.stream("transaction_details")
     item_rows = details.where(f"transaction_subtype_id = {Attribute.ITEM}")
     both = stack([
         checkouts.selectExpr("transaction_id", "event_time", "branch_id"),
         item_rows.selectExpr("transaction_id", "num_value AS item_id").dropna(),
     ])
-    run_feed(both, folder, apply, pace)
+    feed.run(both, apply)
     return matches.read()

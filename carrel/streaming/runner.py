@@ -1,13 +1,15 @@
-"""Reading snapshot tables as streams and applying their micro-batches."""
+"""Reading tables as streams and applying their micro-batches."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carrel.jobs.log_load import StoredLog
 from carrel.sources.folders import Location
-from carrel.sources.schemas import SCHEMAS, check_schema
-from carrel.sources.tables import table_path
+from carrel.sources.schemas import LOG_TABLES, SCHEMAS, check_schema
+from carrel.sources.tables import read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -24,38 +26,68 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
-    """A table of the snapshot folder as a stream of its files, with the declared schema.
+class Feed:
+    """The streams of one feed from the folder ``source``, and its progress within ``folder``.
 
-    Whatever has arrived so far is checked against that schema first.
+    The source is a snapshot or, for the two tables of the log, a stored log. A stream takes each new file for
+    new rows, so a table may only grow: if one has been replaced, the feed stops instead of counting it twice.
     """
-    path = table_path(folder, name)
-    location = Location(spark, path)
-    if location.size():
-        check_schema(name, spark.read.parquet(path).schema)
-    if location.is_file():
-        # A file stream takes folders and patterns only, so a single file is named by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if pace.max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", pace.max_files)
-    # By default a file that is over a week older than the newest one would be skipped.
-    return reader.option("maxFileAge", "36500d").parquet(path)
-
-
-def run_feed(stream: DataFrame, folder: str, apply: Callable[[str, DataFrame], None], pace: Pace) -> None:
-    """Call ``apply`` with the load name and the rows of each micro-batch, keeping the progress within ``folder``.
-
-    After a stop, Spark replays the unfinished batch with the same rows under the same name.
-    """
-    trigger = {"availableNow": True} if pace.every is None else {"processingTime": pace.every}
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, number: apply(f"batch-{number}", batch))
-        .option("checkpointLocation", f"{folder}/_progress")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    def __init__(self, spark: SparkSession, source: str, folder: str, pace: Pace):
+        self._spark, self._source, self._folder, self._pace = spark, source, folder, pace
+        self._log = StoredLog(spark, source)
+        self._streamed: list[str] = []
+
+    def table(self, name: str) -> DataFrame:
+        """A table of the source as it is now."""
+        return self._log.table(name) if self._is_logged(name) else read_table(self._spark, self._source, name)
+
+    def stream(self, name: str) -> DataFrame:
+        """A table of the source as a stream of its files. What has arrived is first checked against its schema."""
+        self._streamed.append(name)
+        # By default a file that is over a week older than the newest one would be skipped.
+        reader = self._spark.readStream.option("maxFileAge", "36500d")
+        if self._pace.max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", self._pace.max_files)
+        if self._is_logged(name):
+            return self._log.stream(name, reader)
+        path = table_path(self._source, name)
+        location = Location(self._spark, path)
+        if location.size():
+            check_schema(name, self._spark.read.parquet(path).schema)
+        if location.is_file():
+            # A file stream takes folders and patterns only, so a single file is named by a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return reader.schema(SCHEMAS[name]).parquet(path)
+
+    def run(self, stream: DataFrame, apply: Callable[[str, DataFrame], None]) -> None:
+        """Call ``apply`` with the load name and the rows of each micro-batch.
+
+        After a stop, Spark replays the unfinished batch with the same rows under the same name.
+        """
+
+        def take(batch: DataFrame, number: int) -> None:
+            for name in self._streamed:
+                self._check_not_replaced(name)
+            apply(f"batch-{number}", batch)
+
+        trigger = {"availableNow": True} if self._pace.every is None else {"processingTime": self._pace.every}
+        writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", f"{self._folder}/_progress")
+        query = writer.trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _is_logged(self, name: str) -> bool:
+        return name in LOG_TABLES and bool(self._log.loads())
+
+    def _check_not_replaced(self, name: str) -> None:
+        """Note one of a table's first files, by a digest of its path, and insist that it stays."""
+        notes = f"{self._folder}/_first_files/{name}"
+        present = {sha256(path.encode()).hexdigest() for path in self.table(name).inputFiles()}
+        noted = Location(self._spark, notes).names()
+        if not present.issuperset(noted):
+            raise ValueError(f"{name} was replaced since this feed began; start it again in a new output folder")
+        if present and not noted:
+            Location(self._spark, f"{notes}/{min(present)}").create_empty()

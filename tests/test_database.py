@@ -65,6 +65,16 @@ def test_a_bulk_change_is_shared_among_the_slices(spark):
     assert max(bag(rows.selectExpr("spark_partition_id()")).values()) < 1.25 * len(bulk + others) / 6
 
 
+def test_null_ids_and_texts_are_sliced_too(spark):
+    orphans = frame(spark, "event bigint, number bigint", [(None, n) for n in range(900)] + [(1, None), (None, None)])
+    pasted = [("barcode", str(n * 37)) for n in range(900)] + [("email", ""), ("email", None), (None, "é ")]
+    for name, source in {"orphans": orphans, "pasted": frame(spark, "kind string, text string", pasted)}.items():
+        source.write.jdbc(URL, name)
+        rows = Database(URL).read(spark, name, source.columns, slices=3)
+        assert bag(rows) == bag(source)
+        assert max(bag(rows.selectExpr("spark_partition_id()")).values()) < 400
+
+
 @pytest.mark.parametrize("name", ["bib_tags", "item_records", "patrons"])
 def test_lists_come_as_json_text(spark, odd, tmp_path, name):
     lists = [column for column, kind in odd[name].dtypes if kind.startswith("array")]

@@ -10,6 +10,7 @@ from carrel.codes import Attribute
 from carrel.operators.attribute_counts import count_attributes
 from carrel.operators.events import select_events
 from carrel.periods import Period
+from carrel.reports.holds import hold_history
 from tests.support import bag, details, header
 
 
@@ -85,6 +86,15 @@ def test_widening_equals_one_join_per_attribute(tables_of, required, optional, d
     assert bag(widened) == combinations(headers, rows, required, optional, distinct)
 
 
+def test_overflowing_events_that_share_a_bucket_stay_apart(tables_of, monkeypatch):
+    monkeypatch.setattr("carrel.operators.events._BUCKET", "pmod(transaction_id, 1) AS _bucket")
+    headers = [header(number, 6001) for number in range(3)]
+    rows = details(0, *product([1], range(9))) + details(1, *product([2, 3], range(5))) + details(2, (1, 7))
+    events = select_events(tables_of(transaction_headers=headers, transaction_details=rows), None).keeping()
+    optional = {"a": 1, "b": 2, "c": 3}
+    assert bag(events.widen({}, optional)) == combinations(headers, rows, {}, optional, False)
+
+
 def test_a_bulk_change_comes_through_whole(tables_of):
     rows = details(1, (7, 4), *product([38], range(30_000))) + details(2, (7, 5), (38, 9))
     tables = tables_of(transaction_headers=[header(1, 3090), header(2, 3090)], transaction_details=rows)
@@ -102,6 +112,12 @@ def test_single_attributes(tables_of):
     assert bag(events.with_values(6, [9]).with_lowest({"patron": 6, "code": 7})) == {(1, 9, 2): 1, (2, None, None): 1}
 
 
+def test_an_event_with_many_holds_and_patrons_gives_one_row_per_hold(tables_of):
+    rows = details(1, *product([233, 6], range(2000)), (233, 0), (233, None))
+    tables = tables_of(transaction_headers=[header(1, 6006), header(2, 6006)], transaction_details=rows)
+    assert bag(hold_history(tables, patron=6), "hold_id", "patron") == {(hold, 0): 1 for hold in range(2000)}
+
+
 def test_attributes_are_counted_alike_whether_or_not_they_are_usual(tables_of):
     draw = random.Random(8)
     subtypes = [None, -4, 0, 1, 999, 2**40, *Attribute.OF_CHECKOUTS, *Attribute.OF_REQUESTS]

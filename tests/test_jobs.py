@@ -86,7 +86,9 @@ def test_the_stored_log_holds_every_row_once_and_serves_reports_by_month(spark,
 
     flat = transaction_data(served, period=HALF_YEAR).where("transaction_type_id IS NOT NULL")
     assert bag(stored.loaded(HALF_YEAR).where("is_detail"), *flat.columns) == bag(flat)
-    assert "PartitionFilters: [isnotnull(event_month" in physical_plan(flat)
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        pruning = re.findall(r"PartitionFilters: \[[^\]]*", physical_plan(flat.select("*")))
+    assert len(pruning) == 2 and all(">= 202407" in each and "<= 202412" in each for each in pruning)
     assert_matches_sql(checkout_facts(served, period=HALF_YEAR), statements()["checkout_facts"], odd_folder)
 
 

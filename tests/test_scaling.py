@@ -7,9 +7,9 @@ import pytest
 from carrel.operators import events
 from carrel.operators.joins import look_up
 from carrel.operators.shaping import aggregate, sorted_by
-from carrel.reports import audit, catalogue, circulation, items
-from carrel.sources.folders import materialize
-from tests.support import YEAR, bag, physical_plan, spark_settings
+from carrel.reports import audit, catalogue, circulation, items, usage
+from carrel.sources.folders import Location, shared_folder
+from tests.support import YEAR, bag, details, header, physical_plan, spark_settings, values
 
 # Thresholds under which a few megabytes behave as terabytes do under the defaults.
 LARGE_TABLES = {
@@ -70,21 +70,50 @@ def test_an_event_with_most_of_the_details_is_widened_by_many_tasks(spark):
         assert largest_share(events.Events(headers, details).widen({"item_id": 38, "patron_code_id": 7})) < 0.1
 
 
-def test_widening_reads_the_details_once_and_stays_within_compiled_code(spark, odd, monkeypatch, capsys):
-    stored = []
-    monkeypatch.setattr(events, "materialize", lambda rows: stored.append(rows) or materialize(rows))
-    circulation.local_checkouts(odd, period=YEAR)
-    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        tallied = stored[0].select("*")
-        plan = physical_plan(tallied)
-        tallied.explain("codegen")
+def test_widening_reads_the_details_once_and_stays_within_compiled_code(tables_of, capsys):
+    attributes = {f"attribute_{subtype}": subtype for subtype in range(6)}
+    logged = details(1, *((subtype, 5) for subtype in attributes.values()))
+    tables = tables_of(transaction_headers=[header(1, 6001)], transaction_details=logged)
+    widened = circulation.checkouts(tables, YEAR).keeping("event_time").widen(attributes, distinct=True)
+    assert widened.toArrow().num_rows == 1
+    plan = physical_plan(widened)
     assert len(re.findall(r"FileScan parquet \[[^\]]*num_value", plan)) == 1
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_bit_xor" in plan and "ObjectHashAggregate" not in plan
     # The JVM leaves a method of over 8,000 bytes to its interpreter.
+    widened.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_both_branches_of_widening_share_the_tallies(spark, odd):
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = physical_plan(circulation.local_checkouts(odd, period=YEAR))
+    assert len([line for line in plan.splitlines() if "partial_bit_xor" in line]) == 1
+
+
+def test_building_a_log_report_writes_nothing(spark, odd):
+    shared = Location(spark, shared_folder(spark))
+    before = shared.names()
+    circulation.checkout_facts(odd, period=YEAR)
+    usage.top_titles(odd, period=YEAR)
+    assert shared.names() == before
+
+
+def test_one_branch_narrows_the_details(tables_of):
+    headers = [header(number, 6001, organization_id=number % 10) for number in range(100)]
+    logged = [row for number in range(100) for row in details(number, (6, 1))]
+    tables = tables_of(transaction_headers=headers, transaction_details=logged)
+    assert values(circulation.checkouts(tables, YEAR, [3]).details, "transaction_id") == list(range(3, 100, 10))
+
+
+def test_no_title_is_shuffled_with_a_checkout(spark, odd, capsys):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        usage.circulation_by_item(odd, period=YEAR).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert any("title#" in columns for columns in shuffled)
+    assert not [columns for columns in shuffled if "title#" in columns and "transaction_id#" in columns]
+
+
 @pytest.mark.parametrize(
     ("report", "given", "pushed", "unread"),
     [
