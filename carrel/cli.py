@@ -11,26 +11,31 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.adhoc import run_query
+from carrel.codes import ItemStatus
 from carrel.jobs.active_patrons import ActivePatrons
 from carrel.jobs.bounces import merge_bounced_patrons
 from carrel.jobs.checkout_counts import CheckoutCounts
+from carrel.jobs.contribution import export_network_catalogue
 from carrel.jobs.exports import (
     TEST_MODE_ROWS,
     ExportError,
+    Layout,
     export_monthly,
     export_report,
     export_reports,
     export_semiannual,
 )
-from carrel.jobs.extract import extract_table
+from carrel.jobs.extract import extract_log, extract_table
 from carrel.jobs.log_load import StoredLog
+from carrel.jobs.purge import purge_loan_history, purge_summary
 from carrel.operators.keys import Keys, read_keys
 from carrel.periods import Period, to_datetime
 from carrel.plans import standing_runs
-from carrel.plans.site import AS_OF
+from carrel.plans.site import LOG_SETTING
 from carrel.registry import REPORTS, run_report
-from carrel.session import build_session
-from carrel.sources.database import Database
+from carrel.session import build_session, setting
+from carrel.sources.database import Database, TimeRange
+from carrel.sources.folders import scratch_space
 from carrel.sources.schemas import SCHEMAS
 from carrel.sources.tables import Tables
 from carrel.streaming import feeds
@@ -54,7 +59,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        arguments.run(arguments)
+        with scratch_space():
+            arguments.run(arguments)
     except ExportError as error:
         log.error("%s", error)
         return 1
@@ -97,7 +103,8 @@ def _run(arguments: argparse.Namespace) -> None:
         run = standing_runs()[name]
         dated = {"as_of": arguments.as_of} if "as_of" in inspect.signature(run).parameters else {}
         runs[name] = partial(run, _session(), arguments.input, **dated)
-    export_reports(_session(), runs, arguments.output, test_mode=arguments.test_mode)
+    with setting(_session(), LOG_SETTING, arguments.log):
+        export_reports(_session(), runs, arguments.output, **_export_options(arguments))
 
 
 def _monthly_export(arguments: argparse.Namespace) -> None:
@@ -107,13 +114,13 @@ def _monthly_export(arguments: argparse.Namespace) -> None:
         arguments.output,
         as_of=arguments.as_of,
         exclude_branches=arguments.exclude_branches,
-        test_mode=arguments.test_mode,
+        **_export_options(arguments),
     )
 
 
 def _semiannual_export(arguments: argparse.Namespace) -> None:
     """Write the closed half-year's checkouts and ILL requests as CSV."""
-    export_semiannual(_tables(arguments), arguments.output, as_of=arguments.as_of, test_mode=arguments.test_mode)
+    export_semiannual(_tables(arguments), arguments.output, as_of=arguments.as_of, **_export_options(arguments))
 
 
 def _extract(arguments: argparse.Namespace) -> None:
@@ -124,8 +131,27 @@ def _extract(arguments: argparse.Namespace) -> None:
         extract_table(spark, database, name, arguments.output, slices=arguments.slices)
 
 
+def _extract_log(arguments: argparse.Namespace) -> None:
+    """Add the database's events of a range of time to the stored log."""
+    spark, times = _session(), TimeRange(arguments.start, arguments.end, arguments.by)
+    extract_log(spark, Database.from_settings(spark.conf.getAll), times, arguments.output, slices=arguments.slices)
+
+
+def _purge(arguments: argparse.Namespace) -> None:
+    """Write the log's details without the patron ids of old events, and a summary of what was erased."""
+    tables = _tables(arguments)
+    purged = purge_loan_history(tables, arguments.output, as_of=arguments.as_of, keep_days=arguments.keep_days)
+    export_report(purge_summary(tables, purged), arguments.output, "purge_summary")
+
+
+def _contribute(arguments: argparse.Namespace) -> None:
+    """Write the titles and copies that are offered to the outside network as JSON lines."""
+    lists = {"statuses": arguments.statuses, "exclude_material_types": arguments.exclude_material_types}
+    export_network_catalogue(_tables(arguments), arguments.output, **lists)
+
+
 def _load_log(arguments: argparse.Namespace) -> None:
-    """Validate the transaction log and store it split by month, with a quarantine."""
+    """Validate a snapshot's new events and add them to the stored log, which has a quarantine."""
     stored = StoredLog(_session(), arguments.output)
     stored.load(_tables(arguments))
     export_report(stored.summary(), arguments.output, "transaction_log_summary")
@@ -163,7 +189,12 @@ def _tables(arguments: argparse.Namespace) -> Tables:
     return tables if arguments.log is None else StoredLog(tables.spark, arguments.log).serve(tables)
 
 
+def _export_options(arguments: argparse.Namespace) -> dict:
+    return {"headings": dict(arguments.heading), "test_mode": arguments.test_mode}
+
+
 def _deliver(arguments: argparse.Namespace, rows: DataFrame) -> None:
+    rows = Layout(arguments.columns, dict(arguments.heading), arguments.order)(rows)
     if arguments.output is None:
         rows.show(TEST_MODE_ROWS)
     else:
@@ -177,14 +208,22 @@ def _name_and_value(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _names(text: str) -> list[str]:
+    return text.split(",")
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = partial(argparse.ArgumentParser, add_help=False)
-    reads, writes, shows, logged, trial, dated = (shared() for _ in range(6))
+    reads, writes, shows, logged, exported, dated, sliced = (shared() for _ in range(7))
     reads.add_argument("--input", required=True, help="the snapshot folder")
     writes.add_argument("--output", required=True, help="the folder to write within")
     shows.add_argument("--output", help="the folder to write CSV within; by default the first rows are shown")
-    logged.add_argument("--log", help="the output folder of load-log, from which to read the log by month")
-    trial.add_argument("--test-mode", action="store_true", help=f"write at most {TEST_MODE_ROWS} rows per report")
+    shows.add_argument("--columns", type=_names, default=(), help="the columns to keep, with commas")
+    shows.add_argument("--order", type=_names, default=(), help="the columns to sort by; --order=-NAME descends")
+    exported.add_argument("--heading", type=_name_and_value, action="append", default=[], metavar="COLUMN=HEADING")
+    sliced.add_argument("--slices", type=int, default=8, help="how many parallel reads per table")
+    logged.add_argument("--log", help="the folder of a stored log, from which to read the log by month")
+    exported.add_argument("--test-mode", action="store_true", help=f"write at most {TEST_MODE_ROWS} rows per report")
     dated.add_argument("--as-of", type=to_datetime, default=datetime.now(), help="the run time; by default now")
 
     parser = argparse.ArgumentParser(prog="carrel", description=__doc__)
@@ -199,27 +238,37 @@ def _parser() -> argparse.ArgumentParser:
     listing = command("list", _list)
     listing.add_argument("--runs", action="store_true", help="list the standing runs")
 
-    report = command("report", _report, reads, logged, shows, trial)
+    report = command("report", _report, reads, logged, shows, exported)
     report.add_argument("name", choices=sorted(REPORTS), metavar="REPORT")
     report.add_argument("parameters", nargs="*", type=_name_and_value, metavar="NAME=VALUE")
 
-    sql = command("sql", _sql, reads, logged, shows, trial)
+    sql = command("sql", _sql, reads, logged, shows, exported)
     sql.add_argument("query", metavar="QUERY")
     sql.add_argument("parameters", nargs="*", type=_name_and_value, metavar="NAME=VALUE")
     sql.add_argument("--name", default="query", help="what to call the written report")
 
-    standing = command("run", _run, reads, writes, trial)
+    standing = command("run", _run, reads, logged, writes, dated, exported)
     standing.add_argument("names", nargs="+", choices=sorted(standing_runs()), metavar="RUN")
-    standing.add_argument("--as-of", type=to_datetime, default=AS_OF, help="the run time; by default %(default)s")
 
-    monthly = command("monthly-export", _monthly_export, reads, writes, dated, trial)
+    monthly = command("monthly-export", _monthly_export, reads, writes, dated, exported)
     monthly.add_argument("--exclude-branches", nargs="+", type=int, default=(), help="left out of the shelf count")
 
-    command("semiannual-export", _semiannual_export, reads, logged, writes, dated, trial)
+    command("semiannual-export", _semiannual_export, reads, logged, writes, dated, exported)
 
-    extract = command("extract", _extract, writes)
+    extract = command("extract", _extract, writes, sliced)
     extract.add_argument("tables", nargs="+", choices=list(SCHEMAS), metavar="TABLE")
-    extract.add_argument("--slices", type=int, default=8, help="how many parallel reads per table")
+
+    nightly = command("extract-log", _extract_log, writes, sliced)
+    nightly.add_argument("--start", type=to_datetime, help="by default the beginning, and events without that time")
+    nightly.add_argument("--end", type=to_datetime, help="the first time to leave out; by default none")
+    nightly.add_argument("--by", choices=["transaction_date", "tran_client_date"], default="transaction_date")
+
+    purge = command("purge", _purge, reads, writes, dated)
+    purge.add_argument("--keep-days", type=int, default=90, help="how long patron ids are kept")
+
+    contribute = command("contribute", _contribute, reads, writes)
+    contribute.add_argument("--statuses", nargs="+", type=int, default=ItemStatus.CIRCULATING)
+    contribute.add_argument("--exclude-material-types", nargs="+", type=int, default=())
 
     command("load-log", _load_log, reads, writes)
 

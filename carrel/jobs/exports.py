@@ -1,18 +1,21 @@
-"""The monthly and half-yearly CSV exports."""
+"""CSV exports: the monthly and half-yearly ones, and any report in a chosen layout."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carrel.functions import literal
-from carrel.operators.shaping import aggregate, stack
+from carrel.functions import identifier, literal
+from carrel.operators.shaping import aggregate, sorted_by, stack
 from carrel.periods import Moment, Period
+from carrel.registry import run_report
 from carrel.reports.circulation import checkout_facts
 from carrel.reports.counts import bib_counts, item_counts, patron_counts, shelf_location_counts
 from carrel.reports.interlibrary import ill_request_facts
@@ -34,6 +37,31 @@ class ExportError(RuntimeError):
     """At least one report of an export could not be written."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Which ``columns`` of a report are written, under which ``headings``, and in which ``order`` of rows.
+
+    All three go by the report's own column names, and each may be left as the report has it. A name in ``order``
+    sorts descending if it starts with a minus sign.
+    """
+
+    columns: Sequence[str] = ()
+    headings: Mapping[str, str] = field(default_factory=dict)
+    order: Sequence[str] = ()
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        keys = [key.removeprefix("-") for key in self.order]
+        if unknown := [name for name in (*self.columns, *self.headings, *keys) if name not in rows.columns]:
+            raise ValueError(f"the report has no column {', '.join(unknown)}")
+        columns = self.columns or rows.columns
+        headings = [self.headings.get(column, column) for column in columns]
+        if not all(headings) or len({heading.lower() for heading in headings}) < len(headings):
+            raise ValueError(f"every column needs a heading of its own, got {headings}")
+        if self.order:
+            rows = sorted_by(rows, *(F.asc(key) if key in self.order else F.desc(key) for key in keys))
+        return rows.select(*map(identifier, columns)).toDF(*headings)
+
+
 @dataclass(frozen=True)
 class Export:
     """A report as it was written."""
@@ -49,7 +77,13 @@ class Export:
 
 
 def export_monthly(
-    tables: Tables, folder: str, *, as_of: Moment, exclude_branches: Sequence[int] = (), test_mode: bool = False
+    tables: Tables,
+    folder: str,
+    *,
+    as_of: Moment,
+    exclude_branches: Sequence[int] = (),
+    headings: Mapping[str, str] | None = None,
+    test_mode: bool = False,
 ) -> list[Export]:
     """Write the counts of bibs, items, patrons and shelf locations per branch.
 
@@ -64,10 +98,12 @@ def export_monthly(
         f"Patron_Count_{month}": partial(patron_counts, tables, as_of=as_of),
         f"ShelfLocation_Count_{month}": partial(shelf_location_counts, tables, exclude_branches=exclude_branches),
     }
-    return export_reports(tables.spark, reports, folder, test_mode=test_mode)
+    return export_reports(tables.spark, reports, folder, headings=headings, test_mode=test_mode)
 
 
-def export_semiannual(tables: Tables, folder: str, *, as_of: Moment, test_mode: bool = False) -> list[Export]:
+def export_semiannual(
+    tables: Tables, folder: str, *, as_of: Moment, headings: Mapping[str, str] | None = None, test_mode: bool = False
+) -> list[Export]:
     """Write every checkout and every ILL request of the last half-year that had closed at ``as_of``."""
     period = Period.previous_half_year(as_of)
     log.info("half-yearly export from %s up to %s", period.start, period.end)
@@ -75,7 +111,14 @@ def export_semiannual(tables: Tables, folder: str, *, as_of: Moment, test_mode:
         f"CircTrxStatistics_{period.label}": partial(checkout_facts, tables, period=period),
         f"ILLRequestStatistics_{period.label}": partial(ill_request_facts, tables, period=period),
     }
-    return export_reports(tables.spark, reports, folder, test_mode=test_mode)
+    return export_reports(tables.spark, reports, folder, headings=headings, test_mode=test_mode)
+
+
+def export_by_name(
+    tables: Tables, name: str, parameters: Mapping[str, Any], folder: str, layout: Layout = Layout()
+) -> Export:
+    """Write any report in a layout. One that does not fit the report is refused before anything is written."""
+    return export_report(layout(run_report(name, tables, **parameters)), folder, name)
 
 
 def export_report(rows: DataFrame, folder: str, name: str, *, test_mode: bool = False) -> Export:
@@ -86,15 +129,23 @@ def export_report(rows: DataFrame, folder: str, name: str, *, test_mode: bool =
 
 
 def export_reports(
-    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str, *, test_mode: bool = False
+    spark: SparkSession,
+    reports: Mapping[str, Callable[[], DataFrame]],
+    folder: str,
+    *,
+    headings: Mapping[str, str] | None = None,
+    test_mode: bool = False,
 ) -> list[Export]:
-    """Build and write named reports side by side.
+    """Build and write named reports side by side. ``headings`` renames a column in whichever of them has it.
 
     One failure does not keep the others from being written; ``ExportError`` is raised once all were tried.
     """
 
     def write(name: str) -> Export:
-        return export_report(reports[name](), folder, name, test_mode=test_mode)
+        rows = reports[name]()
+        if headings:
+            rows = Layout(headings={column: headings.get(column, column) for column in rows.columns})(rows)
+        return export_report(rows, folder, name, test_mode=test_mode)
 
     with ThreadPoolExecutor(_REPORTS_AT_ONCE) as pool:
         attempts = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in reports}
@@ -117,3 +168,14 @@ def control_totals(spark: SparkSession, exports: Sequence[Export]) -> DataFrame:
     keys = ["report", "branch_name", "patron_code"]
     rows = stack(export.read(spark).selectExpr(*keys, "event_time") for export in exports)
     return aggregate(rows, *keys, row_count="count(*)", first_time="min(event_time)", last_time="max(event_time)")
+
+
+def column_profile(spark: SparkSession, export: Export) -> DataFrame:
+    """Per column of a written report: its heading in the files, and how many cells are filled and different."""
+    cells = read_csv(spark, export.folder, export.name)
+    profiles = (
+        f"struct({position} AS column_position, {literal(heading)} AS heading, count(*) AS row_count,"
+        f" count({identifier(heading)}) AS filled, count(DISTINCT {identifier(heading)}) AS distinct_values)"
+        for position, heading in enumerate(cells.columns, 1)
+    )
+    return aggregate(cells, profiles=f"array({', '.join(profiles)})").selectExpr("inline(profiles)")

@@ -6,7 +6,7 @@ from carrel.codes import Attribute, Event
 from carrel.periods import Moment, Period
 from carrel.plans.site import AS_OF, snapshot
 from carrel.registry import run_report
-from carrel.reports import audit, circulation, demand, habits, usage
+from carrel.reports import audit, circulation, demand, habits, readership, usage
 
 
 def checkout_facts(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
@@ -123,3 +123,8 @@ def loan_lengths(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> Dat
 def patron_retention(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """How many of the year's new patrons went on borrowing, month by month."""
     return habits.patron_retention(snapshot(spark, folder), registered=Period.previous_year(as_of))
+
+
+def also_borrowed(spark: SparkSession, folder: str) -> DataFrame:
+    """For each title, the ten that its readers also borrowed, leaving out staff and institutions."""
+    return readership.also_borrowed(snapshot(spark, folder), exclude_patron_codes=range(8, 13))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.periods import Moment, Period
-from carrel.plans.site import AS_OF, snapshot
+from carrel.plans.site import AS_OF, WITHHELD_MATERIAL_TYPES, snapshot
 from carrel.reports import holds, interlibrary, network
 
 
@@ -77,7 +77,7 @@ def network_contribution_review(spark: SparkSession, folder: str, as_of: Moment
     return network.network_contribution_review(
         snapshot(spark, folder),
         as_of=as_of,
-        exclude_material_types=[5, 6, 17, 21, 22],
+        exclude_material_types=WITHHELD_MATERIAL_TYPES,
         created=Period("2023-01-01", "2023-08-01"),
         material_types=[1, 2, 3, 4, 8, 14, 18, 31],
         embargo_created_by=Period.previous_year(as_of).start,
@@ -97,3 +97,8 @@ def courier_times(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> Da
 def hold_shelf_clearance(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """The holds that have waited over a week for pickup, at all branches."""
     return holds.hold_shelf_clearance(snapshot(spark, folder), as_of=as_of)
+
+
+def daily_hold_backlog(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
+    """Each pickup branch's open holds at the end of every day of the year."""
+    return holds.daily_hold_backlog(snapshot(spark, folder), period=Period.previous_year(as_of))

@@ -74,9 +74,9 @@ def loan_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patrons_clear_to_delete(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
-    """The patrons who expired three years ago or more and have left no trace in the last twelve months."""
+    """The patrons who expired three years ago or more and have left no trace since a year ago."""
     return housekeeping.patrons_clear_to_delete(
-        snapshot(spark, folder), expired_by=shift(as_of, years=-3), quiet_during=Period.trailing(as_of, months=12)
+        snapshot(spark, folder), expired_by=shift(as_of, years=-3), quiet_during=Period.since(shift(as_of, years=-1))
     )
 
 

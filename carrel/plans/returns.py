@@ -6,12 +6,16 @@ To keep a table up to date from run to run, give its job a folder of its own on
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carrel.functions import literal
 from carrel.jobs import exports
 from carrel.jobs.active_patrons import ActivePatrons
 from carrel.jobs.bounces import merge_bounced_patrons
+from carrel.jobs.contribution import describe_records, export_network_catalogue
 from carrel.jobs.log_load import StoredLog
-from carrel.periods import Moment
-from carrel.plans.site import AS_OF, snapshot
+from carrel.jobs.purge import purge_loan_history, purge_summary
+from carrel.operators.shaping import stack
+from carrel.periods import Moment, Period
+from carrel.plans.site import AS_OF, WITHHELD_MATERIAL_TYPES, snapshot
 from carrel.reports import counts
 from carrel.session import with_defaults
 from carrel.sources.folders import new_run_folder
@@ -23,6 +27,28 @@ _UNSHELVED_BRANCHES = (24, 39)
 # The record set of patrons with bounced contacts.
 _BOUNCED_RECORD_SET = 900
 
+# The headings under which the statistics office expects the checkouts and the shelf counts.
+_CHECKOUT_HEADINGS = {
+    "branch_id": "TransactionBranch ID",
+    "branch_name": "TransactionBranch",
+    "event_time": "TransactionDate",
+    "transaction_type_id": "TransactionTypeID",
+    "transaction_id": "TransactionID",
+    "patron_code_id": "PatronCode",
+    "patron_code": "PatronCodeDesc",
+    "patron_branch_id": "PatronBranchID",
+    "patron_branch": "PatronBranch",
+    "item_branch_id": "ItemBranchID",
+    "item_branch": "ItemBranch",
+    "item_id": "ItemRecord",
+    "statistical_code_id": "ItemStatCode",
+}
+_SHELF_HEADINGS = {
+    "shelf_location": "Description",
+    "shelf_location_id": "ShelfLocationID",
+    "item_count": "CountofShelfLocations",
+}
+
 
 def bib_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly count of titles."""
@@ -57,10 +83,38 @@ def semiannual_export(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -
     return exports.control_totals(spark, exports.export_semiannual(snapshot(spark, folder), output, as_of=as_of))
 
 
+def report_export(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
+    """Write the half-year's checkouts and the shelf counts under display headings, and profile their columns."""
+    tables, output = snapshot(spark, folder), new_run_folder(spark, "report-export")
+    half_year = {"period": Period.previous_half_year(as_of)}
+    checkouts = exports.Layout(headings=_CHECKOUT_HEADINGS, order=["branch_name", "patron_code", "transaction_id"])
+    shelves = exports.Layout(list(_SHELF_HEADINGS), _SHELF_HEADINGS, order=["item_count", "shelf_location_id"])
+    written = {
+        "checkouts": exports.export_by_name(tables, "checkout_facts", half_year, output, checkouts),
+        "shelves": exports.export_by_name(tables, "shelf_usage_counts", {"grouped_by": "name"}, output, shelves),
+    }
+    return stack(
+        exports.column_profile(spark, export).selectExpr(f"{literal(name)} AS report", "*")
+        for name, export in written.items()
+    )
+
+
+def network_catalogue_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the titles that are offered to the network, and describe each written record."""
+    tables, output = snapshot(spark, folder), new_run_folder(spark, "contribution")
+    return describe_records(export_network_catalogue(tables, output, exclude_material_types=WITHHELD_MATERIAL_TYPES))
+
+
+def loan_history_purge(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
+    """Write the log's details without patron ids over 90 days old, and return what was kept and erased."""
+    tables = snapshot(spark, folder)
+    return purge_summary(tables, purge_loan_history(tables, new_run_folder(spark, "purge"), as_of=as_of))
+
+
 def transaction_log_load(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the log and store it by month, and return what was loaded and what was rejected."""
     stored = StoredLog(spark, new_run_folder(spark, "log-load"))
-    stored.load(snapshot(spark, folder, validate=True))
+    stored.load(snapshot(spark, folder))
     return stored.summary()
 
 

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from carrel.jobs.log_load import StoredLog
 from carrel.session import with_defaults
 from carrel.sources.tables import Tables
 
@@ -13,7 +14,15 @@ AS_OF = datetime(2025, 1, 15, 12)
 # The batch of vendor records that is under review.
 IMPORT_FILE = "load_07.mrc"
 
+# The material types that are never offered to the outside network.
+WITHHELD_MATERIAL_TYPES = (5, 6, 17, 21, 22)
 
-def snapshot(spark: SparkSession, folder: str, *, validate: bool = False) -> Tables:
-    """A snapshot for reporting. Its schemas are checked by the runs that take it in, and not by every run."""
-    return Tables.from_parquet(with_defaults(spark), folder, validate=validate)
+# The session setting that names a stored log for the runs to read in place of the snapshot's two log tables.
+LOG_SETTING = "spark.carrel.log"
+
+
+def snapshot(spark: SparkSession, folder: str) -> Tables:
+    """A snapshot for reporting. Each table is checked against its schema when a run first opens it."""
+    tables = Tables.from_parquet(with_defaults(spark), folder)
+    stored_log = spark.conf.get(LOG_SETTING, None)
+    return StoredLog(spark, stored_log).serve(tables) if stored_log else tables

@@ -1,8 +1,16 @@
-WITH entries AS (
-    SELECT bib_id, isbn, upper(replace(regexp_extract(isbn, '^ *([0-9][0-9-]*[0-9Xx]?)', 1), '-', '')) AS bare_isbn,
-           [strpos('123456789X', sign) FOR sign IN string_split(bare_isbn, '')] AS digits
+WITH unlabelled AS (
+    SELECT bib_id, isbn, regexp_replace(upper(isbn), '^ *(ISBN(-?1[03][: ])?[: ]*)?', '') AS written
     FROM (SELECT bib_id, unnest(isbns) AS isbn FROM bibs)
     WHERE isbn IS NOT NULL
+), entries AS (
+    SELECT bib_id, isbn,
+           translate(coalesce(
+               nullif(regexp_extract(written, '^(97[89]([ -]*[0-9]){10})-*([^0-9X-]|$)', 1), ''),
+               nullif(regexp_extract(written, '^([0-9]([ -]*[0-9]){8}[ -]*[0-9X])-*([^0-9X-]|$)', 1), ''),
+               regexp_extract(written, '^[0-9][0-9-]*X?')
+           ), '- ', '') AS bare_isbn,
+           [strpos('123456789X', sign) FOR sign IN string_split(bare_isbn, '')] AS digits
+    FROM unlabelled
 ), checked AS (
     SELECT bib_id, isbn, bare_isbn,
            CASE WHEN NOT regexp_matches(isbn, '[1-9]') THEN 'filler'

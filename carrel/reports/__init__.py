@@ -17,6 +17,7 @@ from carrel.reports import (
     network,
     patrons,
     quality,
+    readership,
     settings,
     stock,
     usage,
@@ -39,6 +40,7 @@ __all__ = [
     "network",
     "patrons",
     "quality",
+    "readership",
     "settings",
     "stock",
     "usage",

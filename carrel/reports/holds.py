@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carrel.codes import Attribute, Event
 from carrel.functions import literal
 from carrel.functions.dates import instant, whole_seconds
-from carrel.functions.filters import all_of, among, during, equal_to
+from carrel.functions.filters import all_of, among, any_of, during, equal_to
 from carrel.operators.events import select_events
 from carrel.operators.joins import look_up
 from carrel.operators.labels import BRANCH_NAME, STAFF_NAME, Branch, Code, decode
@@ -24,6 +24,13 @@ from carrel.sources.tables import Tables
 _STAFF_ACTIONS = (Event.HOLD_PLACED, Event.HOLD_DENIED, Event.HOLD_CANCELLED, Event.HOLD_TRANSFERRED)
 _HOLD_ACTION = Code("transaction_type", label="hold_action")
 
+# The states in which a hold is still open, each with the events that lead to it.
+_OPEN_STATES = {
+    "waiting": (Event.HOLD_PLACED, Event.HOLD_PENDING, Event.HOLD_TRANSFERRED),
+    "in_transit": (Event.HOLD_SHIPPED,),
+    "on_shelf": (Event.HOLD_READY,),
+}
+
 
 @report
 def hold_actions(
@@ -74,7 +81,7 @@ def hold_activity(
     keeps the copy's branch under no fixed subtype, ``item_branch_attribute=None`` takes any attribute whose
     number is a branch id.
     """
-    events = select_events(tables, types, period).where(equal_to("branch_id", branch))
+    events = select_events(tables, types, period, None if branch is None else [branch])
     if item_branch_attribute is None:
         events, item_branch_attribute = events.with_all_values_as(Attribute.ITEM_BRANCH), Attribute.ITEM_BRANCH
     if item_branch is not None:
@@ -128,6 +135,42 @@ def hold_fulfilment_times(tables: Tables) -> DataFrame:
     )
 
 
+@report
+def daily_hold_backlog(tables: Tables, *, period: Period) -> DataFrame:
+    """Per day and pickup branch, the holds that were waiting, in transit or on the shelf at the end of that day.
+
+    A hold's latest event so far, however old, decides its state and its branch. ``oldest_days`` is the age of
+    the oldest such event. The days are those that end within the period. Holds that are open over the same
+    days are counted together before they are spread over those days.
+    """
+    first_day, end_day = literal(period.start.date()), literal(period.end.date())
+    events = hold_events(tables, Event.ALL_HOLD, pickup_branch_id=Attribute.PICKUP_BRANCH)
+    last_of_day = aggregate(
+        events.where(f"date(event_time) < {end_day}"),
+        "hold_id",
+        f"greatest(date(event_time), {first_day}) AS since",
+        deciding="max(struct(event_time, transaction_id, transaction_type_id, pickup_branch_id))",
+    )
+    until = f"lead(since, 1, {end_day}) OVER (PARTITION BY hold_id ORDER BY since) AS until"
+    states = {state: among("transaction_type_id", types) for state, types in _OPEN_STATES.items()}
+    spells = aggregate(
+        last_of_day.selectExpr("deciding.*", "since", until).where(all_of("since < until", any_of(*states.values()))),
+        "pickup_branch_id",
+        "since",
+        "until",
+        **{state: f"count_if({condition})" for state, condition in states.items()},
+        oldest="date(min(event_time))",
+    )
+    backlog = aggregate(
+        spells.selectExpr("*", "explode(sequence(since, until - 1)) AS backlog_day"),
+        "backlog_day",
+        "pickup_branch_id",
+        **{state: f"sum({state})" for state in states},
+        oldest_days="max(datediff(backlog_day, oldest))",
+    )
+    return sorted_by(backlog, "backlog_day", "pickup_branch_id")
+
+
 @report
 def courier_times(tables: Tables, *, period: Period | None = None) -> DataFrame:
     """Per route between two branches, how many holds were shipped and arrived, and in how many whole hours.

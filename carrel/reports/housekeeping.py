@@ -26,6 +26,12 @@ _MINUTE, _DAY, _YEAR = 60, 86_400, 365 * 86_400
 _ISBN10_WEIGHTS = (10, 9, 8, 7, 6, 5, 4, 3, 2, 1)
 _ISBN13_WEIGHTS = (1, 3, 1, 3, 1, 3, 1, 3, 1, 3, 1, 3, 1)
 
+# After an optional label: 13 or 10 digits however they are spaced, or else the digits up to the first space.
+_WRITTEN_ISBN = (
+    r"(?i)^ *(?:ISBN(?:-?1[03][: ])?[: ]*)?"
+    r"((?:97[89](?:[ -]*[0-9]){10}|[0-9](?:[ -]*[0-9]){8}[ -]*[0-9X])(?!-*[0-9X])|[0-9][0-9-]*X?)"
+)
+
 
 @report
 def patrons_clear_to_delete(tables: Tables, *, expired_by: Moment, quiet_during: Period) -> DataFrame:
@@ -75,11 +81,10 @@ def malformed_isbns(tables: Tables) -> DataFrame:
     """The ISBN index entries that an exact search would miss, with the reason and the bare number.
 
     A ``filler`` has no digit but zero, and a ``wrong_length`` one is neither an ISBN-10 nor an ISBN-13. Of
-    the others, a ``bad_check_digit`` one is mistyped and an ``untidy`` one has hyphens, spaces or a note.
+    the others, a ``bad_check_digit`` one is mistyped and an ``untidy`` one has hyphens, spaces, a label or a note.
     """
-    number = literal(r"^ *([0-9][0-9-]*[0-9Xx]?)")
     entries = isbn_entries(tables["bibs"]).selectExpr(
-        "*", f"translate(regexp_extract(isbn, {number}), 'x-', 'X') AS bare_isbn"
+        "*", f"translate(regexp_extract(isbn, {literal(_WRITTEN_ISBN)}), 'x- ', 'X') AS bare_isbn"
     )
     problem = f"""
         CASE WHEN isbn NOT RLIKE '[1-9]' THEN 'filler'

@@ -1,8 +1,10 @@
 """The size and value of the stock."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carrel.functions import literal
+from carrel.functions.filters import equal_to
 from carrel.functions.text import currency_text
 from carrel.operators.labels import BRANCH_NAME, Code, decode
 from carrel.operators.records import item_rows
@@ -35,17 +37,19 @@ def material_by_collection(tables: Tables, *, branch: int | None = None) -> Data
 
 
 @report
-def shelf_usage_counts(tables: Tables, *, scoped: bool = True) -> DataFrame:
-    """Copies per shelf ``id``, and per shelf id and ``name``, across branches.
+def shelf_usage_counts(tables: Tables, *, grouped_by: str | None = None, scoped: bool = True) -> DataFrame:
+    """Copies across branches per shelf ``id``, in order of id, and per shelf id and ``name``, rarest first.
 
     A copy counts under its own branch's name for the shelf; ``scoped=False`` counts it under every
-    branch's name for that id.
+    branch's name for that id. ``grouped_by`` asks for just one of the two counts.
     """
     per_branch = aggregate(item_rows(tables), "branch_id", "shelf_location_id", copies="count(*)")
     labelled = decode(tables, per_branch, Code("shelf_location", scope="branch_id", any_scope=not scoped))
     both = stack([per_branch.selectExpr("*", "'id' AS grouped_by"), labelled.selectExpr("*", "'name' AS grouped_by")])
     keys = ["grouped_by", "shelf_location_id", "shelf_location"]
-    return sorted_by(aggregate(both, *keys, item_count="sum(copies)"), *keys)
+    rarest_name_first = F.expr("if(grouped_by = 'name', item_count, 0)")
+    counts = aggregate(both.where(equal_to("grouped_by", grouped_by)), *keys, item_count="sum(copies)")
+    return sorted_by(counts, rarest_name_first, *keys)
 
 
 @report

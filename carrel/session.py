@@ -1,6 +1,7 @@
 """Spark settings that suit the library. It gives the same results on any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +44,18 @@ def with_defaults(spark: SparkSession) -> SparkSession:
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | None) -> Iterator[None]:
+    """Give a session setting a value for the length of a block. ``None`` leaves it as it is."""
+    before = spark.conf.get(name, None)
+    if value is not None:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

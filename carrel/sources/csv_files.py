@@ -32,7 +32,6 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> int:
     return written.get["rows"]
 
 
-def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
-    """Read a written report. CSV cannot tell empty text from null, so both come back as null."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(f"{folder}/{name}")
+def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a written report; without a schema, as texts under its headings. Empty text comes back as null."""
+    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(f"{folder}/{name}", schema)

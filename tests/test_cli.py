@@ -8,8 +8,10 @@ from carrel import REPORTS, Period, run_report
 from carrel.cli import main
 from carrel.jobs.checkout_counts import CheckoutCounts
 from carrel.operators.marc import MarcTest
+from carrel.plans.lending import ill_request_facts
 from carrel.reports.catalogue import BibFilter
 from carrel.reports.items import ItemFilter
+from carrel.sources.folders import Location, shared_folder
 from tests.support import bag, read_report, spark_settings, values, write_to_database
 
 
@@ -99,6 +101,33 @@ def test_several_standing_runs_for_another_date(command, tmp_path):
     assert read_report(tmp_path, "hold_routing")
 
 
+def test_standing_runs_go_by_today_and_may_read_the_stored_log(spark, command, odd_folder, tmp_path):
+    assert command("run", "patrons_registered_last_month") == 0
+    assert not read_report(tmp_path, "patrons_registered_last_month")
+    from_log = ("run", "ill_request_facts", "--as-of", "2025-01-15", "--log", str(tmp_path))
+    assert command(*from_log) == 1
+    assert command("load-log") == command(*from_log) == 0
+    assert len(read_report(tmp_path, "ill_request_facts")) == ill_request_facts(spark, odd_folder).count() > 0
+
+
+def test_a_report_in_a_chosen_layout(command, tmp_path):
+    report = ("report", "shelf_usage_counts", "--columns", "item_count,grouped_by")
+    assert command(*report, "--order=-item_count", "--heading", "item_count=Copies, in all.") == 0
+    assert command(*report, "--heading", "colour=Red") == command(*report, "--order", "colour") == 2
+    rows = read_report(tmp_path, "shelf_usage_counts")
+    counts = [int(row["Copies, in all."]) for row in rows]
+    assert list(rows[0]) == ["Copies, in all.", "grouped_by"] and counts == sorted(counts, reverse=True)
+    assert command("semiannual-export", "--as-of", "2025-01-15", "--heading", "branch_name=Branch") == 0
+    assert "Branch" in read_report(tmp_path, "CircTrxStatistics_202407_202412")[0]
+
+
+def test_a_command_leaves_no_intermediate_table(spark, command):
+    shared = Location(spark, shared_folder(spark))
+    before = shared.names()
+    assert command("report", "courier_times") == command("purge") == command("contribute", "--statuses", "1") == 0
+    assert shared.names() == before
+
+
 def test_exit_codes(command, tmp_path):
     assert command("report", "staff_logins", "period=2025-01-01..2024-01-01") == 2
     assert main(["report", "shelf_list", "--input", f"{tmp_path}/absent"]) == 2

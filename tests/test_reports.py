@@ -9,7 +9,7 @@ from carrel.plans.site import AS_OF
 from carrel.reports import circulation, counts, demand, habits, holds, housekeeping, items, loans, patrons, stock, usage
 from carrel.reports.catalogue import BibFilter, bib_selections
 from carrel.reports.items import ItemFilter
-from tests.support import YEAR, at, bag, branch, code, details, header, listed, values
+from tests.support import YEAR, at, bag, branch, code, details, header, listed, log_of, values
 
 IN_YEAR, NOW = {"period": YEAR}, {"as_of": AS_OF}
 
@@ -77,17 +77,22 @@ def test_the_history_of_one_record(odd, name, parameter):
         ("holdings_without_control_fields", {}, "format_name bib_id"),
         ("ill_holds_last_month", NOW, "event_time request_id"),
         ("ill_incoming_counts", IN_YEAR, "branch_name"),
+        ("ill_incoming_last_month", NOW, "event_time request_id"),
+        ("ill_transactions", {}, "event_time request_id"),
         ("item_counts", {}, "branch_name statistical_code"),
         ("loan_limit_policies", {}, "branch_name patron_code material_type"),
         ("local_checkouts", IN_YEAR, "event_time transaction_id"),
         ("material_by_collection", {}, "item_count"),
+        ("network_checkouts", IN_YEAR, "event_time transaction_id"),
         ("network_contribution_review", NOW, "selection creation_date"),
         ("network_items_out", {}, "owning_library home_library due_date"),
+        ("nonlocal_checkouts", {}, "branch_name"),
         ("overdue_notices", NOW, "patron_id"),
         ("patron_password_resets", NOW, "update_date"),
         ("queued_notices", {}, "reporting_org_id"),
         ("recently_due_loans", NOW, "patron_name"),
         ("record_set_items", {}, "record_set_name"),
+        ("shelf_usage_counts", {"grouped_by": "name"}, "item_count"),
         ("staff_logins", IN_YEAR, "transaction_date"),
         ("top_patrons", NOW, "-lifetime_circ_count"),
         ("top_titles", IN_YEAR, "-checkouts"),
@@ -106,6 +111,39 @@ def test_check_dates_are_sorted_as_dates_and_not_as_text(tables_of):
     assert listed(patrons.address_check_dates(tables)) == [(1, "12/31/2024"), (0, "01/02/2025"), (3, "12/31/2099")]
 
 
+def test_new_patrons_are_sorted_by_the_time_of_day_too(tables_of):
+    times = ["2024-12-02 15:00", "2024-12-02 09:00", "2024-12-01 23:00"]
+    common = {"organization_id": 3, "patron_code_id": 1}
+    tables = tables_of(
+        patrons=[common | {"patron_id": n, "registration_date": at(time)} for n, time in enumerate(times)],
+        organizations=[branch(3)],
+        code_tables=[code("patron_code", 1)],
+    )
+    assert listed(patrons.patrons_registered_last_month(tables, as_of=AS_OF), "patron_id") == [(2,), (1,), (0,)]
+
+
+def test_due_loans_are_sorted_by_collection_id_and_call_number(tables_of):
+    common = dict.fromkeys(["bib_id", "loan_patron_id", "item_status_id", "shelf_location_id"], 1)
+    common |= {"assigned_branch_id": 3, "loan_due_date": AS_OF}
+    shelved = [(2, "A"), (1, "C"), (1, "B")]
+    tables = tables_of(
+        item_records=[
+            common | {"item_id": n, "collection_id": collection, "call_number": call_number}
+            for n, (collection, call_number) in enumerate(shelved)
+        ],
+        bibs=[{"bib_id": 1}],
+        patrons=[{"patron_id": 1}],
+        organizations=[branch(3)],
+        code_tables=[
+            code("collection", 1, "Zines"),
+            code("collection", 2, "Atlases"),
+            code("item_status", 1),
+            code("shelf_location", 1, scope_id=3),
+        ],
+    )
+    assert listed(loans.loans_due(tables, as_of=AS_OF), "call_number") == [("B",), ("C",), ("A",)]
+
+
 def test_all_branches_leaves_out_districts_but_a_list_may_name_them(odd):
     def branches(chosen):
         return set(values(circulation.patron_circulation(odd, period=YEAR, branches=chosen), "branch_id"))
@@ -164,14 +202,6 @@ def test_a_branch_code_is_named_at_the_copys_branch_unless_unscoped(tables_of, s
     assert dict(listed(by_code, "statistical_code", "total")) == dict.fromkeys(names, 1)
 
 
-def log_of(*events):
-    """The two log tables, from a type, a time and pairs of subtype and number for each event."""
-    return {
-        "transaction_headers": [header(number, *event[:2]) for number, event in enumerate(events)],
-        "transaction_details": [row for number, event in enumerate(events) for row in details(number, *event[2:])],
-    }
-
-
 def test_a_checkout_of_two_identical_copies_counts_once(tables_of):
     codes = {"bib_id": 1, "material_type_id": 1, "collection_id": 1}
     tables = tables_of(

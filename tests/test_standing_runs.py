@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from carrel.plans import standing_runs, statements
+from carrel.sources.schemas import SchemaError
 from tests.support import assert_matches_sql, physical_plan, write_snapshot
 
 RUNS, STATEMENTS = standing_runs(), statements()
@@ -45,3 +46,9 @@ def test_run(outcomes, folders, name, snapshot):
         assert_matches_sql(rows, STATEMENTS[name], folders[snapshot])
     assert rows.num_rows > 0 or snapshot == "empty"
     assert not [step for step in ("Python", "Pandas", "CartesianProduct", "NestedLoopJoin") if step in plan]
+
+
+def test_a_run_fails_on_a_missing_column(spark, odd, tmp_path):
+    odd["item_records"].drop("ill_flag").write.parquet(f"{tmp_path}/item_records.parquet")
+    with pytest.raises(SchemaError, match="ill_flag is missing"):
+        RUNS["item_counts"](spark, str(tmp_path))
