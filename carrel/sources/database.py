@@ -117,10 +117,10 @@ class Database:
         headers, details = (self.table_names.get(name, name) for name in LOG_TABLES)
         event, time = _quoted(headers, self._query(spark, headers).columns, ["transaction_id", times.column])
         (owner,) = _quoted(details, self._query(spark, details).columns, ["transaction_id"])
-        chosen = times.condition(f"h.{time}")
+        chosen = f"FROM {headers} h WHERE {times.condition(f'h.{time}')}"
         views = (
-            f"(SELECT h.* FROM {headers} h WHERE {chosen}) chosen",
-            f"(SELECT d.* FROM {details} d JOIN {headers} h ON h.{event} = d.{owner} WHERE {chosen}) chosen",
+            f"(SELECT h.* {chosen}) chosen",
+            f"(SELECT d.* FROM {details} d WHERE d.{owner} IN (SELECT h.{event} {chosen})) chosen",
         )
         return replace(self, table_names={**self.table_names, **dict(zip(LOG_TABLES, views))})
 
