@@ -17,7 +17,7 @@ from carrel.functions import Sql, identifier, literal
 from carrel.functions.filters import all_of, among, any_of, during, equal_to
 from carrel.operators.joins import look_up, near
 from carrel.operators.shaping import aggregate, named, stack
-from carrel.operators.tallies import CAPACITY, Tally, fullest, unpack
+from carrel.operators.tallies import CAPACITY, Tally, most_rows, unpack
 from carrel.periods import Period
 from carrel.sources.schemas import EVENT_MONTH, EVENT_STAMP
 from carrel.sources.tables import Tables
@@ -149,13 +149,15 @@ class Events:
         }
         details = self._details_of(tallies).where("transaction_id IS NOT NULL")
         totals = {name: total for tally in tallies.values() for name, total in tally.aggregates().items()}
-        tallied = aggregate(details, "transaction_id", _fullest=fullest(tallies), **totals)
+        tallied = aggregate(details, "transaction_id", _most_rows=most_rows(tallies.values()), **totals)
         complete = all_of(*(f"{tallies[subtype].rows} > 0" for subtype in required.values()))
-        overflows = f"_fullest.rows > {CAPACITY}"
+        overflows = f"_most_rows > {CAPACITY}"
 
         fitting = self.headers.join(tallied, "transaction_id", "left").where(f"{complete} AND {overflows} IS NOT TRUE")
         unpacked = unpack(fitting, {name: tallies[subtype] for name, subtype in attributes.items()}, distinct=distinct)
-        buckets = aggregate(tallied.where(overflows), _BUCKET, _bulky="max(_fullest).key")
+        fullest = " ".join(f"WHEN {tally.rows} THEN {literal(subtype)}" for subtype, tally in tallies.items())
+        bulkiest = f"max(struct(_most_rows, CASE _most_rows {fullest} END AS subtype)).subtype"
+        buckets = aggregate(tallied.where(overflows), _BUCKET, _bulky=bulkiest)
         suspects = details.selectExpr("transaction_id", "transaction_subtype_id", "num_value", _BUCKET)
         bulky = Events(self.headers, suspects.join(F.broadcast(buckets), "_bucket"))
         streamed = bulky._widen_by_streaming(attributes, tallies, complete, distinct)
@@ -178,14 +180,15 @@ class Events:
             summaries[tally.rows] = tally.count_rows()
             summaries[tally.prefix] = f"{gather}(if({is_listed}, struct(num_value), NULL)).num_value"
         overflows = any_of(*(f"{tally.rows} > {CAPACITY}" for tally in tallies.values()))
-        listed = aggregate(self.details, "transaction_id", **summaries).where(all_of(complete, overflows))
-        values = self.details.selectExpr("transaction_id", "transaction_subtype_id AS _streamed", "num_value AS _value")
+        listed = aggregate(self.details, "transaction_id", "_bulky", **summaries).where(all_of(complete, overflows))
+        values = self.details.withColumnsRenamed({"transaction_subtype_id": "_streamed", "num_value": "_value"})
         events = self.headers.join(listed, "transaction_id").hint("merge")
         lists = {name: tallies[subtype].prefix for name, subtype in attributes.items()}
         for subtype, name in dict(zip(attributes.values(), attributes)).items():
             lists[name] = f"if({equal_to('_streamed', subtype)}, array(_value), {lists[name]})"
         each_value = {name: f"explode_outer({entries})" for name, entries in lists.items()}
-        joined = look_up(values.distinct() if distinct else values, events, ["transaction_id", "_streamed"])
+        # With _bulky among the keys, both sides need the same broadcast, and Spark builds it once.
+        joined = look_up(values.distinct() if distinct else values, events, ["transaction_id", "_bulky", "_streamed"])
         return joined.selectExpr(*self.headers.columns, *named(each_value))
 
     def _details_of(self, subtypes: Collection[int]) -> DataFrame:

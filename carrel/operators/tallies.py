@@ -6,7 +6,7 @@ and the exclusive-or. Up to three values can be read back from it, nulls and rep
 middle value is what the other two leave of the exclusive-or. A larger group is only known to overflow.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -70,16 +70,14 @@ class Tally:
         return lowest, highest, f"({self.prefix}_bit_xor ^ {lowest} ^ {highest})"
 
 
-def fullest(tallies: Mapping[int, Tally]) -> Sql:
-    """The aggregate that gives the ``key`` and ``rows`` of the tally with the most rows.
+def most_rows(tallies: Iterable[Tally]) -> Sql:
+    """The aggregate that gives the number of rows of the fullest tally.
 
-    It mentions all aggregates of the tallies, so Spark prunes none, and all steps that go by it share one shuffle.
+    It also mentions the least of each tally's other aggregates, which cannot be more. Spark then prunes none of
+    them, and all steps that go by the result share one shuffle.
     """
-    whole = (
-        f"struct({tally.count_rows()} AS rows, {key}L AS key, hash({', '.join(tally.aggregates().values())}))"
-        for key, tally in tallies.items()
-    )
-    return f"greatest({', '.join(whole)}, NULL)"
+    parts = (tally.aggregates().values() for tally in tallies)
+    return "greatest({})".format(", ".join(f"{rows}, least({', '.join(others)})" for rows, *others in parts))
 
 
 def unpack(rows: DataFrame, tallies: Mapping[str, Tally], *, distinct: bool = False) -> DataFrame:

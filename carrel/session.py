@@ -13,6 +13,8 @@ _AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Beyond 2,000 shuffle partitions Spark keeps only average block sizes, which would hide a frequent key.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
+    # Spark describes the plan anew after every stage, which in its long form takes a while.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

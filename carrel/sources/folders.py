@@ -28,6 +28,12 @@ class Location:
         """The bytes stored at and below this location."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def version(self) -> tuple[int, int] | None:
+        """The time of the last change and the size, which differ once the contents do; none if nothing is here."""
+        if not self._file_system.exists(self._path):
+            return None
+        return self._file_system.getFileStatus(self._path).getModificationTime(), self.size()
+
     def names(self) -> list[str]:
         """The sorted names within this folder; none if it does not exist."""
         if not self._file_system.exists(self._path):

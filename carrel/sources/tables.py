@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache
+from functools import cache, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+@lru_cache(maxsize=256)
+def _check_stored(spark: SparkSession, name: str, path: str, version: tuple[int, int] | None) -> None:
+    """Reading a stored schema takes a job, so a session checks each ``version`` of a table once."""
+    check_schema(name, spark.read.parquet(path).schema)
+
+
 def gathered(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """The rows shuffled for writing: a partition gets few files, yet a large one is split over many tasks."""
     lane = f"pmod(hash({rows.columns[0]}), {_WRITERS_PER_PARTITION}) AS _lane"
@@ -71,7 +77,8 @@ class Tables:
 
         def open_table(name: str) -> DataFrame:
             if validate:
-                check_schema(name, spark.read.parquet(table_path(folder, name)).schema)
+                path = table_path(folder, name)
+                _check_stored(spark, name, path, Location(spark, path).version())
             return read_table(spark, folder, name)
 
         return cls(spark, open_table, lambda name: Location(spark, table_path(folder, name)).size())

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from carrel.plans import standing_runs, statements
+from carrel.plans import site, standing_runs, statements
 from carrel.sources.schemas import SchemaError
 from tests.support import assert_matches_sql, physical_plan, write_snapshot
 
@@ -49,6 +49,8 @@ def test_run(outcomes, folders, name, snapshot):
 
 
 def test_a_run_fails_on_a_missing_column(spark, odd, tmp_path):
-    odd["item_records"].drop("ill_flag").write.parquet(f"{tmp_path}/item_records.parquet")
+    odd["item_records"].write.parquet(f"{tmp_path}/item_records.parquet")
+    assert site.snapshot(spark, str(tmp_path))["item_records"].columns
+    odd["item_records"].drop("ill_flag").write.parquet(f"{tmp_path}/item_records.parquet", mode="overwrite")
     with pytest.raises(SchemaError, match="ill_flag is missing"):
         RUNS["item_counts"](spark, str(tmp_path))
