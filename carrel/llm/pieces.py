@@ -34,6 +34,7 @@ def encode(
     row is encoded alone, so ids, repeats and other columns play no part; results replace their namesakes.
     """
     fields = _ENCODED | ({"decoded": "string"} if round_trip else {})
+    # An unusable model is refused here and not in every task.
     _PieceEncoder(model, add_start, add_end)
 
     def prepare():

@@ -151,6 +151,15 @@ def test_each_stage_takes_effect_and_carries_other_columns(spark, sample):
     assert all(len(text) == length and "|" not in text for text, length in listed(docs, "text", "n_chars"))
 
 
+def test_each_stage_takes_awkward_rows_that_no_earlier_one_removed(spark, sample):
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, AWKWARD), "ids", "posterior")
+    with ThreadPoolExecutor() as pool:
+        stages = (stage for _, stage in corpus_pipeline.STAGES)
+        cleaned, exact, near, mixed, encoded = pool.map(lambda stage: bag(stage(spark, docs, sample), "doc_id"), stages)
+    assert (cleaned.total(), exact.total(), near.total()) == (6, 6, 5)
+    assert mixed <= encoded == Counter(row[:1] for row in AWKWARD)
+
+
 def test_the_pipeline_ends_in_lossless_tokens_of_documents_that_passed(result):
     kept = {doc_id for doc_id, passed in listed(result("line-rules"), "doc_id", "kept") if passed}
     encoded = values(result("pipeline"), "doc_id")
