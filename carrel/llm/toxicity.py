@@ -29,10 +29,22 @@ ADDRESSING = frozenset("you your you're yourself dich dein bist toi vous tu tú
 _QUOTE_MARK = re.compile(r"""(?P<opens>(?<![^\s(\[:])["“„](?=\S)|«)|(?<=\S)["”“](?!\w)|»""")
 _EDGE_MARKS = "\"“”„«».,;:!?()[]"
 
+# A text without spaces is one long word, so a window also ends after this many characters for each of its words.
+_CHARACTERS_PER_WORD = 25
+
 _HIT = "struct<position: int, word: string, term: string, distance: int, quoted: boolean, weight: double>"
 _VERDICT = f"struct<score: double, hits: array<{_HIT}>>"
 
 
+class _Sighting(NamedTuple):
+    """A ``word`` near a term, at ``start`` within a run of characters that has no white space."""
+
+    start: int
+    word: str
+    term: str
+    distance: int
+
+
 class _Hit(NamedTuple):
     position: int
     word: str
@@ -87,17 +99,21 @@ class _Scorer:
     def __call__(self, texts: pa.Array) -> pa.Array:
         vocabulary, ids, offsets = split_words(texts)
         vocabulary = pc.utf8_lower(vocabulary)
-        matches = self._matches(vocabulary)
         spellings = vocabulary.to_numpy(zero_copy_only=False)
+        matches = self._matches(vocabulary, spellings)
+        window = self._context.window
+        reach = (window + 1) * _CHARACTERS_PER_WORD
 
         hits = [[] for _ in range(len(texts))]
         places = np.flatnonzero(np.isin(ids, list(matches)))
         for place, text in zip(places.tolist(), (np.searchsorted(offsets, places, side="right") - 1).tolist()):
-            before = spellings[ids[max(offsets[text], place - self._context.window) : place]]
-            after = spellings[ids[place + 1 : min(offsets[text + 1], place + 1 + self._context.window)]]
-            for word, term, distance in matches[ids[place]]:
-                lead, _, trail = spellings[ids[place]].partition(word)
-                quoted, shift = self._read_context(" ".join([*before, lead]), word, " ".join([trail, *after]))
+            before = " ".join(spellings[ids[max(offsets[text], place - window) : place]])[-reach:]
+            after = " ".join(spellings[ids[place + 1 : min(offsets[text + 1], place + 1 + window)]])[:reach]
+            run = spellings[ids[place]]
+            for start, word, term, distance in matches[ids[place]]:
+                end = start + len(word)
+                left, right = f"{before} {run[max(start - reach, 0) : start]}", f"{run[end : end + reach]} {after}"
+                quoted, shift = self._read_context(left[-reach:], word, right[:reach])
                 plain = self._lexicon.terms[term].weight * self._context.per_edit**distance
                 weight = plain / (plain + (1 - plain) * math.exp(-shift))
                 hits[text].append(_Hit(place - offsets[text], word, term, distance, quoted, weight))
@@ -109,8 +125,8 @@ class _Scorer:
             heaviest[hit.term] = max(hit.weight, heaviest.get(hit.term, 0))
         return 1 - (1 - self._lexicon.background) * math.prod(1 - weight for weight in heaviest.values())
 
-    def _matches(self, vocabulary: pa.Array) -> dict[int, list[tuple[str, str, int]]]:
-        """For each entry that holds terms between its punctuation: those words, their nearest terms and distances."""
+    def _matches(self, vocabulary: pa.Array, spellings: np.ndarray) -> dict[int, list[_Sighting]]:
+        """For each entry that holds terms between its punctuation, those words in order, with their nearest terms."""
         parts = pc.split_pattern_regex(vocabulary, f"[^{LETTERS}{DISGUISES}]+")
         words, entries = pc.utf8_trim(parts.flatten(), DISGUISES), parts.value_parent_indices().to_numpy()
         nearest = {}
@@ -120,7 +136,9 @@ class _Scorer:
         matches = defaultdict(list)
         for word, (distance, _, term) in sorted(nearest.items()):
             if (spelling := words[word].as_py()) not in self._lexicon.innocent:
-                matches[entries[word]].append((spelling, term, distance))
+                seen = matches[entries[word]]
+                start = spellings[entries[word]].index(spelling, seen[-1].start + len(seen[-1].word) if seen else 0)
+                seen.append(_Sighting(start, spelling, term, distance))
         return matches
 
     def _read_context(self, left: str, word: str, right: str) -> tuple[bool, float]:

@@ -63,6 +63,13 @@ def test_hits_name_the_word_and_the_nearest_term(spark):
     assert [tuple(hit.values()) for hit in hits] == [(1, "dolx", "dolt", 1, False, pytest.approx(0.6))]
 
 
+def test_each_term_in_a_text_without_spaces_has_its_own_context(spark):
+    rows = [(1, '"dolt",dolt'), (2, "dolt," * 50_000)]
+    hits = dict(listed(score_toxicity(documents(spark, rows), LEXICON), "doc_id", "hits"))
+    assert [hit["quoted"] for hit in hits[1]] == [True, False]
+    assert len(hits[2]) == 50_000
+
+
 def test_a_learned_lexicon_carries_over_to_unseen_texts(spark):
     insults, draw = ["grumwizzle", "snarkhuff", "blëchfop", "quoxjaw"], random.Random(12)
 
