@@ -5,11 +5,14 @@ latest earlier full response for the same URL, provided that the validators agre
 response's, brought up to date by those that a 304 may carry.
 """
 
+import hashlib
+from base64 import b16encode, b32encode
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from carrel.functions import Sql
+from carrel.functions.filters import among
 from carrel.llm.columns import constant_array
 from carrel.llm.warc import header_name, header_value, parse_records, with_canonical_url
 from carrel.operators.joins import look_up
@@ -19,6 +22,13 @@ from carrel.sources.folders import materialize
 # The headers that a 304 response updates. None of them describes the stored bytes or the connection.
 UPDATABLE_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
+# Some crawlers give a revisit the digest of its own empty payload, which says nothing about the original.
+_DIGESTS_OF_NOTHING = [
+    f"{algorithm}:{spell(hashlib.new(algorithm, usedforsecurity=False).digest()).decode().lower().rstrip('=')}"
+    for algorithm in ("md5", "sha1", "sha256")
+    for spell in (b16encode, b32encode)
+]
+
 _IS_REVISIT = "warc_type = 'revisit' AND coalesce(profile LIKE '%/server-not-modified%', status = 304)"
 _IS_FULL = "warc_type = 'response' AND status = 200 AND is_partial IS NOT TRUE"
 
@@ -31,7 +41,8 @@ def resolve_revisits(records: DataFrame, *, updatable: Sequence[str] = UPDATABLE
 
     * ``resolved``: the validators agree, and ``http_headers`` and ``payload`` are filled in;
     * ``mismatch``: the payload digests differ, or the entity tags, or for want of both the modification dates;
-    * ``unverified``: the two records have no validator in common;
+    * ``unverified``: the two records have no validator in common. Digests are one only if they have the same
+      algorithm and notation, and the revisit's is not that of an empty payload;
     * ``no_original``: there is no such response;
     * ``malformed``: the revisit has no usable URL or date.
 
@@ -48,11 +59,10 @@ def resolve_revisits(records: DataFrame, *, updatable: Sequence[str] = UPDATABLE
     dated = look_up(revisits, _latest_originals(captures), ["url", "captured_at"], "left")
     # A revisit without an original gets a key of its own, lest they all meet in one task.
     spread = dated.selectExpr("* EXCEPT (original, capture)", "coalesce(original, -1 - capture) AS original")
-    agree = ", ".join(f"validators.{name} = stored.validators.{name}" for name in ("digest", "etag"))
     outcome = f"""CASE
         WHEN url IS NULL OR captured_at IS NULL THEN 'malformed'
         WHEN stored IS NULL THEN 'no_original'
-        ELSE CASE coalesce(least({agree}), validators.modified = stored.validators.modified)
+        ELSE CASE {_agreement("validators", "stored.validators")}
             WHEN TRUE THEN 'resolved' WHEN FALSE THEN 'mismatch' ELSE 'unverified'
         END
     END"""
@@ -76,18 +86,28 @@ def _captures(records: DataFrame) -> DataFrame:
     )
     etag = f"regexp_replace(coalesce({header_value('http_headers', 'ETag')}, warc_etag), '^W/', '')"
     modified = header_value("http_headers", "Last-Modified")
+    digest = "translate(lower(payload_digest), '-=', '')"
+    digest = f"if(warc_type = 'revisit' AND {among(digest, _DIGESTS_OF_NOTHING)}, NULL, {digest})"
     return with_canonical_url(parsed.where(f"{_IS_REVISIT} OR {_IS_FULL}"), "target_uri", "url").selectExpr(
         "capture",
         "warc_type = 'revisit' AS is_revisit",
         "record_id",
         "url",
         "captured_at",
-        f"struct(payload_digest AS digest, {etag} AS etag, {modified} AS modified) AS validators",
+        f"struct({digest} AS digest, {etag} AS etag, {modified} AS modified) AS validators",
         "http_headers",
         "payload",
     )
 
 
+def _agreement(fresh: Sql, stored: Sql) -> Sql:
+    """Whether two records' validators agree; null if none can be compared. Dates count only for want of others."""
+    algorithm, length = "substring_index({}.digest, ':', 1)", "length({}.digest)"
+    comparable = " AND ".join(f"{trait.format(fresh)} = {trait.format(stored)}" for trait in (algorithm, length))
+    digests, tags, dates = (f"{fresh}.{name} = {stored}.{name}" for name in ("digest", "etag", "modified"))
+    return f"coalesce(least(if({comparable}, {digests}, NULL), {tags}), {dates})"
+
+
 def _latest_originals(captures: DataFrame) -> DataFrame:
     """The as-of join: per URL and moment of a revisit, the number of the latest earlier response.
 

@@ -16,6 +16,10 @@ from carrel.llm.columns import give_back, set_aside
 # Query parameters that only track the visitor.
 TRACKING_PARAMETERS = ("utm_[a-z]+", "gclid", "fbclid", "msclkid")
 
+# The percent-escapes of letters, digits and "-._~", which mean the same as those characters.
+_NEEDLESS_ESCAPE = r"%(2[de]|3\d|[46][1-9a-f]|[57][\da]|5f|7e)"
+_ESCAPE = r"%[\da-f]{2}"
+
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
 _BLANK_LINE: Sql = r"'\r\n\r\n'"
 
@@ -86,17 +90,38 @@ def header_value(lines: Sql, name: str) -> Sql:
 def with_canonical_url(rows: DataFrame, url: str, name: str) -> DataFrame:
     """Add one spelling for all the ways to write a URL; null if it has no scheme and host.
 
-    Scheme and host are put in lower case. User, default port, fragment and tracking parameters go, an empty path
-    becomes a slash, and the other parameters are sorted.
+    Scheme and host are put in lower case. User, default port, the host's final dot, fragment and tracking
+    parameters go, and the other parameters are sorted. Percent-escapes and the path's dot segments are normalised
+    as in RFC 3986, and an empty path becomes a slash.
     """
     parts = literal(r"^\s*([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#@]*@)?([^/?#\s]+)([^?#]*)\??([^#]*)")
-    scheme, host, path, query = (f"regexp_extract({url}, {parts}, {group})" for group in range(1, 5))
+    scheme, host, path, query = (f"regexp_extract(rtrim({url}), {parts}, {group})" for group in range(1, 5))
+    host = f"regexp_replace({host}, '[.](?=:|$)|:$', '')"
     default_port = literal(r"^(?:(http://.*):80|(https://.*):443)$")
     origin = f"nullif(regexp_replace(lower({scheme} || '://' || {host}), {default_port}, '$1$2'), '://')"
     tracks = literal(f"(?i)^({'|'.join(TRACKING_PARAMETERS)})(=|$)")
-    wanted = f"array_join(sort_array(filter(split({query}, '&'), each -> each != '' AND NOT each RLIKE {tracks})), '&')"
-    canonical = f"{origin} || regexp_replace({path}, '^$', '/') || regexp_replace({wanted}, '^(?=.)', '?')"
-    return rows.withColumn(name, F.expr(canonical))
+    wanted = f"filter(split({_evenly_escaped(query)}, '&'), each -> each != '' AND NOT each RLIKE {tracks})"
+    query = f"regexp_replace(array_join(sort_array({wanted}), '&'), '^(?=.)', '?')"
+    return rows.withColumn(name, F.expr(f"{origin} || {_without_dot_segments(_evenly_escaped(path))} || {query}"))
+
+
+def _evenly_escaped(part: Sql) -> Sql:
+    """A part of a URL with its needless escapes decoded and the others in upper case."""
+    respelled = f"""CASE
+        WHEN piece RLIKE {literal(f"(?i)^{_NEEDLESS_ESCAPE}")} THEN string(unhex(substring(piece, 2, 2)))
+        WHEN piece RLIKE {literal(f"(?i)^{_ESCAPE}")} THEN upper(left(piece, 3))
+        ELSE left(piece, 3)
+    END"""
+    return f"array_join(transform(split({part}, '(?=%)'), piece -> {respelled} || substring(piece, 4)), '')"
+
+
+def _without_dot_segments(path: Sql) -> Sql:
+    """An absolute path without "." and "..". One that ended in either names a folder, and none leaves the root."""
+    segments = f"split(substring(regexp_replace({path}, '/[.][.]?$', '$0/'), 2), '/')"
+    step = """CASE segment
+        WHEN '.' THEN walked WHEN '..' THEN regexp_replace(walked, '/[^/]*+$', '') ELSE walked || '/' || segment
+    END"""
+    return f"aggregate({segments}, '', (walked, segment) -> {step})"
 
 
 def _split_head(message: Sql, head: str, rest: str) -> list[Sql]:

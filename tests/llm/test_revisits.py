@@ -2,7 +2,9 @@
 
 import gzip
 import random
+from base64 import b32encode
 from datetime import datetime, timedelta
+from hashlib import sha1
 
 import pytest
 from pyspark.errors import PythonException
@@ -79,6 +81,22 @@ def test_validators_and_odd_records_decide_the_outcome(spark):
     ]
 
 
+def test_only_digests_of_the_same_kind_are_compared(spark):
+    outcomes = {
+        "SHA-1:" + "a" * 32: "resolved",
+        "sha1:" + "B" * 32: "mismatch",
+        "sha1:" + "0" * 40: "unverified",
+        "md5:" + "0" * 33: "unverified",
+        "sha1:" + b32encode(sha1().digest()).decode(): "unverified",
+    }
+    records = [response("o", "a", 0, fields=["WARC-Payload-Digest: sha1:" + "A" * 32])]
+    for digest in outcomes:
+        fields = [NOT_MODIFIED, f"WARC-Payload-Digest: {digest}"]
+        records += [revisit(digest, "a", 1, [], fields), revisit(f"tagged {digest}", "a", 1, fields=fields)]
+    tagged = {f"tagged {digest}": outcome.replace("unverified", "resolved") for digest, outcome in outcomes.items()}
+    assert dict(listed(resolve_revisits(as_table(spark, records)), "record_id", "outcome")) == outcomes | tagged
+
+
 def test_only_permitted_headers_are_merged_and_any_bytes_survive(spark):
     body = b"\r\n\r\n" + bytes(range(256)) * 10_000
     stored = ['ETag: "1"', "Content-Type: text/html;\r\n charset=é", "Vary: a", "Vary: b", "Date: then"]
@@ -92,6 +110,12 @@ def test_canonical_urls(spark):
     spellings = {
         "HTTPS://me@Example.ORG:443?b=2&utm_source=x&a=1#f": "https://example.org/?a=1&b=2",
         "http://example.org:443/Path?gclid=1": "http://example.org:443/Path",
+        "http://example.org.:80/a/./b/../c/ ": "http://example.org/a/c/",
+        "http://example.org:/../a//b/..": "http://example.org/a//",
+        "http://example.org/a/%2E%2e/.hidden/...": "http://example.org/.hidden/...",
+        "http://example.org/%7euser%2f%41%2541%zz%": "http://example.org/~user%2FA%2541%zz%",
+        "http://example.org?%75tm_id=1&q=%c3%a9%26": "http://example.org/?q=%C3%A9%26",
+        "http://[::1]:80": "http://[::1]/",
         "no url": None,
         None: None,
     }
