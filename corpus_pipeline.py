@@ -5,9 +5,13 @@ return the columns that they were given.
 
 Empty tables pass through. A null or empty text is rejected by the first stage; given to a later one, it counts
 as empty. Of repeated or tied rows one stays. Null ids, languages and sources are carried like any other value,
-and so are further columns, whatever their names.
+and so are further columns, whatever their names, until the last stage leaves them out.
 """
 
+import argparse
+from collections.abc import Sequence
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.llm.columns import fold_ascii, give_back, set_aside
@@ -17,8 +21,9 @@ from carrel.llm.mixing import fit_mixture, with_rates
 from carrel.llm.near_dedup import drop_near_copies
 from carrel.llm.pieces import encode
 from carrel.llm.queries import LANGUAGE_WEIGHTS, read_corpus, tokenizer_model, with_languages
-from carrel.session import with_defaults
-from carrel.sources.folders import materialize
+from carrel.session import build_session, with_defaults
+from carrel.sources.folders import Location, NewFolder, materialize, scratch_space
+from carrel.sources.tables import table_path
 
 # No document is repeated, so the mixture can only be as large as its scarcest language allows.
 TOKEN_SHARE = 0.7
@@ -83,3 +88,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def write_stages(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result as a table in ``output``, and take up where an earlier run stopped.
+
+    A table is moved into place only once it is complete, and a stage's intermediate tables go as soon as it ends.
+    """
+    docs = read_corpus(spark, folder)
+    _claim(spark, folder, output)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        table = f"{number}_{name}"
+        if table not in Location(spark, output).names():
+            incoming = NewFolder(spark, output, "_incoming")
+            try:
+                with scratch_space():
+                    stage(spark, docs, folder).write.parquet(incoming.path)
+                incoming.publish(Location(spark, f"{output}/{table}"))
+            finally:
+                incoming.remove()
+        docs = spark.read.parquet(f"{output}/{table}")
+    return docs
+
+
+def _claim(spark: SparkSession, folder: str, output: str) -> None:
+    """Mark the output with the documents' path, size and time of change, and refuse one that has another mark."""
+    source = table_path(folder.rstrip("/"), "documents")
+    mark = "_source-" + sha256(repr((source, Location(spark, source).version())).encode()).hexdigest()
+    marks = [name for name in Location(spark, output).names() if name.startswith("_source-")]
+    if not marks:
+        Location(spark, f"{output}/{mark}").create_empty()
+    elif marks != [mark]:
+        raise ValueError(f"{output} holds the stages of other documents; choose a new folder")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the arguments and write the stages."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages; give it again to resume")
+    arguments = parser.parse_args(argv)
+    write_stages(build_session(), arguments.input, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
