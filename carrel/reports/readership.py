@@ -16,6 +16,9 @@ from carrel.reports.circulation import checkouts
 from carrel.sources.folders import materialize
 from carrel.sources.tables import Tables
 
+# The heaviest readers of a title are the bits of one number.
+_READERS_PER_MASK = 63
+
 
 @report
 def also_borrowed(
@@ -33,26 +36,30 @@ def also_borrowed(
 
     A reader's pairs of titles grow with the square of their reading. No pair can qualify through the
     ``min_shared - 1`` heaviest readers alone, so these make no pairs and are added to the others' counts.
+    Titles bring their totals along to the pairing, so the pairs are shuffled once before the rare ones go.
     """
     if n < 0 or min_shared < 1:
         raise ValueError("n cannot be negative, and titles must share at least one reader")
     reads = materialize(_reads(tables, period, exclude_patron_codes))
-    heaviest = top(aggregate(reads, "patron_id", titles="count(*)"), min_shared - 1, F.desc("titles"), "patron_id")
-    is_heavy = among("patron_id", [reader.patron_id for reader in heaviest.collect()])
-    titles = aggregate(reads, "bib_id", readers="count(*)", heavy=f"collect_list(if({is_heavy}, patron_id, NULL))")
-    titles = titles.where(f"readers >= {literal(min_shared)}")
+    reading = aggregate(reads, "patron_id", titles="count(*)")
+    heaviest = top(reading, min(min_shared - 1, _READERS_PER_MASK), F.desc("titles"), "patron_id").collect()
+    bits = (f"if(patron_id = {literal(reader.patron_id)}, {1 << place}L, 0L)" for place, reader in enumerate(heaviest))
+    reads = reads.selectExpr("*", f"{' + '.join(bits) or '0L'} AS heavy")
+    titles = aggregate(reads, "bib_id", readers="count(*)", heavy="bit_or(heavy)")
+    light = look_up(reads.where("heavy = 0").drop("heavy"), titles.where(f"readers >= {literal(min_shared)}"), "bib_id")
 
-    light = look_up(reads.where(f"NOT {is_heavy}"), titles, "bib_id", "left_semi")
-    together = look_up(light, light.withColumnRenamed("bib_id", "other_bib_id").hint("merge"), "patron_id")
-    pairs = aggregate(together.where("bib_id < other_bib_id"), "bib_id", "other_bib_id", light_readers="count(*)")
-    others = titles.toDF("other_bib_id", "other_readers", "other_heavy")
-    shared = look_up(look_up(pairs, titles, "bib_id"), others, "other_bib_id").selectExpr(
-        "*", "light_readers + size(array_intersect(heavy, other_heavy)) AS shared_readers"
+    others = light.withColumnsRenamed({column: f"other_{column}" for column in titles.columns})
+    pairs = aggregate(
+        look_up(light, others.hint("merge"), "patron_id").where("bib_id < other_bib_id"),
+        "bib_id",
+        "other_bib_id",
+        shared_readers="count(*) + max(bit_count(heavy & other_heavy))",
+        readings="max(readers + other_readers)",
     )
-    both_ways = shared.where(f"shared_readers >= {literal(min_shared)}").selectExpr(
+    both_ways = pairs.where(f"shared_readers >= {literal(min_shared)}").selectExpr(
         "stack(2, bib_id, other_bib_id, other_bib_id, bib_id) AS (bib_id, other_bib_id)",
         "shared_readers",
-        "shared_readers / (readers + other_readers - shared_readers) AS similarity",
+        "shared_readers / (readings - shared_readers) AS similarity",
     )
     rank = "row_number() OVER (PARTITION BY bib_id ORDER BY similarity DESC, other_bib_id) AS rank"
     ranked = both_ways.selectExpr("bib_id", "other_bib_id", rank, "shared_readers", "similarity")

@@ -1,6 +1,7 @@
 """Reports on rows that were worked out by hand from what each report is for."""
 
 import json
+import random
 
 import pytest
 
@@ -167,6 +168,25 @@ def test_the_heaviest_readers_count_like_any_other(tables_of):
     assert sorted(listed(suggestions)) == [(0, 1, 1, 3, 0.75), (1, 0, 1, 3, 0.75)]
 
 
+@pytest.mark.parametrize("min_shared", [1, 4, 70])
+def test_shared_readers_match_comparing_all_titles(tables_of, min_shared):
+    draw = random.Random(min_shared)
+    readers = {title: set(draw.sample(range(90), draw.choice([1, 5, 30, 85]))) for title in range(20)}
+    tables = tables_of(
+        patrons=[{"patron_id": patron, "patron_code_id": 1} for patron in range(90)],
+        bibs=[{"bib_id": title} for title in readers],
+        item_records=[{"item_id": title, "bib_id": title} for title in readers],
+        **log_of(*((6001, None, (6, patron), (38, title)) for title in readers for patron in readers[title])),
+    )
+    expected = []
+    for title, own in readers.items():
+        shared = {other: len(own & theirs) for other, theirs in readers.items() if other != title}
+        alike = {other: both / len(own | readers[other]) for other, both in shared.items() if both >= min_shared}
+        nearest = sorted(alike, key=alike.get, reverse=True)[:3]
+        expected += [(title, other, rank, shared[other], alike[other]) for rank, other in enumerate(nearest, 1)]
+    assert expected and sorted(listed(readership.also_borrowed(tables, n=3, min_shared=min_shared))) == sorted(expected)
+
+
 def test_the_purge_keeps_recent_and_open_loans_and_is_final(tables_of, tmp_path):
     log = log_of(
         (6001, "2024-10-17 11:59:59", (6, 70), (6, 71), (38, 1), (38, 2)),
