@@ -39,26 +39,41 @@ class Likeness:
     """Texts are linked if their sets of ``shingle_words`` words overlap by ``percent`` of their union or more.
 
     Words are split at ASCII white space, with A to Z in lower case, and shingles are compared as 64-bit hashes.
-    A pair of similarity ``s`` shares no band with probability ``(1 - s ** band_slots) ** bands``: by default
-    under one in a million at the threshold, and far less above it. A lower ``percent`` calls for shorter bands.
+    A signature's ``slots`` are cut into the longest bands under which a pair at the threshold is missed with
+    probability ``max_miss`` at most, and one above it far less often: by default 36 bands of five.
     A block holds about ``block_texts`` texts or ``block_shingles`` shingles, whichever comes first.
     """
 
     shingle_words: int = 5
     percent: int = 80
-    bands: int = 36
-    band_slots: int = 5
+    slots: int = 180
+    max_miss: float = 1e-6
     block_texts: int = 1000
     block_shingles: int = 1_000_000
 
     def __post_init__(self):
-        if min(vars(self).values()) < 1 or self.percent > 100:
+        if min(vars(self).values()) <= 0 or self.percent > 100:
             raise ValueError("every setting must be positive, and percent at most 100")
+        if self._miss(1) > self.max_miss:
+            raise ValueError(f"{self.slots} slots are too few to find pairs of {self.percent} percent that surely")
+
+    @property
+    def band_slots(self) -> int:
+        """The length of a band."""
+        return max(length for length in range(1, self.slots + 1) if self._miss(length) <= self.max_miss)
+
+    @property
+    def bands(self) -> int:
+        """The number of bands."""
+        return self.slots // self.band_slots
 
     def sets(self, texts: pa.Array) -> Sets:
         """The shingle sets of a chunk of texts."""
         return shingle_sets(split_words(pc.ascii_lower(texts)), self.shingle_words)
 
+    def _miss(self, band_slots: int) -> float:
+        return (1 - (self.percent / 100) ** band_slots) ** (self.slots // band_slots)
+
 
 def mark_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Add ``n_shingles``, ``component_id``, the lowest id that a chain of links reaches, and ``kept``.

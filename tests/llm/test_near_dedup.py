@@ -11,7 +11,7 @@ from carrel.llm.batches import offsets_of
 from carrel.llm.near_dedup import Likeness, drop_near_copies, mark_near_copies
 from carrel.llm.signatures import Sets, random_bits, super_min_hash
 from tests.llm.corpus import ASCII_LOWER, assert_carried, documents, made_up_words, with_clashing_columns, words_of
-from tests.support import bag, values
+from tests.support import bag, listed, values
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -105,3 +105,13 @@ def test_the_estimate_is_unbiased_and_steadier_than_plain_minhash():
     estimates = (left == right).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.65 * 0.25 / slots
+
+
+def test_bands_follow_the_threshold(spark):
+    assert (Likeness().bands, Likeness().band_slots) == (36, 5)
+    with pytest.raises(ValueError, match="too few"):
+        Likeness(percent=5)
+    # Texts 2n and 2n + 1 have 40 of their 100 words in common.
+    rows = [(n, " ".join(f"{n // 2}-{word + n % 2 * 30}" for word in range(70))) for n in range(100)]
+    marked = mark_near_copies(documents(spark, rows), Likeness(shingle_words=1, percent=40))
+    assert dict(listed(marked, "doc_id", "component_id")) == {n: n - n % 2 for n in range(100)}
