@@ -21,7 +21,6 @@ _NEEDLESS_ESCAPE = r"%(2[de]|3\d|[46][1-9a-f]|[57][\da]|5f|7e)"
 _ESCAPE = r"%[\da-f]{2}"
 
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
-_BLANK_LINE: Sql = r"'\r\n\r\n'"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -47,8 +46,9 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     These are ``record_id``, ``warc_type``, ``target_uri``, ``captured_at`` (UTC), ``profile``, ``payload_digest``,
     ``warc_etag``, ``is_partial`` (truncated or segmented), ``status``, ``http_headers``, a list of lines
-    ``name: value``, and the ``payload``. Folded header lines are joined. A field that is missing or malformed is
-    null, as are all those of a null or empty record. Results replace their namesakes.
+    ``name: value``, and the ``payload``. Folded header lines are joined, and a bare line feed ends a line too, since
+    some servers send those. A field that is missing or malformed is null, as are all those of a null or empty
+    record. Results replace their namesakes.
     """
     rows = set_aside(records, record="record").selectExpr("*", *_split_head("record", "warc_head", "block"))
     declared = f"try_cast({_field('warc_head', 'Content-Length')} AS int)"
@@ -59,7 +59,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     def field(name: str) -> Sql:
         return _field("warc_head", name)
 
-    lines = r"split(regexp_replace(http_head, '\r\n[ \t]+', ' '), '\r\n')"
+    lines = r"split(regexp_replace(http_head, '\r?\n[ \t]+', ' '), '[\r\n]+')"
     return give_back(
         rows,
         records,
@@ -126,8 +126,9 @@ def _without_dot_segments(path: Sql) -> Sql:
 
 def _split_head(message: Sql, head: str, rest: str) -> list[Sql]:
     """Cut binary data at its first blank line. Casting does not check the bytes, and the cut counts them."""
-    text = f"substring_index(string({message}), {_BLANK_LINE}, 1)"
-    return [f"make_valid_utf8({text}) AS {head}", f"substring({message}, octet_length({text}) + 5) AS {rest}"]
+    text = rf"substring_index(substring_index(string({message}), '\n\r\n', 1) || '\n\n', '\n\n', 1)"
+    start = f"octet_length({text}) + if(substring({message}, octet_length({text}) + 2, 1) = X'0A', 3, 4)"
+    return [f"make_valid_utf8({text}) AS {head}", f"substring({message}, {start}) AS {rest}"]
 
 
 def _field(head: Sql, name: str) -> Sql:

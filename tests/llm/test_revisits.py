@@ -106,6 +106,14 @@ def test_only_permitted_headers_are_merged_and_any_bytes_survive(spark):
     assert listed(resolved, "http_headers", "payload", "captured_at") == [(merged, body, datetime(2024, 3, 10, 2, 30))]
 
 
+def test_the_payload_starts_after_the_first_blank_line_of_any_kind(spark):
+    endings, bodies = [b"\r\n", b"\n"], [b"", b"\n\nb", b"\r\n\r\nb", b"a\r\n\r\nb\n\nc"]
+    head = b"WARC/1.1\r\nWARC-Type: response\r\n\r\nHTTP/1.1 200 OK%bVary: a,%b b%bServer: caf\xe9%b%b"
+    records = [head % (end, end, end, end, blank) + body for end in endings for blank in endings for body in bodies]
+    parsed = listed(parse_records(as_table(spark, records)), "http_headers", "payload")
+    assert parsed == [(["Vary: a, b", "Server: caf�"], body) for body in bodies * 4]
+
+
 def test_canonical_urls(spark):
     spellings = {
         "HTTPS://me@Example.ORG:443?b=2&utm_source=x&a=1#f": "https://example.org/?a=1&b=2",
