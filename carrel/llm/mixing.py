@@ -23,6 +23,9 @@ from carrel.sources.folders import materialize
 
 log = logging.getLogger(__name__)
 
+# A domain that misses its target by more than this share of the mixture is worth a warning.
+_NOTABLE_MISS = 0.01
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -49,8 +52,8 @@ def fit_mixture(
 
     The mixture is to hold ``token_share`` times the corpus's tokens, divided by ``weights``. A domain that no
     document belongs to passes its weight on to the others in proportion. Targets that the bounds put out of
-    reach are met as nearly as least squares can; compare ``expected`` with ``target``. Descent ends when a step
-    moves no domain by more than ``tolerance`` of the mixture. Null tokens or posteriors add nothing.
+    reach are met as nearly as least squares can, with a warning; compare ``expected`` with ``target``. Descent ends
+    when a step moves no domain by more than ``tolerance`` of the mixture. Null tokens or posteriors add nothing.
     """
     if not all(0 <= weight < math.inf for weight in weights.values()) or not any(weights.values()):
         raise ValueError("weights must be finite, not negative and not all zero")
@@ -74,6 +77,9 @@ def fit_mixture(
             break
     else:
         log.warning("the mixture was still moving after %d steps", max_steps)
+    for domain, aim, reached in zip(domains, target, expected):
+        if abs(reached - aim) > _NOTABLE_MISS * budget:
+            log.warning("domain %s gets %.0f tokens where %.0f were wanted", domain, reached, aim)
     return Mixture(start, max_rate, steps, *(dict(zip(domains, totals)) for totals in (available, target, expected)))
 
 

@@ -49,11 +49,12 @@ def test_rates_match_descent_by_hand_and_meet_the_targets(spark):
     assert copies * tokens @ shares == pytest.approx(target, rel=0.05)
 
 
-def test_targets_out_of_reach_are_met_as_far_as_possible(spark):
+def test_targets_out_of_reach_are_met_as_far_as_possible(spark, caplog):
     scored = frame(spark, SCORED, [(1, 900, {"a": 1.0}), (2, 100, {"b": 1.0})])
     mixture = fit_mixture(scored, {"a": 1, "b": 1, "absent": 8}, max_rate=2)
     assert mixture.target == {"a": 500, "b": 500, "absent": 0}
     assert mixture.expected == pytest.approx({"a": 500, "b": 200, "absent": 0})
+    assert caplog.messages == ["domain b gets 200 tokens where 500 were wanted"]
     assert bag(resample(with_rates(scored, mixture)).where("doc_id = 2"), "copy") == {(0,): 1, (1,): 1}
 
 
