@@ -3,19 +3,7 @@
 import pytest
 
 from carrel.plans import standing_runs
-from tests.support import bag, spark_settings
-
-# Tiny tables are shuffled and spread over tasks as large ones are.
-SPREAD_OUT = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
-
-def lose_the_executor(spark):
-    """Forget all shuffle output and cached blocks, as if the session's one executor had been replaced."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
+from tests.support import SPREAD_OUT, bag, lose_the_executor, spark_settings
 
 
 def stages_run(spark, job_group):
