@@ -1,11 +1,22 @@
-"""Stopping the pipeline and starting it again."""
+"""Stopping the pipeline and starting it again, and carrying on after an executor is lost."""
 
 import pytest
 from pyspark.errors import PySparkException
 
 import corpus_pipeline
-from tests.llm.corpus import documents
-from tests.support import values
+from carrel.llm.exact_dedup import mark_exact_copies
+from carrel.llm.near_dedup import mark_near_copies
+from carrel.llm.secret_scan import find_secrets
+from carrel.llm.sharding import assign_shards
+from tests.llm.corpus import documents, prose
+from tests.support import SPREAD_OUT, bag, lose_the_executor, spark_settings, values
+
+ENDING_IN_A_SHUFFLE = {
+    "exact copies": mark_exact_copies,
+    "near copies": mark_near_copies,
+    "secrets": lambda docs: find_secrets(docs).selectExpr("doc_id", "string(findings) AS findings"),
+    "shards": lambda docs: assign_shards(docs, size="length(text)", dimensions=["length(text)"], shards=2),
+}
 
 
 @pytest.fixture
@@ -37,3 +48,14 @@ def test_the_stages_of_other_documents_are_refused(spark, corpus, tmp_path, monk
     documents(spark, [(9, "more")]).write.mode("append").parquet(f"{corpus}/documents.parquet")
     with pytest.raises(ValueError, match="other documents"):
         corpus_pipeline.write_stages(spark, corpus, f"{tmp_path}/stages")
+
+
+@pytest.mark.parametrize("name", ENDING_IN_A_SHUFFLE)
+def test_lost_shuffles_are_computed_again_to_the_same_rows_in_the_same_tasks(spark, name):
+    # The password is made up for this test.
+    docs = documents(spark, [(number % 50, f"{prose(number % 7)} password=madeup{number % 3}") for number in range(60)])
+    with spark_settings(spark, SPREAD_OUT):
+        rows = ENDING_IN_A_SHUFFLE[name](docs).selectExpr("*", "spark_partition_id() AS task")
+        before = bag(rows)
+        lose_the_executor(spark)
+        assert bag(rows) == before and len({row[-1] for row in before}) > 1
