@@ -12,9 +12,23 @@ from carrel.llm.batches import ranges
 # An automaton's states for one number of edits are the bits of a 64-bit word, one per letter read.
 MAX_WORD_LENGTH = 62
 
+# A term that ends in a hyphen is a stem, which up to this many letters may follow at no cost.
+OPEN_END, MAX_ENDING = "-", 6
+
 _WORDS_AT_ONCE = 4096
 
 
+def is_stem(term: str) -> bool:
+    """Whether the term stands for all words that begin like it."""
+    return term.endswith(OPEN_END)
+
+
+def _word_lengths(term: str, edits: int) -> tuple[int, int]:
+    """The lengths of the shortest and the longest word that a term can match."""
+    letters = len(term.removesuffix(OPEN_END))
+    return max(letters - edits, 1), letters + edits + MAX_ENDING * is_stem(term)
+
+
 class Match(NamedTuple):
     """The word at position ``word`` is ``distance`` edits from ``term``."""
 
@@ -30,8 +44,11 @@ class TermTrie:
     """
 
     def __init__(self, max_edits: Mapping[str, int]):
-        if not all(term and 0 <= edits <= MAX_WORD_LENGTH - len(term) for term, edits in max_edits.items()):
-            raise ValueError(f"a term and its edits must come to between 1 and {MAX_WORD_LENGTH} characters")
+        for term, edits in max_edits.items():
+            if not term.removesuffix(OPEN_END) or edits < 0 or _word_lengths(term, edits)[1] > MAX_WORD_LENGTH:
+                raise ValueError(f"a term and its edits must come to between 1 and {MAX_WORD_LENGTH} characters")
+            if OPEN_END in term[:-1]:
+                raise ValueError(f"{term!r} is not one word: a hyphen can only end a stem")
         prefixes = {""} | {term[:length] for term in max_edits for length in range(1, len(term) + 1)}
         self._prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         number = {prefix: node for node, prefix in enumerate(self._prefixes)}
@@ -39,6 +56,7 @@ class TermTrie:
         self._first_child = 1 + np.searchsorted(parents, np.arange(len(number) + 1))
         last_letters = [ord(prefix[-1]) if prefix else -1 for prefix in self._prefixes]
         self._alphabet, self._letter = np.unique(last_letters, return_inverse=True)
+        self._is_open = np.array([is_stem(prefix) for prefix in self._prefixes])
 
         # Per node: the edits that its own term tolerates, the most that any below it does, and the words they reach.
         self._accepts, self._allows = np.full(len(number), -1), np.zeros(len(number), int)
@@ -47,8 +65,9 @@ class TermTrie:
             path = [number[term[:length]] for length in range(len(term) + 1)]
             self._accepts[path[-1]] = edits
             self._allows[path] = np.maximum(self._allows[path], edits)
-            self._shortest[path] = np.minimum(self._shortest[path], max(len(term) - edits, 1))
-            self._longest[path] = np.maximum(self._longest[path], len(term) + edits)
+            shortest, longest = _word_lengths(term, edits)
+            self._shortest[path] = np.minimum(self._shortest[path], shortest)
+            self._longest[path] = np.maximum(self._longest[path], longest)
 
     def search(self, words: pa.Array) -> Iterator[Match]:
         """Every pair of a word and a term that tolerates the distance between them."""
@@ -90,6 +109,9 @@ class TermTrie:
             states = before << 1 & positions[word, self._letter[node]]
             for edits in range(1, len(states)):
                 states[edits] |= before[edits - 1] | (before[edits - 1] | states[edits - 1]) << 1
+            # An open end reads on for free, which sets every bit above the lowest.
+            at_end = np.flatnonzero(self._is_open[node])
+            states[:, at_end] = before[:, at_end] | -before[:, at_end]
             states &= valid[word]
             alive = np.flatnonzero(states[self._allows[node], np.arange(len(word))])
             word, node, states = word[alive], node[alive], states.take(alive, axis=1)

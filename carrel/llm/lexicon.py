@@ -1,5 +1,6 @@
 """A lexicon of abusive terms, and learning one from labelled examples in any language."""
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from carrel.llm.automata import TermTrie
+from carrel.functions import literal
+from carrel.llm.automata import MAX_ENDING, OPEN_END, TermTrie, is_stem
 from carrel.llm.batches import with_computed
 from carrel.llm.columns import all_matches
 from carrel.operators.shaping import aggregate, top
@@ -30,7 +32,11 @@ _SHORTLIST_WITNESSES, _LEXICON_WITNESSES = 6, 2
 # The harmless words seen just once that a term may match, per toxic example that it explains.
 _STRAY_RATE = 0.002
 
+# The lengths of a stem, the different words that must begin with it, and the toxic share of their examples.
+_MIN_STEM_LENGTH, _MAX_STEM_LENGTH, _MIN_FORMS, _MIN_STEM_PRECISION = 4, 9, 3, 0.75
+
 _MAX_WEIGHT = 0.95
+_WEIGHING_STEPS = 100
 
 
 class Term(NamedTuple):
@@ -42,15 +48,33 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lower-case terms, the ``innocent`` words that only look like them, and the score of a text with none."""
+    """Lower-case terms, the ``innocent`` words that only look like them, and the score of a text with none.
+
+    A term that ends in a hyphen is a stem: ``"idiot-"`` also finds "idiots" and "idiotisch".
+    """
 
     terms: Mapping[str, Term]
     innocent: frozenset[str] = frozenset()
     background: float = 0.01
 
 
+class _Reach(NamedTuple):
+    """The ``edits`` that a term is allowed, and the usage of the examples' ``words`` that it then matches."""
+
+    edits: int
+    words: list[Row]
+
+
+class _Evidence(NamedTuple):
+    """A term's toxic examples, each once per form in it; how often clean ones have it; and the most it may weigh."""
+
+    toxic: list[int]
+    clean: int
+    ceiling: float
+
+
 def learn_lexicon(examples: DataFrame, *, max_suspects: int = 50_000, max_terms: int = 400) -> Lexicon:
-    """Learn up to ``max_terms`` terms from a bounded table of examples, in which ``label`` 1 marks a toxic ``text``.
+    """Learn up to ``max_terms`` words, and as many stems, from a bounded table of ``text`` and ``label`` (1: toxic).
 
     Spark counts where each word occurs. Of the words that keep to toxic examples, a few per example are
     shortlisted, which weeds out the many that merely sit in near copies of one toxic text. A shortlisted word
@@ -59,6 +83,9 @@ def learn_lexicon(examples: DataFrame, *, max_suspects: int = 50_000, max_terms:
     A term gets as many edits as it can have without reaching harmless words that were seen only once, for those
     show how often it would reach unseen ones. The harmless words in its reach become ``innocent``.
 
+    An inflected term is spread over many forms, each too rare to stand out. Their common beginning becomes a
+    stem, which pools their evidence and finds the forms that no example has.
+
     Without toxic examples the lexicon is empty.
     """
     distinct_words = f"array_distinct({all_matches('lower(text)', _TERM)})"
@@ -75,8 +102,10 @@ def learn_lexicon(examples: DataFrame, *, max_suspects: int = 50_000, max_terms:
     suspected = {row.word: set(row.toxic) for row in strongest.collect()}
     shortlist = _cover(suspected, _SHORTLIST_WITNESSES, max_terms)
 
-    reached = {term: _tolerable(term, near) for term, near in _neighbours(usage, shortlist).items()}
-    explained = {term: _toxic_examples(near) for term, (_, near) in reached.items()}
+    stems = _stems(usage, max_terms)
+    neighbours = _neighbours(usage, [*shortlist, *stems])
+    reached = {term: _tolerable(term, neighbours[term]) for term in [*shortlist, *stems]}
+    explained = {term: _toxic_examples(reached[term].words) for term in shortlist}
     totals = aggregate(examples, rows="count(*)", toxic="count_if(label = 1)").first()
     # Each further toxic example thins out the suspects that are so by chance, by the share of toxic examples.
     beyond_chance = [
@@ -84,14 +113,73 @@ def learn_lexicon(examples: DataFrame, *, max_suspects: int = 50_000, max_terms:
         for term in shortlist
         if len(suspected) * (totals.toxic / totals.rows) ** (len(suspected[term]) - _MIN_EXAMPLES) < 1
     ]
-    terms, innocent = {}, set()
-    for term in sorted({*beyond_chance, *_cover(explained, _LEXICON_WITNESSES, max_terms)}):
-        edits, near = reached[term]
-        toxic, clean = len(explained[term]), sum(word.clean for word in near if not _is_innocent(word))
-        terms[term] = Term(min(_MAX_WEIGHT, (toxic - 1) / (toxic + clean + 1)), edits)
-        innocent |= {word.word for word in near if _is_innocent(word)}
-    covered = len(set().union(*(explained[term] for term in terms)))
-    return Lexicon(terms, frozenset(innocent), (totals.toxic - covered + 0.1) / (totals.rows - covered + 1))
+    chosen = {*beyond_chance, *_cover(explained, _LEXICON_WITNESSES, max_terms), *stems}
+    forms = {word.word for stem in stems for word in reached[stem].words}
+    return _weigh({term: reached[term] for term in sorted(chosen) if reached[term].edits or term not in forms}, totals)
+
+
+def _stems(usage: DataFrame, limit: int) -> list[str]:
+    """The beginnings shared by more mostly toxic words than chance explains. Of nested ones, the most telling."""
+    leaning = usage.selectExpr("word", "size(toxic) AS toxic", "clean", "int(size(toxic) > clean) AS leans")
+    overall = aggregate(leaning, words="count(*)", chance="avg(leans)").first()
+    if not overall.words or not 0 < overall.chance < 1:
+        return []
+    lengths = f"sequence({_MIN_STEM_LENGTH}, {_MAX_STEM_LENGTH})"
+    beginnings = f"transform(filter({lengths}, n -> length(word) - n BETWEEN 0 AND {MAX_ENDING}), n -> left(word, n))"
+    families = aggregate(
+        leaning.selectExpr("*", f"explode({beginnings}) AS stem"),
+        "stem",
+        forms="count(*)",
+        leaning="sum(leans)",
+        toxic_share="sum(toxic) / sum(toxic + clean)",
+    ).where(f"leaning >= {_MIN_FORMS} AND toxic_share >= {_MIN_STEM_PRECISION}")
+    # By Chernoff's bound, so many forms lean by chance with a probability below exp(-surprise).
+    expected = f"(forms * {literal(overall.chance)})"
+    surprise = (
+        f"leaning * ln(leaning / {expected})"
+        f" + coalesce((forms - leaning) * ln((forms - leaning) / (forms - {expected})), 0D) AS surprise"
+    )
+    telling = families.where(f"leaning > {expected}").selectExpr("stem", surprise)
+    telling = telling.where(f"surprise > {literal(math.log(overall.words))}")
+    stems = []
+    for row in top(telling, limit, F.desc("surprise"), F.length("stem").desc(), "stem").collect():
+        if not any(row.stem.startswith(stem) or stem.startswith(row.stem) for stem in stems):
+            stems.append(row.stem)
+    return [stem + OPEN_END for stem in stems]
+
+
+def _weigh(reached: Mapping[str, _Reach], totals: Row) -> Lexicon:
+    """The lexicon of these terms. None weighs more than the share of its examples that are toxic."""
+    guilty = {term: [word for word in reach.words if not _is_innocent(word)] for term, reach in reached.items()}
+    explained = {term: _toxic_examples(words) for term, words in guilty.items()}
+    covered = len(set().union(*explained.values()))
+    background = (totals.toxic - covered + 0.1) / (totals.rows - covered + 1)
+
+    evidence = {}
+    for term, words in guilty.items():
+        sightings = [example for word in words for example in word.toxic] if is_stem(term) else explained[term]
+        toxic, clean = len(explained[term]), sum(word.clean for word in words)
+        evidence[term] = _Evidence(sorted(sightings), clean, min(_MAX_WEIGHT, (toxic - 1) / (toxic + clean + 1)))
+    terms = {term: Term(weight, reached[term].edits) for term, weight in _share_blame(evidence, background).items()}
+    in_reach = frozenset(word.word for reach in reached.values() for word in reach.words)
+    return Lexicon(terms, in_reach - {word.word for words in guilty.values() for word in words}, background)
+
+
+def _share_blame(evidence: Mapping[str, _Evidence], background: float) -> dict[str, float]:
+    """Fit the weights of a noisy-or by expectation maximisation, counting each ceiling as one more example.
+
+    A term that harmless texts use too, and toxic ones only among others, ends up too light to convict alone.
+    """
+    weights = {term: seen.ceiling for term, seen in evidence.items()}
+    for _ in range(_WEIGHING_STEPS):
+        harmless = defaultdict(lambda: 1 - background)
+        for term, seen in evidence.items():
+            for example in seen.toxic:
+                harmless[example] *= 1 - weights[term]
+        for term, seen in evidence.items():
+            blame = sum(weights[term] / (1 - harmless[example]) for example in seen.toxic)
+            weights[term] = min(seen.ceiling, (blame + seen.ceiling) / (len(seen.toxic) + seen.clean + 1))
+    return weights
 
 
 def _cover(explains: Mapping[str, set[int]], witnesses: int, limit: int) -> list[str]:
@@ -113,7 +201,7 @@ def _cover(explains: Mapping[str, set[int]], witnesses: int, limit: int) -> list
 
 
 def _most_edits(term: str) -> int:
-    return (len(term) >= 4) + (len(term) >= 6)
+    return 0 if is_stem(term) else (len(term) >= 4) + (len(term) >= 6)
 
 
 def _neighbours(usage: DataFrame, terms: Sequence[str]) -> dict[str, list[Row]]:
@@ -134,16 +222,18 @@ def _neighbours(usage: DataFrame, terms: Sequence[str]) -> dict[str, list[Row]]:
     return neighbours
 
 
-def _tolerable(term: str, near: Sequence[Row]) -> tuple[int, list[Row]]:
+def _tolerable(term: str, near: Sequence[Row]) -> _Reach:
     """The most edits that the term can be allowed, and the words that it then reaches."""
     for edits in range(_most_edits(term), 0, -1):
         reached = [word for word in near if word.distance <= edits]
         if sum(word.clean == 1 for word in reached) <= _STRAY_RATE * len(_toxic_examples(reached)):
-            return edits, reached
-    return 0, [word for word in near if word.distance == 0]
+            return _Reach(edits, reached)
+    return _Reach(0, [word for word in near if word.distance == 0])
 
 
 def _is_innocent(word: Row) -> bool:
+    if is_stem(word.term):
+        return word.clean > max(len(word.toxic), 1)
     return word.distance > 0 and len(word.toxic) < _MIN_PRECISION * (len(word.toxic) + word.clean)
 
 

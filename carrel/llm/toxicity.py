@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from carrel.llm.automata import TermTrie
+from carrel.llm.automata import TermTrie, is_stem
 from carrel.llm.batches import split_words, with_computed
 from carrel.llm.columns import TEXT, give_back, set_aside
 from carrel.llm.lexicon import DISGUISES, LETTERS, Lexicon
@@ -78,6 +78,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, context: Context = Context
     A hit has its ``position`` among the text's words, the ``word``, the nearest ``term`` and its ``distance``,
     whether it is ``quoted``, and its ``weight``. The score is the chance that the background or the heaviest hit
     of some term makes the text toxic, so a long text neither dilutes abuse nor piles up one doubtful word.
+    Each form of a stem counts like a term of its own.
 
     A null or empty text has no hits and the background score. A word that is equally near two terms goes to the
     heavier one, then to the first in alphabetical order. Each row is scored alone, so ids, repeats and other
@@ -122,7 +123,8 @@ class _Scorer:
     def _score(self, hits: list[_Hit]) -> float:
         heaviest = {}
         for hit in hits:
-            heaviest[hit.term] = max(hit.weight, heaviest.get(hit.term, 0))
+            form = hit.word if is_stem(hit.term) else hit.term
+            heaviest[form] = max(hit.weight, heaviest.get(form, 0))
         return 1 - (1 - self._lexicon.background) * math.prod(1 - weight for weight in heaviest.values())
 
     def _matches(self, vocabulary: pa.Array, spellings: np.ndarray) -> dict[int, list[_Sighting]]:

@@ -5,10 +5,10 @@ import random
 import pyarrow as pa
 import pytest
 
-from carrel.llm.automata import TermTrie
+from carrel.llm.automata import MAX_ENDING, TermTrie
 from carrel.llm.lexicon import Lexicon, Term, learn_lexicon
 from carrel.llm.toxicity import score_toxicity
-from tests.llm.corpus import assert_carried, documents, prose, with_clashing_columns
+from tests.llm.corpus import assert_carried, documents, made_up_words, prose, with_clashing_columns
 from tests.support import bag, frame, listed
 
 LEXICON = Lexicon({"nitwit": Term(0.95, 2), "dolt": Term(0.9, 1)}, innocent=frozenset({"bolt"}), background=0.25)
@@ -42,6 +42,28 @@ def test_the_automata_accept_exactly_the_terms_within_reach():
     assert not list(TermTrie({}).search(pa.array(words)))
 
 
+def test_a_stem_is_as_near_as_the_nearest_beginning_of_a_word():
+    draw = random.Random(13)
+    stems = {"".join(draw.choices("abé", k=draw.randint(1, 5))): draw.randint(0, 2) for _ in range(20)}
+    words = ["".join(draw.choices("abé", k=draw.randint(1, 14))) for _ in range(600)]
+    expected = [
+        (number, f"{stem}-", distance)
+        for number, word in enumerate(words)
+        for stem, edits in stems.items()
+        if len(word) <= len(stem) + edits + MAX_ENDING
+        and (distance := min(edit_distance(word[:end], stem) for end in range(len(word) + 1))) <= edits
+    ]
+    exact = [(number, word, 0) for number, word in enumerate(words) if word in stems]
+    trie = TermTrie({f"{stem}-": edits for stem, edits in stems.items()} | dict.fromkeys(stems, 0))
+    assert sorted(trie.search(pa.array(words))) == sorted(expected + exact)
+
+
+@pytest.mark.parametrize("terms", [{"": 0}, {"-": 0}, {"half-wit": 0}, {"dolt": -1}, {"a" * 57 + "-": 0}])
+def test_terms_that_could_match_no_word_are_refused(terms):
+    with pytest.raises(ValueError):
+        TermTrie(terms)
+
+
 def test_misspellings_are_caught_but_quotations_and_lookalikes_are_not(spark):
     abusive = ["what a NITWIT!", "such a n1tw!t", "go,doolt.now", '"Fine," you dolt, "go"']
     abusive.append(prose(1, 500_000) + " dolt")
@@ -82,6 +104,23 @@ def test_a_learned_lexicon_carries_over_to_unseen_texts(spark):
     assert {text: score >= 0.5 for text, score in scores_of(spark, unseen, lexicon).items()} == unseen
 
 
+def test_a_learned_stem_finds_unseen_forms_and_spares_a_harmless_word(spark):
+    def text(seed):
+        forms = [f"grumwiz{ending[:6]}" for ending in made_up_words(seed, 2 if seed % 8 == 0 else 0)]
+        return " ".join([prose(seed), *forms, *["grumwizard"] * (seed % 100 == 1)])
+
+    lexicon = learn_lexicon(frame(spark, EXAMPLES, [(seed, text(seed), int(seed % 8 == 0)) for seed in range(400)]))
+    assert [term for term in lexicon.terms if term.endswith("-")] == ["grumwiz-"]
+    scores = scores_of(spark, ["a grumwizard", "a grumwizzy", "a grumwizzy grumwizzler"], lexicon)
+    assert scores["a grumwizard"] < 0.5 <= scores["a grumwizzy"] < scores["a grumwizzy grumwizzler"]
+
+
+def test_a_word_that_is_toxic_only_beside_an_insult_does_not_convict_alone(spark):
+    texts = [("snarkhuff quoxjaw", 1)] * 40 + [("snarkhuff", 1)] * 10 + [("quoxjaw", 0)] * 3 + [("fine", 0)] * 400
+    lexicon = learn_lexicon(frame(spark, EXAMPLES, [(number, *example) for number, example in enumerate(texts)]))
+    assert lexicon.terms["quoxjaw"].weight < 0.5 < lexicon.terms["snarkhuff"].weight
+
+
 def test_nulls_repeats_empty_tables_and_clashing_columns(spark):
     blank = score_toxicity(documents(spark, [(None, None), (1, ""), (1, "")]), LEXICON)
     assert bag(blank.selectExpr("score", "size(hits)")) == {(0.25, 0): 3}
