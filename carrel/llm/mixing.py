@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 # A domain that misses its target by more than this share of the mixture is worth a warning.
 _NOTABLE_MISS = 0.01
 
+# A few of a domain's tokens lie in the documents of other domains, and are thinned out with those.
+_USABLE_SHARE = 0.98
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -44,6 +47,7 @@ def fit_mixture(
     weights: Mapping[str, float],
     *,
     token_share: float = 1.0,
+    grow: bool = False,
     max_rate: float = 4.0,
     tolerance: float = 1e-5,
     max_steps: int = 200,
@@ -54,19 +58,23 @@ def fit_mixture(
     document belongs to passes its weight on to the others in proportion. Targets that the bounds put out of
     reach are met as nearly as least squares can, with a warning; compare ``expected`` with ``target``. Descent ends
     when a step moves no domain by more than ``tolerance`` of the mixture. Null tokens or posteriors add nothing.
+
+    With ``grow``, that share is a minimum: the mixture is made as large as its scarcest domain allows.
     """
     if not all(0 <= weight < math.inf for weight in weights.values()) or not any(weights.values()):
         raise ValueError("weights must be finite, not negative and not all zero")
     if token_share <= 0 or max_rate <= 0:
         raise ValueError("token_share and max_rate must be positive")
-    domains, start = list(weights), float(min(token_share, max_rate))
+    domains = list(weights)
     # Documents with the same posterior keep the same rate throughout, so they descend as one row.
     memberships = scored.where("n_tokens > 0").selectExpr(f"{_shares(domains)} AS shares", "n_tokens")
     profiles = materialize(aggregate(memberships, "shares", tokens="sum(n_tokens)"))
 
     available = _expected_tokens(profiles, "1D", len(domains))
     reachable = [weight if tokens else 0 for weight, tokens in zip(weights.values(), available)]
-    budget = token_share * sum(available)
+    if grow:
+        token_share = max(token_share, _USABLE_SHARE * max_rate * _largest_share(available, reachable))
+    start, budget = float(min(token_share, max_rate)), token_share * sum(available)
     target = [budget * weight / (sum(reachable) or 1) for weight in reachable]
 
     steps, expected = [], [start * tokens for tokens in available]
@@ -101,6 +109,12 @@ def resample(rated: DataFrame) -> DataFrame:
     return give_back(rows, rated, "copy")
 
 
+def _largest_share(available: Sequence[float], weights: Sequence[float]) -> float:
+    """The share of all tokens at which the first domain runs out."""
+    budgets = [tokens * sum(weights) / weight for tokens, weight in zip(available, weights) if weight]
+    return min(budgets) / sum(available) if budgets else 0.0
+
+
 def _shares(domains: Sequence[str]) -> Sql:
     return f"array({', '.join(f'coalesce(double(posterior[{literal(domain)}]), 0D)' for domain in domains)})"
 

@@ -58,6 +58,13 @@ def test_targets_out_of_reach_are_met_as_far_as_possible(spark, caplog):
     assert bag(resample(with_rates(scored, mixture)).where("doc_id = 2"), "copy") == {(0,): 1, (1,): 1}
 
 
+@pytest.mark.parametrize(("scarce", "expected"), [(400, {"a": 392, "b": 392}), (10, {"a": 250, "b": 10})])
+def test_a_mixture_grows_to_its_scarcest_domain_but_keeps_its_minimum(spark, scarce, expected):
+    scored = frame(spark, SCORED, [(1, 1000 - scarce, {"a": 1.0}), (2, scarce, {"b": 1.0})])
+    mixture = fit_mixture(scored, {"a": 1, "b": 1, "absent": 1}, token_share=0.5, grow=True, max_rate=1)
+    assert mixture.expected == pytest.approx(expected | {"absent": 0})
+
+
 def test_nulls_repeats_empty_tables_and_clashing_columns(spark, model):
     odd = frame(spark, SCORED, [(None, None, None), (1, 5, {}), (2, 5, {"a": 1.0}), (2, 5, {"a": 1.0})])
     assert bag(with_rates(odd, fit_mixture(odd, {"a": 1}, token_share=2)), "rate", "copies") == {(2.0, 2): 4}
