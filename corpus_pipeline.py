@@ -25,8 +25,8 @@ from carrel.session import build_session, with_defaults
 from carrel.sources.folders import Location, NewFolder, materialize, scratch_space
 from carrel.sources.tables import table_path
 
-# No document is repeated, so the mixture can only be as large as its scarcest language allows.
-TOKEN_SHARE = 0.7
+# A language that is too scarce even for a mixture of this share of the tokens falls short, and shrinks it no further.
+MIN_TOKEN_SHARE = 0.5
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +49,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the documents so that the languages have their target shares of the tokens."""
+    """Give the languages their target shares of the tokens, repeating no document and dropping few."""
     with_defaults(spark)
     scored = materialize(with_languages(set_aside(docs, doc_id="doc_id", text="text", lang="lang")).drop("text"))
-    mixture = fit_mixture(scored, LANGUAGE_WEIGHTS, token_share=TOKEN_SHARE, max_rate=1)
+    mixture = fit_mixture(scored, LANGUAGE_WEIGHTS, token_share=MIN_TOKEN_SHARE, grow=True, max_rate=1)
     return give_back(with_rates(scored, mixture).where("copies > 0"), docs)
 
 
